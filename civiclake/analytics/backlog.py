@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import total
 from civiclake.functions.text import one_of
-from civiclake.jobs.gold import load_normalized
+from civiclake.inputs import load_normalized
 from civiclake.operators.series import fill_calendar
 from civiclake.plans.measures import is_closed, is_open, measure_columns
 from civiclake.vocabulary import FINISHED_STATUSES, STATUSES

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import digits_only, national_phone, trimmed
-from civiclake.jobs.gold import load_normalized
+from civiclake.inputs import load_normalized
 from civiclake.operators.components import with_component
 from civiclake.operators.joins import lookup
 from civiclake.sources.scratch import materialize

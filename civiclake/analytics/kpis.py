@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.text import one_of
 from civiclake.functions.times import month_label, month_start
-from civiclake.jobs.gold import load_normalized
-from civiclake.jobs.silver import load_silver
+from civiclake.inputs import load_normalized, load_silver
 from civiclake.operators.series import fill_calendar
 from civiclake.plans.gold import in_both_grains
 from civiclake.plans.measures import HOURS_QUANTILES, MEASURES, service_measures

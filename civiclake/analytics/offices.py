@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civiclake.jobs.gold import load_normalized
-from civiclake.jobs.silver import load_offices
+from civiclake.inputs import load_normalized, load_offices
 from civiclake.operators.dedup import top_per_key
 from civiclake.operators.ridge import fit_additive_effects
 from civiclake.plans.gold import OFFICE_ATTRIBUTES, build_detail

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.geo import is_located, map_cell
-from civiclake.jobs.gold import load_normalized
+from civiclake.inputs import load_normalized
 from civiclake.operators.components import with_component
 from civiclake.operators.proximity import count_earlier_neighbours
 from civiclake.plans.measures import breaches_sla, service_measures

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.jobs.gold import load_normalized
+from civiclake.inputs import load_normalized
 from civiclake.operators.columns import stack_fields
 from civiclake.operators.joins import lookup
 from civiclake.operators.quantiles import rank_values

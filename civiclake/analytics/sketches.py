@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civiclake.analytics.citizens import identified
 from civiclake.functions.times import month_label, month_start, year_label
-from civiclake.jobs.gold import load_normalized
+from civiclake.inputs import load_normalized
 from civiclake.sources.scratch import scratch_folder
 from civiclake.sources.tables import write_table
 from civiclake.vocabulary import LIFETIME

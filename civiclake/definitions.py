@@ -1,7 +1,8 @@
 """SQL definitions of the jobs' results, against which the Spark code is tested.
 
 Each is a DuckDB query in the ``sql`` folder of the package that computes the same result. A line
-``-- uses: a, b`` names the other definitions that it reads as if they were tables.
+``-- uses: a, b`` names the other definitions that it reads as if they were tables. ``{{name}}`` puts
+a whole definition in place as a subquery, where it reads the tables that are named at that point.
 """
 
 import re
@@ -31,4 +32,5 @@ def exists(name: str) -> bool:
 def statement(name: str) -> str:
     """A definition and all that it uses, as one statement over the input tables."""
     steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in _with_dependencies(name))
+    steps = re.sub(r"\{\{(\w+)\}\}", lambda inlined: f"({statement(inlined[1])})", steps)
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -6,6 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def compiled_apart(value: Column) -> Column:
+    """The same value, in a form that makes Spark compile the enclosing step on its own.
+
+    Whole-stage code generation fuses neighbouring steps into one method, and the JVM only interprets
+    methods over 8000 bytes, at a third of the speed. Steps over all fields of a wide row exceed
+    that. A step with a higher-order function is not fused but split into small methods.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]
+
+
 def _count_true(conditions: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"int({condition})" for condition in conditions))
 

@@ -15,14 +15,14 @@ WHITE_SPACE = "".join(map(chr, _ASCII_SPACES + _WIDE_SPACES))
 
 
 @cache
-def _literal_array(values: tuple[str, ...]) -> Column:
-    """Built once per list: the same few lists are tested against dozens of columns."""
+def text_array(values: tuple[str, ...]) -> Column:
+    """An array literal. It is built once, since the same few lists serve dozens of columns."""
     return F.lit(list(values)).cast("array<string>")
 
 
 def one_of(text: Column, values: Iterable[str]) -> Column:
     """Whether the text is one of the values; null for null."""
-    return F.array_contains(_literal_array(tuple(values)), text)
+    return F.array_contains(text_array(tuple(values)), text)
 
 
 def trimmed(text: Column) -> Column:

@@ -23,18 +23,15 @@ class BronzeTable:
         self._quarantine = BatchFolder(spark, f"{path}/quarantine")
         self._ledger = BatchFolder(spark, f"{path}/ledger")
 
-    def next_load(self) -> int:
-        return self._ledger.next_number()
-
-    def unseen(self, deliveries: DataFrame, load: int) -> DataFrame:
-        """The deliveries whose ``file_id`` no earlier load has handled."""
-        earlier = self._ledger.numbers(before=load)
-        if not earlier:
+    def unseen(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries whose ``file_id`` no load has handled yet."""
+        if self._ledger.latest() is None:
             return deliveries
-        return deliveries.join(self._ledger.read(earlier), "file_id", "left_anti")
+        return deliveries.join(self.ledger(), "file_id", "left_anti")
 
-    def write_load(self, records: DataFrame, load: int) -> None:
+    def load(self, records: DataFrame) -> None:
         """Sort split deliveries into Bronze, the quarantine and the ledger."""
+        load = self._ledger.next_number()
         with cached(records):
             self._records.write(bronze.loaded_records(records), load)
             self._quarantine.write(bronze.overlong_records(records), load)
@@ -57,9 +54,8 @@ class BronzeTable:
 def ingest_landing(spark: SparkSession, landing_dir: str, bronze_dir: str) -> BronzeTable:
     """Load the landing folder's files that Bronze has not seen yet. The files stay as they are."""
     table = BronzeTable(spark, bronze_dir)
-    load = table.next_load()
-    pending = table.unseen(list_deliveries(spark, landing_dir), load)
-    table.write_load(read_deliveries(pending, landing_dir), load)
+    pending = table.unseen(list_deliveries(spark, landing_dir))
+    table.load(read_deliveries(pending, landing_dir))
     return table
 
 

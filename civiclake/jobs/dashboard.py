@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.inputs import load_offices
 from civiclake.jobs.gold import publish_gold, read_mart
-from civiclake.jobs.silver import load_offices
 from civiclake.plans import dashboard
 from civiclake.plans.gold import build_mart
 from civiclake.plans.measures import MEASURES

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import total
+from civiclake.inputs import load_offices, load_silver
 from civiclake.jobs import silver
 from civiclake.jobs.history import open_store, upsert
 from civiclake.operators.joins import join_groups, rows_in_groups
@@ -19,6 +20,7 @@ from civiclake.plans.gold import (
 )
 from civiclake.plans.silver import is_change
 from civiclake.policy import ALTERNATIVE_GOLD, DEFAULT_GOLD, GoldPolicy
+from civiclake.sources import folders
 from civiclake.sources.batches import BatchFolder
 from civiclake.sources.scratch import materialize, scratch_folder
 from civiclake.sources.tables import (
@@ -33,6 +35,8 @@ from civiclake.sources.tables import (
 # Tables in a Gold folder.
 MART = "service_kpis"
 DETAIL = "request_detail"
+# Inside the Gold table, where readers skip it and publishing the table anew resets it.
+REFRESHES = "_refreshes"
 
 
 class LayerMismatchError(RuntimeError):
@@ -101,48 +105,49 @@ def _touched_cells(before: DataFrame, merged: DataFrame, policy: GoldPolicy) ->
     return moved.select(*PERIOD, *dimensions(policy)).distinct()
 
 
-def refresh_gold(
-    store: BatchFolder,
-    version: int,
-    offices: DataFrame,
-    gold_dir: str,
-    policy: GoldPolicy = DEFAULT_GOLD,
-) -> DataFrame:
-    """Bring Gold from the store's previous version to ``version``, and return it.
-
-    Only touched cells are computed again, from their requests, so quantiles stay exact; only their
-    periods are rewritten. The new contents of those periods are staged in the Gold folder before
-    any is replaced, so a refresh that stops can be finished by running it again.
-    """
-    spark = store.spark
-    keys = (*PERIOD, *dimensions(policy))
+def _apply_merge(
+    store: BatchFolder, version: int, offices: DataFrame, gold_dir: str, policy: GoldPolicy
+) -> None:
+    spark, mart_path = store.spark, table_path(gold_dir, MART)
     merged = store.read([version])
     touched = materialize(_touched_cells(store.read([version - 1]), merged, policy))
     periods = touched.select(*PERIOD).distinct()
 
-    staging = BatchFolder(spark, f"{gold_dir}/refreshes")
+    staging = BatchFolder(spark, f"{mart_path}/{REFRESHES}")
     if not staging.has(version):
         placed = rows_in_groups(in_both_grains(normalize(merged, policy)), touched, ["request_id"])
         published = read_mart(spark, gold_dir, policy).join(periods, list(PERIOD), "left_semi")
-        unchanged = join_groups(published, touched, keys, "left_anti")
+        unchanged = join_groups(published, touched, touched.columns, "left_anti")
         recomputed = summarize_cells(materialize(placed), offices, policy)
         staging.write(_by_period(recomputed.unionByName(unchanged)), version)
 
     staged = staging.read([version])
     emptied = periods.subtract(staged.select(*PERIOD).distinct()).collect()
-    replace_partitions(staged, table_path(gold_dir, MART), PERIOD, emptied)
-    mart = read_mart(spark, gold_dir, policy)
-    check_totals(mart, merged, policy)
-    return mart
+    replace_partitions(staged, mart_path, PERIOD, emptied)
 
 
-def load_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored requests of an input folder, normalised for reporting."""
-    return normalize(read_stored_requests(spark, data_dir))
+def refresh_gold(
+    store: BatchFolder, offices: DataFrame, gold_dir: str, policy: GoldPolicy = DEFAULT_GOLD
+) -> DataFrame:
+    """Apply the store's merges that Gold has not seen since it was published, and return Gold.
+
+    Only touched cells are computed again, from their requests, so quantiles stay exact; only their
+    periods are rewritten. The new contents of those periods are staged before any is replaced, so a
+    refresh that stops can be finished by running it again.
+    """
+    spark = store.spark
+    for version in store.numbers(after=0):
+        marker = f"{table_path(gold_dir, MART)}/{REFRESHES}/applied-{version}.json"
+        if not folders.exists(spark, marker):
+            _apply_merge(store, version, offices, gold_dir, policy)
+            folders.write_json(spark, marker, {"store": store.path, "version": version})
+    mart = read_mart(spark, gold_dir, policy)
+    check_totals(mart, store.read_latest(), policy)
+    return mart
 
 
 def _stored_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_stored_requests(spark, data_dir), silver.load_offices(spark, data_dir)
+    return read_stored_requests(spark, data_dir), load_offices(spark, data_dir)
 
 
 def gold_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,5 +171,5 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, offices = _stored_inputs(spark, data_dir)
     publish_gold(stored, offices, f"{lake_dir}/gold")
     store = open_store(stored, f"{lake_dir}/store")
-    upsert(store, silver.load_silver(spark, data_dir))
-    return refresh_gold(store, store.latest(), offices, f"{lake_dir}/gold")
+    upsert(store, load_silver(spark, data_dir))
+    return refresh_gold(store, offices, f"{lake_dir}/gold")

@@ -6,15 +6,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civiclake.jobs.silver import load_offices, load_silver
+from civiclake.inputs import load_offices, load_silver
 from civiclake.operators.columns import listed_rows
 from civiclake.plans.measures import is_closed
 from civiclake.plans.silver import candidates, merge_requests, version_history
 from civiclake.plans.validation import check_requests
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
 from civiclake.sources.batches import BatchFolder
+from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.scratch import materialize, scratch_folder
-from civiclake.sources.tables import read_raw_requests, read_stored_requests, replace_partitions
+from civiclake.sources.tables import read_stored_requests, replace_partitions
 from civiclake.vocabulary import REQUEST_FIELDS
 
 

@@ -14,8 +14,9 @@ from civiclake.plans.reconciliation import reconcile
 from civiclake.plans.validation import check_requests
 from civiclake.policy import DEFAULT_GOLD, DEFAULT_SILVER, GoldPolicy, SilverPolicy
 from civiclake.sources import folders
+from civiclake.sources.exports import read_raw_offices, read_raw_requests
 from civiclake.sources.scratch import scratch_folder
-from civiclake.sources.tables import read_raw_offices, read_raw_requests, write_table
+from civiclake.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.inputs import load_offices, load_silver
 from civiclake.jobs.bronze import BronzeTable, ingest_deliveries
 from civiclake.operators.dedup import mark_repeats
 from civiclake.operators.rules import breaks
@@ -12,16 +13,12 @@ from civiclake.plans.bronze import LINEAGE, RECORD_KEY, as_raw_requests
 from civiclake.plans.cleaning import clean, clean_offices, with_raw_copy
 from civiclake.plans.quality_report import WHOLE_TABLE, profile_run
 from civiclake.plans.silver import best_versions, build_silver, candidates
-from civiclake.plans.validation import (
-    HOURS_WARNING,
-    check_requests,
-    count_violations,
-    rejected_rows,
-)
+from civiclake.plans.validation import HOURS_WARNING, check_requests, count_violations, rejected_rows
 from civiclake.policy import DEFAULT_SILVER, DOCUMENTED_SILVER, SilverPolicy
 from civiclake.sources import folders
+from civiclake.sources.exports import read_raw_offices, read_raw_requests
 from civiclake.sources.scratch import materialize, scratch_folder
-from civiclake.sources.tables import read_raw_offices, read_raw_requests, read_table, write_table
+from civiclake.sources.tables import read_table, write_table
 from civiclake.vocabulary import REQUEST_FIELDS
 
 # Tables in a Silver folder.
@@ -30,26 +27,6 @@ OFFICES = "offices"
 QUARANTINE = "quarantine"
 
 
-def load_offices(
-    spark: SparkSession, data_dir: str, policy: SilverPolicy = DEFAULT_SILVER
-) -> DataFrame:
-    """The cleaned office directory of an input folder."""
-    return clean_offices(read_raw_offices(spark, data_dir), policy)
-
-
-def load_checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw requests of an input folder, cleaned and with their verdicts."""
-    return check_requests(read_raw_requests(spark, data_dir), load_offices(spark, data_dir))
-
-
-def load_silver(
-    spark: SparkSession, data_dir: str, policy: SilverPolicy = DEFAULT_SILVER
-) -> DataFrame:
-    """The Silver requests of an input folder, without writing them."""
-    offices = load_offices(spark, data_dir, policy)
-    return build_silver(read_raw_requests(spark, data_dir), offices, policy)
-
-
 def write_quality_log(log: DataFrame, silver_dir: str) -> DataFrame:
     """Write the one-row log as a table, and as JSON with the rule counts nested."""
     log = write_table(log, silver_dir, "quality_log")

@@ -5,12 +5,12 @@ place. Its surprise is the log of how much commoner the commonest answer is than
 so an ordinary value scores 0, and little data cannot produce a high score.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.geo import map_cell
 from civiclake.functions.numbers import total
-from civiclake.jobs.gold import load_normalized
+from civiclake.inputs import load_normalized
 from civiclake.operators.columns import map_columns
 from civiclake.operators.joins import lookup
 from civiclake.operators.rules import apply_rules

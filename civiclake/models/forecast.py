@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import total
-from civiclake.jobs.gold import load_normalized
+from civiclake.inputs import load_normalized
 from civiclake.sources.scratch import materialize
 
 FORECAST_START = date(2024, 6, 3)

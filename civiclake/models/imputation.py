@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.geo import is_located, map_cell
 from civiclake.functions.text import null_if_token
-from civiclake.jobs.gold import load_normalized
-from civiclake.jobs.silver import load_offices
+from civiclake.inputs import load_normalized, load_offices
 from civiclake.models.training import TRAINING_CUTOFF, created_before, fit_linear
 from civiclake.operators.decision_list import decide, learn_decisions
 from civiclake.operators.joins import lookup
 from civiclake.plans.cleaning import clean
 from civiclake.plans.measures import is_closed
-from civiclake.sources.tables import read_raw_requests
+from civiclake.sources.exports import read_raw_requests
 from civiclake.vocabulary import NULL_TOKENS, RATING_RANGE, SLA_HOURS, UNKNOWN
 
 RATING_PENALTY = 15.0

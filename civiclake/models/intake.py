@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.jobs.gold import load_normalized
+from civiclake.inputs import load_normalized
 from civiclake.models.training import TRAINING_CUTOFF, created_before, fit_linear
 from civiclake.plans.measures import is_closed
 from civiclake.sources import folders

@@ -1,7 +1,7 @@
 """Applying one step to many columns, and turning columns into rows."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +9,41 @@ from pyspark.sql import functions as F
 from civiclake.functions.text import null_if_token, trimmed
 from civiclake.vocabulary import NULL_TOKENS
 
+Projection = dict[str, Column]
 
-def map_columns(
-    rows: DataFrame, names: Iterable[str], *steps: Callable[[Column], Column]
-) -> DataFrame:
-    """Pass the named columns through the steps in turn.
 
-    Each step is a projection of its own, so a step that uses its input twice does not compute the
-    step before it twice.
+def each_column(names: Iterable[str], step: Callable[[Column], Column]) -> Projection:
+    return {name: step(F.col(name)) for name in names}
+
+
+def project(rows: DataFrame, *projections: Projection) -> DataFrame:
+    """Add or replace columns in stages, so that an input used twice is still computed once.
+
+    Every column expression takes several calls into the JVM to build, which adds up to seconds for a
+    wide table. Projections belong to no table, so those in frequent use are built once and cached.
     """
-    columns = {name: F.col(name) for name in names}
-    for step in steps:
-        rows = rows.withColumns({name: step(column) for name, column in columns.items()})
+    for projection in projections:
+        rows = rows.withColumns(projection)
     return rows
 
 
+def map_columns(
+    rows: DataFrame, names: Sequence[str], *steps: Callable[[Column], Column]
+) -> DataFrame:
+    """Pass the named columns through the steps in turn."""
+    return project(rows, *(each_column(names, step) for step in steps))
+
+
+@cache
+def _trimming(names: tuple[str, ...], tokens: tuple[str, ...]) -> tuple[Projection, ...]:
+    return each_column(names, trimmed), each_column(names, lambda text: null_if_token(text, tokens))
+
+
 def trim_to_null(
-    rows: DataFrame, names: Iterable[str], tokens: Sequence[str] = NULL_TOKENS
+    rows: DataFrame, names: Iterable[str], tokens: Iterable[str] = NULL_TOKENS
 ) -> DataFrame:
     """Trim text columns and turn null tokens into nulls."""
-    return map_columns(rows, names, trimmed, lambda text: null_if_token(text, tokens))
+    return project(rows, *_trimming(tuple(names), tuple(tokens)))
 
 
 def stack_fields(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.records import compiled_apart
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -28,7 +30,7 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``failed_rules`` and ``warnings``, both sorted names joined by commas, and ``is_valid``."""
     judged = rows.withColumns(
         {
-            "failed_rules": _broken_names(rule for rule in rules if rule.rejects),
+            "failed_rules": compiled_apart(_broken_names(rule for rule in rules if rule.rejects)),
             "warnings": _broken_names(rule for rule in rules if not rule.rejects),
         }
     )

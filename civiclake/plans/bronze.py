@@ -4,14 +4,16 @@ Every function takes split deliveries: a file's notice with ``header``, ``record
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import parse_number
-from civiclake.functions.text import null_if_token
+from civiclake.functions.text import null_if_token, text_array
 from civiclake.functions.times import parse_time
-from civiclake.operators.columns import map_columns, trim_to_null
+from civiclake.operators.columns import Projection, each_column, project, trim_to_null
+from civiclake.sources.csv_text import field_named
 from civiclake.vocabulary import NUMBER_FIELDS, REQUEST_FIELDS, REQUIRED_FIELDS, TIME_FIELDS
 
 RECORD_KEY = ("file_id", "record_no")
@@ -19,11 +21,11 @@ LINEAGE = ("file_name", "source_system", "owner_team", "ingest_date")
 
 
 def _header() -> Column:
-    return F.coalesce("header", F.array().cast("array<string>"))
+    return F.coalesce("header", text_array(()))
 
 
 def _absent(fields: Sequence[str]) -> Column:
-    return F.array_except(F.lit(list(fields)), _header())
+    return F.array_except(text_array(tuple(fields)), _header())
 
 
 def _listed(names: Column) -> Column:
@@ -46,20 +48,15 @@ def _with_ingest_date(records: DataFrame) -> DataFrame:
     return records.withColumn("ingest_date", F.col("received_at").cast("date"))
 
 
-def _with_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Pick fields by name: the first of a repeated name counts, and absent ones are null."""
-    return records.withColumns(
-        {
-            field: F.get("values", (F.array_position("header", field) - 1).cast("int"))
-            for field in fields
-        }
-    )
+@cache
+def _fields() -> tuple[Projection, Projection]:
+    picked = {field: field_named(field) for field in REQUEST_FIELDS}
+    return picked, each_column(REQUEST_FIELDS, null_if_token)
 
 
 def loaded_records(records: DataFrame) -> DataFrame:
     """The Bronze rows: untrimmed fields with exact null tokens nulled, and their lineage."""
-    rows = _with_fields(_with_ingest_date(records).where(_is_loaded()), REQUEST_FIELDS)
-    rows = map_columns(rows, REQUEST_FIELDS, null_if_token)
+    rows = project(_with_ingest_date(records).where(_is_loaded()), *_fields())
     return rows.select(*RECORD_KEY, *REQUEST_FIELDS, *LINEAGE, "received_at")
 
 
@@ -98,10 +95,9 @@ def check_schemas(records: DataFrame) -> DataFrame:
         faults = (F.col("loaded") & F.isnotnull(f) & F.isnull(parse(F.col(f))) for f in fields)
         return sum(map(F.count_if, faults))
 
-    typed_fields = (*TIME_FIELDS, *NUMBER_FIELDS)
-    rows = _with_fields(records.withColumn("loaded", _is_loaded()), typed_fields)
+    rows = project(records.withColumn("loaded", _is_loaded()), *_fields())
     files = (
-        trim_to_null(rows, typed_fields)
+        trim_to_null(rows, (*TIME_FIELDS, *NUMBER_FIELDS))
         .groupBy("file_id", "header")
         .agg(
             mistyped(TIME_FIELDS, parse_time).alias("mistyped_times"),
@@ -111,7 +107,7 @@ def check_schemas(records: DataFrame) -> DataFrame:
     header = _header()
     drift = {
         "missing_columns": _listed(_absent(REQUEST_FIELDS)),
-        "unexpected_columns": _listed(F.array_except(header, F.lit(list(REQUEST_FIELDS)))),
+        "unexpected_columns": _listed(F.array_except(header, text_array(REQUEST_FIELDS))),
         "repeated_columns": _listed(
             F.filter(header, lambda name, index: F.array_position(header, name) <= index)
         ),

@@ -4,18 +4,23 @@ Raw tables carry a ``row_id`` of any sortable type that gives their file order.
 the request fields pass through untouched.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.numbers import (
-    NOT_NEGATIVE,
-    decimal_value,
-    finite,
-    null_outside,
+from civiclake.functions.numbers import NOT_NEGATIVE, decimal_value, finite, null_outside
+from civiclake.functions.records import compiled_apart
+from civiclake.functions.text import (
+    digits_only,
+    national_phone,
+    null_if_token,
+    null_unless_matching,
+    remap,
+    trimmed,
 )
-from civiclake.functions.text import digits_only, national_phone, null_unless_matching, remap
 from civiclake.functions.times import hours_between, parse_time
-from civiclake.operators.columns import map_columns, trim_to_null
+from civiclake.operators.columns import Projection, each_column, project, trim_to_null
 from civiclake.operators.dedup import first_per_key
 from civiclake.operators.joins import mark_members
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
@@ -45,48 +50,56 @@ def clean_offices(raw: DataFrame, policy: SilverPolicy = DEFAULT_SILVER) -> Data
     return first_per_key(offices, ["office_id"], [F.asc("row_id")]).select(*OFFICE_FIELDS)
 
 
+@cache
+def _parsing(policy: SilverPolicy) -> tuple[Projection, ...]:
+    text = each_column(REQUEST_FIELDS, lambda value: null_if_token(value, policy.null_tokens))
+    typed = {
+        **text,
+        **{field: F.lower(text[field]) for field in LABEL_FIELDS},
+        **{field: parse_time(text[field]) for field in TIME_FIELDS},
+        **{field: decimal_value(text[field]) for field in NUMBER_FIELDS},
+        # Only plans that read nearly all fields keep the phone, and only those need the split.
+        "contact_phone": compiled_apart(digits_only(text["contact_phone"])),
+    }
+    settled = {
+        **each_column(NUMBER_FIELDS, finite),
+        "status": remap(F.col("status"), STATUS_FIXES),
+        "elapsed_hours": hours_between(F.col("created_at"), F.col("closed_at")),
+    }
+    return each_column(REQUEST_FIELDS, trimmed), typed, settled
+
+
+@cache
+def _repairs(policy: SilverPolicy) -> Projection:
+    in_order = F.coalesce(F.col("elapsed_hours") >= 0, F.lit(True))
+    hours = null_outside(F.coalesce("resolution_hours", "elapsed_hours"), NOT_NEGATIVE)
+    closed_on = F.col("closed_at").cast("date")
+    return {
+        "created_at": F.col("created_at").cast("date"),
+        "closed_at": F.when(in_order, closed_on) if policy.null_inverted_closing else closed_on,
+        "resolution_hours": F.when(in_order, hours),
+        "satisfaction_rating": null_outside(F.col("satisfaction_rating"), policy.rating_range),
+        "latitude": null_outside(F.col("latitude"), policy.latitude_range),
+        "longitude": null_outside(F.col("longitude"), policy.longitude_range),
+        "contact_email": null_unless_matching(F.col("contact_email"), policy.email_pattern),
+        "contact_phone": national_phone(
+            F.col("contact_phone"), policy.phone_digits, policy.phone_country_code
+        ),
+    }
+
+
 def parse_fields(raw: DataFrame, policy: SilverPolicy = DEFAULT_SILVER) -> DataFrame:
     """Read each request field on its own, without judging ranges or comparing fields.
 
     Labels become lower case, phones digits, and times and numbers typed or null. Times keep their
     time of day, and ``elapsed_hours`` is the signed time from creation to closing.
     """
-    typed = trim_to_null(raw, REQUEST_FIELDS, policy.null_tokens).withColumns(
-        {
-            **{field: F.lower(field) for field in LABEL_FIELDS},
-            **{field: parse_time(F.col(field)) for field in TIME_FIELDS},
-            **{field: decimal_value(F.col(field)) for field in NUMBER_FIELDS},
-            "contact_phone": digits_only(F.col("contact_phone")),
-        }
-    )
-    return typed.withColumns(
-        {
-            **{field: finite(F.col(field)) for field in NUMBER_FIELDS},
-            "status": remap(F.col("status"), STATUS_FIXES),
-            "elapsed_hours": hours_between(F.col("created_at"), F.col("closed_at")),
-        }
-    )
+    return project(raw, *_parsing(policy))
 
 
 def clean_values(raw: DataFrame, policy: SilverPolicy = DEFAULT_SILVER) -> DataFrame:
     """Parse the fields, null implausible values, fill in missing hours and cut times to dates."""
-    in_order = F.coalesce(F.col("elapsed_hours") >= 0, F.lit(True))
-    hours = null_outside(F.coalesce("resolution_hours", "elapsed_hours"), NOT_NEGATIVE)
-    cleaned = parse_fields(raw, policy).withColumns(
-        {
-            "resolution_hours": F.when(in_order, hours),
-            "satisfaction_rating": null_outside(F.col("satisfaction_rating"), policy.rating_range),
-            "latitude": null_outside(F.col("latitude"), policy.latitude_range),
-            "longitude": null_outside(F.col("longitude"), policy.longitude_range),
-            "contact_email": null_unless_matching(F.col("contact_email"), policy.email_pattern),
-            "contact_phone": national_phone(
-                F.col("contact_phone"), policy.phone_digits, policy.phone_country_code
-            ),
-        }
-    )
-    if policy.null_inverted_closing:
-        cleaned = cleaned.withColumn("closed_at", F.when(in_order, F.col("closed_at")))
-    return map_columns(cleaned, TIME_FIELDS, lambda time: time.cast("date"))
+    return project(parse_fields(raw, policy), _repairs(policy))
 
 
 def clean(raw: DataFrame, offices: DataFrame, policy: SilverPolicy = DEFAULT_SILVER) -> DataFrame:

@@ -1,23 +1,18 @@
 """Gold: requests normalised for reporting, row by row and as monthly and lifetime cells."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civiclake.functions.numbers import NOT_NEGATIVE, finite, null_outside, round_half_up
-from civiclake.functions.text import null_if_token, one_of, remap, trimmed
+from civiclake.functions.text import one_of, remap, trimmed
 from civiclake.functions.times import month_start
-from civiclake.operators.columns import map_columns
+from civiclake.operators.columns import Projection, each_column, project
 from civiclake.operators.joins import enrich
-from civiclake.plans.measures import (
-    MEASURE_TYPES,
-    MEASURES,
-    breaches_sla,
-    is_closed,
-    service_measures,
-)
+from civiclake.plans.measures import MEASURE_TYPES, MEASURES, breaches_sla, is_closed, service_measures
 from civiclake.policy import DEFAULT_GOLD, GoldPolicy
 from civiclake.vocabulary import (
     BLANK_LABELS,
@@ -75,15 +70,30 @@ def mart_schema(policy: GoldPolicy = DEFAULT_GOLD, measures: Sequence[str] = MEA
     return StructType.fromDDL(", ".join(columns))
 
 
+@cache
+def _label_steps() -> tuple[Projection, ...]:
+    def named(label: Column) -> Column:
+        return F.when(~one_of(label, BLANK_LABELS), label).otherwise(UNKNOWN)
+
+    return (
+        each_column(LABEL_FIELDS, lambda text: F.lower(trimmed(text))),
+        each_column(LABEL_FIELDS, named),
+        {"status": remap(F.col("status"), STATUS_FIXES)},
+    )
+
+
+@cache
+def _number_step() -> Projection:
+    return {
+        "resolution_hours": null_outside(F.col("resolution_hours"), NOT_NEGATIVE),
+        "satisfaction_rating": null_outside(F.col("satisfaction_rating"), RATING_RANGE),
+        "cost_soles": F.abs(finite(F.col("cost_soles"))),
+    }
+
+
 def normalize_labels(requests: DataFrame) -> DataFrame:
     """Trim and lower-case the labels, name the blank ones unknown and fix known status typos."""
-    labelled = map_columns(
-        requests,
-        LABEL_FIELDS,
-        lambda text: F.lower(trimmed(text)),
-        lambda label: F.coalesce(null_if_token(label, BLANK_LABELS), F.lit(UNKNOWN)),
-    )
-    return labelled.withColumn("status", remap(F.col("status"), STATUS_FIXES))
+    return project(requests, *_label_steps())
 
 
 def normalize(requests: DataFrame, policy: GoldPolicy = DEFAULT_GOLD) -> DataFrame:
@@ -91,13 +101,7 @@ def normalize(requests: DataFrame, policy: GoldPolicy = DEFAULT_GOLD) -> DataFra
 
     Labels are never null afterwards, impossible numbers are null and costs are absolute.
     """
-    rows = normalize_labels(requests).withColumns(
-        {
-            "resolution_hours": null_outside(F.col("resolution_hours"), NOT_NEGATIVE),
-            "satisfaction_rating": null_outside(F.col("satisfaction_rating"), RATING_RANGE),
-            "cost_soles": F.abs(finite(F.col("cost_soles"))),
-        }
-    )
+    rows = project(normalize_labels(requests), _number_step())
     status = F.col("status")
     if not policy.count_voided:
         rows = rows.where(status != VOIDED)

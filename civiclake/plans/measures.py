@@ -1,6 +1,7 @@
 """The 18 service measures, defined once for every grain that reports them."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,8 +67,8 @@ def breaches_sla(sla_hours: float = SLA_HOURS) -> Column:
     return F.col("resolution_hours") > sla_hours
 
 
-def measure_columns(*names: str, policy: GoldPolicy = DEFAULT_GOLD) -> list[Column]:
-    """Aggregates over normalised requests for the named measures, the two quantiles excepted."""
+@cache
+def _aggregates(policy: GoldPolicy) -> dict[str, Column]:
     closed, breach = is_closed(), breaches_sla(policy.sla_hours)
     aggregates = {
         "total_requests": F.count("*"),
@@ -84,7 +85,12 @@ def measure_columns(*names: str, policy: GoldPolicy = DEFAULT_GOLD) -> list[Colu
     }
     for rate, (part, whole) in RATES.items():
         aggregates[rate] = F.try_divide(aggregates[part], aggregates[whole])
-    return [aggregates[name].alias(name) for name in names]
+    return {name: aggregate.alias(name) for name, aggregate in aggregates.items()}
+
+
+def measure_columns(*names: str, policy: GoldPolicy = DEFAULT_GOLD) -> list[Column]:
+    """Aggregates over normalised requests for the named measures, the two quantiles excepted."""
+    return [_aggregates(policy)[name] for name in names]
 
 
 def service_measures(

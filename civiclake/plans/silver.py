@@ -1,11 +1,13 @@
 """Silver: one valid, typed row per request, and its merges and versions."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.records import filled_count
 from civiclake.functions.text import null_if_token
-from civiclake.operators.columns import map_columns
+from civiclake.operators.columns import Projection, each_column, map_columns
 from civiclake.operators.dedup import first_per_key
 from civiclake.plans.validation import check_requests
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
@@ -20,16 +22,22 @@ def best_first() -> list[Column]:
     return [F.desc_nulls_last(column) for column in VERSION_RANK]
 
 
+@cache
+def _second_pass(policy: SilverPolicy) -> Projection:
+    days_open = F.datediff("closed_at", "created_at")
+    return {
+        **each_column(LABEL_FIELDS, lambda label: null_if_token(label, policy.null_tokens)),
+        "resolution_hours": F.coalesce("resolution_hours", F.when(days_open >= 0, days_open * 24.0)),
+    }
+
+
 def candidates(checked: DataFrame, policy: SilverPolicy = DEFAULT_SILVER) -> DataFrame:
     """The valid rows after the second cleaning pass, with their ``completeness``.
 
     That pass catches what the first one exposes: labels that only read as a null token once they
     are lower case, and hours that were nulled and can now be had from the two dates.
     """
-    days_open = F.datediff("closed_at", "created_at")
-    hours = F.coalesce("resolution_hours", F.when(days_open >= 0, days_open * 24.0))
-    valid = checked.where("is_valid").withColumn("resolution_hours", hours)
-    valid = map_columns(valid, LABEL_FIELDS, lambda label: null_if_token(label, policy.null_tokens))
+    valid = checked.where("is_valid").withColumns(_second_pass(policy))
     return valid.withColumn("completeness", filled_count(REQUEST_FIELDS))
 
 

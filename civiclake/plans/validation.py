@@ -1,6 +1,7 @@
 """The quality rules for requests, and the log that counts their violations."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ LOGGED_RULES = (
 )
 
 
-def record_rules(policy: SilverPolicy = DEFAULT_SILVER) -> list[Rule]:
+@cache
+def record_rules(policy: SilverPolicy = DEFAULT_SILVER) -> tuple[Rule, ...]:
     """Rules about faults that cleaning cannot repair."""
     hours = F.col("resolution_hours")
     days_open = F.datediff("closed_at", "created_at")
@@ -64,20 +66,21 @@ def record_rules(policy: SilverPolicy = DEFAULT_SILVER) -> list[Rule]:
     if policy.strict_hours_tolerance is not None:
         gap = F.abs(hours - F.col("elapsed_hours"))
         rules.append(Rule(STRICT_HOURS_RULE, gap > policy.strict_hours_tolerance))
-    return rules
+    return tuple(rules)
 
 
-def value_rules(policy: SilverPolicy = DEFAULT_SILVER) -> list[Rule]:
+@cache
+def value_rules(policy: SilverPolicy = DEFAULT_SILVER) -> tuple[Rule, ...]:
     """Rules about values that cleaning nulls. On cleaned rows they prove that it did."""
     phone_length = F.length(digits_only(F.col("contact_phone")))
     rating_in_range = F.col("satisfaction_rating").between(*policy.rating_range)
-    return [
+    return (
         Rule("satisfaction_rating_range", ~rating_in_range),
         Rule("latitude_range", F.abs("latitude") > 90),
         Rule("longitude_range", F.abs("longitude") > 180),
         Rule("email_format", ~matches(F.col("contact_email"), policy.email_pattern)),
         Rule("phone_format", phone_length != policy.phone_digits),
-    ]
+    )
 
 
 def check_requests(

@@ -1,16 +1,16 @@
 """Audit trails: what cleaning changed, which duplicate won, and whether durations add up."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.records import differing_count, only_filled_count
-from civiclake.jobs.silver import load_checked, load_offices
+from civiclake.inputs import load_checked, load_offices
 from civiclake.operators.columns import listed_rows, trim_to_null, union_all
 from civiclake.operators.dedup import top_per_key
 from civiclake.plans.cleaning import clean, parse_fields, with_raw_copy
 from civiclake.plans.silver import best_first, candidates
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
-from civiclake.sources.tables import read_raw_requests
+from civiclake.sources.exports import read_raw_requests
 from civiclake.vocabulary import NUMBER_FIELDS, REQUEST_FIELDS, TIME_FIELDS
 
 

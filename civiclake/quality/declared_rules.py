@@ -13,7 +13,8 @@ from civiclake.functions.numbers import parse_number
 from civiclake.functions.text import digits_only, one_of
 from civiclake.operators.columns import stack_fields, trim_to_null
 from civiclake.operators.joins import lookup
-from civiclake.sources.tables import read_raw_requests, read_table
+from civiclake.sources.exports import read_raw_requests
+from civiclake.sources.tables import read_table
 from civiclake.vocabulary import REQUEST_FIELDS
 
 RULE_KINDS = ("required", "allowed", "range", "digits", "length", "unique")
@@ -83,8 +84,8 @@ def evaluate_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
         F.when(is_known, F.coalesce(name, F.lit(0))).alias(name)
         for name in ("checked_rows", "failed_rows")
     )
-    tallied = rules.join(counts, "rule_id", "left").select("rule_id", *tallies)
-    return tallied.withColumn("outcome", outcome)
+    tallied = rules.join(counts, "rule_id", "left").select("rule_id", "severity", *tallies)
+    return tallied.withColumn("outcome", outcome).drop("severity")
 
 
 def configured_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:

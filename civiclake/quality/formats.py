@@ -20,13 +20,14 @@ from civiclake.functions.times import (
     day_first_to_iso,
     parse_time,
 )
-from civiclake.jobs.silver import load_offices
+from civiclake.inputs import load_offices
 from civiclake.operators.columns import aggregate_by_name, map_columns, trim_to_null
 from civiclake.plans.cleaning import with_raw_copy
 from civiclake.plans.validation import check_requests, rejected_rows
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
+from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.scratch import materialize, scratch_folder
-from civiclake.sources.tables import read_raw_requests, write_table
+from civiclake.sources.tables import write_table
 from civiclake.vocabulary import NUMBER_FIELDS, REQUEST_FIELDS, TIME_FIELDS
 
 # The least number of digits in each kind of code.

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import share, total
 from civiclake.functions.text import present
-from civiclake.jobs.gold import load_normalized
-from civiclake.jobs.silver import load_offices
+from civiclake.inputs import load_normalized, load_offices
 from civiclake.operators.columns import aggregate_by_name, union_all
 from civiclake.plans.dashboard import slice_gold
 from civiclake.plans.gold import OFFICE_ATTRIBUTES, build_mart, dimensions
-from civiclake.sources.tables import read_raw_offices, read_raw_requests, read_stored_requests
+from civiclake.sources.exports import read_raw_offices, read_raw_requests
+from civiclake.sources.tables import read_stored_requests
 from civiclake.vocabulary import UNKNOWN
 
 PARENT_LEVELS = {"district": "province", "province": "department"}

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from civiclake.functions.numbers import total
 from civiclake.functions.text import present
 from civiclake.functions.times import month_start
-from civiclake.jobs.silver import load_offices
+from civiclake.inputs import load_offices
 from civiclake.operators.columns import listed_rows, stack_fields, union_all
 from civiclake.operators.joins import lookup
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
+from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.scratch import materialize
-from civiclake.sources.tables import read_raw_requests, read_stored_requests
+from civiclake.sources.tables import read_stored_requests
 
 DRIFT_FIELDS = ("channel", "request_type", "category", "status", "priority", "department")
 # Added to every count, so that a label absent from one side has a small share rather than none.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.records import filled_count
-from civiclake.jobs.silver import load_checked
+from civiclake.inputs import load_checked
 from civiclake.operators.rules import breaks
 from civiclake.plans.validation import HOURS_WARNING, REJECT_RULES
 from civiclake.vocabulary import REQUEST_FIELDS

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import finite, total
-from civiclake.jobs.gold import load_normalized
+from civiclake.inputs import load_normalized
 from civiclake.operators.columns import aggregate_by_name, map_columns, stack_fields, union_all
 from civiclake.operators.joins import lookup
 from civiclake.operators.quantiles import (

@@ -9,8 +9,9 @@ from civiclake.functions.numbers import share, total
 from civiclake.functions.text import digits_only, present
 from civiclake.operators.columns import listed_rows, stack_fields, trim_to_null, union_all
 from civiclake.operators.joins import lookup
+from civiclake.sources.exports import read_raw_offices, read_raw_requests
 from civiclake.sources.scratch import materialize
-from civiclake.sources.tables import read_raw_offices, read_raw_requests, read_stored_requests
+from civiclake.sources.tables import read_stored_requests
 from civiclake.vocabulary import (
     LABEL_FIELDS,
     OFFICE_FIELDS,

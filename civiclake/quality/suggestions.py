@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from civiclake.functions.numbers import finite, parse_number, share, total
 from civiclake.operators.columns import map_columns, trim_to_null
 from civiclake.operators.joins import lookup
+from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.scratch import materialize
-from civiclake.sources.tables import read_raw_requests, read_stored_requests
+from civiclake.sources.tables import read_stored_requests
 from civiclake.vocabulary import LABEL_FIELDS, NUMBER_FIELDS, PLACE_FIELDS, REQUEST_FIELDS
 
 # A rule is proposed if at least this share of the history that it checks obeys it.
@@ -100,6 +101,12 @@ def _accepted_outcomes(observed: DataFrame) -> DataFrame:
     return materialize(judged.groupBy(*_CASE).agg(accepted.alias("accepted")))
 
 
+def _vacuous_dependencies(accepted: DataFrame) -> DataFrame:
+    """Dependencies that expect the same value whatever is given, and so depend on nothing."""
+    dependencies = accepted.where(F.col("rule_kind") == "dependency").groupBy(*_RULE)
+    return dependencies.agg((F.min("accepted") == F.max("accepted")).alias("same")).where("same")
+
+
 def _try_rules(observed: DataFrame, accepted: DataFrame) -> DataFrame:
     failing = F.when(~F.array_contains("accepted", F.col("outcome")), F.col("count"))
     return (
@@ -121,6 +128,7 @@ def propose_rules(
         _try_rules(observed, accepted)
         .select(*_RULE, F.col("checked_rows").alias("history_rows"), confidence.alias("confidence"))
         .where(F.col("confidence") >= min_confidence)
+        .join(_vacuous_dependencies(accepted), _RULE, "left_anti")
     )
     usual = F.concat(F.lit("the usual value for its "), F.col("given_field"))
     return (

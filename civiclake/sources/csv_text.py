@@ -1,9 +1,10 @@
 """Splitting many CSV files, each with a header of its own, into numbered records.
 
-Spark's CSV reader applies one header to all files and hides how many fields a record had. Both
-functions here return one row per data record instead: the file's ``header`` as field names, the
+Spark's CSV reader applies one header to all files and hides how many fields a record had. The two
+splitters here return one row per data record instead: the file's ``header`` as field names, the
 ``record_no`` from 1, and the record's ``values``. A file without records keeps one row in which the
 last two are null. Quoting follows RFC 4180, and a quote is special only at the start of a field.
+One that is never closed runs to the end of the last line.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -38,13 +39,23 @@ def _header(record: Column) -> Column:
     return F.transform(_values(record), header_name)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return matches(line, _ENDS_IN_QUOTES)
+
+
+def field_named(name: str) -> Column:
+    """A split record's value under a name: the first if the name repeats, null if it is absent."""
+    return F.get("values", (F.array_position("header", name) - 1).cast("int"))
+
+
 def split_texts(files: DataFrame, text: str, spread_by: str | None = None) -> DataFrame:
     """Split a column of whole CSV texts, keeping the other columns.
 
     Given a column ``spread_by`` that identifies the file, chunks of records are shuffled before
     their fields are read, so that a long text does not keep one task busy.
     """
-    body = F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}", "")
+    body = F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}|(?:\r\n?|\n)\z", "")
     records = F.col("_records")
     data_records = F.posexplode_outer(F.slice(records, 2, F.size(records)))
     rows = (
@@ -123,8 +134,8 @@ def split_lines(text_lines: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_id"),
         line.alias("line"),
-        matches(line, _ENDS_IN_QUOTES).alias("opens"),
-        matches(F.concat(F.lit('"'), line), _ENDS_IN_QUOTES).alias("stays"),
+        ends_in_quotes(line).alias("opens"),
+        ends_in_quotes(F.concat(F.lit('"'), line)).alias("stays"),
     )
     lines = materialize(_track_quotes(lines, in_block))
 

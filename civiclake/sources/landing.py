@@ -83,7 +83,7 @@ def read_deliveries(deliveries: DataFrame, landing_dir: str) -> DataFrame:
     deliveries = materialize(deliveries)
     oldest, largest = deliveries.agg(F.min(F.unix_micros("modified")), F.max("size")).first()
     limit = MAX_WHOLE_FILE_BYTES.of(spark)
-    recent = F.unix_micros("_metadata.file_modification_time") >= (oldest or 0)
+    recent = F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest)
     fits = F.col("_metadata.file_size") <= limit
     is_small = F.coalesce("size", F.lit(0)) <= limit
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from civiclake.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,12 +27,26 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder below the session's checkpoint folder, which lasts as long as the application."""
+    """A new folder in shared storage that lasts as long as the application, or the scratch scope."""
     path = f"{_shared_root(spark).rstrip('/')}/civiclake-{purpose}-{uuid.uuid4().hex}"
     folders.create_temporary(spark, path)
+    _made_in_scope.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders made within on leaving, so that endless jobs pile none up."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            folders.remove_temporary(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 

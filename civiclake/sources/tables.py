@@ -3,13 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civiclake.functions.text import WHITE_SPACE
-from civiclake.sources import folders
-from civiclake.vocabulary import OFFICE_FIELDS, REQUEST_FIELDS, REQUIRED_FIELDS
-
 # RFC 4180: a header line, doubled quotes, and spaces that belong to the value.
 CSV_OPTIONS = {
     "header": True,
@@ -20,10 +15,6 @@ CSV_OPTIONS = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that the job cannot do without."""
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
@@ -59,20 +50,6 @@ def replace_partitions(
         nothing.write.mode("overwrite").parquet(f"{path}/{partition}")
 
 
-def read_csv_as_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read headed CSV with every field as text, adding a ``row_id`` that sorts in file order.
-
-    Quoted line breaks need ``multiline``, which gives each file to one task.
-    """
-    rows = spark.read.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False).csv(path)
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    return rows.withColumn("row_id", position)
-
-
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a folder of headed CSV files and return them as read back.
 
@@ -85,52 +62,6 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return reader.csv(path, schema=rows.schema, multiLine=True).select(*rows.columns)
 
 
-def normalize_headers(rows: DataFrame) -> DataFrame:
-    """Trim and lower-case column names and turn spaces into underscores; of repeats, keep the first."""
-    names = [name.strip(WHITE_SPACE).lower().replace(" ", "_") for name in rows.columns]
-    if names == rows.columns and len(set(names)) == len(names):
-        return rows
-    numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
-    return numbered.select(
-        *(F.col(f"_{names.index(name)}").alias(name) for name in dict.fromkeys(names))
-    )
-
-
-def conform(rows: DataFrame, fields: Sequence[str], required: Sequence[str], name: str) -> DataFrame:
-    """Give a raw table all its fields as text; absent ones are null unless they are required."""
-    rows = normalize_headers(rows)
-    types = dict(rows.dtypes)
-    missing = [field for field in required if field not in types]
-    if missing:
-        raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
-    return rows.withColumns(
-        {
-            field: (F.col(field) if field in types else F.lit(None)).cast("string")
-            for field in fields
-            if types.get(field) != "string"
-        }
-    )
-
-
-def _read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    if folders.exists(spark, table_path(folder, name)):
-        return read_table(spark, folder, name)
-    if folders.exists(spark, f"{folder}/{name}.csv"):
-        return read_csv_as_text(spark, f"{folder}/{name}.csv")
-    raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
-
-
-def read_raw_requests(spark: SparkSession, folder: str, name: str = "raw_requests") -> DataFrame:
-    """The request export, from Parquet or CSV: 21 text fields and ``row_id``, the file order."""
-    required = (*REQUIRED_FIELDS, "row_id")
-    return conform(_read_export(spark, folder, name), REQUEST_FIELDS, required, name)
-
-
-def read_raw_offices(spark: SparkSession, folder: str, name: str = "raw_offices") -> DataFrame:
-    """The office directory, from Parquet or CSV: five text fields and ``row_id``, the file order."""
-    return conform(_read_export(spark, folder, name), OFFICE_FIELDS, ("office_id", "row_id"), name)
-
-
 def read_stored_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The typed Silver requests that earlier loads left."""
     return read_table(spark, folder, "stored_requests")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from civiclake.functions.times import hours
-from civiclake.jobs.silver import load_offices
+from civiclake.inputs import load_offices
 from civiclake.operators.rules import verdict_counts
 from civiclake.plans.cleaning import parse_fields
 from civiclake.plans.validation import HOURS_WARNING, REJECT_RULES, check_requests
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
 from civiclake.sources.batches import BatchFolder
-from civiclake.sources.tables import read_raw_requests
+from civiclake.sources.exports import read_raw_requests
 from civiclake.streaming.replay import replay
 from civiclake.streaming.sinks import for_each_batch
 from civiclake.vocabulary import UNKNOWN

@@ -8,8 +8,9 @@ from civiclake.functions.times import hours
 from civiclake.jobs.bronze import BronzeTable
 from civiclake.sources.batches import BatchFolder
 from civiclake.sources.csv_text import split_texts
+from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.scratch import cached
-from civiclake.sources.tables import read_raw_requests, read_table
+from civiclake.sources.tables import read_table
 from civiclake.streaming.replay import replay
 from civiclake.streaming.sinks import for_each_batch
 from civiclake.vocabulary import REQUEST_FIELDS
@@ -20,13 +21,13 @@ RESEND_DAYS = 7
 def load_deliveries(deliveries: DataFrame, out_dir: str) -> DataStreamWriter:
     """Load a stream of deliveries into the Bronze table at ``out_dir``.
 
-    The ledger remembers every file, so a notice that comes again is skipped however late it is.
+    The ledger remembers every file, so a notice or a whole batch that comes again loads nothing.
     """
     bronze = BronzeTable(deliveries.sparkSession, out_dir)
 
-    def load(batch: DataFrame, number: int) -> None:
-        files = bronze.unseen(batch.dropDuplicates(["file_id"]), number)
-        bronze.write_load(split_texts(files, "csv_text", spread_by="file_id"), number)
+    def load(batch: DataFrame, _number: int) -> None:
+        files = bronze.unseen(batch.dropDuplicates(["file_id"]))
+        bronze.load(split_texts(files, "csv_text", spread_by="file_id"))
 
     return for_each_batch(deliveries, out_dir, load)
 

@@ -10,8 +10,8 @@ from civiclake.operators.ordering import with_previous
 from civiclake.plans.cleaning import parse_fields
 from civiclake.plans.measures import is_open
 from civiclake.sources.batches import BatchFolder
+from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.scratch import cached
-from civiclake.sources.tables import read_raw_requests
 from civiclake.streaming.replay import replay
 from civiclake.streaming.sinks import UpsertTable, for_each_batch
 from civiclake.vocabulary import FINISHED_STATUSES, SLA_HOURS, STATUSES

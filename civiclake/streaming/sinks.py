@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from civiclake.operators.columns import union_all
 from civiclake.operators.dedup import first_per_key
 from civiclake.sources.batches import BatchFolder
+from civiclake.sources.scratch import scratch_scope
 
 COMPACT_EVERY = 16
 
@@ -17,7 +18,12 @@ def for_each_batch(
     stream: DataFrame, out_dir: str, write: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that hands each numbered batch to ``write`` and checkpoints beside the outputs."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write)
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            write(batch, number)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch)
     return writer.option("checkpointLocation", f"{out_dir}/checkpoint")
 
 

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from civiclake.functions.numbers import total
 from civiclake.functions.times import month_start
-from civiclake.jobs.silver import load_offices
+from civiclake.inputs import load_offices
 from civiclake.plans.cleaning import with_raw_copy
 from civiclake.plans.measures import breaches_sla, is_closed, is_open
 from civiclake.plans.silver import VERSION_RANK, candidates
 from civiclake.plans.validation import check_requests, rejected_rows
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
 from civiclake.sources.batches import BatchFolder
+from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.scratch import cached
-from civiclake.sources.tables import read_raw_requests
 from civiclake.streaming.replay import replay
 from civiclake.streaming.sinks import UpsertTable, for_each_batch
 from civiclake.vocabulary import REQUEST_FIELDS
