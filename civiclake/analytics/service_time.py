@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.inputs import load_normalized
 from civiclake.operators.columns import stack_fields
 from civiclake.operators.joins import lookup
-from civiclake.operators.quantiles import rank_values
+from civiclake.operators.quantiles import count_values, rank_values
 from civiclake.plans.measures import breaches_sla, is_closed, measure_columns
 from civiclake.policy import GoldPolicy
 from civiclake.sources.scratch import materialize
@@ -48,8 +48,9 @@ def relate_satisfaction_to_delay(requests: DataFrame) -> DataFrame:
     """Per category, mean ratings on either side of the SLA and their correlation with the hours."""
     hours, rating = fields = ["resolution_hours", "satisfaction_rating"]
     rated = materialize(requests.where(is_closed()).select("request_id", "category", *fields).dropna())
-    values = stack_fields(rated, fields, keep=["category"])
-    ranks = materialize(rank_values(values, ["category", "field_name"], "field_value"))
+    keys = ["category", "field_name"]
+    counts = count_values(stack_fields(rated, fields, keep=["category"]), keys, "field_value")
+    ranks = materialize(rank_values(counts, keys, "field_value"))
     mean_rank = F.col("first_rank") + (F.col("frequency") + 1) / 2
     for field in fields:
         of_field = ranks.where(F.col("field_name") == field).select(

@@ -29,10 +29,10 @@ class BronzeTable:
             return deliveries
         return deliveries.join(self.ledger(), "file_id", "left_anti")
 
-    def load(self, records: DataFrame) -> None:
+    def load(self, split: DataFrame) -> None:
         """Sort split deliveries into Bronze, the quarantine and the ledger."""
         load = self._ledger.next_number()
-        with cached(records):
+        with cached(bronze.sort_records(split).drop("header")) as records:
             self._records.write(bronze.loaded_records(records), load)
             self._quarantine.write(bronze.overlong_records(records), load)
             self._ledger.write(bronze.load_ledger(records), load)

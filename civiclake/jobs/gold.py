@@ -31,6 +31,7 @@ from civiclake.sources.tables import (
     table_path,
     write_table,
 )
+from civiclake.vocabulary import MEASURED_FIELDS
 
 # Tables in a Gold folder.
 MART = "service_kpis"
@@ -116,9 +117,10 @@ def _apply_merge(
     staging = BatchFolder(spark, f"{mart_path}/{REFRESHES}")
     if not staging.has(version):
         placed = rows_in_groups(in_both_grains(normalize(merged, policy)), touched, ["request_id"])
+        placed = materialize(placed.select(*touched.columns, "month_start", *MEASURED_FIELDS))
         published = read_mart(spark, gold_dir, policy).join(periods, list(PERIOD), "left_semi")
         unchanged = join_groups(published, touched, touched.columns, "left_anti")
-        recomputed = summarize_cells(materialize(placed), offices, policy)
+        recomputed = summarize_cells(placed, offices, policy)
         staging.write(_by_period(recomputed.unionByName(unchanged)), version)
 
     staged = staging.read([version])

@@ -4,7 +4,7 @@ WITH offered AS (
     UNION ALL BY NAME
     SELECT
         * EXCLUDE (satisfaction_rating, resolution_hours, cost_soles, latitude, longitude),
-        nullif(COLUMNS('rating|hours|soles|itude'), 'nan'::DOUBLE),
+        nullif(COLUMNS('rating|hours|soles|itude')::VARCHAR, 'nan')::DOUBLE,
         false AS incoming
     FROM stored_requests
 ),

@@ -22,7 +22,7 @@ def project(rows: DataFrame, *projections: Projection) -> DataFrame:
     Every column expression takes several calls into the JVM to build, which adds up to seconds for a
     wide table. Projections belong to no table, so those in frequent use are built once and cached.
     """
-    for projection in projections:
+    for projection in filter(None, projections):
         rows = rows.withColumns(projection)
     return rows
 

@@ -1,28 +1,23 @@
 """Joins of a large table to a lookup table, safe when a few keys hold most rows."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.skew import find_hot_groups
+from civiclake.operators.skew import find_hot_groups, piece_count
 from civiclake.session import MAX_BROADCAST_BYTES
-from civiclake.sources import folders
-
-MIN_SALTS = 64
+from civiclake.sources.tables import file_sizes
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the files behind a table are within the broadcast limit. Unknown sizes are not."""
-    spark = table.sparkSession
-    files = table.inputFiles()
-    room = MAX_BROADCAST_BYTES.of(spark)
-    for uri in files:
-        room -= folders.file_size(spark, unquote(uri))
-        if room < 0:
+    limit, size = MAX_BROADCAST_BYTES.of(table.sparkSession), 0
+    for size in accumulate(file_sizes(table)):
+        if size > limit:
             return False
-    return bool(files)
+    return size > 0
 
 
 def lookup(
@@ -42,8 +37,7 @@ def lookup(
     hot = None if facts.isStreaming else find_hot_groups(facts, keys)
     if not hot:
         return facts.join(table, list(keys), how)
-    cores = facts.sparkSession.sparkContext.defaultParallelism
-    salts = F.when(hot.contains_row(), max(MIN_SALTS, cores)).otherwise(1)
+    salts = F.when(hot.contains_row(), piece_count(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civiclake.operators.skew import find_hot_groups
+from civiclake.operators.skew import find_hot_groups, piece_count
 from civiclake.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -29,7 +29,7 @@ def _slice_hot_groups(
     if not hot:
         return rows
     is_hot = hot.contains_row()
-    ranges = rows.where(is_hot).repartitionByRange(*keys, *order)
+    ranges = rows.where(is_hot).repartitionByRange(piece_count(rows.sparkSession), *keys, *order)
     # Range bounds differ from one computation to the next, so the slices are fixed by writing them.
     slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     carried = carry_rows(slices).withColumn(_CARRIED, F.lit(True))

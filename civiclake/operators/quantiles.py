@@ -31,10 +31,15 @@ def _quantile_of_sorted(values: Column, probability: float) -> Column:
     return _interpolate(position, below, above)
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with its ``frequency`` and its ``first_rank`` from 0."""
-    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("frequency"))
-    return with_sum_before(materialize(counts), keys, [value], "frequency", "first_rank")
+def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct non-null value, with its ``frequency``."""
+    values = rows.where(F.isnotnull(value)).groupBy(*keys, value)
+    return materialize(values.agg(F.count("*").alias("frequency")))
+
+
+def rank_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add to ``count_values`` rows the ``first_rank``, from 0, that each value has in its group."""
+    return with_sum_before(counts, keys, [value], "frequency", "first_rank")
 
 
 def value_at(position: Column, value: str) -> Column:
@@ -51,10 +56,10 @@ def _quantiles_by_rank(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     packed = rows.select(F.struct(*keys).alias("_keys"), value)
-    ranked = rank_values(packed, ["_keys"], value)
-    sizes = materialize(ranked.groupBy("_keys").agg((F.sum("frequency") - 1).alias("last_rank")))
+    counts = count_values(packed, ["_keys"], value)
+    sizes = materialize(counts.groupBy("_keys").agg((F.sum("frequency") - 1).alias("last_rank")))
     picks = [value_at(F.col("last_rank") * p, value).alias(name) for name, p in quantiles.items()]
-    sized = lookup(ranked, sizes, ["_keys"], spread_by=[value])
+    sized = lookup(materialize(rank_values(counts, ["_keys"], value)), sizes, ["_keys"], spread_by=[value])
     return sized.groupBy("_keys").agg(*picks).select("_keys.*", *quantiles)
 
 
@@ -70,7 +75,7 @@ def aggregate_with_quantiles(
     Null keys form groups and null values are skipped. The rows are read up to three times.
     """
     hot = find_hot_groups(rows.where(F.isnotnull(value)), keys)
-    by_rank = hot.contains_row() if hot and hot.is_exhaustive else F.lit(bool(hot))
+    by_rank = hot.may_exceed_limit()
     small_group = F.sort_array(F.collect_list(F.when(~by_rank, F.col(value))))
     groups = rows.groupBy(*keys).agg(*aggregates, small_group.alias("_sorted"))
     results = {name: _quantile_of_sorted(F.col("_sorted"), p) for name, p in quantiles.items()}

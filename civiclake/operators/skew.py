@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.session import MAX_GROUP_ROWS
 
 MAX_HOT_GROUPS = 2000
+MIN_PIECES = 32
 
 
 @dataclass(frozen=True)
@@ -25,16 +26,23 @@ class HotGroups:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    @property
-    def is_exhaustive(self) -> bool:
-        """Whether all other groups are within the limit, not just a small share of the table."""
-        return len(self.hashes) < MAX_HOT_GROUPS
-
     def contains_row(self) -> Column:
+        """Whether a row's group is listed. Any other is within the limit or a tiny share of the table."""
+        if not self.hashes:
+            return F.lit(False)
         keys = ", ".join(f"`{key}`" for key in self.keys)
         hashes = ", ".join(f"{value}L" for value in self.hashes)
         return F.expr(f"xxhash64({keys}) IN ({hashes})")
 
+    def may_exceed_limit(self) -> Column:
+        """For methods that hold a group in memory: if the list is full, no group is known to be small."""
+        return self.contains_row() if len(self.hashes) < MAX_HOT_GROUPS else F.lit(True)
+
+
+def piece_count(spark: SparkSession) -> int:
+    """Into how many pieces hot groups are cut: enough to occupy every core of the cluster."""
+    return max(MIN_PIECES, 2 * spark.sparkContext.defaultParallelism)
+
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """Count rows per key, reading only the keys, and name the largest groups over the row limit."""

@@ -1,15 +1,16 @@
 """Bronze: records of delivered CSV files under the request schema, still as text.
 
-Every function takes split deliveries: a file's notice with ``header``, ``record_no`` and ``values``.
+The input is split deliveries: a file's notice with its ``header``, ``record_no`` and ``values``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import parse_number
+from civiclake.functions.records import compiled_apart
 from civiclake.functions.text import null_if_token, text_array
 from civiclake.functions.times import parse_time
 from civiclake.operators.columns import Projection, each_column, project, trim_to_null
@@ -20,99 +21,85 @@ RECORD_KEY = ("file_id", "record_no")
 LINEAGE = ("file_name", "source_system", "owner_team", "ingest_date")
 
 
-def _header() -> Column:
-    return F.coalesce("header", text_array(()))
-
-
-def _absent(fields: Sequence[str]) -> Column:
-    return F.array_except(text_array(tuple(fields)), _header())
-
-
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
 
 
-def _is_refused() -> Column:
-    return F.size(_absent(REQUIRED_FIELDS)) > 0
-
-
-def _is_loaded() -> Column:
-    return ~_is_refused() & (F.array_size("values") <= F.array_size("header"))
-
-
-def _is_overlong() -> Column:
-    return ~_is_refused() & (F.array_size("values") > F.array_size("header"))
-
+@cache
+def _sorting() -> tuple[Projection, ...]:
+    header, width = F.col("header"), F.array_size("values")
+    usable = F.least(*(F.array_contains(header, field) for field in REQUIRED_FIELDS))
+    missing = _listed(F.array_except(text_array(REQUIRED_FIELDS), header))
+    refusal = F.when(~usable, F.concat(F.lit("missing columns: "), missing))
+    surplus = F.format_string("%d fields under a header of %d", width, F.size(header))
+    placed = {
+        **{field: field_named(field) for field in REQUEST_FIELDS},
+        "ingest_date": F.col("received_at").cast("date"),
+        "refusal": refusal.when(header.isNull(), "no header"),
+        "is_loaded": compiled_apart(usable & (width <= F.size(header))),
+        "overlong": F.when(usable & (width > F.size(header)), F.struct("values", surplus.alias("reason"))),
+    }
+    return placed, each_column(REQUEST_FIELDS, null_if_token)
 
-def _with_ingest_date(records: DataFrame) -> DataFrame:
-    return records.withColumn("ingest_date", F.col("received_at").cast("date"))
 
+def sort_records(split: DataFrame) -> DataFrame:
+    """Put each record's values under the request fields, and say what becomes of it.
 
-@cache
-def _fields() -> tuple[Projection, Projection]:
-    picked = {field: field_named(field) for field in REQUEST_FIELDS}
-    return picked, each_column(REQUEST_FIELDS, null_if_token)
+    A file without the required columns has a ``refusal``. A record with more values than the header
+    has names cannot be matched to them and is ``overlong``. Any other ``is_loaded``.
+    """
+    return project(split, *_sorting()).drop("values")
 
 
 def loaded_records(records: DataFrame) -> DataFrame:
-    """The Bronze rows: untrimmed fields with exact null tokens nulled, and their lineage."""
-    rows = project(_with_ingest_date(records).where(_is_loaded()), *_fields())
-    return rows.select(*RECORD_KEY, *REQUEST_FIELDS, *LINEAGE, "received_at")
+    """The Bronze rows among sorted records: untrimmed fields, and their lineage."""
+    return records.where("is_loaded").select(*RECORD_KEY, *REQUEST_FIELDS, *LINEAGE, "received_at")
 
 
 def overlong_records(records: DataFrame) -> DataFrame:
-    """Records with more fields than their header, which cannot be matched to columns."""
-    reason = F.format_string("%d fields under a header of %d", F.size("values"), F.size("header"))
-    overlong = _with_ingest_date(records).where(_is_overlong())
-    return overlong.select(*RECORD_KEY, *LINEAGE, "values", reason.alias("reason"))
+    """The quarantine's rows among sorted records, with their ``values`` and the ``reason``."""
+    return records.where(F.isnotnull("overlong")).select(*RECORD_KEY, *LINEAGE, "overlong.*")
 
 
 def load_ledger(records: DataFrame) -> DataFrame:
-    """One row per file: ``loaded``, ``partial`` or ``refused`` and why, with its record counts."""
-    refusal = F.when(F.isnull("header"), "no header").when(
-        _is_refused(), F.concat(F.lit("missing columns: "), _listed(_absent(REQUIRED_FIELDS)))
-    )
+    """One row per file of sorted records: ``loaded``, ``partial`` or ``refused``, and its counts."""
     outcome = (
         F.when(F.isnotnull("reason"), "refused")
         .when(F.col("quarantined_records") > 0, "partial")
         .otherwise("loaded")
     )
-    return (
-        _with_ingest_date(records)
-        .groupBy("file_id", *LINEAGE, refusal.alias("reason"))
-        .agg(
-            F.count_if(_is_loaded()).alias("loaded_records"),
-            F.count_if(_is_overlong()).alias("quarantined_records"),
-        )
-        .withColumn("outcome", outcome)
+    files = records.groupBy("file_id", *LINEAGE, F.col("refusal").alias("reason")).agg(
+        F.count_if("is_loaded").alias("loaded_records"),
+        F.count("overlong").alias("quarantined_records"),
     )
+    return files.withColumn("outcome", outcome)
 
 
-def check_schemas(records: DataFrame) -> DataFrame:
+def check_schemas(split: DataFrame) -> DataFrame:
     """One row per file: how its header departs from the request schema, and its mistyped values."""
 
-    def mistyped(fields: Sequence[str], parse: Callable[[Column], Column]) -> Column:
-        faults = (F.col("loaded") & F.isnotnull(f) & F.isnull(parse(F.col(f))) for f in fields)
-        return sum(map(F.count_if, faults))
+    def mistyped(fields: tuple[str, ...], parse: Callable[[Column], Column]) -> Column:
+        faults = (F.isnotnull(field) & F.isnull(parse(F.col(field))) for field in fields)
+        return sum(F.count_if(F.col("is_loaded") & fault) for fault in faults)
 
-    rows = project(records.withColumn("loaded", _is_loaded()), *_fields())
     files = (
-        trim_to_null(rows, (*TIME_FIELDS, *NUMBER_FIELDS))
-        .groupBy("file_id", "header")
+        trim_to_null(sort_records(split), (*TIME_FIELDS, *NUMBER_FIELDS))
+        .groupBy("file_id", "refusal", F.coalesce("header", text_array(())).alias("header"))
         .agg(
             mistyped(TIME_FIELDS, parse_time).alias("mistyped_times"),
             mistyped(NUMBER_FIELDS, parse_number).alias("mistyped_numbers"),
         )
     )
-    header = _header()
+    header, expected = F.col("header"), text_array(REQUEST_FIELDS)
+    repeated = F.filter(header, lambda name, index: F.array_position(header, name) <= index)
     drift = {
-        "missing_columns": _listed(_absent(REQUEST_FIELDS)),
-        "unexpected_columns": _listed(F.array_except(header, text_array(REQUEST_FIELDS))),
-        "repeated_columns": _listed(
-            F.filter(header, lambda name, index: F.array_position(header, name) <= index)
-        ),
+        "missing_columns": _listed(F.array_except(expected, header)),
+        "unexpected_columns": _listed(F.array_except(header, expected)),
+        "repeated_columns": _listed(repeated),
     }
-    verdict = F.when(_is_refused(), "refused").when(F.concat(*drift) != "", "drifted").otherwise("ok")
+    verdict = (
+        F.when(F.isnotnull("refusal"), "refused").when(F.concat(*drift) != "", "drifted").otherwise("ok")
+    )
     return files.withColumns(drift).select(
         "file_id", verdict.alias("verdict"), *drift, "mistyped_times", "mistyped_numbers"
     )

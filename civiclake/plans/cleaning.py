@@ -92,9 +92,11 @@ def parse_fields(raw: DataFrame, policy: SilverPolicy = DEFAULT_SILVER) -> DataF
     """Read each request field on its own, without judging ranges or comparing fields.
 
     Labels become lower case, phones digits, and times and numbers typed or null. Times keep their
-    time of day, and ``elapsed_hours`` is the signed time from creation to closing.
+    time of day, and ``elapsed_hours`` is the signed time from creation to closing. Fields that the
+    table lacks are null.
     """
-    return project(raw, *_parsing(policy))
+    absent = sorted(set(REQUEST_FIELDS) - set(raw.columns))
+    return project(raw, {field: F.lit(None).cast("string") for field in absent}, *_parsing(policy))
 
 
 def clean_values(raw: DataFrame, policy: SilverPolicy = DEFAULT_SILVER) -> DataFrame:

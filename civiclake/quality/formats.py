@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import NOT_NEGATIVE, parse_number, share, with_decimal_point
+from civiclake.functions.records import compiled_apart
 from civiclake.functions.text import (
     digits_only,
     matches,
@@ -110,7 +111,7 @@ def standardize(raw: DataFrame) -> DataFrame:
         _standardize_codes(raw, *CODE_WIDTHS),
         NUMBER_FIELDS,
         lambda text: F.regexp_replace(without_spaces(text), f"^{CURRENCY_PREFIX}", ""),
-        with_decimal_point,
+        lambda text: compiled_apart(with_decimal_point(text)),
         parse_number,
     )
 

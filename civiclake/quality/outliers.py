@@ -5,18 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.numbers import finite, total
+from civiclake.functions.numbers import finite
 from civiclake.inputs import load_normalized
-from civiclake.operators.columns import aggregate_by_name, map_columns, stack_fields, union_all
+from civiclake.operators.columns import aggregate_by_name, map_columns, stack_fields
 from civiclake.operators.joins import lookup
-from civiclake.operators.quantiles import (
-    QUARTILES,
-    find_outliers,
-    outlier_side,
-    rank_values,
-    value_at,
-    with_fences,
-)
+from civiclake.operators.quantiles import QUARTILES, find_outliers, outlier_side, with_fences
+from civiclake.operators.trimming import trim_until_stable
 from civiclake.plans.gold import normalize_labels
 from civiclake.sources.scratch import materialize
 from civiclake.sources.tables import read_stored_requests
@@ -58,49 +52,6 @@ def count_outliers_approximately(
     return summary.join(counts, "field_name", "left").fillna(0, ["outlier_count"])
 
 
-def _trim_once(ranked: DataFrame, spans: DataFrame, key: str, value: str) -> DataFrame:
-    """Narrow each group's span of ranks, ``low`` to ``high``, to the values inside its fences."""
-    low, high, frequency = F.col("low"), F.col("high"), F.col("frequency")
-
-    def remaining(groups: DataFrame) -> DataFrame:
-        joined = lookup(ranked, groups, [key], spread_by=[value], how="inner")
-        return joined.where(F.col("first_rank").between(low, high))
-
-    quartiles = remaining(spans).groupBy(key, "low", "high", "size").agg(
-        *(value_at(low + (high - low) * p, value).alias(name) for name, p in QUARTILES.items())
-    )
-    inside = remaining(materialize(with_fences(quartiles))).where(outlier_side(F.col(value)).isNull())
-    return inside.groupBy(key, "size").agg(
-        F.min("first_rank").alias("low"),
-        F.max(F.col("first_rank") + frequency - 1).alias("high"),
-        (F.sum(frequency) <= F.max(high - low)).alias("shrank"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        (F.sum(F.col(value) * frequency) / F.sum(frequency)).alias("mean"),
-    )
-
-
-def trim_until_stable(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Remove each group's outliers again and again, and describe the values that remain.
-
-    The distinct values are ranked once. What remains of a group is always one span of those ranks,
-    so each pass only moves its two ends, and groups that have settled take no further part.
-    """
-    ranked = materialize(rank_values(rows, [key], value))
-    sizes = ranked.groupBy(key).agg(total("frequency").alias("size"))
-    spans = materialize(sizes.withColumns({"low": F.lit(0), "high": F.col("size") - 1}))
-    settled = []
-    while not settled or not spans.isEmpty():
-        outcome = materialize(_trim_once(ranked, spans, key, value))
-        settled.append(outcome.where(~F.col("shrank")).withColumn("passes", F.lit(len(settled))))
-        spans = outcome.where("shrank").select(key, "size", "low", "high")
-    kept = F.col("high") - F.col("low") + 1
-    removed = F.col("size") - kept
-    return union_all(settled).select(
-        key, "passes", kept.alias("kept_count"), removed.alias("removed_count"), "min", "max", "mean"
-    )
-
-
 def category_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests whose hours or cost stand out within their category."""
     return list_category_outliers(read_stored_requests(spark, data_dir))

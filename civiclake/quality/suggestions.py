@@ -6,14 +6,15 @@ which outcomes a rule accepts. So both tables are reduced by the same aggregatio
 work is done on counts.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import permutations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import finite, parse_number, share, total
-from civiclake.operators.columns import map_columns, trim_to_null
+from civiclake.operators.columns import each_column, project, trim_to_null, union_all
 from civiclake.operators.joins import lookup
 from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.scratch import materialize
@@ -31,12 +32,25 @@ MIN_SUPPORT = 5
 
 CODE_FIELDS = ("request_id", "citizen_id", "office_id", "contact_phone")
 # Within each family, any field may turn out to determine any other.
-RELATED_FIELDS = ((*PLACE_FIELDS, "office_id"), ("category", "subcategory", "office_id"))
+RELATED_FIELDS = (
+    (*PLACE_FIELDS, "office_id"),
+    ("category", "subcategory", "office_id"),
+    ("channel", "request_type", "status", "priority"),
+)
 
 _RULE = ["rule_kind", "field_name", "given_field"]
 _CASE = [*_RULE, "condition"]
 
 
+class _Candidate(NamedTuple):
+    """A rule to try: ``outcome`` and, for a dependency, ``given`` name the columns that it reads."""
+
+    kind: str
+    field: str
+    outcome: str
+    given: str = ""
+
+
 def _pattern(code: Column) -> Column:
     """A code with ``A``, ``a`` and ``9`` in place of each run of capitals, small letters and digits."""
     for run, symbol in (("[A-Z]+", "A"), ("[a-z]+", "a"), ("[0-9]+", "9")):
@@ -51,38 +65,42 @@ def learn_ranges(history: DataFrame) -> dict[str, tuple[float, float]]:
     return {field: tuple(span) for field, span in zip(NUMBER_FIELDS, spans.first()) if span}
 
 
-def _observe(rows: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
-    """Rows per candidate rule, condition and outcome. Required and range rules fail with ""."""
+def _count_outcomes(rows: DataFrame, candidates: Sequence[_Candidate]) -> DataFrame:
+    """Rows are first counted per combination of these candidates' columns, of which there are few."""
+    columns = sorted({name for each in candidates for name in (each.outcome, each.given) if name})
+    entries = ", ".join(
+        f"'{kind}', '{field}', '{given}', {given or repr('')}, {outcome}"
+        for kind, field, outcome, given in candidates
+    )
+    stacked = f"stack({len(candidates)}, {entries}) AS ({', '.join(_CASE)}, outcome)"
+    return rows.groupBy(*columns).count().selectExpr(stacked, "count")
 
-    def candidate(kind: str, field: str, outcome: Column, given: str = "") -> Column:
-        condition = F.col(given) if given else F.lit("")
-        return F.array(F.lit(kind), F.lit(field), F.lit(given), condition, outcome)
 
-    def in_range(field: str, low: float, high: float) -> Column:
+def _observe(rows: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """Rows per candidate rule, condition and outcome. Required and range rules fail with ""."""
+    outcomes = {f"{field}_present": F.expr(f"nvl2({field}, 'any value', '')") for field in REQUEST_FIELDS}
+    outcomes |= {f"{field}_pattern": _pattern(F.col(field)) for field in CODE_FIELDS}
+    for field, (low, high) in ranges.items():
         inside = parse_number(F.col(field)).between(low, high)
-        return F.when(inside, f"{low} to {high}").when(F.isnotnull(field), "")
-
-    candidates = [
-        *(candidate("required", f, F.nvl2(f, F.lit("any value"), F.lit(""))) for f in REQUEST_FIELDS),
-        *(candidate("allowed", field, F.col(field)) for field in LABEL_FIELDS),
-        *(candidate("pattern", field, _pattern(F.col(field))) for field in CODE_FIELDS),
-        *(candidate("range", field, in_range(field, *span)) for field, span in ranges.items()),
+        outcomes[f"{field}_range"] = F.when(inside, f"{low} to {high}").when(F.isnotnull(field), "")
+    families = [
+        [_Candidate("required", field, f"{field}_present") for field in REQUEST_FIELDS],
+        [
+            *(_Candidate("pattern", field, f"{field}_pattern") for field in CODE_FIELDS),
+            *(_Candidate("range", field, f"{field}_range") for field in ranges),
+        ],
         *(
-            candidate("dependency", field, F.col(field), given)
+            [
+                *(_Candidate("allowed", field, field) for field in family if field in LABEL_FIELDS),
+                *(_Candidate("dependency", field, field, given) for given, field in permutations(family, 2)),
+            ]
             for family in RELATED_FIELDS
-            for given, field in permutations(family, 2)
         ),
     ]
-    texts = map_columns(rows, REQUEST_FIELDS, lambda value: value.cast("string"))
-    texts = map_columns(trim_to_null(texts, REQUEST_FIELDS), LABEL_FIELDS, F.lower)
-    names = [*_CASE, "outcome"]
-    return materialize(
-        texts.select(F.explode(F.array(*candidates)).alias("entry"))
-        .select(*(F.col("entry")[index].alias(name) for index, name in enumerate(names)))
-        .dropna()
-        .groupBy(*names)
-        .count()
-    )
+    texts = rows.selectExpr(*(f"string({field}) AS {field}" for field in REQUEST_FIELDS))
+    texts = project(trim_to_null(texts, REQUEST_FIELDS), each_column(LABEL_FIELDS, F.lower), outcomes)
+    counts = union_all(_count_outcomes(texts, family) for family in families).dropna()
+    return materialize(counts.groupBy(*_CASE, "outcome").agg(F.sum("count").alias("count")))
 
 
 def _accepted_outcomes(observed: DataFrame) -> DataFrame:

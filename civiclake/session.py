@@ -28,6 +28,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets larger methods, so Spark should not fuse steps beyond this size.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs repeat the same wide steps; keeping their classes keeps their machine code too.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.text import WHITE_SPACE
 from civiclake.sources import folders
 from civiclake.sources.csv_text import ends_in_quotes, field_named, split_lines
-from civiclake.sources.tables import CSV_OPTIONS, read_table, table_path
+from civiclake.sources.tables import CSV_OPTIONS, read_table, spread_if_unsplit, table_path
 from civiclake.vocabulary import OFFICE_FIELDS, REQUEST_FIELDS, REQUIRED_FIELDS
 
 
@@ -76,7 +76,8 @@ def _read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_raw_requests(spark: SparkSession, folder: str, name: str = "raw_requests") -> DataFrame:
     """The request export: 21 text fields and ``row_id``, the file order."""
     required = (*REQUIRED_FIELDS, "row_id")
-    return conform(_read_export(spark, folder, name), REQUEST_FIELDS, required, name)
+    requests = conform(_read_export(spark, folder, name), REQUEST_FIELDS, required, name)
+    return spread_if_unsplit(requests, "row_id")
 
 
 def read_raw_offices(spark: SparkSession, folder: str, name: str = "raw_offices") -> DataFrame:

@@ -1,10 +1,18 @@
 """Tables in folders: Parquet and CSV readers and writers."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civiclake.sources import folders
+
+# A file smaller than this is done sooner by one task than by a shuffle.
+MIN_SPREAD_BYTES = 4 * 2**20
+
 # RFC 4180: a header line, doubled quotes, and spaces that belong to the value.
 CSV_OPTIONS = {
     "header": True,
@@ -62,6 +70,25 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return reader.csv(path, schema=rows.schema, multiLine=True).select(*rows.columns)
 
 
+def file_sizes(rows: DataFrame) -> Iterator[int]:
+    """The sizes of the files that the rows are computed from, looked up one by one."""
+    return (folders.file_size(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+
+
+def spread_if_unsplit(table: DataFrame, key: str) -> DataFrame:
+    """Hash a freshly read table over the cores if it would otherwise be one task's work.
+
+    Single-machine tools often write a whole table as one Parquet row group, which Spark cannot
+    split. Any table in several files or row groups is returned as it is.
+    """
+    sizes = list(islice(file_sizes(table), 2))
+    if len(sizes) != 1 or sizes[0] < MIN_SPREAD_BYTES:
+        return table
+    if table.select(F.spark_partition_id()).distinct().count() > 1:
+        return table
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def read_stored_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The typed Silver requests that earlier loads left."""
-    return read_table(spark, folder, "stored_requests")
+    return spread_if_unsplit(read_table(spark, folder, "stored_requests"), "request_id")

@@ -18,6 +18,7 @@ from civiclake.plans.validation import HOURS_WARNING, REJECT_RULES, check_reques
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
 from civiclake.sources.batches import BatchFolder
 from civiclake.sources.exports import read_raw_requests
+from civiclake.sources.scratch import materialize
 from civiclake.streaming.replay import replay
 from civiclake.streaming.sinks import for_each_batch
 from civiclake.vocabulary import UNKNOWN
@@ -69,11 +70,11 @@ def count_intake(
 
 def stream_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw requests and return the final quality log per load day."""
-    job = partial(log_quality, offices=load_offices(spark, data_dir))
+    job = partial(log_quality, offices=materialize(load_offices(spark, data_dir)))
     return published_counts(spark, replay(read_raw_requests(spark, data_dir), job)).read_latest()
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw requests and return the final intake counts."""
-    out_dir = replay(read_raw_requests(spark, data_dir), count_intake)
-    return published_counts(spark, out_dir).read_latest()
+    lines = read_raw_requests(spark, data_dir).select("created_at", "channel", "received_at")
+    return published_counts(spark, replay(lines, count_intake)).read_latest()

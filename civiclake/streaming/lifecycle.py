@@ -17,6 +17,8 @@ from civiclake.streaming.sinks import UpsertTable, for_each_batch
 from civiclake.vocabulary import FINISHED_STATUSES, SLA_HOURS, STATUSES
 
 ARRIVAL_ORDER = ("received_at", "row_id")
+# All that these jobs read of a raw row.
+STATUS_COLUMNS = ("request_id", "office_id", "status", *ARRIVAL_ORDER)
 
 
 def raised_alerts(spark: SparkSession, out_dir: str) -> BatchFolder:
@@ -115,11 +117,11 @@ def track_status_changes(raw: DataFrame, out_dir: str) -> DataStreamWriter:
 
 def stream_sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw requests and return all alerts raised."""
-    out_dir = replay(read_raw_requests(spark, data_dir), raise_sla_alerts)
+    out_dir = replay(read_raw_requests(spark, data_dir).select(*STATUS_COLUMNS), raise_sla_alerts)
     return raised_alerts(spark, out_dir).read_all()
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw requests and return the whole history of status changes."""
-    out_dir = replay(read_raw_requests(spark, data_dir), track_status_changes)
+    out_dir = replay(read_raw_requests(spark, data_dir).select(*STATUS_COLUMNS), track_status_changes)
     return status_history(spark, out_dir).read_all()

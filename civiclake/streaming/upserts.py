@@ -16,7 +16,7 @@ from civiclake.plans.validation import check_requests, rejected_rows
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
 from civiclake.sources.batches import BatchFolder
 from civiclake.sources.exports import read_raw_requests
-from civiclake.sources.scratch import cached
+from civiclake.sources.scratch import cached, materialize
 from civiclake.streaming.replay import replay
 from civiclake.streaming.sinks import UpsertTable, for_each_batch
 from civiclake.vocabulary import REQUEST_FIELDS
@@ -113,12 +113,12 @@ def maintain_monthly_kpis(
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw requests and return the final Silver table, with each winner's row id."""
-    job = partial(maintain_silver, offices=load_offices(spark, data_dir))
+    job = partial(maintain_silver, offices=materialize(load_offices(spark, data_dir)))
     out_dir = replay(read_raw_requests(spark, data_dir), job)
     return current_requests(spark, out_dir).read().select(*REQUEST_FIELDS, "row_id")
 
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw requests and return the final monthly figures."""
-    job = partial(maintain_monthly_kpis, offices=load_offices(spark, data_dir))
+    job = partial(maintain_monthly_kpis, offices=materialize(load_offices(spark, data_dir)))
     return published_figures(spark, replay(read_raw_requests(spark, data_dir), job)).read_latest()

@@ -25,7 +25,6 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("civiclake-tests", settings)
     session.sparkContext.setLogLevel("ERROR")

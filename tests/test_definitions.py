@@ -57,7 +57,8 @@ def results(request):
     def run(name, session, data_dir):
         return REPORTS[name](session, data_dir).toArrow()
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params["case"] for item in own_tests]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -105,12 +105,12 @@ def test_no_frequent_value_is_missed(spark, data_dir):
     }
 
 
-def test_repeated_trimming(spark, awkward_dir):
+def test_repeated_trimming(either_spark, awkward_dir):
     costs = defaultdict(list)
     for row in normalized(awkward_dir):
         if row["cost_soles"] is not None:
             costs[row["category"]].append(row["cost_soles"])
-    found = by_key(repeated_outlier_trim(spark, awkward_dir), "category")
+    found = by_key(repeated_outlier_trim(either_spark, awkward_dir), "category")
     assert found.keys() == costs.keys()
     for category, values in costs.items():
         kept, passes = values, 0

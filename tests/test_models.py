@@ -113,7 +113,8 @@ def test_the_forecast_beats_a_flat_line_without_seeing_the_future(requests):
     result = forecast.forecast_demand(requests)
     days = as_pandas(result)
     assert (days.groupby("category").size() == 28).all()
-    assert rmse(days.forecast_requests - days.actual_requests) <= rmse(days.baseline_requests - days.actual_requests)
+    actual = days.actual_requests
+    assert rmse(days.forecast_requests - actual) <= rmse(days.baseline_requests - actual)
     blind = forecast.forecast_demand(requests.where(created_before(forecast.FORECAST_START)))
     assert_same_rows(blind.drop("actual_requests"), result.drop("actual_requests"))
 
@@ -170,7 +171,14 @@ def test_learnt_rules_catch_planted_faults(frame):
         for n in range(400)
     ]
     # The faulty values are made up for this test.
-    faults = [{}, {"channel": "fax"}, {"cost_soles": "900"}, {"office_id": "of 1"}, {"province": "p1"}, {"status": " "}]
+    faults = [
+        {},
+        {"channel": "fax"},
+        {"cost_soles": "900"},
+        {"office_id": "of 1"},
+        {"province": "p1"},
+        {"status": " "},
+    ]
     raw = [raw_request(n, **{"district": "D0", "province": "p0", **fault}) for n, fault in enumerate(faults)]
     rules = propose_rules(frame("stored_requests", history), frame("raw_requests", raw))
     rules = by_key(rules, "rule_kind", "field_name", "given_field")

@@ -142,7 +142,8 @@ def test_neighbour_counts_in_a_crowd_equal_those_of_all_pairs(spark):
     for number in rng.sample(range(10_000), 600):
         spread = rng.choice([0, 0.0001, 0.001])
         position = {"latitude": rng.gauss(-15, spread), "longitude": rng.gauss(-75, spread)}
-        events.append({"id": str(number), "topic": rng.choice("aab"), "day": rng.choice([0, 0, 2, 3]), **position})
+        topic, day = rng.choice("aab"), rng.choice([0, 0, 2, 3])
+        events.append({"id": str(number), "topic": topic, "day": day, **position})
     events.sort(key=lambda event: (event["day"], event["id"]))
     expected = {}
     for index, event in enumerate(events):

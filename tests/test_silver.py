@@ -122,8 +122,8 @@ def test_value_rules_catch_uncleaned_rows(frame):
 
 def test_rules_follow_their_parameters_and_rejects_keep_their_raw_text(spark, frame, offices, tmp_path):
     policy = SilverPolicy(request_id_pattern="REQ-[0-9]{4}", channels=("fax",), hours_tolerance=5)
-    rows = [raw_request(1, channel="FAX"), raw_request(10_000, channel=" Web ")]
-    verdicts = by_key(quarantine_rejects(frame("raw_requests", rows), offices, str(tmp_path), policy), "row_id")
+    rows = frame("raw_requests", [raw_request(1, channel="FAX"), raw_request(10_000, channel=" Web ")])
+    verdicts = by_key(quarantine_rejects(rows, offices, str(tmp_path), policy), "row_id")
     assert verdicts[1]["is_valid"] and verdicts[1]["hours_warning"]
     (rejected,) = records(read_table(spark, str(tmp_path), "quarantine"))
     assert (rejected["row_id"], rejected["channel"]) == (10_000, " Web ")
@@ -136,9 +136,8 @@ def test_the_job_reads_csv_and_replaces_the_previous_run(spark, tmp_path):
     spark.range(5).write.parquet(str(output / "requests.parquet"))
     headings = [f" {name.replace('_', ' ').upper()}" for name in (*REQUIRED_FIELDS, "cost_soles")]
     requests = [raw_request(1), raw_request(1, cost_soles="7"), raw_request(2, status="NULL")]
-    good = {"categoria_principal": "obras", "telefono_contacto": "(00) 0000001", "email_contacto": "a@b.example"}
-    poor = {"categoria_principal": "desconocida", "telefono_contacto": "000001", "email_contacto": "a@b"}
-    directory = [{"office_id": f"OF-000{n}", **(good if n else poor)} for n in range(6)]
+    good, poor = ("obras", "(00) 0000001", "a@b.example"), ("desconocida", "000001", "a@b")
+    directory = [dict(zip(OFFICE_FIELDS, (f"OF-000{n}", "Sede", *(good if n else poor)))) for n in range(6)]
     (source / "raw_requests.csv").write_text(csv_text(requests, headings))
     (source / "raw_offices.csv").write_text(csv_text(directory, OFFICE_FIELDS))
     delivered = file_states(source)

@@ -97,7 +97,8 @@ def test_a_better_version_withdraws_the_old_one_without_residue(spark, start, of
     )
     figures = upserts.published_figures(spark, feed.out_dir)
     march, april = records(figures.read_latest().orderBy("month_start"))
-    assert (march["total_requests"], march["sla_breach_count"], march["avg_resolution_hours"]) == (2, 0, 27.25)
+    assert (march["total_requests"], march["sla_breach_count"]) == (2, 0)
+    assert march["avg_resolution_hours"] == 27.25
     assert (april["open_requests"], april["avg_resolution_hours"]) == (1, None)
     assert figures.numbers() == [0, 1]
 
@@ -114,7 +115,8 @@ def test_an_alert_fires_once_when_the_clock_passes_its_deadline(spark, start):
         raw_request(4, 72, request_id=None),
     )
     assert alerted() == {}
-    feed.send(raw_request(5, 72, request_id="REQ-0002"), raw_request(6, 73, request_id=""), crash_after="alerts")
+    just_in_time = raw_request(5, 72, request_id="REQ-0002")
+    feed.send(just_in_time, raw_request(6, 73, request_id=""), crash_after="alerts")
     assert alerted()["REQ-0001"]["due_at"] == START + timedelta(hours=72)
     feed.send(raw_request(7, 80, request_id="REQ-0001"))
     assert list(alerted()) == ["REQ-0001"]
@@ -124,7 +126,8 @@ def test_a_status_lasts_from_the_first_row_of_its_run(spark, start):
     seen = partial(raw_request, request_id="REQ-0001")
     feed = start(lifecycle.track_status_changes)
     feed.send(seen(1, 0, status="abierto"), seen(2, 1, status="abierto"), seen(3, 2, status="?"))
-    feed.send(seen(4, 3, status="abierto"), seen(5, 4.5), seen(6, 4.5, status="abierto"), crash_after="updates")
+    closed, reopened = seen(5, 4.5), seen(6, 4.5, status="abierto")
+    feed.send(seen(4, 3, status="abierto"), closed, reopened, crash_after="updates")
     found = by_key(lifecycle.status_history(spark, feed.out_dir).read_all(), "row_id")
     assert {n: (row["hours_in_status"], row["is_reopening"]) for n, row in found.items()} == {
         5: (4.5, False),
