@@ -66,9 +66,9 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a new export into Silver's version history and refresh the Gold cells that it touches."""
+    """Merge a new export into a store that starts as a copy of Silver, and refresh Gold."""
     requests, offices = gold.read_silver(spark, args.silver)
-    store = history.open_store(requests, f"{args.silver}/versions")
+    store = history.open_store(requests, args.store)
     history.upsert(store, load_silver(spark, args.input))
     gold.refresh_gold(store, offices, args.gold)
 
@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--fold-other-statuses", action="store_true")
     option("--with-detail", action="store_true", help="also write the row-level table")
 
-    command("merge", _merge, "input", "silver", "gold")
+    command("merge", _merge, "input", "silver", "store", "gold")
 
     option = command("dashboard", _dashboard, "gold", "views", "output")
     option("--export", action="store_true", help="also write each view's cells as CSV")

@@ -1,5 +1,7 @@
 """Map cells and great-circle distances."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,25 +24,26 @@ def map_cell(cells_per_degree: float) -> Column:
     return F.when(is_located(), cell)
 
 
-def _metres(latitude_gap: Column, longitude_gap: Column, cosines: Column) -> Column:
+def _haversine(latitude_gap: Column, longitude_gap: Column, cosines: Column) -> Column:
     north, east = (F.sin(F.radians(gap) / 2) ** 2 for gap in (latitude_gap, longitude_gap))
-    return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(north + cosines * east))
+    return north + cosines * east
 
 
 def _gap_range(value: Column, low: Column, high: Column) -> tuple[Column, Column]:
     return F.greatest(low - value, value - high, F.lit(0.0)), F.greatest(value - low, high - value)
 
 
-def distance_range(latitude: Column, longitude: Column, box: Column) -> tuple[Column, Column]:
-    """Lower and upper bounds, in metres, on the distance from a point to anything in a box.
+def box_in_range(latitude: Column, longitude: Column, box: Column, metres: float) -> tuple[Column, Column]:
+    """Whether some of a box may lie within a great-circle distance of a point, and whether all does.
 
     The box is a struct of ``south``, ``north``, ``west`` and ``east``, and must not cross the date
-    line. If it is a single point, both bounds are the exact haversine distance.
+    line. If it is a single point, the two answers agree and are exact.
     """
+    limit = math.sin(metres / EARTH_RADIUS_METRES / 2) ** 2
     near_y, far_y = _gap_range(latitude, box.south, box.north)
     near_x, far_x = _gap_range(longitude, box.west, box.east)
     widest, narrowest = (
         F.cos(F.radians(latitude)) * F.cos(F.radians(from_equator))
         for from_equator in _gap_range(F.lit(0.0), box.south, box.north)
     )
-    return _metres(near_y, near_x, narrowest), _metres(far_y, far_x, widest)
+    return _haversine(near_y, near_x, narrowest) <= limit, _haversine(far_y, far_x, widest) <= limit

@@ -10,7 +10,6 @@ from civiclake.functions.text import null_unless_matching
 # Decimal and exponent notation only. Spark's cast would also take "NaN", "2d" and "0x1p3".
 NUMBER_PATTERN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-FINITE = (-sys.float_info.max, sys.float_info.max)
 NOT_NEGATIVE = (0.0, sys.float_info.max)
 
 
@@ -21,7 +20,7 @@ def null_outside(number: Column, bounds: tuple[float, float]) -> Column:
 
 def finite(number: Column) -> Column:
     """Null for NaN and the infinities; Spark ranks NaN above every limit."""
-    return null_outside(number, FINITE)
+    return F.when(F.abs(number) <= sys.float_info.max, number)
 
 
 def decimal_value(text: Column) -> Column:

@@ -1,11 +1,13 @@
 """The dashboard job: every panel of every saved view, stored for a front end to read."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.inputs import load_offices
+from civiclake.jobs.concurrency import side_by_side
 from civiclake.jobs.gold import publish_gold, read_mart
 from civiclake.plans import dashboard
 from civiclake.plans.gold import build_mart
@@ -25,10 +27,12 @@ PANELS = {
 def refresh_panels(gold_dir: str, views: DataFrame, panels_dir: str) -> DataFrame:
     """Replace all panel tables from the published Gold table, and return the plotted numbers."""
     gold = read_mart(views.sparkSession, gold_dir)
-    written = {
-        name: write_table(panel(gold, views).sortWithinPartitions("view_id"), panels_dir, name)
-        for name, panel in PANELS.items()
-    }
+
+    def write_panel(name: str) -> DataFrame:
+        return write_table(PANELS[name](gold, views).sortWithinPartitions("view_id"), panels_dir, name)
+
+    tables = side_by_side(views.sparkSession, *(partial(write_panel, name) for name in PANELS))
+    written = dict(zip(PANELS, tables))
     return dashboard.plotted_numbers(written["cards"], written["trends"], written["breakdowns"])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.numbers import total
 from civiclake.inputs import load_offices, load_silver
 from civiclake.jobs import silver
+from civiclake.jobs.concurrency import side_by_side
 from civiclake.jobs.history import open_store, upsert
 from civiclake.operators.joins import join_groups, rows_in_groups
 from civiclake.plans.gold import (
@@ -171,7 +172,10 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Gold for the stored requests, merge the raw ones in, and refresh what they touch."""
     lake_dir = scratch_folder(spark, "lake")
     stored, offices = _stored_inputs(spark, data_dir)
-    publish_gold(stored, offices, f"{lake_dir}/gold")
     store = open_store(stored, f"{lake_dir}/store")
-    upsert(store, load_silver(spark, data_dir))
+    side_by_side(
+        spark,
+        lambda: publish_gold(stored, offices, f"{lake_dir}/gold"),
+        lambda: upsert(store, load_silver(spark, data_dir)),
+    )
     return refresh_gold(store, offices, f"{lake_dir}/gold")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.inputs import load_offices, load_silver
 from civiclake.jobs.bronze import BronzeTable, ingest_deliveries
+from civiclake.jobs.concurrency import side_by_side
 from civiclake.operators.dedup import mark_repeats
 from civiclake.operators.rules import breaks
 from civiclake.plans.bronze import LINEAGE, RECORD_KEY, as_raw_requests
@@ -59,11 +60,14 @@ def publish_silver(
 ) -> DataFrame:
     """Replace the Silver tables, quality log and quality report; return the written requests."""
     offices = write_table(clean_offices(raw_offices, policy), silver_dir, OFFICES)
-    requests = write_table(build_silver(raw_requests, offices, policy), silver_dir, REQUESTS)
-    write_quality_log(count_violations(raw_requests, offices, policy), silver_dir)
-    report = profile_run(raw_requests, raw_offices, requests, offices, policy)
-    write_quality_report(report, silver_dir)
-    return requests
+
+    def write_requests() -> DataFrame:
+        requests = write_table(build_silver(raw_requests, offices, policy), silver_dir, REQUESTS)
+        write_quality_report(profile_run(raw_requests, raw_offices, requests, offices, policy), silver_dir)
+        return requests
+
+    log = count_violations(raw_requests, offices, policy)
+    return side_by_side(log.sparkSession, write_requests, lambda: write_quality_log(log, silver_dir))[0]
 
 
 def run_silver(
@@ -90,10 +94,14 @@ def publish_traced_silver(
     raw = as_raw_requests(bronze.records())
     offices = write_table(clean_offices(raw_offices, policy), silver_dir, OFFICES)
     checked = check_requests(with_raw_copy(raw), offices, policy)
-    write_table(rejected_rows(checked, [*RECORD_KEY, "file_name"]), silver_dir, QUARANTINE)
-    write_quality_log(count_violations(raw, offices, policy), silver_dir)
-    winners = best_versions(candidates(checked, policy))
-    return write_table(winners.select(*REQUEST_FIELDS, *RECORD_KEY, *LINEAGE), silver_dir, REQUESTS)
+    winners = best_versions(candidates(checked, policy)).select(*REQUEST_FIELDS, *RECORD_KEY, *LINEAGE)
+    requests, *_ = side_by_side(
+        raw.sparkSession,
+        lambda: write_table(winners, silver_dir, REQUESTS),
+        lambda: write_table(rejected_rows(checked, [*RECORD_KEY, "file_name"]), silver_dir, QUARANTINE),
+        lambda: write_quality_log(count_violations(raw, offices, policy), silver_dir),
+    )
+    return requests
 
 
 def quarantine_rejects(

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import total
@@ -17,6 +17,9 @@ YEAR_DAYS = 364
 POOLING_REQUESTS = 1000.0
 # Likewise for the factors of all categories, against having no pattern at all.
 PRIOR_REQUESTS = 70.0
+# An incident says nothing about other days, so no day counts for more than twice a very busy one.
+BUSY_DAY_QUANTILE = 0.95
+BURST_FACTOR = 2
 
 
 def _summarize_history(history: DataFrame, horizon: int) -> DataFrame:
@@ -30,17 +33,20 @@ def _summarize_history(history: DataFrame, horizon: int) -> DataFrame:
     season_start = offset - in_season
     covered = (season_start >= F.col("first_offset")) & (season_start + 2 * horizon <= 0)
 
-    def requests_if(condition: Column) -> Column:
-        return total(F.when(condition, F.col("requests")))
+    def requests_if(condition: Column, counts: str = "ordinary") -> Column:
+        return total(F.when(condition, F.col(counts)))
 
     by_weekday = (requests_if(F.pmod(offset, F.lit(7)) == weekday) for weekday in range(7))
+    busy_day = F.percentile_approx("requests", BUSY_DAY_QUANTILE).over(Window.partitionBy("category"))
     return (
         history.withColumn("first_offset", history.agg(F.min(offset)).scalar())
+        .withColumn("ordinary", F.least("requests", BURST_FACTOR * busy_day))
         .groupBy("category")
         .agg(
-            F.sum("requests").alias("overall"),
+            F.sum("ordinary").alias("overall"),
             F.array(*by_weekday).alias("weekdays"),
             requests_if(offset >= -horizon).alias("recent"),
+            requests_if(offset >= -horizon, "requests").alias("recent_with_bursts"),
             requests_if(covered & (in_season < horizon)).alias("before"),
             requests_if(covered & in_season.between(horizon, 2 * horizon - 1)).alias("after"),
         )
@@ -84,7 +90,7 @@ def forecast_demand(
             "category",
             F.date_add(first_day, "offset").alias("forecast_date"),
             (level * 7 * share * season).alias("forecast_requests"),
-            level.alias("baseline_requests"),
+            (F.col("recent_with_bursts") / horizon).alias("baseline_requests"),
             F.coalesce("requests", F.lit(0)).alias("actual_requests"),
         )
     )

@@ -11,10 +11,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.geo import EARTH_RADIUS_METRES, distance_range
+from civiclake.functions.geo import EARTH_RADIUS_METRES, box_in_range
 from civiclake.operators.columns import union_all
 from civiclake.operators.joins import lookup
 from civiclake.operators.ordering import with_sum_before
+from civiclake.operators.skew import piece_count
 from civiclake.sources.scratch import materialize
 
 SPARSE_CELL_SITES = 16
@@ -26,6 +27,8 @@ _POSITION = ["latitude", "longitude"]
 _SITE = ["topic", "day", *_POSITION]
 _CELL = ["topic", "box_day", "cell_y", "cell_x"]
 _BOX = ["topic", "day", "box"]
+# The number of events in a site or box, and their smallest and greatest id.
+_CONTENTS = ["events", "first", "last"]
 
 
 def _box(south: Column, north: Column, west: Column, east: Column) -> Column:
@@ -55,8 +58,10 @@ def _first_probes(sites: DataFrame, reach: float, days: int, side: float) -> Dat
 def _finer_probes(undecided: DataFrame, side: float) -> DataFrame:
     """The smaller cells that cover each box that is neither in range nor out of it."""
     box = F.col("box")
+    # The rows are few but each leads to many, so their size on disk would give them too few tasks.
+    spread = undecided.repartition(piece_count(undecided.sparkSession), *_POSITION)
     return (
-        undecided.withColumn("cell_y", _each(F.floor(box.south / side), F.floor(box.north / side)))
+        spread.withColumn("cell_y", _each(F.floor(box.south / side), F.floor(box.north / side)))
         .withColumn("cell_x", _each(F.floor(box.west / side), F.floor(box.east / side)))
         .select(*_SITE, "box_day", "cell_y", "cell_x", box.alias("within"))
     )
@@ -87,16 +92,15 @@ def _cover(
     reach = math.degrees(metres / EARTH_RADIUS_METRES) * 1.001
     side, cell = CELL_RADII * reach, _CELL
     probes = _first_probes(sites, reach, days, side)
-    nearest, farthest = distance_range(F.col("latitude"), F.col("longitude"), F.col("box"))
+    partly, wholly = box_in_range(F.col("latitude"), F.col("longitude"), F.col("box"), metres)
     covers, members = [], []
     while True:
         placed = _place(sites, cell, side, sparse_sites)
         boxes = placed.groupBy(*cell, "box").agg(
             F.sum("events").alias("events"), F.min("first").alias("first"), F.max("last").alias("last")
         )
-        met = lookup(probes, boxes, cell, spread_by=_POSITION, how="inner").where(nearest <= metres)
-        in_range = (farthest <= metres).alias("in_range")
-        met = materialize(met.select(*_SITE, "box_day", "box", "events", "first", "last", in_range))
+        met = lookup(probes, boxes, cell, spread_by=_POSITION, how="inner").where(partly)
+        met = materialize(met.select(*_SITE, "box_day", "box", *_CONTENTS, wholly.alias("in_range")))
         covers.append(met.where("in_range").drop("in_range"))
         members.append(placed.select(*_SITE, "box"))
         undecided = met.where(~F.col("in_range"))
@@ -104,25 +108,26 @@ def _cover(
             return union_all(covers), union_all(members)
         side, cell = side / SPLIT, [*_CELL, "within"]
         probes = _finer_probes(undecided, side)
-        sites = placed.where(F.isnotnull("crowd")).select(
-            *_SITE, "events", "first", "last", F.col("crowd").alias("within")
-        )
+        sites = placed.where(F.isnotnull("crowd")).select(*_SITE, *_CONTENTS, F.col("crowd").alias("within"))
 
 
 def _same_day_counts(events: DataFrame, covers: DataFrame, members: DataFrame) -> DataFrame:
     """Per event and box of its own day, how many of the box's events have a smaller id."""
+
+    def with_boxes(boxes: DataFrame) -> DataFrame:
+        return lookup(events, boxes, _SITE, spread_by=["id"], how="inner")
+
     same_day = covers.where(F.col("box_day") == F.col("day"))
-    asked = lookup(events, same_day, _SITE, spread_by=["id"], how="inner")
-    asked = materialize(asked.where(F.col("first") < F.col("id")))
-    all_before = F.col("last") < F.col("id")
-
-    # The other events find their place by being sorted, without weight, among the box's own.
-    guests = asked.where(~all_before).select(*_BOX, "id", F.lit(0).alias("weight"))
-    visited = members.join(guests.select(*_BOX).distinct(), _BOX, "left_semi").distinct()
-    hosts = lookup(events, visited, _SITE, spread_by=["id"], how="inner")
-    queue = materialize(guests.unionByName(hosts.select(*_BOX, "id", F.lit(1).alias("weight"))))
+    all_before, some_before = F.col("last") < F.col("id"), F.col("first") < F.col("id")
+
+    # An event amid a box's ids finds its place by being sorted, without weight, among the box's own.
+    shared = same_day.where(F.col("events") > 1)
+    guests = with_boxes(shared).where(some_before & ~all_before).select(*_BOX, "id", F.lit(0).alias("weight"))
+    visited = lookup(members, shared.select(*_BOX).distinct(), _BOX, _POSITION, "left_semi").distinct()
+    hosts = with_boxes(visited).select(*_BOX, "id", F.lit(1).alias("weight"))
+    queue = materialize(guests.unionByName(hosts))
     ranked = with_sum_before(queue, _BOX, ["id", "weight"], "weight", "events")
-    parts = (asked.where(all_before), ranked.where(F.col("weight") == 0))
+    parts = (with_boxes(same_day).where(all_before), ranked.where(F.col("weight") == 0))
     return union_all(part.select("id", "events") for part in parts)
 
 

@@ -33,8 +33,15 @@ PERIOD_FILTERS = ("year", "month")
 # The cascading filters, each narrowed by the choices before it.
 FACETS = (*PERIOD_FILTERS, "category", "channel", "status")
 
-AVERAGED_CARDS = ("closure_rate", "sla_breach_rate", "avg_resolution_hours", "avg_satisfaction")
-CARDS = ("total_requests", *AVERAGED_CARDS)
+CARDS = ("total_requests", "closure_rate", "sla_breach_rate", "avg_resolution_hours", "avg_satisfaction")
+# Cards for these measures show a sum over the cells; any other card shows their mean.
+SUMMED_CARDS = (
+    "total_requests",
+    "closed_requests",
+    "open_requests",
+    "sla_breach_count",
+    "high_priority_count",
+)
 BREAKDOWN_DIMENSIONS = ("category", "channel")
 BREAKDOWN_MEASURES = ("total_requests", "sla_breach_rate")
 SUMMARY_ROWS = 200
@@ -101,13 +108,10 @@ def select_cells(gold: DataFrame, views: DataFrame) -> DataFrame:
     return _match(gold, views).select("view_id", *gold.columns)
 
 
-def cards(gold: DataFrame, views: DataFrame) -> DataFrame:
-    """The five headline cards. All but the total are plain means over cells, whatever their size."""
-    figures = select_cells(gold, views).groupBy("view_id").agg(
-        F.sum("total_requests").alias("total_requests"),
-        *(F.avg(name).alias(name) for name in AVERAGED_CARDS),
-    )
-    return _for_every_view(figures, views)
+def cards(gold: DataFrame, views: DataFrame, measures: Sequence[str] = CARDS) -> DataFrame:
+    """Each view's headline cards. Their means are plain means over cells, whatever a cell's size."""
+    figures = ((F.sum if name in SUMMED_CARDS else F.avg)(name).alias(name) for name in measures)
+    return _for_every_view(select_cells(gold, views).groupBy("view_id").agg(*figures), views)
 
 
 def range_kpis(requests: DataFrame, views: DataFrame) -> DataFrame:

@@ -71,9 +71,9 @@ def mart_schema(policy: GoldPolicy = DEFAULT_GOLD, measures: Sequence[str] = MEA
 
 
 @cache
-def _label_steps() -> tuple[Projection, ...]:
+def _label_steps(unknown: str) -> tuple[Projection, ...]:
     def named(label: Column) -> Column:
-        return F.when(~one_of(label, BLANK_LABELS), label).otherwise(UNKNOWN)
+        return F.when(~one_of(label, BLANK_LABELS), label).otherwise(unknown)
 
     return (
         each_column(LABEL_FIELDS, lambda text: F.lower(trimmed(text))),
@@ -91,9 +91,9 @@ def _number_step() -> Projection:
     }
 
 
-def normalize_labels(requests: DataFrame) -> DataFrame:
+def normalize_labels(requests: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
     """Trim and lower-case the labels, name the blank ones unknown and fix known status typos."""
-    return project(requests, *_label_steps())
+    return project(requests, *_label_steps(unknown))
 
 
 def normalize(requests: DataFrame, policy: GoldPolicy = DEFAULT_GOLD) -> DataFrame:
@@ -101,7 +101,7 @@ def normalize(requests: DataFrame, policy: GoldPolicy = DEFAULT_GOLD) -> DataFra
 
     Labels are never null afterwards, impossible numbers are null and costs are absolute.
     """
-    rows = project(normalize_labels(requests), _number_step())
+    rows = project(normalize_labels(requests, policy.unknown_label), _number_step())
     status = F.col("status")
     if not policy.count_voided:
         rows = rows.where(status != VOIDED)

@@ -66,9 +66,9 @@ def _raw_violations(raw: DataFrame, policy: SilverPolicy) -> DataFrame:
     return _table_metrics(clean_values(raw, policy), counts)
 
 
-def _outliers(requests: DataFrame) -> DataFrame:
+def _outliers(requests: DataFrame, width: float) -> DataFrame:
     values = stack_fields(requests, MEASURED_FIELDS, keep=["request_id"])
-    outliers = find_outliers(values, ["field_name"], "field_value", spread_by=["request_id"])
+    outliers = find_outliers(values, ["field_name"], "field_value", ["request_id"], width)
     counts = {
         field: [F.count_if(F.col("field_name") == field).alias("outliers_clean")]
         for field in MEASURED_FIELDS
@@ -91,7 +91,7 @@ def profile_run(
         REQUESTS_DATASET: [
             *_volumes(raw_requests, requests, "request_id", policy),
             _raw_violations(raw_requests, policy),
-            _outliers(requests),
+            _outliers(requests, policy.outlier_fence_width),
         ],
         OFFICES_DATASET: _volumes(raw_offices, offices, "office_id", policy),
     }

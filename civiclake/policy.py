@@ -11,6 +11,7 @@ class SilverPolicy:
 
     Attributes:
         hours_tolerance: warn when hours differ from the gap between the dates by more than this.
+        outlier_fence_width: report values this many interquartile ranges beyond the quartiles.
         drop_unkeyed_offices: leave offices without an id out of the directory.
         null_inverted_closing: forget a closing time that precedes the creation time.
         phone_country_code: accept phones that start with this code, and strip it.
@@ -29,6 +30,7 @@ class SilverPolicy:
     phone_digits: int = vocabulary.PHONE_DIGITS
     office_phone_min_digits: int = vocabulary.OFFICE_PHONE_MIN_DIGITS
     hours_tolerance: float = 24.0
+    outlier_fence_width: float = 1.5
     drop_unkeyed_offices: bool = False
     null_inverted_closing: bool = False
     phone_country_code: str | None = None
@@ -49,6 +51,7 @@ class GoldPolicy:
     sla_hours: float = vocabulary.SLA_HOURS
     high_rating: float = vocabulary.HIGH_RATING
     high_priorities: tuple[str, ...] = vocabulary.HIGH_PRIORITIES
+    unknown_label: str = vocabulary.UNKNOWN
     count_voided: bool = True
     by_subcategory: bool = False
     fold_other_statuses: bool = False

@@ -9,7 +9,7 @@ look at present values only: ``allowed`` compares the lower-cased value with ``a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.numbers import parse_number
+from civiclake.functions.numbers import decimal_value, finite
 from civiclake.functions.text import digits_only, one_of
 from civiclake.operators.columns import stack_fields, trim_to_null
 from civiclake.operators.joins import lookup
@@ -20,13 +20,18 @@ from civiclake.vocabulary import REQUEST_FIELDS
 RULE_KINDS = ("required", "allowed", "range", "digits", "length", "unique")
 
 
-def _fails(value: Column) -> Column:
+def _size(value: Column) -> Column:
+    """What a rule with bounds holds between them."""
     kind = F.col("rule_kind")
-    size = (
-        F.when(kind == "range", parse_number(value))
+    return (
+        F.when(kind == "range", decimal_value(value))
         .when(kind == "digits", F.length(digits_only(value)))
         .when(kind == "length", F.length(value))
     )
+
+
+def _fails(value: Column, size: Column) -> Column:
+    kind = F.col("rule_kind")
     low, high = (
         F.coalesce(F.nanvl(bound, F.lit(None)), F.lit(float(unbounded)))
         for bound, unbounded in (("min_value", "-inf"), ("max_value", "inf"))
@@ -34,7 +39,7 @@ def _fails(value: Column) -> Column:
     passes = (
         F.when(kind == "required", value.isNotNull())
         .when(kind == "allowed", F.array_contains("allowed_values", F.lower(value)))
-        .otherwise(size.between(low, high))
+        .otherwise(finite(size).between(low, high))
     )
     return ~F.coalesce(passes, F.lit(False))
 
@@ -51,10 +56,11 @@ def _count_row_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     is_checked = value.isNotNull() | (F.col("rule_kind") == "required")
     return (
         lookup(_values_under(raw, rules), rules, ["field_name"], ["row_id"], "inner")
+        .withColumn("size", _size(value))
         .groupBy("rule_id")
         .agg(
             F.count_if(is_checked).alias("checked_rows"),
-            F.count_if(is_checked & _fails(value)).alias("failed_rows"),
+            F.count_if(is_checked & _fails(value, F.col("size"))).alias("failed_rows"),
         )
     )
 

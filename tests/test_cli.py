@@ -30,7 +30,7 @@ def test_a_first_load_and_a_later_merge_reach_the_dashboard(spark, run, tmp_path
     run("ingest --landing @/landing --bronze @/bronze")
     run("silver --input @/in --bronze @/bronze --silver @/silver")
     run("gold --silver @/silver --gold @/gold --with-detail")
-    run("merge --input @/in --silver @/silver --gold @/gold")
+    run("merge --input @/in --silver @/silver --store @/store --gold @/gold")
     run("dashboard --gold @/gold --views @/in/dashboard_views.parquet --output @/panels --export")
     cards = read_panel(spark, f"{tmp_path}/panels", "cards", 1).first()
     assert (cards.total_requests, cards.closure_rate) == (3, 0.5)

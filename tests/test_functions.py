@@ -98,7 +98,12 @@ def test_month_names(check):
     check(times.month_name, {1: "Enero", 12: "Diciembre", 0: "Desconocido", 13: "Desconocido"})
 
 
-def test_distance_bounds_meet_for_a_point(spark):
-    box = F.expr("named_struct('south', -13d, 'north', -13d, 'west', -77d, 'east', -77d)")
-    bounds = spark.range(1).select(*geo.distance_range(F.lit(-12.0), F.lit(-77.0), box)).first()
-    assert bounds[0] == bounds[1] == pytest.approx(math.radians(1) * geo.EARTH_RADIUS_METRES)
+@pytest.mark.parametrize(
+    ("south", "slack", "expected"),
+    [(-13, 0.01, (True, True)), (-13, -0.01, (False, False)), (-14, 0.01, (True, False))],
+)
+def test_a_box_one_degree_away(spark, south, slack, expected):
+    box = F.expr(f"named_struct('south', {south}d, 'north', -13d, 'west', -77d, 'east', -77d)")
+    metres = math.radians(1) * geo.EARTH_RADIUS_METRES + slack
+    answers = spark.range(1).select(*geo.box_in_range(F.lit(-12.0), F.lit(-77.0), box, metres))
+    assert tuple(answers.first()) == expected

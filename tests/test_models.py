@@ -1,7 +1,7 @@
 """Models: accuracy on held-out requests, independence of what they must not see, and odd input."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -119,6 +119,15 @@ def test_the_forecast_beats_a_flat_line_without_seeing_the_future(requests):
     assert_same_rows(blind.drop("actual_requests"), result.drop("actual_requests"))
 
 
+def test_the_forecast_learns_weekdays_but_not_a_single_burst(frame):
+    days = [forecast.FORECAST_START - timedelta(days=back) for back in range(1, 141)]
+    created = [day for day in days for _ in range(20 if day.weekday() < 5 else 4)] + [days[50]] * 1000
+    rows = [stored_request(number, created_at=day) for number, day in enumerate(created)]
+    for row in records(forecast.forecast_demand(frame("stored_requests", rows))):
+        usual = 20 if row["forecast_date"].weekday() < 5 else 4
+        assert row["forecast_requests"] == pytest.approx(usual, abs=2.5)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "untrained_dir"])
 @pytest.mark.parametrize(
     ("model", "condition"),
