@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civiclake.inputs import load_offices, load_silver
+from civiclake.inputs import load_checked, load_offices, load_silver
 from civiclake.operators.columns import listed_rows
 from civiclake.plans.measures import is_closed
 from civiclake.plans.silver import candidates, merge_requests, version_history
@@ -109,3 +109,9 @@ def silver_dated_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a Silver version for every month's end and count what changed in each."""
     raw, offices = read_raw_requests(spark, data_dir), load_offices(spark, data_dir)
     return write_dated_versions(raw, offices, month_ends(raw), scratch_folder(spark, "versions"))
+
+
+def silver_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that daily loads would have given a request, and from when until when it held."""
+    by_day = load_checked(spark, data_dir).withColumn("run_date", F.col("received_at").cast("date"))
+    return version_history(candidates(by_day)).withColumnRenamed("run_date", "valid_from").drop("is_new")

@@ -68,7 +68,7 @@ def score_breaches(
     )
 
 
-def judge_breach_scores(scores: DataFrame) -> dict:
+def evaluate_breach_scores(scores: DataFrame) -> dict:
     """The log loss and the area under the ROC curve over the scored requests that are closed."""
     chance, breached = F.col("breach_probability"), F.col("actual_breach")
     known = scores.where(breached.isNotNull()).withColumn("label", breached.cast("double"))
@@ -87,7 +87,7 @@ def publish_breach_model(
     model.write().overwrite().save(f"{model_dir}/model")
     held_out = requests.where(~created_before(cutoff))
     scores = write_table(score_breaches(model, held_out), model_dir, "scores")
-    _report(requests.sparkSession, model_dir, judge_breach_scores(scores))
+    _report(requests.sparkSession, model_dir, evaluate_breach_scores(scores))
     return scores
 
 
@@ -119,7 +119,7 @@ def train_hours_model(history: DataFrame) -> HoursModel:
     return HoursModel(regression, margin)
 
 
-def judge_hours(estimates: DataFrame) -> dict:
+def evaluate_hours(estimates: DataFrame) -> dict:
     """The error on the log scale, and how many closed requests met their promised time."""
     actual = F.col("actual_hours")
     quality = estimates.agg(
@@ -137,7 +137,7 @@ def publish_hours_estimates(
     model = train_hours_model(requests.where(created_before(cutoff)))
     held_out = requests.where(~created_before(cutoff))
     estimates = write_table(model.predict(held_out), model_dir, "estimates")
-    _report(requests.sparkSession, model_dir, judge_hours(estimates))
+    _report(requests.sparkSession, model_dir, evaluate_hours(estimates))
     return estimates
 
 

@@ -48,21 +48,26 @@ def _own_rows(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_CARRIED)).drop(_SLICE, _CARRIED)
 
 
-def with_sum_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str, name: str
-) -> DataFrame:
-    """Add the sum of ``weight`` over the earlier rows of the group; 0 for its first row."""
+def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+    """Add ``sum_before``, the weight of the group's earlier rows, and ``group_sum``, that of all."""
 
     def accumulate(frame: DataFrame, window: WindowSpec) -> DataFrame:
-        earlier = F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
-        return frame.withColumn(name, F.coalesce(earlier, F.lit(0)))
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return frame.withColumns(
+            {
+                "sum_before": F.coalesce(F.sum(weight).over(earlier), F.lit(0)),
+                "group_sum": F.coalesce(F.max("group_sum").over(whole), F.sum(weight).over(whole)),
+            }
+        )
 
     def carry_rows(slices: DataFrame) -> DataFrame:
-        sums = slices.groupBy(*keys, _SLICE).agg(F.sum(name).alias(name))
-        return accumulate(sums, _across_slices(keys))
+        sums = slices.groupBy(*keys, _SLICE, "group_sum").agg(F.sum(weight).alias(weight))
+        return accumulate(sums, _across_slices(keys)).drop(weight).withColumnRenamed("sum_before", weight)
 
-    sliced = _slice_hot_groups(rows.withColumn(name, F.col(weight)), keys, order, carry_rows)
-    return _own_rows(accumulate(sliced, _within_slice(keys, order)))
+    # Only carried rows know their group's sum beforehand; an uncut group adds up its own.
+    rows = rows.withColumn("group_sum", F.lit(None).cast("long"))
+    return _own_rows(accumulate(_slice_hot_groups(rows, keys, order, carry_rows), _within_slice(keys, order)))
 
 
 def with_previous(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.geo import EARTH_RADIUS_METRES, box_in_range
 from civiclake.operators.columns import union_all
 from civiclake.operators.joins import lookup
-from civiclake.operators.ordering import with_sum_before
+from civiclake.operators.ordering import with_running_sum
 from civiclake.operators.skew import piece_count
 from civiclake.sources.scratch import materialize
 
@@ -126,9 +126,9 @@ def _same_day_counts(events: DataFrame, covers: DataFrame, members: DataFrame) -
     visited = lookup(members, shared.select(*_BOX).distinct(), _BOX, _POSITION, "left_semi").distinct()
     hosts = with_boxes(visited).select(*_BOX, "id", F.lit(1).alias("weight"))
     queue = materialize(guests.unionByName(hosts))
-    ranked = with_sum_before(queue, _BOX, ["id", "weight"], "weight", "events")
-    parts = (with_boxes(same_day).where(all_before), ranked.where(F.col("weight") == 0))
-    return union_all(part.select("id", "events") for part in parts)
+    ranked = with_running_sum(queue, _BOX, ["id", "weight"], "weight")
+    partial = ranked.where(F.col("weight") == 0).select("id", F.col("sum_before").alias("events"))
+    return with_boxes(same_day).where(all_before).select("id", "events").unionByName(partial)
 
 
 def count_earlier_neighbours(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import join_groups, lookup
-from civiclake.operators.ordering import with_sum_before
+from civiclake.operators.ordering import with_running_sum
 from civiclake.operators.skew import find_hot_groups
 from civiclake.sources.scratch import materialize
 
@@ -38,8 +38,9 @@ def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def rank_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add to ``count_values`` rows the ``first_rank``, from 0, that each value has in its group."""
-    return with_sum_before(counts, keys, [value], "frequency", "first_rank")
+    """Add to ``count_values`` rows each value's ``first_rank``, from 0, and its ``group_size``."""
+    summed = with_running_sum(counts, keys, [value], "frequency")
+    return summed.withColumnsRenamed({"sum_before": "first_rank", "group_sum": "group_size"})
 
 
 def value_at(position: Column, value: str) -> Column:
@@ -55,12 +56,8 @@ def value_at(position: Column, value: str) -> Column:
 def _quantiles_by_rank(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    packed = rows.select(F.struct(*keys).alias("_keys"), value)
-    counts = count_values(packed, ["_keys"], value)
-    sizes = materialize(counts.groupBy("_keys").agg((F.sum("frequency") - 1).alias("last_rank")))
-    picks = [value_at(F.col("last_rank") * p, value).alias(name) for name, p in quantiles.items()]
-    sized = lookup(materialize(rank_values(counts, ["_keys"], value)), sizes, ["_keys"], spread_by=[value])
-    return sized.groupBy("_keys").agg(*picks).select("_keys.*", *quantiles)
+    picks = (value_at((F.col("group_size") - 1) * p, value).alias(name) for name, p in quantiles.items())
+    return rank_values(count_values(rows, keys, value), keys, value).groupBy(*keys).agg(*picks)
 
 
 def aggregate_with_quantiles(
@@ -107,7 +104,10 @@ def find_outliers(
     spread_by: Sequence[str],
     width: float = FENCE_WIDTH,
 ) -> DataFrame:
-    """The rows beyond the quartile fences of their group, with the fences and the ``side``."""
+    """The rows beyond the quartile fences of their group, with the fences and the ``side``.
+
+    Rows with a null key are in no group here.
+    """
     fences = with_fences(aggregate_with_quantiles(rows, keys, value, QUARTILES), width)
     fenced = lookup(rows, materialize(fences.drop(*QUARTILES)), keys, spread_by)
     return fenced.withColumn("side", outlier_side(F.col(value))).where(F.isnotnull("side"))

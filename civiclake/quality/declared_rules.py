@@ -46,9 +46,10 @@ def _fails(value: Column, size: Column) -> Column:
 
 def _values_under(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """The trimmed values of just those request fields that the rules name."""
-    named = [field for (field,) in rules.select("field_name").distinct().collect()]
-    values = stack_fields(raw, sorted(named) or REQUEST_FIELDS[:1], keep=["row_id"])
-    return trim_to_null(values, ["field_value"]).where(F.lit(bool(named)))
+    named = sorted(field for (field,) in rules.select("field_name").distinct().collect())
+    if not named:
+        raw, named = raw.limit(0), REQUEST_FIELDS
+    return trim_to_null(stack_fields(raw, named, keep=["row_id"]), ["field_value"])
 
 
 def _count_row_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:

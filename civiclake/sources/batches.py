@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.sources import folders
 
 _PREFIX = "batch="
+# Some clusters turn off the marker file by which a committed batch is recognised.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class BatchFolder:
 
     def write(self, rows: DataFrame, number: int) -> DataFrame:
         """Write one batch and return it as written."""
-        rows.write.mode("overwrite").parquet(self._batch_path(number))
+        rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self._batch_path(number))
         return self.spark.read.schema(rows.schema).parquet(self._batch_path(number))
 
     def read(self, numbers: Sequence[int]) -> DataFrame:

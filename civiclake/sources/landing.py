@@ -10,6 +10,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.operators.columns import union_all
 from civiclake.operators.joins import lookup
 from civiclake.session import MAX_WHOLE_FILE_BYTES
 from civiclake.sources import folders
@@ -85,18 +86,14 @@ def read_deliveries(deliveries: DataFrame, landing_dir: str) -> DataFrame:
     limit = MAX_WHOLE_FILE_BYTES.of(spark)
     recent = F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest)
     fits = F.col("_metadata.file_size") <= limit
-    is_small = F.coalesce("size", F.lit(0)) <= limit
+    size = F.coalesce("size", F.lit(0))
 
-    texts = spark.read.text(landing_dir, wholetext=True, pathGlobFilter="*.csv")
-    texts = texts.where(recent & fits).select(F.col("_metadata.file_name").alias("file"), "value")
-    records = split_texts(deliveries.where(is_small).join(texts, "file", "left"), "value")
+    texts = spark.read.text(landing_dir, wholetext=True, pathGlobFilter="*.csv").where(recent & fits)
+    texts = texts.select(F.col("_metadata.file_name").alias("file"), "value")
+    parts = [split_texts(texts.join(deliveries.where(size > 0), "file"), "value"), deliveries.where(size == 0)]
     if (largest or 0) > limit:
-        lines = spark.read.text(landing_dir, lineSep="\n", pathGlobFilter="*.csv")
-        long_files = split_lines(lines.where(recent & ~fits))
-        records = records.unionByName(
-            lookup(long_files, deliveries, ["file"], ["record_no"], "inner")
-        ).unionByName(
-            deliveries.where(~is_small).join(long_files.select("file").distinct(), "file", "anti"),
-            allowMissingColumns=True,
-        )
-    return records.select(*NOTICE_FIELDS, "header", "record_no", "values")
+        lines = spark.read.text(landing_dir, lineSep="\n", pathGlobFilter="*.csv").where(recent & ~fits)
+        records = split_lines(lines)
+        all_blank = deliveries.where(size > limit).join(records.select("file").distinct(), "file", "anti")
+        parts += [lookup(records, deliveries, ["file"], ["record_no"], "inner"), all_blank]
+    return union_all(parts).select(*NOTICE_FIELDS, "header", "record_no", "values")

@@ -2,13 +2,14 @@
 
 import csv
 import io
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from civiclake.jobs.bronze import bronze_ingest, bronze_schema_check, ingest_deliveries, ingest_landing
 from civiclake.jobs.silver import csv_files_to_silver, publish_traced_silver
 from civiclake.plans import bronze
+from civiclake.quality.deliveries import sender_quality_scorecard
 from civiclake.sources import folders
 from civiclake.sources.tables import read_table
 from civiclake.streaming.ingest import stream_file_ingest
@@ -109,6 +110,27 @@ def test_silver_from_files_names_each_winning_record(spark, awkward_dir, tmp_pat
     assert by_key(csv_files_to_silver(spark, awkward_dir), "request_id") == expected
 
 
+def test_every_senders_files_and_records_are_accounted_for(spark, awkward_dir, tmp_path):
+    rows, folder = as_raw_table(awkward_dir, tmp_path)
+    verdicts = records(run_definition("validate_requests", folder))
+    valid = Counter(rows[verdict["row_id"]]["file_id"] for verdict in verdicts if verdict["is_valid"])
+    expected = defaultdict(Counter)
+    for file in read_files(awkward_dir):
+        expected[file["source_system"], file["owner_team"]].update(
+            files=1,
+            refused_files=int(file["refused"]),
+            quarantined_records=file["overlong"],
+            rejected_records=len(file["rows"]) - valid[file["file_id"]],
+            valid_records=valid[file["file_id"]],
+        )
+    found = by_key(sender_quality_scorecard(spark, awkward_dir), "source_system", "owner_team")
+    assert found.keys() == expected.keys()
+    for sender, counts in expected.items():
+        received = sum(count for name, count in counts.items() if name.endswith("_records"))
+        assert counts.items() <= found[sender].items()
+        assert found[sender]["valid_share"] == counts["valid_records"] / received
+
+
 def test_everything_set_aside_comes_with_a_reason(spark, frame, tmp_path):
     text = csv_text([raw_request(1), raw_request(2, channel=" FAX")]) + "," * 21
     files = [delivery(1, text), delivery(2, "request_id,status\n"), delivery(3, None)]

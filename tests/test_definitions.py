@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from civiclake import catalog, definitions
-from tests.support import assert_same_rows, run_definition
+from tests.support import assert_same_rows, read_rows, run_definition
+from tests.tables import SCHEMAS, awkward_tables, write_tables
 
 REPORTS = {name: run for name, run in catalog.reports().items() if definitions.exists(name)}
 
@@ -44,12 +45,23 @@ EMPTY_SENSITIVE = (
 )
 
 CASES = [
-    *((name, "spark", tables) for name in REPORTS for tables in ("awkward_dir", "small_dir")),
+    *((name, "spark", "mixed_dir") for name in REPORTS),
     *((name, "cramped_spark", "awkward_dir") for name in SIZE_SENSITIVE),
     *((name, "spark", "empty_dir") for name in EMPTY_SENSITIVE),
 ]
 
 
+@pytest.fixture(scope="module")
+def mixed_dir(small_dir, tmp_path_factory):
+    """The generated edge cases followed by the smallest realistic tables, so that one run covers both."""
+    tables = awkward_tables()
+    for name, rows in tables.items():
+        key = SCHEMAS[name].names[0]
+        for row in read_rows(small_dir, name):
+            rows.append(row if isinstance(row[key], str) else {**row, key: row[key] + 10_000})
+    return write_tables(tmp_path_factory.mktemp("mixed"), **tables)
+
+
 @pytest.fixture(scope="module")
 def results(request):
     """The selected cases, started side by side: on tables this small Spark mostly plans and waits."""

@@ -14,7 +14,7 @@ from civiclake.operators.components import with_component
 from civiclake.operators.decision_list import decide, learn_decisions
 from civiclake.operators.dedup import mark_repeats, surplus_rows
 from civiclake.operators.joins import enrich, fits_broadcast, lookup
-from civiclake.operators.ordering import with_previous, with_sum_before
+from civiclake.operators.ordering import with_previous, with_running_sum
 from civiclake.operators.proximity import count_earlier_neighbours
 from civiclake.operators.quantiles import aggregate_with_quantiles, find_outliers
 from civiclake.operators.ridge import fit_additive_effects
@@ -70,12 +70,14 @@ def test_outliers_lie_strictly_beyond_fences_that_have_a_width(spark):
 def test_running_sums_and_previous_rows(either_spark):
     rows = skewed_rows()
     table = from_dicts(either_spark, rows)
-    sums = by_key(with_sum_before(table, ["key"], ["position"], "position", "sum"), "position")
+    sums = by_key(with_running_sum(table, ["key"], ["position"], "position"), "position")
     lags = by_key(with_previous(table, ["key"], ["position"], ["value"], "before"), "position")
     assert len(sums) == len(lags) == len(rows)
     for position, row in enumerate(rows):
         earlier = [other for other in rows[:position] if other["key"] == row["key"]]
-        assert sums[position]["sum"] == sum(other["position"] for other in earlier)
+        group = [other["position"] for other in rows if other["key"] == row["key"]]
+        assert sums[position]["sum_before"] == sum(other["position"] for other in earlier)
+        assert sums[position]["group_sum"] == sum(group)
         assert lags[position]["before"] == ({"value": earlier[-1]["value"]} if earlier else None)
 
 

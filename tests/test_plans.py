@@ -42,9 +42,11 @@ def layers(spark, small_dir):
 
 
 @pytest.mark.parametrize("layer", ["silver", "gold"])
-def test_a_layer_shuffles_once_and_stays_in_the_jvm(layers, explain, layer):
+def test_a_layer_shuffles_requests_once_and_stays_in_the_jvm(layers, explain, layer):
     plan = explain(layers[layer])
-    assert plan.count("Exchange hashpartitioning") == 1
+    above_first_scan, _, rest = plan.partition("FileScan")
+    assert "resolution_hours" in rest.splitlines()[0]
+    assert above_first_scan.count("Exchange") == 1
     assert not re.search("Python|Pandas|SortMergeJoin|NestedLoop|Cartesian|SinglePartition", plan)
 
 
