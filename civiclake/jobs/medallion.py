@@ -58,6 +58,7 @@ class MedallionRun:
         if stage not in (*STAGES, "all"):
             raise ValueError(f"stage must be all or one of {', '.join(STAGES)}, not {stage!r}")
         due = [name for name in STAGES if not self.receipt(name)] if stage == "all" else [stage]
+        logger.info("%s: stages to run: %s", self.run_date, ", ".join(due) or "none")
         for name in due:
             self._run_stage(name)
         return due

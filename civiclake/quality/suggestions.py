@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import finite, parse_number, share, total
+from civiclake.functions.records import compiled_apart
 from civiclake.operators.columns import each_column, project, trim_to_null, union_all
 from civiclake.operators.joins import lookup
 from civiclake.sources.exports import read_raw_requests
@@ -73,7 +74,8 @@ def _count_outcomes(rows: DataFrame, candidates: Sequence[_Candidate]) -> DataFr
         for kind, field, outcome, given in candidates
     )
     stacked = f"stack({len(candidates)}, {entries}) AS ({', '.join(_CASE)}, outcome)"
-    return rows.groupBy(*columns).count().selectExpr(stacked, "count")
+    combinations = rows.withColumn(columns[0], compiled_apart(F.col(columns[0]))).groupBy(*columns)
+    return combinations.count().selectExpr(stacked, "count")
 
 
 def _observe(rows: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:

@@ -90,7 +90,8 @@ def read_deliveries(deliveries: DataFrame, landing_dir: str) -> DataFrame:
 
     texts = spark.read.text(landing_dir, wholetext=True, pathGlobFilter="*.csv").where(recent & fits)
     texts = texts.select(F.col("_metadata.file_name").alias("file"), "value")
-    parts = [split_texts(texts.join(deliveries.where(size > 0), "file"), "value"), deliveries.where(size == 0)]
+    wanted = texts.join(deliveries.where(size > 0), "file")
+    parts = [split_texts(wanted, "value"), deliveries.where(size == 0)]
     if (largest or 0) > limit:
         lines = spark.read.text(landing_dir, lineSep="\n", pathGlobFilter="*.csv").where(recent & ~fits)
         records = split_lines(lines)

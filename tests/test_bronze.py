@@ -6,13 +6,20 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from civiclake.jobs.bronze import bronze_ingest, bronze_schema_check, ingest_deliveries, ingest_landing
+from civiclake.jobs.bronze import (
+    BronzeTable,
+    bronze_ingest,
+    bronze_schema_check,
+    ingest_deliveries,
+    ingest_landing,
+)
 from civiclake.jobs.silver import csv_files_to_silver, publish_traced_silver
 from civiclake.plans import bronze
 from civiclake.quality.deliveries import sender_quality_scorecard
 from civiclake.sources import folders
 from civiclake.sources.tables import read_table
-from civiclake.streaming.ingest import stream_file_ingest
+from civiclake.streaming.ingest import load_deliveries, stream_file_ingest
+from civiclake.streaming.replay import replay
 from civiclake.vocabulary import NULL_TOKENS, NUMBER_FIELDS, REQUEST_FIELDS, REQUIRED_FIELDS, TIME_FIELDS
 from tests.support import Stopped, by_key, file_states, read_rows, records, run_definition, stop
 from tests.tables import OFFICES, csv_text, delivery, raw_request, write_tables
@@ -44,17 +51,27 @@ def as_raw_table(data_dir: str, folder) -> tuple[list[dict], str]:
     return rows, write_tables(folder, raw_requests=numbered, raw_offices=offices)
 
 
-def test_bronze_holds_every_usable_record_with_its_lineage(either_spark, awkward_dir):
-    expected = {
+def expected_bronze(data_dir: str) -> dict:
+    return {
         (row["file_id"], row["record_no"]): {
             **row,
             **{name: file[name] for name in ("file_name", "source_system", "owner_team")},
             "ingest_date": file["received_at"].date(),
         }
-        for file in read_files(awkward_dir)
+        for file in read_files(data_dir)
         for row in file["rows"]
     }
-    assert by_key(bronze_ingest(either_spark, awkward_dir), "file_id", "record_no") == expected
+
+
+def test_bronze_holds_every_usable_record_with_its_lineage(either_spark, awkward_dir):
+    loaded = bronze_ingest(either_spark, awkward_dir)
+    assert by_key(loaded, "file_id", "record_no") == expected_bronze(awkward_dir)
+
+
+def test_a_stream_builds_the_same_bronze(spark, awkward_dir):
+    out_dir = replay(read_table(spark, awkward_dir, "request_files"), load_deliveries, batches=2)
+    loaded = BronzeTable(spark, out_dir).records().drop("received_at")
+    assert by_key(loaded, "file_id", "record_no") == expected_bronze(awkward_dir)
 
 
 def test_the_streamed_ledger_accounts_for_every_file_once(spark, awkward_dir):

@@ -12,6 +12,7 @@ from civiclake.models import anomalies, forecast, imputation, intake, segments
 from civiclake.models.training import TRAINING_CUTOFF, created_before
 from civiclake.plans.gold import normalize
 from civiclake.quality.suggestions import propose_rules, suggest_quality_rules
+from civiclake.vocabulary import REQUEST_FIELDS
 from tests.support import assert_same_rows, by_key, records
 from tests.tables import raw_request, stored_request, write_tables
 
@@ -92,6 +93,20 @@ def test_suggested_offices_are_mostly_right(spark, medium_dir):
     assert (known.suggested_office_id == known.actual_office_id).mean() >= 0.85
 
 
+def test_routing_suggests_only_listed_offices_and_nothing_without_history(frame, offices):
+    handled = [("obras", "OF-0001")] * 9 + [("rentas", "OF-0002")] * 6 + [("rentas", "OF-0404")] * 20
+    history = [stored_request(n, category=area, office_id=office) for n, (area, office) in enumerate(handled)]
+    blank = dict.fromkeys(REQUEST_FIELDS)
+    raw = frame("raw_requests", [raw_request(1, category=" RENTAS\t"), raw_request(2, **blank)])
+
+    def suggestions(rows):
+        found = imputation.suggest_offices(normalize(frame("stored_requests", rows)), raw, offices)
+        return sorted(tuple(row.values()) for row in records(found))
+
+    assert suggestions(history) == [(1, "OF-0002", "OF-0001"), (2, "OF-0001", None)]
+    assert suggestions([]) == [(1, None, "OF-0001"), (2, None, None)]
+
+
 def test_segments_are_tight_and_every_office_is_nearest_its_own(spark, medium_dir):
     offices = as_pandas(segments.office_segments(spark, medium_dir))
     points = np.column_stack([np.log(offices.total_requests), offices[list(segments.SEGMENT_RATES)]])
