@@ -10,6 +10,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.functions.numbers import total
 from civiclake.operators.columns import union_all
 from civiclake.operators.joins import lookup
 from civiclake.session import MAX_WHOLE_FILE_BYTES
@@ -20,6 +21,7 @@ from civiclake.sources.tables import read_table, table_path
 
 NOTICES = "notices"
 NOTICE_FIELDS = ("file_id", "file_name", "source_system", "owner_team", "received_at")
+BYTES_PER_TASK = 64 * 2**20
 
 
 def land_deliveries(deliveries: DataFrame, landing_dir: str) -> None:
@@ -82,14 +84,17 @@ def read_deliveries(deliveries: DataFrame, landing_dir: str) -> DataFrame:
     """
     spark = deliveries.sparkSession
     deliveries = materialize(deliveries)
-    oldest, largest = deliveries.agg(F.min(F.unix_micros("modified")), F.max("size")).first()
+    extent = deliveries.agg(F.min(F.unix_micros("modified")), F.max("size"), total("size"))
+    oldest, largest, all_bytes = extent.first()
     limit = MAX_WHOLE_FILE_BYTES.of(spark)
     recent = F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest)
     fits = F.col("_metadata.file_size") <= limit
     size = F.coalesce("size", F.lit(0))
 
     texts = spark.read.text(landing_dir, wholetext=True, pathGlobFilter="*.csv").where(recent & fits)
-    texts = texts.select(F.col("_metadata.file_name").alias("file"), "value")
+    # Spark packs only a few dozen files into a task however tiny they are, which would splinter Bronze.
+    tasks = max(spark.sparkContext.defaultParallelism, all_bytes // BYTES_PER_TASK)
+    texts = texts.select(F.col("_metadata.file_name").alias("file"), "value").coalesce(tasks)
     wanted = texts.join(deliveries.where(size > 0), "file")
     parts = [split_texts(wanted, "value"), deliveries.where(size == 0)]
     if (largest or 0) > limit:
