@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup
-from civiclake.sources.scratch import materialize
+from civiclake.sources.scratch import materialize, release
 
 
 def _with_parent(links: DataFrame, end: str) -> DataFrame:
@@ -45,5 +45,7 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame, name: str) ->
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        earlier, halfway = links, materialize(_large_star(links))
+        links = materialize(_small_star(halfway))
+        release(earlier, halfway)
     return nodes.join(links.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))

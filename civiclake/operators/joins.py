@@ -3,21 +3,36 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from civiclake.operators.skew import find_hot_groups, piece_count
+from civiclake.operators.skew import PIECES, find_hot_groups
 from civiclake.session import MAX_BROADCAST_BYTES
 from civiclake.sources.tables import file_sizes
 
+_SLOT_BYTES = 8
+
+
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes in a row: a slot, and its content if that varies in size."""
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        value = F.to_json(value)
+    elif not isinstance(kind, (StringType, BinaryType)):
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(F.octet_length(value).cast("long"), F.lit(0)) + _SLOT_BYTES
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind a table are within the broadcast limit. Unknown sizes are not."""
-    limit, size = MAX_BROADCAST_BYTES.of(table.sparkSession), 0
-    for size in accumulate(file_sizes(table)):
-        if size > limit:
-            return False
-    return size > 0
+    """Whether a table's decoded rows are within the broadcast limit.
+
+    Compression can hide any size, so the rows are measured, unless their files are too large already.
+    """
+    limit = MAX_BROADCAST_BYTES.of(table.sparkSession)
+    if any(size > limit for size in accumulate(file_sizes(table))):
+        return False
+    row_bytes = sum(_decoded_bytes(table[field.name], field.dataType) for field in table.schema)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def lookup(
@@ -34,13 +49,14 @@ def lookup(
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
+    # The planner judges by file sizes too, so it is told not to broadcast.
     hot = None if facts.isStreaming else find_hot_groups(facts, keys)
     if not hot:
-        return facts.join(table, list(keys), how)
-    salts = F.when(hot.contains_row(), piece_count(facts.sparkSession)).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return facts.join(table.hint("merge"), list(keys), how)
+    pieces = F.col(PIECES)
+    salted = hot.with_pieces(facts).withColumn(PIECES, F.pmod(F.hash(*spread_by), pieces))
+    copies = hot.with_pieces(table).withColumn(PIECES, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies.hint("merge"), [*keys, PIECES], how).drop(PIECES)
 
 
 def enrich(

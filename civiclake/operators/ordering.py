@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civiclake.operators.skew import find_hot_groups, piece_count
+from civiclake.operators.skew import PIECES, find_hot_groups, is_hot
 from civiclake.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -28,12 +28,13 @@ def _slice_hot_groups(
     hot = find_hot_groups(rows, keys)
     if not hot:
         return rows
-    is_hot = hot.contains_row()
-    ranges = rows.where(is_hot).repartitionByRange(piece_count(rows.sparkSession), *keys, *order)
+    marked = hot.with_pieces(rows)
+    ranges = marked.where(is_hot()).drop(PIECES).repartitionByRange(hot.total_pieces, *keys, *order)
     # Range bounds differ from one computation to the next, so the slices are fixed by writing them.
     slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     carried = carry_rows(slices).withColumn(_CARRIED, F.lit(True))
-    return rows.where(~is_hot).unionByName(slices).unionByName(carried, allowMissingColumns=True)
+    uncut = marked.where(~is_hot()).drop(PIECES)
+    return uncut.unionByName(slices).unionByName(carried, allowMissingColumns=True)
 
 
 def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.joins import join_groups, lookup
 from civiclake.operators.ordering import with_running_sum
-from civiclake.operators.skew import find_hot_groups
+from civiclake.operators.skew import find_hot_groups, is_hot
 from civiclake.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -72,7 +72,7 @@ def aggregate_with_quantiles(
     Null keys form groups and null values are skipped. The rows are read up to three times.
     """
     hot = find_hot_groups(rows.where(F.isnotnull(value)), keys)
-    by_rank = hot.may_exceed_limit()
+    rows, by_rank = hot.with_pieces(rows), is_hot()
     small_group = F.sort_array(F.collect_list(F.when(~by_rank, F.col(value))))
     groups = rows.groupBy(*keys).agg(*aggregates, small_group.alias("_sorted"))
     results = {name: _quantile_of_sorted(F.col("_sorted"), p) for name, p in quantiles.items()}

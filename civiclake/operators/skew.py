@@ -6,51 +6,61 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.session import MAX_GROUP_ROWS
+from civiclake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from civiclake.sources.scratch import materialize
 
-MAX_HOT_GROUPS = 2000
 MIN_PIECES = 32
+PIECES = "_pieces"
+
+_KEY_HASH = "_key_hash"
+_BYTES_PER_GROUP = 24
+
+
+def is_hot() -> Column:
+    """For rows that ``HotGroups.with_pieces`` returned, whether their group is over the row limit."""
+    return F.col(PIECES) > 1
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The largest groups of a table, known by the hashes of their keys. False if there are none.
+    """Every group of a table that is over the row limit, known by its keys' hash. False if there is none.
 
     Operators treat hot groups by a method that is exact for any group, so a hash collision costs
     only time.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    sizes: DataFrame | None = None
+    count: int = 0
+    total_pieces: int = 0
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.count > 0
 
-    def contains_row(self) -> Column:
-        """Whether a row's group is listed. Any other is within the limit or a tiny share of the table."""
-        if not self.hashes:
-            return F.lit(False)
-        keys = ", ".join(f"`{key}`" for key in self.keys)
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({keys}) IN ({hashes})")
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``PIECES``: into how many pieces within the row limit each row's group must be cut.
 
-    def may_exceed_limit(self) -> Column:
-        """For methods that hold a group in memory: if the list is full, no group is known to be small."""
-        return self.contains_row() if len(self.hashes) < MAX_HOT_GROUPS else F.lit(True)
+        A list too long to broadcast is joined by a shuffle, whose large partitions adaptive
+        execution splits.
+        """
+        if not self:
+            return rows.withColumn(PIECES, F.lit(1))
+        fits = self.count * _BYTES_PER_GROUP <= MAX_BROADCAST_BYTES.of(rows.sparkSession)
+        sizes = F.broadcast(self.sizes) if fits else self.sizes
+        marked = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys)).join(sizes, _KEY_HASH, "left")
+        return marked.withColumn(PIECES, F.coalesce(PIECES, F.lit(1))).drop(_KEY_HASH)
 
 
 def piece_count(spark: SparkSession) -> int:
-    """Into how many pieces hot groups are cut: enough to occupy every core of the cluster."""
+    """A number of tasks that is enough to occupy every core of the cluster."""
     return max(MIN_PIECES, 2 * spark.sparkContext.defaultParallelism)
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
-    """Count rows per key, reading only the keys, and name the largest groups over the row limit."""
-    largest = (
-        rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") > MAX_GROUP_ROWS.of(rows.sparkSession))
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_GROUPS)
-    )
-    return HotGroups(tuple(keys), tuple(row.key_hash for row in largest.collect()))
+    """Count rows per key, reading only the keys, and keep the sizes of all groups over the row limit."""
+    pieces = F.ceil(F.count("*") / MAX_GROUP_ROWS.of(rows.sparkSession)).cast("int")
+    sizes = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).agg(pieces.alias(PIECES)).where(is_hot())
+    count, total_pieces = sizes.agg(F.count("*"), F.sum(PIECES)).first()
+    if not count:
+        return HotGroups(tuple(keys))
+    return HotGroups(tuple(keys), materialize(sizes), count, total_pieces)

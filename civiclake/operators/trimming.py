@@ -23,7 +23,7 @@ from civiclake.operators.quantiles import (
     value_at,
     with_fences,
 )
-from civiclake.operators.skew import find_hot_groups
+from civiclake.operators.skew import PIECES, find_hot_groups, is_hot
 from civiclake.sources.scratch import materialize
 
 _FIGURES = "passes int, kept_count bigint, removed_count bigint, min double, max double, mean double"
@@ -92,5 +92,6 @@ def trim_until_stable(rows: DataFrame, key: str, value: str) -> DataFrame:
     hot = find_hot_groups(counts, [key])
     if not hot:
         return _trim_small_groups(counts, key, value)
-    small = _trim_small_groups(counts.where(~hot.may_exceed_limit()), key, value)
-    return union_all([small, *_trim_hot_groups(counts.where(hot.may_exceed_limit()), key, value)])
+    marked = hot.with_pieces(counts)
+    small = _trim_small_groups(marked.where(~is_hot()).drop(PIECES), key, value)
+    return union_all([small, *_trim_hot_groups(marked.where(is_hot()).drop(PIECES), key, value)])

@@ -67,16 +67,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document as a single file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document as a single file."""
+    write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
     file_system, location = _locate(spark, path)

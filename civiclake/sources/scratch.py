@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from civiclake.sources import folders
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -22,14 +25,22 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="civiclake-"))
+    local_root = Path(tempfile.gettempdir(), f"civiclake-{uuid.uuid4().hex}").as_uri()
+    folders.create_temporary(spark, local_root)
+    context.setCheckpointDir(local_root)
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in shared storage that lasts as long as the application, or the scratch scope."""
+def application_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in shared storage that lasts as long as the application."""
     path = f"{_shared_root(spark).rstrip('/')}/civiclake-{purpose}-{uuid.uuid4().hex}"
     folders.create_temporary(spark, path)
+    return path
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in shared storage that lasts as long as the application, or the scratch scope."""
+    path = application_folder(spark, purpose)
     _made_in_scope.get([]).append(path)
     return path
 
@@ -54,9 +65,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     size to the join planner.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _copies[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the storage of results of ``materialize`` that nothing will read again."""
+    for copy in copies:
+        if copy in _copies:
+            folders.remove_temporary(copy.sparkSession, _copies.pop(copy))
 
 
 @contextmanager
