@@ -29,16 +29,21 @@ def bounded_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     return thinned.orderBy(drawn, "doc_id").limit(max_rows)
 
 
-def texts_by_id(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, once per id. Of rows that share an id, the smallest text counts.
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share an id, one with the smallest text. Rows without an id are left out.
 
-    Rows without an id are left out. Only the texts of repeated ids are grouped.
+    Repeated ids are found from the ids alone, and only their rows are grouped.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-    texts = texts.where(F.isnotnull("doc_id"))
-    repeated = materialize(texts.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
-    if repeated.isEmpty():
-        return texts
-    versions = lookup(texts, repeated, ["doc_id"], ["text"], "left_semi")
-    single = lookup(texts, repeated, ["doc_id"], ["text"], "left_anti")
-    return single.unionByName(versions.groupBy("doc_id").agg(F.min("text").alias("text")))
+    docs = docs.where(F.isnotnull("doc_id"))
+    repeated = docs.select("doc_id").groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if not repeated.count():
+        return docs
+    repeated = materialize(repeated)
+    single, versions = (lookup(docs, repeated, ["doc_id"], ["text"], how) for how in ("left_anti", "left_semi"))
+    chosen = versions.groupBy("doc_id").agg(F.min_by(F.struct("*"), valid_text("text")).alias("row"))
+    return single.unionByName(chosen.select("row.*")).select(*docs.columns)
+
+
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, never null, of ``one_row_per_id``."""
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text")))

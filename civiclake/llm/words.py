@@ -15,7 +15,7 @@ BY_WHITESPACE = bytes(byte not in WHITESPACE for byte in range(256))
 PUNCTUATION_APART = bytes(2 if byte in PUNCTUATION else kind for byte, kind in enumerate(BY_WHITESPACE))
 WITHOUT_PUNCTUATION = bytes(kind == 1 for kind in PUNCTUATION_APART)
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
@@ -30,7 +30,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def combine(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     """Element by element, the hash of a sequence of hashes."""
     for following in others:
-        first = first * _ODD_MULTIPLIER + following
+        first = first * ODD_MULTIPLIER + following
     return scramble(first + np.uint64(len(others)))
 
 
@@ -81,7 +81,7 @@ def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     """Hash short spans together, eight bytes a round, and the few long ones singly."""
     eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     first = eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-    hashes = scramble(first + lengths.astype(np.uint64) * _ODD_MULTIPLIER)
+    hashes = scramble(first + lengths.astype(np.uint64) * ODD_MULTIPLIER)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):
         left = lengths[longer] - done
