@@ -38,13 +38,17 @@ LOOK_ALIKES = {
     **{"а": "a", "с": "c", "е": "e", "і": "i", "о": "o", "р": "p", "ѕ": "s", "х": "x", "у": "y"},
     **{"α": "a", "ι": "i", "κ": "k", "ο": "o", "ρ": "p", "υ": "u", "ν": "v"},
 }
+_SIGNS = "0123456789@$|+€£"
 # Stands for a space between two lone characters. Normalised text cannot hold it.
 _SPELLING_SPACE = "\N{HAIR SPACE}"
 FILLERS = ".-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}" + _SPELLING_SPACE
 
-# The channel's prices in nats, over taking a character as it stands.
+# The channel's prices in nats, over taking a letter as it stands.
 LOOK_ALIKE_PRICE = 1.5
+# The model sees a digit or symbol only as the edge of a word, so meaning one literally has a price too.
+LITERAL_SIGN_PRICE = 4.0
 FILLER_PRICE = 1.5
+SPELLING_SPACE_PRICE = 0.3
 DOUBLING_PRICE = 4.5
 FURTHER_REPEAT_PRICE = 0.1
 SPACE_PRICE = 8.0
@@ -65,13 +69,13 @@ def readings(text: str, position: int) -> Iterator[tuple[int, str, float]]:
     character = text[position]
     repeats_once = position > 0 and text[position - 1] == character
     repeats_twice = repeats_once and position > 1 and text[position - 2] == character
-    yield 1, character, 0.0
+    yield 1, character, LITERAL_SIGN_PRICE if character in _SIGNS and not repeats_twice else 0.0
     # The third of a row of symbols is emphasis, never another letter.
     for width in range(1, 0 if repeats_twice else min(_LONGEST_LOOK_ALIKE, len(text) - position) + 1):
         for letter in LOOK_ALIKES.get(text[position : position + width], ""):
             yield width, letter, LOOK_ALIKE_PRICE
     if character in FILLERS:
-        yield 1, "", FILLER_PRICE
+        yield 1, "", SPELLING_SPACE_PRICE if character == _SPELLING_SPACE else FILLER_PRICE
     elif character == " ":
         yield 1, "", SPACE_PRICE
     elif repeats_once:
