@@ -26,10 +26,11 @@ def _decoded_bytes(value: Column, kind: DataType) -> Column:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's decoded rows are within the broadcast limit.
 
-    Compression can hide any size, so the rows are measured, unless their files are too large already.
+    Compression can hide any size, so the rows are measured. That is not tried if their files are too
+    large already, or if they come from no files and so might take any time to compute.
     """
     limit = MAX_BROADCAST_BYTES.of(table.sparkSession)
-    if any(size > limit for size in accumulate(file_sizes(table))):
+    if not table.inputFiles() or any(size > limit for size in accumulate(file_sizes(table))):
         return False
     row_bytes = sum(_decoded_bytes(table[field.name], field.dataType) for field in table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup
-from civiclake.sources.scratch import materialize
+from civiclake.sources.scratch import materialize, release
 
 MAX_DIRECT_UNKNOWNS = 2000
 RELATIVE_RESIDUAL = 1e-12
@@ -20,10 +20,11 @@ RELATIVE_RESIDUAL = 1e-12
 
 def _solve_directly(terms: DataFrame, overlaps: DataFrame, penalty: float) -> DataFrame:
     table = terms.toArrow()
-    position = {tuple(term.values()): i for i, term in enumerate(table["term"].to_pylist())}
-    matrix = penalty * np.eye(len(position))
-    for term, other, rows in overlaps.collect():
-        matrix[position[tuple(term)], position[tuple(other)]] += rows
+    matrix = penalty * np.eye(len(table))
+    numbers = terms.sparkSession.createDataFrame(pa.table({"term": table["term"], "row": np.arange(len(table))}))
+    numbered = overlaps.join(F.broadcast(numbers), "term").join(F.broadcast(numbers.toDF("other", "column")), "other")
+    rows, columns, counts = numbered.select("row", "column", "rows").toArrow().columns
+    np.add.at(matrix, (rows.to_numpy(), columns.to_numpy()), counts.to_numpy())
     effects = np.linalg.solve(matrix, table["residual"].to_numpy())
     return terms.sparkSession.createDataFrame(table.append_column("effect", pa.array(effects)))
 
@@ -34,11 +35,14 @@ def _solve_iteratively(terms: DataFrame, overlaps: DataFrame, penalty: float) ->
     scaled = residual / (F.col("row_count") + penalty)
     state = terms.withColumns({"effect": F.lit(0.0), "direction": scaled})
     error = first_error = state.agg(F.sum(residual * scaled)).first()[0]
+    superseded = []
     while error > first_error * RELATIVE_RESIDUAL**2:
         directions = state.select(F.col("term").alias("other"), "direction")
         products = lookup(overlaps, directions, ["other"], spread_by=["term"]).groupBy("term")
         state = state.join(products.agg(F.sum(F.col("rows") * direction).alias("image")), "term")
         state = materialize(state.withColumn("image", image + penalty * direction))
+        release(*superseded)
+        superseded = [state]
         step = error / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}

@@ -14,6 +14,7 @@ PIECES = "_pieces"
 
 _KEY_HASH = "_key_hash"
 _BYTES_PER_GROUP = 24
+_SAMPLED_AT_LIMIT = 100
 
 
 def is_hot() -> Column:
@@ -57,9 +58,16 @@ def piece_count(spark: SparkSession) -> int:
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
-    """Count rows per key, reading only the keys, and keep the sizes of all groups over the row limit."""
-    pieces = F.ceil(F.count("*") / MAX_GROUP_ROWS.of(rows.sparkSession)).cast("int")
-    sizes = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).agg(pieces.alias(PIECES)).where(is_hot())
+    """Estimate the sizes of all groups over the row limit, reading only the keys.
+
+    Keys are sampled so that a group at the limit shows ``_SAMPLED_AT_LIMIT`` times, which spares a
+    shuffle of them all. The chance to overlook a group of twice the limit is below 1e-14.
+    """
+    limit = MAX_GROUP_ROWS.of(rows.sparkSession)
+    sampled_at_limit = min(_SAMPLED_AT_LIMIT, limit)
+    pieces = F.ceil(F.count("*") / sampled_at_limit).cast("int")
+    sample = rows.where(F.rand(seed=0) < sampled_at_limit / limit)
+    sizes = sample.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).agg(pieces.alias(PIECES)).where(is_hot())
     count, total_pieces = sizes.agg(F.count("*"), F.sum(PIECES)).first()
     if not count:
         return HotGroups(tuple(keys))

@@ -24,7 +24,7 @@ from civiclake.operators.quantiles import (
     with_fences,
 )
 from civiclake.operators.skew import PIECES, find_hot_groups, is_hot
-from civiclake.sources.scratch import materialize
+from civiclake.sources.scratch import materialize, release
 
 _FIGURES = "passes int, kept_count bigint, removed_count bigint, min double, max double, mean double"
 
@@ -59,7 +59,7 @@ def _narrow_spans(ranked: DataFrame, spans: DataFrame, key: str, value: str) ->
     picks = (value_at(low + (high - low) * p, value).alias(name) for name, p in QUARTILES.items())
     fences = materialize(with_fences(remaining(spans).groupBy(key, "low", "high", "size").agg(*picks)))
     inside = remaining(fences).where(outlier_side(F.col(value)).isNull())
-    return inside.groupBy(key, "size").agg(
+    narrowed = inside.groupBy(key, "size").agg(
         F.min("first_rank").alias("low"),
         F.max(F.col("first_rank") + frequency - 1).alias("high"),
         (F.sum(frequency) <= F.max(high - low)).alias("shrank"),
@@ -69,6 +69,9 @@ def _narrow_spans(ranked: DataFrame, spans: DataFrame, key: str, value: str) ->
         F.max(value).alias("max"),
         (F.sum(F.col(value) * frequency) / F.sum(frequency)).alias("mean"),
     )
+    outcome = materialize(narrowed)
+    release(fences)
+    return outcome
 
 
 def _trim_hot_groups(counts: DataFrame, key: str, value: str) -> Iterator[DataFrame]:
@@ -80,10 +83,11 @@ def _trim_hot_groups(counts: DataFrame, key: str, value: str) -> Iterator[DataFr
     sizes = counts.groupBy(key).agg(F.sum("frequency").alias("size"))
     spans, passes = materialize(sizes.withColumns({"low": F.lit(0), "high": F.col("size") - 1})), 0
     while not spans.isEmpty():
-        outcome = materialize(_narrow_spans(ranked, spans, key, value))
+        outcome = _narrow_spans(ranked, spans, key, value)
         settled = outcome.where(~F.col("shrank")).drop("size", "low", "high", "shrank")
         yield settled.withColumn("passes", F.lit(passes))
         spans, passes = outcome.where("shrank").select(key, "size", "low", "high"), passes + 1
+    release(ranked)
 
 
 def trim_until_stable(rows: DataFrame, key: str, value: str) -> DataFrame:

@@ -6,8 +6,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,7 +41,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    # The paths cross from the JVM as one text, since a call for each would be slow in large folders.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [child.rpartition("/")[2] for child in joined.split("\0") if child]
 
 
 def create(spark: SparkSession, path: str) -> None:

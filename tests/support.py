@@ -9,22 +9,12 @@ from pyspark.sql import DataFrame
 
 from civiclake import definitions
 
-TABLES = (
-    "raw_requests",
-    "raw_offices",
-    "request_files",
-    "stored_requests",
-    "dashboard_views",
-    "quality_rules",
-)
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

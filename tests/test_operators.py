@@ -19,6 +19,7 @@ from civiclake.operators.proximity import count_earlier_neighbours
 from civiclake.operators.quantiles import aggregate_with_quantiles, find_outliers
 from civiclake.operators.ridge import fit_additive_effects
 from civiclake.sources.scratch import materialize
+from civiclake.sources.tables import file_sizes
 from tests.support import assert_same_rows, by_key, records
 
 
@@ -55,9 +56,14 @@ def test_quantiles_are_exact(either_spark):
     assert_quantiles_match_numpy(either_spark)
 
 
-def test_quantiles_are_exact_with_more_hot_groups_than_can_be_listed(cramped_spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 1)
-    assert_quantiles_match_numpy(cramped_spark)
+def test_every_one_of_thousands_of_hot_groups_is_split_by_its_size(cramped_spark):
+    key = F.when(F.col("id") < 2500 * 30, F.col("id") % 2500).when(F.col("id") % 100 > 0, -1).otherwise(-2)
+    rows = cramped_spark.range(2500 * 30 + 1000).withColumn("key", key)
+    hot = skew.find_hot_groups(rows, ["key"])
+    pieces = dict(hot.with_pieces(rows.select("key").distinct()).collect())
+    assert pieces == {**dict.fromkeys(range(2500), 2), -1: 50, -2: 1}
+    medians = aggregate_with_quantiles(rows.where("key >= 0"), ["key"], "id", {"median": 0.5})
+    assert dict(medians.collect()) == {key: key + 2500 * 14.5 for key in range(2500)}
 
 
 def test_outliers_lie_strictly_beyond_fences_that_have_a_width(spark):
@@ -110,6 +116,13 @@ def test_only_tables_of_known_small_size_are_broadcast(spark, cramped_spark):
     assert not fits_broadcast(spark.range(10**12))
 
 
+def test_a_small_file_with_large_contents_is_not_broadcast(spark, capsys):
+    notes = materialize(spark.range(1000).withColumn("note", F.struct(F.repeat(F.lit("x"), 20_000))))
+    assert sum(file_sizes(notes)) < 2**20 and fits_broadcast(notes.select("id")) and not fits_broadcast(notes)
+    lookup(spark.range(10), notes, ["id"], ["id"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_enrich_renames_clashes_and_never_matches_nulls(spark):
     facts = from_dicts(spark, [{"key": "a", "name": "fact"}, {"key": None, "name": "keyless"}])
     dimension = from_dicts(spark, [{"key": "a", "name": "A"}, {"key": None, "name": "nobody"}])
