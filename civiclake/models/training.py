@@ -18,7 +18,13 @@ TRAINING_CUTOFF = date(2024, 1, 1)
 
 # Hashing fixes the model's size however many labels there are, and copes with unseen ones.
 HASHED_FEATURES = 2**15
-MAX_ITERATIONS = 40
+# A fit runs until its objective improves by less than this share. One that takes so long is an error.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 10_000
+
+
+class NotConvergedError(RuntimeError):
+    """A fit was still improving when its iterations ran out."""
 
 
 def created_before(cutoff: date) -> Column:
@@ -34,7 +40,7 @@ def fit_linear(
     penalty: float,
     prior_labels: Sequence[float],
 ) -> PipelineModel:
-    """Fit a ridge-penalised model. Numeric features count as numbers and all others as labels.
+    """Fit a ridge-penalised model to convergence. Numeric features count as numbers, all others as labels.
 
     ``penalty`` is in examples, so its pull fades as the data grows. ``prior_labels`` are added as
     examples without features: they decide the answer when there is little or nothing to learn from.
@@ -43,5 +49,8 @@ def fit_linear(
     labelled = examples.withColumns({**features, "label": label.cast("double")})
     rows = materialize(union_all([labelled.select(*features, "label"), prior]))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    estimator.setParams(regParam=penalty / rows.count(), standardization=False, maxIter=MAX_ITERATIONS)
-    return PipelineModel([hasher, estimator.fit(hasher.transform(rows))])
+    estimator.setParams(regParam=penalty / rows.count(), standardization=False, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+    model = estimator.fit(hasher.transform(rows))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConvergedError(f"{type(estimator).__name__} did not converge in {MAX_ITERATIONS} iterations")
+    return PipelineModel([hasher, model])

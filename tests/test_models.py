@@ -5,10 +5,11 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from civiclake.inputs import load_normalized
-from civiclake.models import anomalies, forecast, imputation, intake, segments
+from civiclake.models import anomalies, forecast, imputation, intake, segments, training
 from civiclake.models.training import TRAINING_CUTOFF, created_before
 from civiclake.plans.gold import normalize
 from civiclake.quality.suggestions import propose_rules, suggest_quality_rules
@@ -134,6 +135,27 @@ def test_the_forecast_beats_a_flat_line_without_seeing_the_future(requests):
     assert_same_rows(blind.drop("actual_requests"), result.drop("actual_requests"))
 
 
+def test_with_a_long_history_the_forecast_is_clearly_better(spark, large_dir):
+    days = as_pandas(forecast.demand_forecast(spark, large_dir))
+    actual = days.actual_requests
+    assert rmse(days.forecast_requests - actual) <= 0.85 * rmse(days.baseline_requests - actual)
+
+
+def test_the_baseline_and_the_actual_counts_cover_exactly_four_weeks_each(frame):
+    created = [forecast.FORECAST_START + timedelta(days=days) for days in (-29, -28, -1, -1, 0, 0, 27, 28)]
+    rows = [stored_request(number, created_at=day) for number, day in enumerate([*created, None])]
+    days = as_pandas(forecast.forecast_demand(frame("stored_requests", rows))).sort_values("forecast_date")
+    assert days.actual_requests.tolist() == [2, *[0] * 26, 1]
+    assert days.baseline_requests.tolist() == pytest.approx([3 / 28] * 28)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(requests, monkeypatch):
+    monkeypatch.setattr(training, "MAX_ITERATIONS", 2)
+    features = {"office_id": F.col("office_id")}
+    with pytest.raises(training.NotConvergedError):
+        training.fit_linear(LogisticRegression(), requests, features, F.col("status") == "cerrado", 1.0, [0.0, 1.0])
+
+
 def test_the_forecast_learns_weekdays_but_not_a_single_burst(frame):
     days = [forecast.FORECAST_START - timedelta(days=back) for back in range(1, 141)]
     created = [day for day in days for _ in range(20 if day.weekday() < 5 else 4)] + [days[50]] * 1000
