@@ -1,6 +1,6 @@
 """Splitting many CSV files, each with a header of its own, into numbered records.
 
-Spark's CSV reader applies one header to all files and hides how many fields a record had. The two
+Spark's CSV reader applies one header to all files and hides how many fields a record had. The
 splitters here return one row per data record instead: the file's ``header`` as field names, the
 ``record_no`` from 1, and the record's ``values``. A file without records keeps one row in which the
 last two are null. Quoting follows RFC 4180, and a quote is special only at the start of a field.
@@ -41,10 +41,10 @@ def _header(record: Column) -> Column:
 
 def ends_in_quotes(line: Column) -> Column:
     """Whether a line that starts a record ends inside a quoted field."""
-    return matches(line, _ENDS_IN_QUOTES)
+    return line.contains('"') & matches(line, _ENDS_IN_QUOTES)
 
 
-def field_named(name: str) -> Column:
+def field_named(name: Column | str) -> Column:
     """A split record's value under a name: the first if the name repeats, null if it is absent."""
     return F.get("values", (F.array_position("header", name) - 1).cast("int"))
 
@@ -120,6 +120,19 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _positioned(text_lines: DataFrame) -> DataFrame:
+    return text_lines.select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )
+
+
+def _without_line_end(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
+
+
 def split_lines(text_lines: DataFrame) -> DataFrame:
     """Split files of any size, as read by ``spark.read.text(path, lineSep="\\n")``.
 
@@ -127,15 +140,10 @@ def split_lines(text_lines: DataFrame) -> DataFrame:
     first summarised for both ways it may start, and only the summaries are chained per file. The
     result names each record's file in the column ``file``.
     """
-    line = F.col("value")
+    line = F.col("line")
     in_block = Window.partitionBy("file", "block").orderBy("line_id")
-    lines = text_lines.select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        line.alias("line"),
-        ends_in_quotes(line).alias("opens"),
-        ends_in_quotes(F.concat(F.lit('"'), line)).alias("stays"),
+    lines = _positioned(text_lines).withColumns(
+        {"opens": ends_in_quotes(line), "stays": ends_in_quotes(F.concat(F.lit('"'), line))}
     )
     lines = materialize(_track_quotes(lines, in_block))
 
@@ -149,7 +157,7 @@ def split_lines(text_lines: DataFrame) -> DataFrame:
         .where(quoted | _starts_record(quoted))
         .withColumn("record_no", started - 1)
         .groupBy("file", "record_no")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+        .agg(_without_line_end(text).alias("record"))
     )
 
     is_header, record = F.col("record_no") == 0, F.col("record")
@@ -158,3 +166,21 @@ def split_lines(text_lines: DataFrame) -> DataFrame:
     empty = headers.join(records.where(F.col("record_no") == 1), "file", "left_anti")
     headed = lookup(data, headers, ["file"], spread_by=["record_no"])
     return headed.unionByName(empty, allowMissingColumns=True)
+
+
+def split_in_order(text_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``header`` of each ``file``, and the data records of ``split_lines`` with a ``position`` for a number.
+
+    Positions sort in file order but do not count. So if no record spans lines, nothing is shuffled.
+    """
+    if not text_lines.where(ends_in_quotes(F.col("value"))).isEmpty():
+        split = split_lines(text_lines)
+        data = split.where(F.isnotnull("record_no")).withColumn("position", F.struct("file", "record_no"))
+        return split.where(F.coalesce("record_no", F.lit(1)) == 1).select("file", "header"), data
+    position, record = F.struct("file", "block", "line_id").alias("position"), _without_line_end("line")
+    # Line ids differ from one scan to the next, so they are fixed by writing them.
+    records = materialize(_positioned(text_lines).where(_starts_record(F.lit(False))))
+    firsts = records.groupBy("file").agg(F.min(position).alias("first"), F.min_by("line", position).alias("line"))
+    headers = materialize(firsts.select("file", "first", _header(record).alias("header")))
+    data = lookup(records, headers, ["file"], spread_by=["line_id"]).where(position > F.col("first"))
+    return headers.drop("first"), data.select("header", position, _values(record).alias("values"))

@@ -1,5 +1,6 @@
 """The raw exports of requests and offices, from Parquet or from headed CSV."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.text import WHITE_SPACE
 from civiclake.sources import folders
-from civiclake.sources.csv_text import ends_in_quotes, field_named, split_lines
-from civiclake.sources.tables import CSV_OPTIONS, read_table, spread_if_unsplit, table_path
+from civiclake.sources.csv_text import field_named, split_in_order
+from civiclake.sources.tables import read_table, spread_if_unsplit, table_path
 from civiclake.vocabulary import OFFICE_FIELDS, REQUEST_FIELDS, REQUIRED_FIELDS
 
 
@@ -16,9 +17,14 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job cannot do without."""
 
 
+def field_names(rows: DataFrame) -> list[str]:
+    """The column names trimmed and in lower case, with underscores for spaces. They may repeat."""
+    return [name.strip(WHITE_SPACE).lower().replace(" ", "_") for name in rows.columns]
+
+
 def normalize_headers(rows: DataFrame) -> DataFrame:
-    """Trim and lower-case column names, with underscores for spaces; of repeats, keep the first."""
-    names = [name.strip(WHITE_SPACE).lower().replace(" ", "_") for name in rows.columns]
+    """Give the columns their ``field_names``; of repeats, keep the first."""
+    names = field_names(rows)
     if names == rows.columns and len(set(names)) == len(names):
         return rows
     numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
@@ -27,26 +33,23 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV with every field as text, and a ``row_id`` that sorts in file order.
+def read_csv_as_text(spark: SparkSession, path: str, with_order: bool = True) -> DataFrame:
+    """Read headed CSV with every field as text and, ``with_order``, a ``row_id`` that sorts in file order.
 
-    A ``row_id`` column in the file is taken as that order. Spark's reader would give a whole file to
-    one task if it holds quoted line breaks, so such files are split block by block instead.
+    A ``row_id`` column in the file is taken as that order. Lines that are empty or hold only spaces and
+    tabs are skipped. A repeated heading is repeated in the result, each time with its first column's
+    values. The files of a folder may have different headers.
     """
-    table = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
-    lines = spark.read.text(path, lineSep="\n")
-    if lines.where(ends_in_quotes(F.col("value"))).isEmpty():
-        position = F.struct(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-        )
-        rows = normalize_headers(table.withColumn("_position", position))
-    else:
-        fields = (field_named(name).alias(name) for name in normalize_headers(table).columns)
-        rows = split_lines(lines).select(*fields, F.struct("file", "record_no").alias("_position"))
-    row_id = F.col("row_id").cast("long") if "row_id" in rows.columns else F.col("_position")
-    return rows.withColumn("row_id", row_id).drop("_position")
+    headers, records = split_in_order(spark.read.text(path, lineSep="\n"))
+    names = Counter()
+    for layout in headers.groupBy("header").agg(F.min("file").alias("file")).orderBy("file").collect():
+        names |= Counter(layout.header)
+    is_blank = (F.size("values") == 1) & (F.btrim(F.get("values", 0), F.lit(" \t")) == "")
+    order = []
+    if with_order:
+        row_id = field_named("row_id").cast("long") if names.pop("row_id", 0) else F.col("position")
+        order.append(row_id.alias("row_id"))
+    return records.where(~is_blank).select(*(field_named(name).alias(name) for name in names.elements()), *order)
 
 
 def conform(rows: DataFrame, fields: Sequence[str], required: Sequence[str], name: str) -> DataFrame:
@@ -65,22 +68,23 @@ def conform(rows: DataFrame, fields: Sequence[str], required: Sequence[str], nam
     )
 
 
-def _read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, name: str, with_order: bool = True) -> DataFrame:
+    """An export with its columns as they were delivered."""
     if folders.exists(spark, table_path(folder, name)):
         return read_table(spark, folder, name)
     if folders.exists(spark, f"{folder}/{name}.csv"):
-        return read_csv_as_text(spark, f"{folder}/{name}.csv")
+        return read_csv_as_text(spark, f"{folder}/{name}.csv", with_order)
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
 def read_raw_requests(spark: SparkSession, folder: str, name: str = "raw_requests") -> DataFrame:
     """The request export: 21 text fields and ``row_id``, the file order."""
     required = (*REQUIRED_FIELDS, "row_id")
-    requests = conform(_read_export(spark, folder, name), REQUEST_FIELDS, required, name)
+    requests = conform(read_export(spark, folder, name), REQUEST_FIELDS, required, name)
     return spread_if_unsplit(requests, "row_id")
 
 
 def read_raw_offices(spark: SparkSession, folder: str, name: str = "raw_offices") -> DataFrame:
     """The office directory: five text fields and ``row_id``, the file order."""
     required = ("office_id", "categoria_principal", "row_id")
-    return conform(_read_export(spark, folder, name), OFFICE_FIELDS, required, name)
+    return conform(read_export(spark, folder, name), OFFICE_FIELDS, required, name)

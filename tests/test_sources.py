@@ -70,6 +70,14 @@ def test_csv_exports_are_read_as_text_in_file_order(spark, tmp_path, note):
     ]
 
 
+@pytest.mark.parametrize("note", ["one line", '"two\nlines"'])
+def test_blank_lines_and_repeated_headings_are_read_alike_with_any_quoting(spark, tmp_path, note):
+    header = "request_id,office_id,created_at,status,category,priority,Priority ,subcategory"
+    (tmp_path / "raw_requests.csv").write_text(f"\n{header}\r\n \t\n1,,,,,alta,baja,{note}\n\r\n2\n")
+    rows = read_raw_requests(spark, str(tmp_path)).orderBy("row_id")
+    assert rows.select("request_id", "priority").collect() == [("1", "alta"), ("2", None)]
+
+
 def test_a_csv_export_may_give_its_own_order(spark, tmp_path):
     (tmp_path / "export.csv").write_text("row_id,name\n10,last\n9,first\n")
     rows = read_csv_as_text(spark, str(tmp_path / "export.csv")).orderBy("row_id")
