@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
-    """A size beyond which an operator changes its method. Results never depend on it."""
+    """A size that decides an operator's method or a table's layout. Results never depend on it."""
 
     setting: str
     default: int
@@ -18,10 +18,13 @@ class Limit(NamedTuple):
 
 # Groups with more rows are spread over several tasks.
 MAX_GROUP_ROWS = Limit("spark.civiclake.maxGroupRows", 100_000)
-# Lookup tables read from more bytes are shuffled instead of broadcast.
+# Lookup tables with more bytes, once decoded, are shuffled instead of broadcast.
 MAX_BROADCAST_BYTES = Limit("spark.civiclake.maxBroadcastBytes", 8 * 2**20)
 # CSV deliveries with more bytes are parsed block by block.
 MAX_WHOLE_FILE_BYTES = Limit("spark.civiclake.maxWholeFileBytes", 8 * 2**20)
+# New tables that are updated in place get this many buckets, and new Gold tables this many for the lifetime.
+TABLE_BUCKETS = Limit("spark.civiclake.tableBuckets", 1024)
+LIFETIME_BUCKETS = Limit("spark.civiclake.lifetimeBuckets", 48)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

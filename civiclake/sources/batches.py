@@ -36,13 +36,18 @@ class BatchFolder:
         return folders.is_complete(self.spark, self._batch_path(number))
 
     def numbers(self, before: int | None = None, after: int | None = None) -> list[int]:
-        """The committed batches in ascending order, optionally only those between two numbers."""
-        later = (number for number in self._started(before) if after is None or number > after)
-        return [number for number in later if self.has(number)]
+        """The committed batches in ascending order, optionally only those between two numbers.
+
+        A batch is begun only when those before it are committed, so only the last ones are probed.
+        """
+        started = [number for number in self._started(before) if after is None or number > after]
+        while started and not self.has(started[-1]):
+            started.pop()
+        return started
 
     def latest(self, before: int | None = None) -> int | None:
         """The number of the last committed batch, if there is one."""
-        return next((number for number in reversed(self._started(before)) if self.has(number)), None)
+        return max(self.numbers(before), default=None)
 
     def next_number(self) -> int:
         latest = self.latest()

@@ -46,6 +46,12 @@ def read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_partitions(spark: SparkSession, path: str, partitions: Iterable[str], schema: StructType) -> DataFrame:
+    """Read some partition folders of a table without listing the others. Absent ones have no rows."""
+    present = [folder for name in partitions if folders.exists(spark, folder := f"{path}/{name}")]
+    return spark.read.schema(schema).option("basePath", path).parquet(*present).select(*schema.names)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, columns: Sequence[str], emptied: Iterable[Sequence[object]] = ()
 ) -> None:
