@@ -9,6 +9,8 @@ from civiclake.sources.csv_text import split_texts
 from civiclake.sources.landing import land_deliveries, list_deliveries, read_deliveries
 from civiclake.sources.scratch import cached, scratch_folder
 from civiclake.sources.tables import read_table
+from civiclake.sources.upserts import UpsertTable
+from civiclake.vocabulary import EXTRAS
 
 
 class BronzeTable:
@@ -21,30 +23,30 @@ class BronzeTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._records = BatchFolder(spark, f"{path}/records")
         self._quarantine = BatchFolder(spark, f"{path}/quarantine")
-        self._ledger = BatchFolder(spark, f"{path}/ledger")
+        self._ledger = UpsertTable(spark, path, "ledger", "file_id", ["ingest_date"])
 
     def unseen(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries whose ``file_id`` no load has handled yet."""
-        if self._ledger.latest() is None:
-            return deliveries
-        return deliveries.join(self.ledger(), "file_id", "left_anti")
+        seen = self._ledger.held_for(deliveries.select("file_id"), self._ledger.batches.next_number())
+        return deliveries.join(seen, "file_id", "left_anti")
 
     def load(self, split: DataFrame) -> None:
         """Sort split deliveries into Bronze, the quarantine and the ledger."""
-        load = self._ledger.next_number()
+        load = self._ledger.batches.next_number()
         with cached(bronze.sort_records(split).drop("header")) as records:
             self._records.write(bronze.loaded_records(records), load)
             self._quarantine.write(bronze.overlong_records(records), load)
-            self._ledger.write(bronze.load_ledger(records), load)
+            self._ledger.upsert(bronze.load_ledger(records), load)
 
-    def records(self) -> DataFrame:
-        return self._records.read(self._ledger.numbers())
+    def records(self, with_extras: bool = False) -> DataFrame:
+        records = self._records.read(self._ledger.batches.numbers())
+        return records if with_extras else records.drop(EXTRAS)
 
     def quarantine(self) -> DataFrame:
-        return self._quarantine.read(self._ledger.numbers())
+        return self._quarantine.read(self._ledger.batches.numbers())
 
     def ledger(self) -> DataFrame:
-        return self._ledger.read_all()
+        return self._ledger.read()
 
     def refused_files(self) -> DataFrame:
         refused = self.ledger().where(F.col("outcome") == "refused")

@@ -15,7 +15,7 @@ from civiclake.functions.text import null_if_token, text_array
 from civiclake.functions.times import parse_time
 from civiclake.operators.columns import Projection, each_column, project, trim_to_null
 from civiclake.sources.csv_text import field_named
-from civiclake.vocabulary import NUMBER_FIELDS, REQUEST_FIELDS, REQUIRED_FIELDS, TIME_FIELDS
+from civiclake.vocabulary import EXTRAS, NUMBER_FIELDS, REQUEST_FIELDS, REQUIRED_FIELDS, TIME_FIELDS
 
 RECORD_KEY = ("file_id", "record_no")
 LINEAGE = ("file_name", "source_system", "owner_team", "ingest_date")
@@ -32,10 +32,12 @@ def _sorting() -> tuple[Projection, ...]:
     missing = _listed(F.array_except(text_array(REQUIRED_FIELDS), header))
     refusal = F.when(~usable, F.concat(F.lit("missing columns: "), missing))
     surplus = F.format_string("%d fields under a header of %d", width, F.size(header))
+    added = F.array_except(header, text_array((*REQUEST_FIELDS, "")))
     placed = {
         **{field: field_named(field) for field in REQUEST_FIELDS},
         "ingest_date": F.col("received_at").cast("date"),
-        "refusal": refusal.when(header.isNull(), "no header"),
+        "refusal": F.coalesce("obstacle", refusal.when(header.isNull(), "no header")),
+        EXTRAS: F.map_from_arrays(added, F.transform(added, field_named)),
         "is_loaded": compiled_apart(usable & (width <= F.size(header))),
         "overlong": F.when(usable & (width > F.size(header)), F.struct("values", surplus.alias("reason"))),
     }
@@ -45,15 +47,18 @@ def _sorting() -> tuple[Projection, ...]:
 def sort_records(split: DataFrame) -> DataFrame:
     """Put each record's values under the request fields, and say what becomes of it.
 
-    A file without the required columns has a ``refusal``. A record with more values than the header
-    has names cannot be matched to them and is ``overlong``. Any other ``is_loaded``.
+    A file with an ``obstacle`` or without the required columns has a ``refusal``. A record with more
+    values than the header has names cannot be matched to them and is ``overlong``. Any other
+    ``is_loaded``. Values under further names are kept in the map ``EXTRAS``.
     """
+    if "obstacle" not in split.columns:
+        split = split.withColumn("obstacle", F.lit(None).cast("string"))
     return project(split, *_sorting()).drop("values")
 
 
 def loaded_records(records: DataFrame) -> DataFrame:
     """The Bronze rows among sorted records: untrimmed fields, and their lineage."""
-    return records.where("is_loaded").select(*RECORD_KEY, *REQUEST_FIELDS, *LINEAGE, "received_at")
+    return records.where("is_loaded").select(*RECORD_KEY, *REQUEST_FIELDS, *LINEAGE, "received_at", EXTRAS)
 
 
 def overlong_records(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ It holds ``*.csv`` files and, optionally, a table of notices that says who sent
 import re
 import uuid
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,26 @@ NOTICES = "notices"
 NOTICE_FIELDS = ("file_id", "file_name", "source_system", "owner_team", "received_at")
 BYTES_PER_TASK = 64 * 2**20
 
+_CSV_FILES = "*.[cC][sS][vV]"
+_OWN_ENTRY = re.compile(rf"{NOTICES}\.parquet|\.[0-9a-f]{{32}}\.part")
+
+
+def _uri_for_tasks(spark: SparkSession, folder: str) -> str:
+    """The folder's URI for PyArrow, which must find there what the session's own file system writes."""
+    uri, probe = re.sub(r"\As3a:", "s3:", folders.qualified(spark, folder)), f".{uuid.uuid4().hex}.part"
+    problem = f"PyArrow cannot reach {folder}; give it the session's credentials and endpoint in the environment"
+    folders.create_temporary(spark, f"{folder}/{probe}")
+    try:
+        file_system, path = arrow_fs.FileSystem.from_uri(uri)
+        found = file_system.get_file_info(f"{path}/{probe}").type
+    except (OSError, pa.ArrowException) as error:
+        raise OSError(problem) from error
+    finally:
+        folders.remove_temporary(spark, f"{folder}/{probe}")
+    if found != arrow_fs.FileType.Directory:
+        raise OSError(problem)
+    return uri
+
 
 def land_deliveries(deliveries: DataFrame, landing_dir: str) -> None:
     """Store each delivery's ``csv_text`` as a file of its own, and record its notice.
@@ -30,9 +51,7 @@ def land_deliveries(deliveries: DataFrame, landing_dir: str) -> None:
     The tasks write the files themselves, since Spark's writers would make and commit a folder per
     file. A file gets its name only once it is whole, so a repeated task does no harm.
     """
-    spark = deliveries.sparkSession
-    folders.create(spark, landing_dir)
-    uri = re.sub(r"\As3a:", "s3:", folders.qualified(spark, landing_dir))
+    uri = _uri_for_tasks(deliveries.sparkSession, landing_dir)
 
     def store(batches):
         file_system, folder = arrow_fs.FileSystem.from_uri(uri)
@@ -52,28 +71,43 @@ def land_deliveries(deliveries: DataFrame, landing_dir: str) -> None:
     notices.write.mode("append").parquet(table_path(landing_dir, NOTICES))
 
 
-def list_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One row per delivery: its notice, and the ``file``, ``size`` and ``modified`` time on storage.
-
-    In a folder without notices every CSV file is a delivery, identified by its name.
-    """
-    listing = spark.read.load(landing_dir, "binaryFile", pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_name").alias("file"),
+def _stored_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every entry's ``name`` and, if Spark can read it, its ``file``, ``size`` and ``modified`` time."""
+    file = F.col("_metadata.file_name")
+    readable = spark.read.load(landing_dir, "binaryFile", pathGlobFilter=_CSV_FILES).select(
+        F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B"))).alias("name"),
+        file.alias("file"),
         F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_modification_time").alias("modified"),
     )
-    if folders.exists(spark, table_path(landing_dir, NOTICES)):
-        notices = read_table(spark, landing_dir, NOTICES).dropDuplicates(["file_id"])
-        return notices.join(listing, "file", "left")
-    return listing.withColumns(
+    # Spark's own listing leaves out empty files, folders and hidden names.
+    names = [name for name in folders.child_names(spark, landing_dir) if not _OWN_ENTRY.fullmatch(name)]
+    return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())})).join(readable, "name", "left")
+
+
+def list_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One row per delivery: its notice, its ``file``, ``size`` and ``modified`` time, and any ``obstacle``.
+
+    Every entry of the folder is a delivery. One without a notice is identified by its name, and is
+    loaded only if the folder has no notices at all.
+    """
+    name, entries = F.col("name"), _stored_entries(spark, landing_dir)
+    has_notices = folders.exists(spark, table_path(landing_dir, NOTICES))
+    obstacle = F.when(~F.lower(name).endswith(".csv"), "not a CSV file").when(name.rlike(r"\A[_.]"), "hidden name")
+    unannounced = entries.withColumns(
         {
-            "file_id": F.xxhash64("file"),
-            "file_name": F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))),
+            "file_id": F.xxhash64(name),
+            "file_name": name,
             "source_system": F.lit(None).cast("string"),
             "owner_team": F.lit(None).cast("string"),
-            "received_at": F.col("modified").cast("timestamp_ntz"),
+            "received_at": F.coalesce("modified", F.now()).cast("timestamp_ntz"),
+            "obstacle": obstacle.otherwise("no notice" if has_notices else None),
         }
     )
+    if not has_notices:
+        return unannounced
+    notices = read_table(spark, landing_dir, NOTICES).dropDuplicates(["file_id"]).withColumnRenamed("file", "name")
+    return union_all([notices.join(entries, "name", "left"), unannounced.join(notices, "name", "left_anti")])
 
 
 def read_deliveries(deliveries: DataFrame, landing_dir: str) -> DataFrame:
@@ -91,15 +125,15 @@ def read_deliveries(deliveries: DataFrame, landing_dir: str) -> DataFrame:
     fits = F.col("_metadata.file_size") <= limit
     size = F.coalesce("size", F.lit(0))
 
-    texts = spark.read.text(landing_dir, wholetext=True, pathGlobFilter="*.csv").where(recent & fits)
+    texts = spark.read.text(landing_dir, wholetext=True, pathGlobFilter=_CSV_FILES).where(recent & fits)
     # Spark packs only a few dozen files into a task however tiny they are, which would splinter Bronze.
     tasks = max(spark.sparkContext.defaultParallelism, all_bytes // BYTES_PER_TASK)
     texts = texts.select(F.col("_metadata.file_name").alias("file"), "value").coalesce(tasks)
     wanted = texts.join(deliveries.where(size > 0), "file")
     parts = [split_texts(wanted, "value"), deliveries.where(size == 0)]
     if (largest or 0) > limit:
-        lines = spark.read.text(landing_dir, lineSep="\n", pathGlobFilter="*.csv").where(recent & ~fits)
+        lines = spark.read.text(landing_dir, lineSep="\n", pathGlobFilter=_CSV_FILES).where(recent & ~fits)
         records = split_lines(lines)
         all_blank = deliveries.where(size > limit).join(records.select("file").distinct(), "file", "anti")
         parts += [lookup(records, deliveries, ["file"], ["record_no"], "inner"), all_blank]
-    return union_all(parts).select(*NOTICE_FIELDS, "header", "record_no", "values")
+    return union_all(parts).select(*NOTICE_FIELDS, "obstacle", "header", "record_no", "values")

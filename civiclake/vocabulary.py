@@ -32,6 +32,9 @@ OFFICE_FIELDS = (
     "email_contacto",
 )
 
+# The map column that holds, by name, the values of columns beyond the request fields.
+EXTRAS = "extras"
+
 # Request fields by role.
 REQUIRED_FIELDS = ("request_id", "office_id", "created_at", "status", "category")
 PLACE_FIELDS = ("department", "province", "district")
