@@ -79,9 +79,9 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     kind, record = F.col("record_type"), F.col("record")
     is_captured = kind.isin(*CAPTURED_TYPES)
     records = materialize(records.where(F.isnotnull("record_id") & (is_captured | kind.isin("request", "metadata"))))
-    nested = records.select("record_id", kind, F.struct("*").alias("record")).join(_owners(records), "record_id", "left")
+    nested = records.select("record_id", kind, F.struct("*").alias("record"))
     capture_id = F.when(is_captured, F.col("record_id")).otherwise(F.coalesce("capture_id", "record_id"))
-    placed = nested.withColumn("capture_id", capture_id)
+    placed = nested.join(_owners(records), "record_id", "left").withColumn("capture_id", capture_id)
     part = F.when(is_captured, 0).otherwise(F.pmod(F.hash("record_id"), PIECES)).alias("part")
 
     def all_of(record_type: str) -> Column:
