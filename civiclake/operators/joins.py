@@ -1,6 +1,6 @@
 """Joins of a large table to a lookup table, safe when a few keys hold most rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -23,14 +23,20 @@ def _decoded_bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(F.octet_length(value).cast("long"), F.lit(0)) + _SLOT_BYTES
 
 
+def _source_sizes(table: DataFrame) -> Iterable[int]:
+    """The sizes of the files behind a table or, if there are none, the planner's estimate of it."""
+    if table.inputFiles():
+        return file_sizes(table)
+    return [int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's decoded rows are within the broadcast limit.
 
-    Compression can hide any size, so the rows are measured. That is not tried if their files are too
-    large already, or if they come from no files and so might take any time to compute.
+    Compression can hide any size, so the rows are measured, unless their source is too large already.
     """
     limit = MAX_BROADCAST_BYTES.of(table.sparkSession)
-    if not table.inputFiles() or any(size > limit for size in accumulate(file_sizes(table))):
+    if any(size > limit for size in accumulate(_source_sizes(table))):
         return False
     row_bytes = sum(_decoded_bytes(table[field.name], field.dataType) for field in table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

@@ -11,11 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civiclake.operators.skew import PIECES, find_hot_groups, is_hot
+from civiclake.operators.skew import PIECES, find_hot_groups, is_hot, piece_count
+from civiclake.session import MAX_GROUP_ROWS
 from civiclake.sources.scratch import materialize
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
+_SLICES_PER_TASK = 64
 
 
 def _slice_hot_groups(
@@ -28,10 +30,12 @@ def _slice_hot_groups(
     hot = find_hot_groups(rows, keys)
     if not hot:
         return rows
-    marked = hot.with_pieces(rows)
-    ranges = marked.where(is_hot()).drop(PIECES).repartitionByRange(hot.total_pieces, *keys, *order)
+    spark, marked = rows.sparkSession, hot.with_pieces(rows)
+    tasks = max(piece_count(spark), hot.total_pieces // _SLICES_PER_TASK)
+    ranges = marked.where(is_hot()).repartitionByRange(tasks, *keys, *order).sortWithinPartitions(*keys, *order)
+    slice_number = F.call_function("div", F.monotonically_increasing_id(), F.lit(MAX_GROUP_ROWS.of(spark)))
     # Range bounds differ from one computation to the next, so the slices are fixed by writing them.
-    slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    slices = materialize(ranges.withColumn(_SLICE, slice_number).drop(PIECES))
     carried = carry_rows(slices).withColumn(_CARRIED, F.lit(True))
     uncut = marked.where(~is_hot()).drop(PIECES)
     return uncut.unionByName(slices).unionByName(carried, allowMissingColumns=True)
