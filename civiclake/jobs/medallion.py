@@ -15,7 +15,7 @@ from civiclake.plans.validation import check_requests
 from civiclake.policy import DEFAULT_GOLD, DEFAULT_SILVER, GoldPolicy, SilverPolicy
 from civiclake.sources import folders
 from civiclake.sources.exports import read_raw_offices, read_raw_requests
-from civiclake.sources.scratch import scratch_folder
+from civiclake.sources.scratch import materialize, scratch_folder
 from civiclake.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -23,6 +23,8 @@ logger = logging.getLogger(__name__)
 STAGES = ("bronze", "silver", "gold")
 DEFAULT_RUN_DATE = date(2025, 7, 1)
 
+_LINEAGE_COLUMNS = ("ingest_date", "source", "owner")
+
 
 @dataclass(frozen=True)
 class MedallionRun:
@@ -64,12 +66,14 @@ class MedallionRun:
         return due
 
     def read_gold(self) -> DataFrame:
-        return gold.read_mart(self.spark, self.folder("gold"), self.gold_policy)
+        return gold.read_mart(self.spark, self.folder("gold"))
 
     def reconcile(self) -> DataFrame:
         """Month by month, account for the Bronze rows in the written Silver and Gold."""
-        requests, _ = gold.read_silver(self.spark, self.folder("silver"))
-        return reconcile(self._checked_bronze(), requests, self.read_gold())
+        requests, offices = silver.read_silver(self.spark, self.folder("silver"))
+        checked = check_requests(read_raw_requests(self.spark, self.folder("bronze")), offices, self.silver_policy)
+        verdicts = materialize(checked.select("request_id", "created_at", "is_valid"))
+        return reconcile(verdicts, requests, self.read_gold())
 
     def _receipt_path(self, stage: str) -> str:
         return f"{self.folder(stage)}/receipt.json"
@@ -92,35 +96,25 @@ class MedallionRun:
         folders.write_json(self.spark, self._receipt_path(stage), receipt)
 
     def _copy_to_bronze(self, raw: DataFrame, name: str) -> tuple[int, int]:
-        lineage = {
-            "ingest_date": F.lit(self.run_date.isoformat()).cast("date"),
-            "source": F.lit(f"{self.input_dir}/{name}"),
-            "owner": F.lit(self.owner),
-        }
-        copy = write_table(raw.withColumns(lineage), self.folder("bronze"), name)
+        values = F.lit(self.run_date.isoformat()).cast("date"), F.lit(f"{self.input_dir}/{name}"), F.lit(self.owner)
+        copy = write_table(raw.withColumns(dict(zip(_LINEAGE_COLUMNS, values))), self.folder("bronze"), name)
         counts = raw.count(), copy.count()
         gold.require_equal(f"Bronze rows of {name}", *counts)
         return counts
 
-    def _checked_bronze(self) -> DataFrame:
-        _, offices = gold.read_silver(self.spark, self.folder("silver"))
-        raw = read_raw_requests(self.spark, self.folder("bronze"))
-        return check_requests(raw, offices, self.silver_policy)
-
     def _bronze(self) -> tuple[int, int]:
         self._copy_to_bronze(read_raw_offices(self.spark, self.input_dir), "raw_offices")
         return self._copy_to_bronze(read_raw_requests(self.spark, self.input_dir), "raw_requests")
 
     def _silver(self) -> tuple[int, int]:
-        bronze_dir, silver_dir = self.folder("bronze"), self.folder("silver")
-        written = silver.run_silver(self.spark, bronze_dir, silver_dir, self.silver_policy).count()
-        valid_ids = F.count_distinct(F.when(F.col("is_valid"), F.col("request_id")))
-        received, expected = self._checked_bronze().agg(F.count("*"), valid_ids).first()
-        gold.require_equal("Silver requests", expected, written)
-        return received, written
+        raw_requests = read_raw_requests(self.spark, self.folder("bronze")).drop(*_LINEAGE_COLUMNS)
+        raw_offices = read_raw_offices(self.spark, self.folder("bronze"))
+        counts = silver.publish_silver(raw_requests, raw_offices, self.folder("silver"), self.silver_policy)
+        gold.require_equal("Silver requests", counts.valid_requests, counts.written_requests)
+        return counts.raw_rows, counts.written_requests
 
     def _gold(self) -> tuple[int, int]:
-        requests, offices = gold.read_silver(self.spark, self.folder("silver"))
+        requests, offices = silver.read_silver(self.spark, self.folder("silver"))
         received = requests.count()
         gold.require_equal("Silver requests", self.receipt("silver")["rows_out"], received)
         mart = gold.publish_gold(requests, offices, self.folder("gold"), self.gold_policy)

@@ -1,55 +1,130 @@
 """The Silver job and its parts: typed tables, quarantine, quality log and quality report."""
 
-from collections import defaultdict
+import logging
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.inputs import load_offices, load_silver
 from civiclake.jobs.bronze import BronzeTable, ingest_deliveries
 from civiclake.jobs.concurrency import side_by_side
-from civiclake.operators.dedup import mark_repeats
+from civiclake.operators.dedup import count_keys, mark_repeats
 from civiclake.operators.rules import breaks
+from civiclake.plans import quality_report as profile
 from civiclake.plans.bronze import LINEAGE, RECORD_KEY, as_raw_requests
 from civiclake.plans.cleaning import clean, clean_offices, with_raw_copy
-from civiclake.plans.quality_report import WHOLE_TABLE, profile_run
-from civiclake.plans.silver import best_versions, build_silver, candidates
-from civiclake.plans.validation import HOURS_WARNING, check_requests, count_violations, rejected_rows
+from civiclake.plans.silver import best_versions, candidates, extra_columns, gather_extras, silver_columns
+from civiclake.plans.validation import (
+    DUPLICATES_WARNING,
+    HOURS_WARNING,
+    check_requests,
+    count_violations,
+    log_counts,
+    rejected_rows,
+    value_rules,
+)
 from civiclake.policy import DEFAULT_SILVER, DOCUMENTED_SILVER, SilverPolicy
 from civiclake.sources import folders
 from civiclake.sources.exports import read_raw_offices, read_raw_requests
-from civiclake.sources.scratch import materialize, scratch_folder
+from civiclake.sources.publishing import finish_publishing, publishing
+from civiclake.sources.scratch import materialize, scratch_folder, scratch_scope
 from civiclake.sources.tables import read_table, write_table
-from civiclake.vocabulary import REQUEST_FIELDS
+from civiclake.vocabulary import EXTRAS, OFFICES_DATASET, REQUEST_FIELDS, REQUESTS_DATASET
+
+logger = logging.getLogger(__name__)
 
 # Tables in a Silver folder.
 REQUESTS = "requests"
 OFFICES = "offices"
 QUARANTINE = "quarantine"
+LOG = "quality_log"
+REPORT = "quality_report"
+
+
+class SilverCounts(NamedTuple):
+    """What a Silver run read and wrote."""
+
+    raw_rows: int
+    # The distinct ids among the valid rows, counted apart from the choice of winners.
+    valid_requests: int
+    written_requests: int
 
 
-def write_quality_log(log: DataFrame, silver_dir: str) -> DataFrame:
-    """Write the one-row log as a table, and as JSON with the rule counts nested."""
-    log = write_table(log, silver_dir, "quality_log")
-    counts = log.first().asDict()
-    totals = {name: counts.pop(name) for name in log.columns if name.endswith("_records")}
-    document = {**totals, "errors_by_rule": counts}
-    folders.write_json(log.sparkSession, f"{silver_dir}/quality_log.json", document)
-    return log
+def write_quality_log(spark: SparkSession, log: Mapping[str, int], folder: str) -> DataFrame:
+    """Write the log as a one-row table, and as JSON with the rule counts nested."""
+    totals = {name: count for name, count in log.items() if name.endswith("_records")}
+    by_rule = {name: count for name, count in log.items() if name not in totals}
+    folders.write_json(spark, f"{folder}/{LOG}.json", {**totals, "errors_by_rule": by_rule})
+    return write_table(spark.createDataFrame(pa.Table.from_pylist([log])), folder, LOG)
 
 
-def write_quality_report(report: DataFrame, silver_dir: str) -> DataFrame:
+def write_quality_report(spark: SparkSession, report: Mapping[str, profile.Metrics], folder: str) -> DataFrame:
     """Write the report, a few rows per column, as a table and as JSON by dataset and metric."""
-    report = write_table(report, silver_dir, "quality_report")
-    document = defaultdict(dict)
-    for dataset, metric, field, value in sorted(report.collect()):
-        number = value if metric == "null_pct" else int(value)
-        if field == WHOLE_TABLE:
-            document[dataset][metric] = number
-        else:
-            document[dataset].setdefault(metric, {})[field] = number
-    folders.write_json(report.sparkSession, f"{silver_dir}/quality_report.json", document)
-    return report
+    folders.write_json(spark, f"{folder}/{REPORT}.json", profile.report_document(report))
+    return write_table(profile.report_table(spark, report).coalesce(1), folder, REPORT)
+
+
+def _check_once(raw: DataFrame, offices: DataFrame, policy: SilverPolicy) -> DataFrame:
+    """The only pass over the raw text. Its written result feeds the tables, the log and the report."""
+    keyed = raw.withColumn("raw_id", profile.raw_key("request_id", policy))
+    checked = check_requests(keyed, offices, policy, value_rules(policy))
+    if "raw" in checked.columns:
+        checked = checked.withColumn("raw", F.when(~F.col("is_valid"), F.col("raw")))
+    return materialize(checked)
+
+
+def _write_silver(
+    checked: DataFrame,
+    raw_offices: DataFrame,
+    offices: DataFrame,
+    folder: str,
+    policy: SilverPolicy,
+    source_columns: Sequence[str] = (),
+) -> SilverCounts:
+    """Write the winning requests with their ``source_columns``, the quality log and the quality report."""
+    spark, faults = checked.sparkSession, profile.raw_fault_counts()
+    winners = best_versions(candidates(checked, policy)).select(*silver_columns(policy), *source_columns)
+    counters = checked.agg(*log_counts(policy), *(count.alias(name) for name, count in faults.items()))
+    requests, log, office_metrics = side_by_side(
+        spark,
+        lambda: write_table(winners, folder, REQUESTS).select(*REQUEST_FIELDS),
+        lambda: counters.first().asDict(),
+        lambda: profile.null_metrics(offices),
+    )
+    ids = {
+        "raw requests": checked.select("raw_id"),
+        "checked requests": checked.select("request_id"),
+        "valid requests": checked.where("is_valid").select("request_id"),
+        "clean requests": requests.select("request_id"),
+        "raw offices": raw_offices.select(profile.raw_key("office_id", policy)),
+        "clean offices": offices.select("office_id"),
+    }
+    keys, metrics, outliers = side_by_side(
+        spark,
+        lambda: count_keys(ids),
+        lambda: profile.null_metrics(requests),
+        lambda: profile.outlier_metrics(requests, policy),
+    )
+    metrics |= outliers | {(name, profile.WHOLE_TABLE): log.pop(name) for name in faults}
+    for stage in ("raw", "clean"):
+        metrics |= profile.volume_metrics("request_id", stage, *keys[f"{stage} requests"])
+        office_metrics |= profile.volume_metrics("office_id", stage, *keys[f"{stage} offices"])
+    raw_rows, distinct_ids = keys["checked requests"]
+    side_by_side(
+        spark,
+        lambda: write_quality_log(spark, log | {DUPLICATES_WARNING: raw_rows - distinct_ids}, folder),
+        lambda: write_quality_report(spark, {REQUESTS_DATASET: metrics, OFFICES_DATASET: office_metrics}, folder),
+    )
+    return SilverCounts(raw_rows, keys["valid requests"][1], keys["clean requests"][0])
+
+
+def read_silver(spark: SparkSession, silver_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The requests and the offices of a Silver folder."""
+    finish_publishing(spark, silver_dir)
+    return read_table(spark, silver_dir, REQUESTS), read_table(spark, silver_dir, OFFICES)
 
 
 def publish_silver(
@@ -57,17 +132,15 @@ def publish_silver(
     raw_offices: DataFrame,
     silver_dir: str,
     policy: SilverPolicy = DEFAULT_SILVER,
-) -> DataFrame:
-    """Replace the Silver tables, quality log and quality report; return the written requests."""
-    offices = write_table(clean_offices(raw_offices, policy), silver_dir, OFFICES)
-
-    def write_requests() -> DataFrame:
-        requests = write_table(build_silver(raw_requests, offices, policy), silver_dir, REQUESTS)
-        write_quality_report(profile_run(raw_requests, raw_offices, requests, offices, policy), silver_dir)
-        return requests
-
-    log = count_violations(raw_requests, offices, policy)
-    return side_by_side(log.sparkSession, write_requests, lambda: write_quality_log(log, silver_dir))[0]
+) -> SilverCounts:
+    """Replace the Silver tables, quality log and quality report as a whole, scanning the requests once."""
+    spark = raw_requests.sparkSession
+    if not policy.keep_extra_columns and (dropped := extra_columns(raw_requests)):
+        logger.warning("columns beyond the request fields are left out of Silver: %s", ", ".join(dropped))
+    with publishing(spark, silver_dir) as release, scratch_scope(spark):
+        offices = write_table(clean_offices(raw_offices, policy), release.staging, OFFICES)
+        checked = _check_once(gather_extras(raw_requests, policy), offices, policy)
+        return _write_silver(checked, raw_offices, offices, release.staging, policy)
 
 
 def run_silver(
@@ -78,10 +151,10 @@ def run_silver(
     requests_name: str = "raw_requests",
     offices_name: str = "raw_offices",
 ) -> DataFrame:
-    """Publish Silver from a folder that holds the two raw tables as Parquet or as headed CSV."""
+    """Publish Silver from a folder with the two raw tables, as Parquet or headed CSV; return its requests."""
     raw_requests = read_raw_requests(spark, input_dir, requests_name)
-    raw_offices = read_raw_offices(spark, input_dir, offices_name)
-    return publish_silver(raw_requests, raw_offices, silver_dir, policy)
+    publish_silver(raw_requests, read_raw_offices(spark, input_dir, offices_name), silver_dir, policy)
+    return read_table(spark, silver_dir, REQUESTS)
 
 
 def publish_traced_silver(
@@ -91,17 +164,16 @@ def publish_traced_silver(
     policy: SilverPolicy = DEFAULT_SILVER,
 ) -> DataFrame:
     """Publish Silver from delivered files; kept and quarantined rows name their source record."""
-    raw = as_raw_requests(bronze.records())
-    offices = write_table(clean_offices(raw_offices, policy), silver_dir, OFFICES)
-    checked = check_requests(with_raw_copy(raw), offices, policy)
-    winners = best_versions(candidates(checked, policy)).select(*REQUEST_FIELDS, *RECORD_KEY, *LINEAGE)
-    requests, *_ = side_by_side(
-        raw.sparkSession,
-        lambda: write_table(winners, silver_dir, REQUESTS),
-        lambda: write_table(rejected_rows(checked, [*RECORD_KEY, "file_name"]), silver_dir, QUARANTINE),
-        lambda: write_quality_log(count_violations(raw, offices, policy), silver_dir),
-    )
-    return requests
+    spark, raw = raw_offices.sparkSession, as_raw_requests(bronze.records(policy.keep_extra_columns))
+    with publishing(spark, silver_dir) as release, scratch_scope(spark):
+        offices = write_table(clean_offices(raw_offices, policy), release.staging, OFFICES)
+        checked = _check_once(with_raw_copy(raw), offices, policy)
+        side_by_side(
+            spark,
+            lambda: _write_silver(checked, raw_offices, offices, release.staging, policy, (*RECORD_KEY, *LINEAGE)),
+            lambda: write_table(rejected_rows(checked, [*RECORD_KEY, "file_name"]), release.staging, QUARANTINE),
+        )
+    return read_table(spark, silver_dir, REQUESTS)
 
 
 def quarantine_rejects(
@@ -150,21 +222,29 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, valid and discarded rows, and the violations of each rule."""
     log = count_violations(read_raw_requests(spark, data_dir), load_offices(spark, data_dir))
-    return write_quality_log(log, scratch_folder(spark, "silver"))
+    return write_quality_log(spark, log, scratch_folder(spark, "silver"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of both tables before and after cleaning."""
-    raw_requests, raw_offices = read_raw_requests(spark, data_dir), read_raw_offices(spark, data_dir)
-    offices = clean_offices(raw_offices)
-    requests = materialize(build_silver(raw_requests, offices))
-    report = profile_run(raw_requests, raw_offices, requests, offices)
-    return write_quality_report(report, scratch_folder(spark, "silver"))
+    silver_dir = scratch_folder(spark, "silver")
+    publish_silver(read_raw_requests(spark, data_dir), read_raw_offices(spark, data_dir), silver_dir)
+    return read_table(spark, silver_dir, REPORT)
 
 
-def csv_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver from the delivered CSV files, with the file and record that each row came from."""
+def _silver_from_files(spark: SparkSession, data_dir: str, policy: SilverPolicy) -> DataFrame:
     lake_dir = scratch_folder(spark, "lake")
     bronze = ingest_deliveries(read_table(spark, data_dir, "request_files"), lake_dir)
-    silver = publish_traced_silver(bronze, read_raw_offices(spark, data_dir), f"{lake_dir}/silver")
-    return silver.select(*REQUEST_FIELDS, *RECORD_KEY)
+    return publish_traced_silver(bronze, read_raw_offices(spark, data_dir), f"{lake_dir}/silver", policy)
+
+
+def csv_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver from the delivered CSV files, with the file and record that each row came from."""
+    return _silver_from_files(spark, data_dir, DEFAULT_SILVER).select(*REQUEST_FIELDS, *RECORD_KEY)
+
+
+def silver_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver from the delivered CSV files, keeping their added columns, listed here as name=value."""
+    requests = _silver_from_files(spark, data_dir, SilverPolicy(keep_extra_columns=True))
+    entries = F.transform(F.array_sort(F.map_entries(EXTRAS)), lambda entry: F.concat_ws("=", entry.key, entry.value))
+    return requests.select(*REQUEST_FIELDS, *RECORD_KEY, F.array_join(entries, ";").alias("extra_values"))

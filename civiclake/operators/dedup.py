@@ -1,10 +1,11 @@
 """Choosing among rows that share a key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake.operators.columns import union_all
 from civiclake.operators.joins import lookup
 
 
@@ -42,3 +43,10 @@ def mark_repeats(rows: DataFrame, key: str, position: str, flag: str) -> DataFra
 def surplus_rows(key: Column | str) -> Column:
     """Aggregate: rows minus distinct keys. All null keys are one key."""
     return F.count("*") - F.count_distinct(F.struct(key))
+
+
+def count_keys(named_keys: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    """The rows and the distinct keys of several one-column tables, in one job. All null keys are one key."""
+    keys = union_all(rows.toDF("key").withColumn("name", F.lit(name)) for name, rows in named_keys.items())
+    counts = keys.groupBy("name", "key").count().groupBy("name").agg(F.sum("count"), F.count("*"))
+    return dict.fromkeys(named_keys, (0, 0)) | {name: (rows, distinct) for name, rows, distinct in counts.collect()}

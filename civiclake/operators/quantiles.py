@@ -1,7 +1,7 @@
 """Exact quantiles and quartile fences for groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here groups are
-counted first: small ones sort their values in place, and hot ones are ranked across tasks. Both
+sized first: small ones sort their values in place, and hot ones are ranked across tasks. Both
 ways interpolate linearly at position ``p * (n - 1)``.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from civiclake.operators.joins import join_groups, lookup
 from civiclake.operators.ordering import with_running_sum
 from civiclake.operators.skew import find_hot_groups, is_hot
-from civiclake.sources.scratch import materialize
+from civiclake.sources.scratch import materialize, release
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_WIDTH = 1.5
@@ -53,11 +53,12 @@ def value_at(position: Column, value: str) -> Column:
     return _interpolate(F.max(position), at_rank(F.floor(position)), at_rank(F.ceil(position)))
 
 
-def _quantiles_by_rank(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
+    """The named exact quantiles per group of ``count_values`` rows."""
     picks = (value_at((F.col("group_size") - 1) * p, value).alias(name) for name, p in quantiles.items())
-    return rank_values(count_values(rows, keys, value), keys, value).groupBy(*keys).agg(*picks)
+    return rank_values(counts, keys, value).groupBy(*keys).agg(*picks)
 
 
 def aggregate_with_quantiles(
@@ -77,7 +78,7 @@ def aggregate_with_quantiles(
     groups = rows.groupBy(*keys).agg(*aggregates, small_group.alias("_sorted"))
     results = {name: _quantile_of_sorted(F.col("_sorted"), p) for name, p in quantiles.items()}
     if hot:
-        ranked = _quantiles_by_rank(rows.where(by_rank), keys, value, quantiles)
+        ranked = quantiles_of_counts(count_values(rows.where(by_rank), keys, value), keys, value, quantiles)
         groups = join_groups(groups, materialize(ranked), keys, "left")
         results = {name: F.coalesce(name, in_place) for name, in_place in results.items()}
     return groups.withColumns(results).drop("_sorted")
@@ -111,3 +112,13 @@ def find_outliers(
     fences = with_fences(aggregate_with_quantiles(rows, keys, value, QUARTILES), width)
     fenced = lookup(rows, materialize(fences.drop(*QUARTILES)), keys, spread_by)
     return fenced.withColumn("side", outlier_side(F.col(value))).where(F.isnotnull("side"))
+
+
+def count_outliers(rows: DataFrame, name: str, value: str, width: float = FENCE_WIDTH) -> dict[str, int]:
+    """For each of a few named series that has any, the values beyond its fences. The rows are read once."""
+    counts = count_values(rows, [name], value)
+    fences = with_fences(quantiles_of_counts(counts, [name], value, QUARTILES), width)
+    outliers = counts.join(F.broadcast(fences), name).where(outlier_side(F.col(value)).isNotNull())
+    totals = dict(outliers.groupBy(name).agg(F.sum("frequency")).collect())
+    release(counts)
+    return totals

@@ -1,18 +1,16 @@
-"""The profile of a Silver run, as rows of dataset, metric, field and value."""
+"""The profile of a Silver run: a few dozen counts, each named by dataset, metric and field."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.numbers import share
 from civiclake.functions.text import null_if_token
-from civiclake.operators.columns import aggregate_by_name, stack_fields, union_all
-from civiclake.operators.dedup import surplus_rows
-from civiclake.operators.quantiles import find_outliers
-from civiclake.plans.cleaning import clean_values
-from civiclake.policy import DEFAULT_SILVER, SilverPolicy
-from civiclake.vocabulary import MEASURED_FIELDS, OFFICES_DATASET, REQUESTS_DATASET
+from civiclake.operators.columns import stack_fields
+from civiclake.operators.quantiles import count_outliers
+from civiclake.policy import SilverPolicy
+from civiclake.vocabulary import MEASURED_FIELDS
 
 # The field name of metrics that describe a table as a whole.
 WHOLE_TABLE = "*"
@@ -26,76 +24,55 @@ UNUSABLE_VALUE_METRICS = {
     "invalid_email_raw": "contact_email",
 }
 
+# Values by metric and field.
+Metrics = dict[tuple[str, str], float]
 
-def _as_metrics(per_field: DataFrame) -> DataFrame:
-    metrics = per_field.unpivot("field_name", None, "metric", "metric_value")
-    return metrics.withColumn("metric_value", F.col("metric_value").cast("double"))
 
+def raw_key(key: str, policy: SilverPolicy) -> Column:
+    """A key as the report counts it before cleaning: untrimmed, but null if it is a null token."""
+    return null_if_token(F.col(key), policy.null_tokens)
 
-def _table_metrics(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-    named = (aggregate.alias(metric) for metric, aggregate in aggregates.items())
-    return _as_metrics(rows.agg(F.lit(WHOLE_TABLE).alias("field_name"), *named))
 
+def raw_fault_counts() -> dict[str, Column]:
+    """By metric, aggregates over cleaned rows that count what was wrong with the raw ones."""
+    return {
+        "invalid_date_order_raw": F.count_if(F.col("elapsed_hours") < 0),
+        **{name: F.count_if(F.isnull(field)) for name, field in UNUSABLE_VALUE_METRICS.items()},
+    }
 
-def null_profile(rows: DataFrame) -> DataFrame:
-    """Per column, the number of ``nulls`` and ``null_pct``, their share from 0 to 1."""
-    filled = rows.agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in rows.columns))
-    nulls = F.col("_rows") - F.col("field_value")
-    return stack_fields(filled, rows.columns, keep=["_rows"]).select(
-        "field_name", nulls.alias("nulls"), share(nulls, "_rows").alias("null_pct")
-    )
 
+def volume_metrics(key: str, stage: str, rows: int, distinct_keys: int) -> Metrics:
+    return {(f"rows_{stage}", WHOLE_TABLE): rows, (f"duplicate_{key}_{stage}", WHOLE_TABLE): rows - distinct_keys}
 
-def _volumes(raw: DataFrame, clean: DataFrame, key: str, policy: SilverPolicy) -> list[DataFrame]:
-    def sizes(rows: DataFrame, stage: str, ids: Column) -> DataFrame:
-        counts = {f"rows_{stage}": F.count("*"), f"duplicate_{key}_{stage}": surplus_rows(ids)}
-        return _table_metrics(rows, counts)
 
-    return [
-        sizes(raw, "raw", null_if_token(F.col(key), policy.null_tokens)),
-        sizes(clean, "clean", F.col(key)),
-        _as_metrics(null_profile(clean)),
-    ]
+def null_metrics(rows: DataFrame) -> Metrics:
+    """Per column, the number of ``nulls`` and ``null_pct``, their share from 0 to 1, in one pass."""
+    total, *filled = rows.selectExpr("count(*)", *(f"count(`{column}`)" for column in rows.columns)).first()
+    nulls = {column: total - count for column, count in zip(rows.columns, filled)}
+    shares = {("null_pct", column): count / max(total, 1) for column, count in nulls.items()}
+    return {("nulls", column): count for column, count in nulls.items()} | shares
 
 
-def _raw_violations(raw: DataFrame, policy: SilverPolicy) -> DataFrame:
-    counts = {
-        "invalid_date_order_raw": F.count_if(F.col("elapsed_hours") < 0),
-        **{name: F.count_if(F.isnull(field)) for name, field in UNUSABLE_VALUE_METRICS.items()},
-    }
-    return _table_metrics(clean_values(raw, policy), counts)
+def outlier_metrics(requests: DataFrame, policy: SilverPolicy) -> Metrics:
+    values = stack_fields(requests, MEASURED_FIELDS)
+    counts = count_outliers(values, "field_name", "field_value", policy.outlier_fence_width)
+    return {("outliers_clean", field): counts.get(field, 0) for field in MEASURED_FIELDS}
 
 
-def _outliers(requests: DataFrame, width: float) -> DataFrame:
-    values = stack_fields(requests, MEASURED_FIELDS, keep=["request_id"])
-    outliers = find_outliers(values, ["field_name"], "field_value", ["request_id"], width)
-    counts = {
-        field: [F.count_if(F.col("field_name") == field).alias("outliers_clean")]
-        for field in MEASURED_FIELDS
-    }
-    return _as_metrics(aggregate_by_name(outliers, "field_name", counts))
-
-
-def profile_run(
-    raw_requests: DataFrame,
-    raw_offices: DataFrame,
-    requests: DataFrame,
-    offices: DataFrame,
-    policy: SilverPolicy = DEFAULT_SILVER,
-) -> DataFrame:
-    """Row counts, duplicate keys and nulls of both tables; for requests, faults and outliers too.
-
-    ``requests`` and ``offices`` are read several times, so pass the written Silver tables.
-    """
-    datasets = {
-        REQUESTS_DATASET: [
-            *_volumes(raw_requests, requests, "request_id", policy),
-            _raw_violations(raw_requests, policy),
-            _outliers(requests, policy.outlier_fence_width),
-        ],
-        OFFICES_DATASET: _volumes(raw_offices, offices, "office_id", policy),
-    }
-    return union_all(
-        union_all(parts).select(F.lit(name).alias("dataset"), "metric", "field_name", "metric_value")
-        for name, parts in datasets.items()
-    )
+def report_table(spark: SparkSession, report: Mapping[str, Metrics]) -> DataFrame:
+    """The metrics of each dataset as rows."""
+    rows = [(name, *key, float(value)) for name, metrics in report.items() for key, value in metrics.items()]
+    columns = ["dataset", "metric", "field_name", "metric_value"]
+    return spark.createDataFrame(pa.table(list(zip(*sorted(rows))), columns))
+
+
+def report_document(report: Mapping[str, Metrics]) -> dict:
+    """The metrics nested by dataset, metric and, where there is one, field."""
+    document = {name: {} for name in report}
+    for name, metrics in report.items():
+        for (metric, field), value in sorted(metrics.items()):
+            if field == WHOLE_TABLE:
+                document[name][metric] = value
+            else:
+                document[name].setdefault(metric, {})[field] = value
+    return document

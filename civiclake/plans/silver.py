@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.records import filled_count
-from civiclake.functions.text import null_if_token
+from civiclake.functions.text import null_if_token, present, text_array
 from civiclake.operators.columns import Projection, each_column, map_columns
 from civiclake.operators.dedup import first_per_key
 from civiclake.plans.validation import check_requests
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
-from civiclake.vocabulary import LABEL_FIELDS, NUMBER_FIELDS, REQUEST_FIELDS
+from civiclake.vocabulary import EXTRAS, LABEL_FIELDS, NUMBER_FIELDS, REQUEST_FIELDS
 
 # Among versions of a request the greatest wins: latest date, most fields, last in the file.
 VERSION_RANK = ("created_at", "completeness", "row_id")
@@ -38,7 +38,30 @@ def candidates(checked: DataFrame, policy: SilverPolicy = DEFAULT_SILVER) -> Dat
     are lower case, and hours that were nulled and can now be had from the two dates.
     """
     valid = checked.where("is_valid").withColumns(_second_pass(policy))
-    return valid.withColumn("completeness", filled_count(REQUEST_FIELDS))
+    if not policy.keep_extra_columns:
+        return valid.withColumn("completeness", filled_count(REQUEST_FIELDS))
+    cleaned = F.transform_values(EXTRAS, lambda _, text: present(text, policy.null_tokens))
+    valid = valid.withColumn(EXTRAS, F.map_filter(cleaned, lambda _, text: text.isNotNull()))
+    return valid.withColumn("completeness", filled_count(REQUEST_FIELDS) + F.size(EXTRAS))
+
+
+def silver_columns(policy: SilverPolicy = DEFAULT_SILVER) -> tuple[str, ...]:
+    return (*REQUEST_FIELDS, EXTRAS) if policy.keep_extra_columns else REQUEST_FIELDS
+
+
+def extra_columns(raw: DataFrame) -> list[str]:
+    """The columns of an export beyond the request fields and those that are added on arrival."""
+    return [name for name in raw.columns if name not in (*REQUEST_FIELDS, "row_id", "received_at", "")]
+
+
+def gather_extras(raw: DataFrame, policy: SilverPolicy = DEFAULT_SILVER) -> DataFrame:
+    """An export's fields and ``row_id``, and the map of its ``extra_columns`` if the policy keeps them."""
+    kept = [*REQUEST_FIELDS, "row_id"]
+    if policy.keep_extra_columns:
+        names = tuple(extra_columns(raw))
+        values = F.array(*(F.col(f"`{name.replace('`', '``')}`").cast("string") for name in names))
+        kept.append(F.map_from_arrays(text_array(names), values.cast("array<string>")).alias(EXTRAS))
+    return raw.select(*kept)
 
 
 def best_versions(versions: DataFrame) -> DataFrame:
@@ -53,8 +76,13 @@ def build_silver(
 
     Validation comes first, so an older valid version beats a newer invalid one.
     """
-    versions = candidates(check_requests(raw, offices, policy), policy)
-    return best_versions(versions).select(*REQUEST_FIELDS)
+    versions = candidates(check_requests(gather_extras(raw, policy), offices, policy), policy)
+    return best_versions(versions).select(*silver_columns(policy))
+
+
+def without_nan(requests: DataFrame) -> DataFrame:
+    """Older loads left NaN for some missing numbers; make them null."""
+    return map_columns(requests, NUMBER_FIELDS, lambda number: F.when(~F.isnan(number), number))
 
 
 def merge_requests(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -62,6 +90,7 @@ def merge_requests(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     The later creation date wins, then the more complete row, then the incoming one. The action is
     ``inserted``, ``updated``, ``kept`` (offered, but no better or no different) or ``untouched``.
+    The struct ``replaced`` holds the stored row of an updated request.
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
@@ -69,7 +98,6 @@ def merge_requests(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         record = F.struct(*REQUEST_FIELDS)
         return rows.select("request_id", record.alias(name), rank.alias(f"{name}_rank"))
 
-    stored = map_columns(stored, NUMBER_FIELDS, lambda number: F.when(~F.isnan(number), number))
     old, new = F.col("old"), F.col("new")
     action = (
         F.when(old.isNull(), "inserted")
@@ -78,11 +106,11 @@ def merge_requests(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     return (
-        packed(stored, "old")
+        packed(without_nan(stored), "old")
         .join(packed(incoming, "new"), "request_id", "full")
         .withColumn("merge_action", action)
-        .select(F.when(is_change(), new).otherwise(old).alias("winner"), "merge_action")
-        .select("winner.*", "merge_action")
+        .select(F.when(is_change(), new).otherwise(old).alias("winner"), "merge_action", old)
+        .select("winner.*", "merge_action", F.when(is_change(), old).alias("replaced"))
     )
 
 
@@ -113,3 +141,15 @@ def version_history(versions: DataFrame) -> DataFrame:
             F.isnull("before").alias("is_new"),
         )
     )
+
+
+def successive_merges(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each state that ``merge_requests`` gives a request if Silver loads with a ``step`` from 1 come in turn.
+
+    A state holds from its ``step``, 0 for a stored one, until ``replaced_in``, which is null for the last.
+    """
+    initial = without_nan(stored).select(*REQUEST_FIELDS, F.lit(0).alias("step"))
+    ranked = initial.union(incoming.select(*initial.columns)).withColumns(
+        {"completeness": filled_count(REQUEST_FIELDS), "row_id": F.col("step"), "run_date": F.col("step")}
+    )
+    return version_history(ranked).drop("is_new").withColumnsRenamed({"run_date": "step", "replaced_on": "replaced_in"})

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.records import filled_count
@@ -11,7 +11,7 @@ from civiclake.functions.text import digits_only, matches, one_of
 from civiclake.operators.dedup import surplus_rows
 from civiclake.operators.joins import mark_members
 from civiclake.operators.rules import Rule, apply_rules, verdict_counts
-from civiclake.plans.cleaning import clean
+from civiclake.plans.cleaning import clean, parse_fields
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
 from civiclake.vocabulary import CLOSED, REQUIRED_FIELDS
 
@@ -108,16 +108,20 @@ def rejected_rows(checked: DataFrame, identifiers: Sequence[str]) -> DataFrame:
     return checked.where(~F.col("is_valid")).select(*identifiers, "raw.*", "failed_rules")
 
 
+def log_counts(policy: SilverPolicy = DEFAULT_SILVER) -> list[Column]:
+    """Aggregates for the quality log, but for its duplicates, over rows checked with ``value_rules`` too."""
+    strict = [] if policy.strict_hours_tolerance is None else [STRICT_HOURS_RULE]
+    return verdict_counts([*LOGGED_RULES, *strict])
+
+
 def count_violations(
     raw: DataFrame, offices: DataFrame, policy: SilverPolicy = DEFAULT_SILVER
-) -> DataFrame:
-    """The quality log as one row: total, valid and discarded rows, and violations per rule.
+) -> dict[str, int]:
+    """The quality log alone: total, valid and discarded rows, and violations per rule.
 
     A row counts under every rule that it breaks.
     """
-    strict = [] if policy.strict_hours_tolerance is None else [STRICT_HOURS_RULE]
     checked = check_requests(raw, offices, policy, value_rules(policy))
     # Counted apart, so that only the ids are shuffled and not every counter with them.
-    duplicates = checked.agg(surplus_rows("request_id")).scalar()
-    counts = checked.agg(*verdict_counts([*LOGGED_RULES, *strict]))
-    return counts.withColumn(DUPLICATES_WARNING, duplicates)
+    duplicates = parse_fields(raw.select("request_id"), policy).agg(surplus_rows("request_id")).scalar()
+    return checked.agg(*log_counts(policy)).withColumn(DUPLICATES_WARNING, duplicates).first().asDict()

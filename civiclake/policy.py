@@ -17,6 +17,7 @@ class SilverPolicy:
         phone_country_code: accept phones that start with this code, and strip it.
         unknown_office_id: file requests of unlisted offices under this id; unset, they are rejected.
         strict_hours_tolerance: reject when hours differ from the elapsed time by more than this.
+        keep_extra_columns: clean and keep columns beyond the request fields, in a map by their names.
     """
 
     null_tokens: tuple[str, ...] = vocabulary.NULL_TOKENS
@@ -36,6 +37,7 @@ class SilverPolicy:
     phone_country_code: str | None = None
     unknown_office_id: str | None = None
     strict_hours_tolerance: float | None = None
+    keep_extra_columns: bool = False
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from civiclake.jobs.history import open_store, read_dated_version, upsert, write_dated_versions
-from civiclake.jobs.silver import quarantine_rejects, run_silver
+from civiclake.jobs.silver import publish_silver, quarantine_rejects, run_silver
 from civiclake.operators.rules import apply_rules
 from civiclake.plans.cleaning import clean_offices
 from civiclake.plans.silver import build_silver
@@ -156,6 +156,14 @@ def test_the_job_reads_csv_and_replaces_the_previous_run(spark, tmp_path):
     assert report["solicitudes"]["outliers_clean"]["cost_soles"] == 0
 
 
+def test_added_columns_of_an_export_are_reported_or_kept(spark, frame, tmp_path, caplog):
+    raw = frame("raw_requests", [raw_request(1)]).withColumns({"zona": F.lit(" Sur "), "is_valid": F.lit("no")})
+    publish_silver(raw, frame("raw_offices", OFFICES), str(tmp_path))
+    assert "left out of Silver: zona, is_valid" in caplog.text
+    publish_silver(raw, frame("raw_offices", OFFICES), str(tmp_path), SilverPolicy(keep_extra_columns=True))
+    assert read_table(spark, str(tmp_path), "requests").first().extras == {"zona": "Sur", "is_valid": "no"}
+
+
 def test_merges_are_repeatable_and_survive_a_stop(frame, tmp_path):
     stored = [stored_request(1), stored_request(2, cost_soles=math.nan), stored_request(3)]
     incoming = [stored_request(2, priority=None), stored_request(3, priority=None), stored_request(4)]
