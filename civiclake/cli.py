@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -42,7 +43,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, validate and deduplicate raw requests into a Silver folder."""
-    policy = SILVER_POLICIES[args.policy]
+    policy = replace(SILVER_POLICIES[args.policy], keep_extra_columns=args.keep_extra_columns)
     if args.bronze:
         offices = read_raw_offices(spark, args.input, args.offices_name)
         table = bronze.BronzeTable(spark, args.bronze)
@@ -62,14 +63,14 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     gold.run_gold(spark, args.silver, args.gold, policy)
     if args.with_detail:
-        gold.publish_detail(*gold.read_silver(spark, args.silver), args.gold, policy)
+        gold.publish_detail(*silver.read_silver(spark, args.silver), args.gold, policy)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a new export into a store that starts as a copy of Silver, and refresh Gold."""
-    requests, offices = gold.read_silver(spark, args.silver)
+    """Merge a new export into a store that starts as a copy of Silver, and refresh Gold under its own policy."""
+    requests, offices = silver.read_silver(spark, args.silver)
     store = history.open_store(requests, args.store)
-    history.upsert(store, load_silver(spark, args.input))
+    history.upsert(store, load_silver(spark, args.input, SILVER_POLICIES[args.policy]))
     gold.refresh_gold(store, offices, args.gold)
 
 
@@ -127,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--policy", choices=SILVER_POLICIES, default="default")
     option("--requests-name", default="raw_requests", help="file name without .csv or .parquet")
     option("--offices-name", default="raw_offices", help="file name without .csv or .parquet")
+    option("--keep-extra-columns", action="store_true", help="keep added columns in a map by name")
     option("--bronze", metavar="PATH", help="take the requests from this Bronze folder instead")
 
     option = command("gold", _gold, "silver", "gold")
@@ -136,7 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--fold-other-statuses", action="store_true")
     option("--with-detail", action="store_true", help="also write the row-level table")
 
-    command("merge", _merge, "input", "silver", "store", "gold")
+    option = command("merge", _merge, "input", "silver", "store", "gold")
+    option("--policy", choices=SILVER_POLICIES, default="default", help="how to clean the new export")
 
     option = command("dashboard", _dashboard, "gold", "views", "output")
     option("--export", action="store_true", help="also write each view's cells as CSV")

@@ -1,13 +1,15 @@
 """The Gold job: the table of monthly and lifetime cells, its refresh, and the row-level table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import total
 from civiclake.inputs import load_offices, load_silver
 from civiclake.jobs import silver
 from civiclake.jobs.concurrency import side_by_side
-from civiclake.jobs.history import open_store, upsert
+from civiclake.jobs.history import RequestStore, open_store, upsert
 from civiclake.operators.joins import join_groups, rows_in_groups
 from civiclake.plans.gold import (
     PERIOD,
@@ -19,134 +21,157 @@ from civiclake.plans.gold import (
     normalize,
     summarize_cells,
 )
-from civiclake.plans.silver import is_change
 from civiclake.policy import ALTERNATIVE_GOLD, DEFAULT_GOLD, GoldPolicy
+from civiclake.session import LIFETIME_BUCKETS
 from civiclake.sources import folders
-from civiclake.sources.batches import BatchFolder
-from civiclake.sources.scratch import materialize, scratch_folder
-from civiclake.sources.tables import (
-    read_as,
-    read_stored_requests,
-    read_table,
-    replace_partitions,
-    table_path,
-    write_table,
-)
+from civiclake.sources.buckets import BUCKET
+from civiclake.sources.exports import read_raw_requests
+from civiclake.sources.publishing import Release, finish_publishing, publishing
+from civiclake.sources.scratch import materialize, scratch_folder, scratch_scope
+from civiclake.sources.tables import read_as, read_partitions, read_stored_requests, table_path, write_table
 from civiclake.vocabulary import MEASURED_FIELDS
 
 # Tables in a Gold folder.
 MART = "service_kpis"
 DETAIL = "request_detail"
-# Inside the Gold table, where readers skip it and publishing the table anew resets it.
-REFRESHES = "_refreshes"
+
+_PARTITION = (*PERIOD, BUCKET)
+# Inside the Gold table, where Parquet readers skip it.
+_EDITION = f"{MART}.parquet/_edition.json"
 
 
 class LayerMismatchError(RuntimeError):
     """A written layer does not account for the rows of the layer before it."""
 
 
+class PolicyMismatchError(ValueError):
+    """Gold was published under another policy than the one asked for."""
+
+
+@dataclass(frozen=True)
+class Edition:
+    """What is stored with a Gold table, so that a refresh continues it in kind."""
+
+    policy: GoldPolicy
+    lifetime_buckets: int
+    # The store that it was last refreshed from, and that store's version at the time.
+    store: str | None = None
+    store_version: int = 0
+
+    @classmethod
+    def read(cls, spark: SparkSession, gold_dir: str) -> "Edition":
+        finish_publishing(spark, gold_dir)
+        if not folders.exists(spark, f"{gold_dir}/{_EDITION}"):
+            raise FileNotFoundError(f"{gold_dir} holds no published Gold table")
+        stored = folders.read_json(spark, f"{gold_dir}/{_EDITION}")
+        options = stored.pop("policy").items()
+        return cls(GoldPolicy(**{name: tuple(v) if isinstance(v, list) else v for name, v in options}), **stored)
+
+    def bucket(self) -> Column:
+        """Lifetime cells are spread by their key, so that a change rewrites few of them. Months have one."""
+        return F.pmod(F.hash(*dimensions(self.policy)), F.lit(self.lifetime_buckets)) * F.col("is_lifetime")
+
+    def stage(self, release: Release, cells: DataFrame) -> DataFrame:
+        """Write cells into a release, few files a partition, and return them as written."""
+        partitioned = cells.withColumn(BUCKET, self.bucket()).hint("rebalance", *_PARTITION)
+        written = write_table(partitioned, release.staging, MART, _PARTITION)
+        folders.write_json(cells.sparkSession, f"{release.staging}/{_EDITION}", asdict(self))
+        return written.drop(BUCKET)
+
+
 def require_equal(what: str, expected: object, found: object) -> None:
     if expected != found:
         raise LayerMismatchError(f"{what}: expected {expected}, found {found}")
 
 
-def read_mart(spark: SparkSession, gold_dir: str, policy: GoldPolicy = DEFAULT_GOLD) -> DataFrame:
-    return read_as(spark, table_path(gold_dir, MART), mart_schema(policy))
+def read_mart(spark: SparkSession, gold_dir: str) -> DataFrame:
+    return read_as(spark, table_path(gold_dir, MART), mart_schema(Edition.read(spark, gold_dir).policy))
 
 
 def check_totals(mart: DataFrame, requests: DataFrame, policy: GoldPolicy = DEFAULT_GOLD) -> None:
     """Fail unless the lifetime cells hold every request, and the monthly cells every dated one."""
-    expected = normalize(requests, policy).agg(F.count("*"), F.count("created_at"))
+    identified = normalize(requests, policy).where(F.isnotnull("request_id"))
+    expected = identified.agg(F.count("*"), F.count("created_at"))
     sizes, lifetime = F.col("total_requests"), F.col("is_lifetime")
     found = mart.agg(total(sizes * lifetime), total(sizes * (1 - lifetime)))
-    require_equal("lifetime and monthly requests", tuple(expected.first()), tuple(found.first()))
+    counts = side_by_side(mart.sparkSession, expected.first, found.first)
+    require_equal("lifetime and monthly requests", *map(tuple, counts))
 
 
-def _by_period(cells: DataFrame) -> DataFrame:
-    """Gather each period's cells, to write few files; large periods are split again by size."""
-    return cells.hint("rebalance", *PERIOD)
+def stage_gold(release: Release, requests: DataFrame, offices: DataFrame, policy: GoldPolicy) -> DataFrame:
+    """Write the Gold table into a release, check its totals and return it as written."""
+    edition = Edition(policy, LIFETIME_BUCKETS.of(requests.sparkSession))
+    mart = edition.stage(release, build_mart(requests, offices, policy))
+    check_totals(mart, requests, policy)
+    return mart
 
 
 def publish_gold(
     requests: DataFrame, offices: DataFrame, gold_dir: str, policy: GoldPolicy = DEFAULT_GOLD
 ) -> DataFrame:
-    """Replace the Gold table, partitioned by period, check its totals and return it as written."""
-    mart = write_table(_by_period(build_mart(requests, offices, policy)), gold_dir, MART, PERIOD)
-    check_totals(mart, requests, policy)
-    return mart
+    """Replace the Gold table, if the new one's totals are right, and return it as published."""
+    with publishing(requests.sparkSession, gold_dir) as release:
+        stage_gold(release, requests, offices, policy)
+    return read_mart(requests.sparkSession, gold_dir)
 
 
 def publish_detail(
     requests: DataFrame, offices: DataFrame, gold_dir: str, policy: GoldPolicy = DEFAULT_GOLD
 ) -> DataFrame:
-    """Replace the row-level table, and check that the office join added and lost no request."""
-    detail = write_table(build_detail(requests, offices, policy), gold_dir, DETAIL)
-    identified = normalize(requests, policy).where(F.isnotnull("request_id"))
-    require_equal("detail rows", identified.count(), detail.count())
-    return detail
-
-
-def read_silver(spark: SparkSession, silver_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The requests and the offices of a Silver folder."""
-    requests = read_table(spark, silver_dir, silver.REQUESTS)
-    return requests, read_table(spark, silver_dir, silver.OFFICES)
+    """Replace the row-level table, if the office join added and lost no request."""
+    with publishing(requests.sparkSession, gold_dir) as release:
+        detail = write_table(build_detail(requests, offices, policy), release.staging, DETAIL)
+        identified = normalize(requests, policy).where(F.isnotnull("request_id"))
+        require_equal("detail rows", identified.count(), detail.count())
+    return read_as(requests.sparkSession, table_path(gold_dir, DETAIL), detail.schema)
 
 
 def run_gold(
     spark: SparkSession, silver_dir: str, gold_dir: str, policy: GoldPolicy = DEFAULT_GOLD
 ) -> DataFrame:
-    """Publish Gold from a Silver folder."""
-    return publish_gold(*read_silver(spark, silver_dir), gold_dir, policy)
-
+    """Publish Gold from a Silver folder, whose dates and numbers may be typed or text."""
+    return publish_gold(*silver.read_silver(spark, silver_dir), gold_dir, policy)
 
-def _touched_cells(before: DataFrame, merged: DataFrame, policy: GoldPolicy) -> DataFrame:
-    """The keys of the cells that a merge's inserted and updated requests left or entered."""
-    entered = merged.where(is_change()).drop("merge_action")
-    left = before.select(*entered.columns).join(entered, "request_id", "left_semi")
-    moved = in_both_grains(normalize(entered.unionByName(left), policy))
-    return moved.select(*PERIOD, *dimensions(policy)).distinct()
 
-
-def _apply_merge(
-    store: BatchFolder, version: int, offices: DataFrame, gold_dir: str, policy: GoldPolicy
+def _stage_refresh(
+    release: Release, store: RequestStore, since: int, offices: DataFrame, gold_dir: str, edition: Edition
 ) -> None:
-    spark, mart_path = store.spark, table_path(gold_dir, MART)
-    merged = store.read([version])
-    touched = materialize(_touched_cells(store.read([version - 1]), merged, policy))
-    periods = touched.select(*PERIOD).distinct()
-
-    staging = BatchFolder(spark, f"{mart_path}/{REFRESHES}")
-    if not staging.has(version):
-        placed = rows_in_groups(in_both_grains(normalize(merged, policy)), touched, ["request_id"])
-        placed = materialize(placed.select(*touched.columns, "month_start", *MEASURED_FIELDS))
-        published = read_mart(spark, gold_dir, policy).join(periods, list(PERIOD), "left_semi")
-        unchanged = join_groups(published, touched, touched.columns, "left_anti")
-        recomputed = summarize_cells(placed, offices, policy)
-        staging.write(_by_period(recomputed.unionByName(unchanged)), version)
-
-    staged = staging.read([version])
-    emptied = periods.subtract(staged.select(*PERIOD).distinct()).collect()
-    replace_partitions(staged, mart_path, PERIOD, emptied)
+    """Stage the partitions with the cells that requests left or entered after a version of the store."""
+    policy, keys = edition.policy, (*PERIOD, *dimensions(edition.policy))
+    moved = in_both_grains(normalize(store.replaced_and_new_rows(since), policy))
+    touched = materialize(moved.select(*keys).distinct())
+    partitions = [
+        "/".join(f"{column}={value}" for column, value in zip(_PARTITION, values))
+        for values in touched.select(*PERIOD, edition.bucket()).distinct().collect()
+    ]
+    placed = rows_in_groups(in_both_grains(normalize(store.read_latest(), policy)), touched, ["request_id"])
+    placed = materialize(placed.select(*keys, "month_start", "request_id", *MEASURED_FIELDS))
+    published = read_partitions(store.spark, table_path(gold_dir, MART), partitions, mart_schema(policy))
+    unchanged = join_groups(published, touched, keys, "left_anti")
+    staged = edition.stage(release, summarize_cells(placed, offices, policy).unionByName(unchanged))
+    expected = unchanged.select("total_requests").union(placed.agg(F.count("request_id")))
+    sums = (cells.agg(total("total_requests")).first for cells in (expected, staged))
+    require_equal("requests of the refreshed cells", *side_by_side(store.spark, *sums))
+    release.parts.extend([*(f"{MART}.parquet/{partition}" for partition in partitions), _EDITION])
 
 
 def refresh_gold(
-    store: BatchFolder, offices: DataFrame, gold_dir: str, policy: GoldPolicy = DEFAULT_GOLD
+    store: RequestStore, offices: DataFrame, gold_dir: str, policy: GoldPolicy | None = None
 ) -> DataFrame:
-    """Apply the store's merges that Gold has not seen since it was published, and return Gold.
+    """Apply the store's merges that Gold has not seen, under the policy it was published with.
 
-    Only touched cells are computed again, from their requests, so quantiles stay exact; only their
-    periods are rewritten. The new contents of those periods are staged before any is replaced, so a
-    refresh that stops can be finished by running it again.
+    Only touched cells are computed again, from their requests, so quantiles stay exact. Only their
+    months and lifetime buckets are replaced, all at once. A refresh that stops can be run again.
     """
-    spark = store.spark
-    for version in store.numbers(after=0):
-        marker = f"{table_path(gold_dir, MART)}/{REFRESHES}/applied-{version}.json"
-        if not folders.exists(spark, marker):
-            _apply_merge(store, version, offices, gold_dir, policy)
-            folders.write_json(spark, marker, {"store": store.path, "version": version})
-    mart = read_mart(spark, gold_dir, policy)
-    check_totals(mart, store.read_latest(), policy)
-    return mart
+    spark, published = store.spark, Edition.read(store.spark, gold_dir)
+    if policy not in (None, published.policy):
+        raise PolicyMismatchError(f"{gold_dir} was published under {published.policy}; publish it anew instead")
+    edition = replace(published, store=folders.qualified(spark, store.path), store_version=store.version())
+    since = published.store_version if published.store == edition.store else 0
+    if since < edition.store_version:
+        with publishing(spark, gold_dir) as release, scratch_scope(spark):
+            _stage_refresh(release, store, since, offices, gold_dir, edition)
+    return read_mart(spark, gold_dir)
 
 
 def _stored_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -158,6 +183,12 @@ def gold_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_gold(*_stored_inputs(spark, data_dir), scratch_folder(spark, "gold"))
 
 
+def gold_from_text_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole Gold job over requests whose dates and numbers are text; unreadable ones count as null."""
+    requests, offices = read_raw_requests(spark, data_dir), load_offices(spark, data_dir)
+    return publish_gold(requests, offices, scratch_folder(spark, "gold"))
+
+
 def gold_alternative_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold with a 48-hour SLA, without voided requests, by subcategory and with odd statuses folded."""
     return build_mart(*_stored_inputs(spark, data_dir), ALTERNATIVE_GOLD)

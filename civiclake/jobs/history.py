@@ -7,29 +7,77 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.inputs import load_checked, load_offices, load_silver
+from civiclake.jobs.silver import REQUESTS
 from civiclake.operators.columns import listed_rows
 from civiclake.plans.measures import is_closed
-from civiclake.plans.silver import candidates, merge_requests, version_history
+from civiclake.plans.silver import candidates, is_change, merge_requests, version_history, without_nan
 from civiclake.plans.validation import check_requests
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
-from civiclake.sources.batches import BatchFolder
+from civiclake.sources.buckets import BucketedTable
 from civiclake.sources.exports import read_raw_requests
-from civiclake.sources.scratch import materialize, scratch_folder
-from civiclake.sources.tables import read_stored_requests, replace_partitions
+from civiclake.sources.publishing import publishing
+from civiclake.sources.scratch import materialize, scratch_folder, scratch_scope
+from civiclake.sources.tables import read_as, read_stored_requests, replace_partitions
 from civiclake.vocabulary import REQUEST_FIELDS
 
 
-def open_store(stored: DataFrame, store_dir: str) -> BatchFolder:
-    """The versioned Silver table in a folder; a new one starts as a copy of ``stored``."""
-    store = BatchFolder(stored.sparkSession, store_dir)
-    if store.latest() is None:
-        store.write(stored.select(*REQUEST_FIELDS), 0)
+class RequestStore:
+    """A Silver table in buckets by request id, and what each merge into it did."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self.requests = BucketedTable(spark, path, REQUESTS, "request_id")
+
+    def version(self) -> int | None:
+        """The number of merges so far; none before the store is opened."""
+        return self.requests.version()
+
+    def read_latest(self) -> DataFrame:
+        return self.requests.read()
+
+    def outcomes(self, after: int) -> DataFrame:
+        """The ``merge_requests`` rows of the requests that the merges after a version were offered."""
+        versions = range(after + 1, self.version() + 1)
+        return self.spark.read.parquet(*(f"{self.path}/{_outcomes_path(version)}" for version in versions))
+
+    def replaced_and_new_rows(self, after: int) -> DataFrame:
+        """The rows that left or entered the table after a version."""
+        changes = self.outcomes(after).where(is_change())
+        return changes.select(*REQUEST_FIELDS).union(changes.where(F.isnotnull("replaced")).select("replaced.*"))
+
+
+def _outcomes_path(version: int) -> str:
+    return f"merges/version={version}"
+
+
+def open_store(stored: DataFrame, store_dir: str) -> RequestStore:
+    """The store in a folder; a new one starts as a copy of ``stored``."""
+    store = RequestStore(stored.sparkSession, store_dir)
+    if store.version() is None:
+        with publishing(store.spark, store_dir) as release:
+            store.requests.stage(release, without_nan(stored.select(*REQUEST_FIELDS)), 0)
     return store
 
 
-def upsert(store: BatchFolder, incoming: DataFrame) -> DataFrame:
-    """Merge Silver rows into the store as its next version; the one before stays readable."""
-    return store.write(merge_requests(store.read_latest(), incoming), store.next_number())
+def upsert(store: RequestStore, incoming: DataFrame) -> DataFrame:
+    """Merge Silver rows into the store, and return all its rows with their ``merge_action``.
+
+    Only the buckets of incoming requests are read, and only those with a change are replaced. A merge
+    that stops leaves the store as it was.
+    """
+    table, version = store.requests, store.version() + 1
+    with publishing(store.spark, store.path) as release, scratch_scope(store.spark):
+        incoming = materialize(incoming)
+        offered = table.read(table.buckets_of(incoming)).join(incoming, "request_id", "left_semi")
+        outcomes, path = merge_requests(offered, incoming), f"{release.staging}/{_outcomes_path(version)}"
+        outcomes.write.parquet(path)
+        release.parts.append(_outcomes_path(version))
+        changed = read_as(store.spark, path, outcomes.schema).where(is_change()).select(*REQUEST_FIELDS)
+        buckets = table.buckets_of(changed)
+        unchanged = table.read(buckets).join(changed, "request_id", "left_anti")
+        table.stage(release, unchanged.unionByName(changed), version, buckets)
+    actions = store.outcomes(after=version - 1).select("request_id", "merge_action")
+    return store.read_latest().join(actions, "request_id", "left").fillna({"merge_action": "untouched"})
 
 
 def month_ends(raw: DataFrame) -> list[date]:
@@ -38,7 +86,8 @@ def month_ends(raw: DataFrame) -> list[date]:
     return sorted(day for (day,) in days.collect())
 
 
-def _dates(run_dates: Sequence[date]) -> Column:
+def date_array(run_dates: Sequence[date]) -> Column:
+    """The distinct dates in ascending order."""
     return F.lit([day.isoformat() for day in sorted(set(run_dates))]).cast("array<date>")
 
 
@@ -75,7 +124,7 @@ def write_dated_versions(
 
     All dates come from one cleaning of the input. Versions of other dates stay untouched.
     """
-    runs = _dates(run_dates)
+    runs = date_array(run_dates)
     received = F.col("received_at").cast("date")
     first_run = F.array_min(F.filter(runs, lambda day: day >= received))
     arrived = raw.withColumn("run_date", first_run).where(F.isnotnull("run_date"))

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civiclake.functions.numbers import NOT_NEGATIVE, finite, null_outside, round_half_up
+from civiclake.functions.numbers import NOT_NEGATIVE, finite, null_outside, parse_number, round_half_up
 from civiclake.functions.text import one_of, remap, trimmed
-from civiclake.functions.times import month_start
+from civiclake.functions.times import month_start, parse_time
 from civiclake.operators.columns import Projection, each_column, project
 from civiclake.operators.joins import enrich
 from civiclake.plans.measures import MEASURE_TYPES, MEASURES, breaches_sla, is_closed, service_measures
@@ -17,11 +17,13 @@ from civiclake.policy import DEFAULT_GOLD, GoldPolicy
 from civiclake.vocabulary import (
     BLANK_LABELS,
     LABEL_FIELDS,
+    MEASURED_FIELDS,
     OTHER_STATUS,
     PLACE_FIELDS,
     RATING_RANGE,
     STATUS_FIXES,
     STATUSES,
+    TIME_FIELDS,
     UNKNOWN,
     VOIDED,
 )
@@ -96,12 +98,22 @@ def normalize_labels(requests: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
     return project(requests, *_label_steps(unknown))
 
 
+def _typing_step(requests: DataFrame) -> Projection:
+    """Parse the dates and numbers that a table holds as text."""
+    as_text = {name for name, kind in requests.dtypes if kind == "string"}
+    return {
+        **each_column(as_text.intersection(TIME_FIELDS), lambda text: parse_time(trimmed(text)).cast("date")),
+        **each_column(as_text.intersection(MEASURED_FIELDS), lambda text: parse_number(trimmed(text))),
+    }
+
+
 def normalize(requests: DataFrame, policy: GoldPolicy = DEFAULT_GOLD) -> DataFrame:
     """Prepare Silver requests for reporting; older loads may have left them less clean.
 
-    Labels are never null afterwards, impossible numbers are null and costs are absolute.
+    Labels are never null afterwards, impossible numbers are null and costs are absolute. Dates and
+    numbers may come as text, in which case unreadable ones are null.
     """
-    rows = project(normalize_labels(requests, policy.unknown_label), _number_step())
+    rows = project(normalize_labels(requests, policy.unknown_label), _typing_step(requests), _number_step())
     status = F.col("status")
     if not policy.count_voided:
         rows = rows.where(status != VOIDED)
@@ -156,15 +168,16 @@ def summarize_cells(
     offices: DataFrame,
     policy: GoldPolicy = DEFAULT_GOLD,
     measures: Sequence[str] = MEASURES,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Gold rows from ``in_both_grains`` rows.
+    """Gold rows from ``in_both_grains`` rows, apart for each value of the columns ``by``.
 
     Office attributes depend only on the office id, so they are joined to the cells afterwards and
-    stay out of the shuffle.
+    stay out of the shuffle. Rows without an id enter every measure but ``total_requests``.
     """
-    keys = (*PERIOD, "month_start", *dimensions(policy))
-    cells = service_measures(placed, keys, measures, policy)
-    return _with_offices(cells, offices, spread_by=keys).select(*mart_schema(policy, measures).names)
+    keys = (*by, *PERIOD, "month_start", *dimensions(policy))
+    cells = service_measures(placed, keys, measures, policy, counted="request_id")
+    return _with_offices(cells, offices, spread_by=keys).select(*by, *mart_schema(policy, measures).names)
 
 
 def build_mart(

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import total
 from civiclake.functions.text import one_of
-from civiclake.operators.quantiles import aggregate_with_quantiles
+from civiclake.operators.joins import join_groups
+from civiclake.operators.quantiles import aggregate_with_quantiles, quantiles_of_counts
 from civiclake.policy import DEFAULT_GOLD, GoldPolicy
+from civiclake.sources.scratch import materialize
 from civiclake.vocabulary import CLOSED, OPEN_STATUSES, SLA_HOURS
 
 # The measures and their types, in the column order of Gold.
@@ -68,10 +70,10 @@ def breaches_sla(sla_hours: float = SLA_HOURS) -> Column:
 
 
 @cache
-def _aggregates(policy: GoldPolicy) -> dict[str, Column]:
+def _aggregates(policy: GoldPolicy, counted: str = "*") -> dict[str, Column]:
     closed, breach = is_closed(), breaches_sla(policy.sla_hours)
     aggregates = {
-        "total_requests": F.count("*"),
+        "total_requests": F.count(counted),
         "closed_requests": F.count_if(closed),
         "open_requests": F.count_if(is_open()),
         "sla_breach_count": F.count_if(breach),
@@ -98,15 +100,45 @@ def service_measures(
     keys: Sequence[str],
     measures: Sequence[str] = MEASURES,
     policy: GoldPolicy = DEFAULT_GOLD,
+    counted: str = "*",
 ) -> DataFrame:
     """The measures of normalised requests per group. Null keys form groups.
 
     Exact quantiles take extra passes over the requests, so ask only for the measures you need.
+    ``total_requests`` counts all rows, or those in which the column ``counted`` is not null.
     """
     quantiles = {name: p for name, p in HOURS_QUANTILES.items() if name in measures}
-    others = measure_columns(*(name for name in measures if name not in quantiles), policy=policy)
+    others = [_aggregates(policy, counted)[name] for name in measures if name not in quantiles]
     if quantiles:
         groups = aggregate_with_quantiles(requests, keys, "resolution_hours", quantiles, others)
     else:
         groups = requests.groupBy(*keys).agg(*others)
     return groups.select(*keys, *measures)
+
+
+def tally(requests: DataFrame, keys: Sequence[str], policy: GoldPolicy = DEFAULT_GOLD) -> DataFrame:
+    """Reduce normalised requests to sums per group and value of their hours.
+
+    Unlike the measures, tallies add up exactly. Reports that count a request in many groups copy its
+    tally to them, instead of the request, and then call ``measures_from_tallies``.
+    """
+    return requests.groupBy(*keys, "resolution_hours").agg(
+        *measure_columns(*ADDITIVE_MEASURES, policy=policy),
+        F.sum("satisfaction_rating").alias("rating_sum"),
+        F.count("satisfaction_rating").alias("rated"),
+        F.count("cost_soles").alias("costed"),
+    )
+
+
+def measures_from_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All measures per group of ``tally`` rows, which are read once. Null keys form groups."""
+    sums = [F.sum(name).alias(name) for name in (*ADDITIVE_MEASURES, "rating_sum", "rated", "costed")]
+    hours, requests = F.col("resolution_hours"), F.col("total_requests")
+    by_hours = materialize(tallies.groupBy(*keys, hours).agg(*sums))
+    counts = by_hours.where(hours.isNotNull()).select(*keys, hours, requests.alias("frequency"))
+    quantiles = quantiles_of_counts(counts, keys, "resolution_hours", HOURS_QUANTILES)
+    mean_hours = F.sum(hours * requests) / F.sum(F.when(hours.isNotNull(), requests))
+    groups = by_hours.groupBy(*keys).agg(mean_hours.alias("avg_resolution_hours"), *sums)
+    means = {"avg_satisfaction": ("rating_sum", "rated"), "avg_cost_soles": ("total_cost_soles", "costed")}
+    ratios = {name: F.try_divide(part, whole) for name, (part, whole) in (means | RATES).items()}
+    return join_groups(groups.withColumns(ratios), quantiles, keys, "left").select(*keys, *MEASURES)

@@ -29,11 +29,11 @@ def test_a_first_load_and_a_later_merge_reach_the_dashboard(spark, run, tmp_path
     (tmp_path / "landing" / "first.csv").write_text(csv_text([raw_request(1), raw_request(2)]))
     run("ingest --landing @/landing --bronze @/bronze")
     run("silver --input @/in --bronze @/bronze --silver @/silver")
-    run("gold --silver @/silver --gold @/gold --with-detail")
+    run("gold --silver @/silver --gold @/gold --with-detail --sla-hours 48")
     run("merge --input @/in --silver @/silver --store @/store --gold @/gold")
     run("dashboard --gold @/gold --views @/in/dashboard_views.parquet --output @/panels --export")
     cards = read_panel(spark, f"{tmp_path}/panels", "cards", 1).first()
-    assert (cards.total_requests, cards.closure_rate) == (3, 0.5)
+    assert (cards.total_requests, cards.closure_rate, cards.sla_breach_rate) == (3, 0.5, 1)
 
 
 def test_a_report_and_a_stream_write_their_outputs(spark, run, tmp_path):

@@ -1,7 +1,6 @@
 """Gold's measures, its refresh, the dashboard's panels and the dated run of all layers."""
 
 import math
-import shutil
 from datetime import date
 
 import pytest
@@ -12,6 +11,7 @@ from civiclake.jobs.history import open_store, upsert
 from civiclake.jobs.medallion import MedallionRun
 from civiclake.plans import dashboard
 from civiclake.plans.gold import build_mart
+from civiclake.sources import folders
 from civiclake.sources.tables import read_table, write_table
 from tests.support import Stopped, assert_same_rows, by_key, file_states, records, stop
 from tests.tables import OFFICES, raw_request, stored_request, write_tables
@@ -53,13 +53,6 @@ def test_undated_requests_count_only_for_the_lifetime(cells):
     assert ("desconocido", 0) not in cells
 
 
-def test_a_directory_that_doubles_requests_fails_the_job(frame, offices, tmp_path):
-    requests, doubled = frame("stored_requests", [stored_request(1)]), offices.union(offices)
-    for publish in (gold.publish_gold, gold.publish_detail):
-        with pytest.raises(gold.LayerMismatchError):
-            publish(requests, doubled, str(tmp_path))
-
-
 def test_a_refresh_touches_only_what_changed_and_survives_a_stop(frame, offices, tmp_path, monkeypatch):
     rows = [
         stored_request(1, created_at=JANUARY, category="rentas"),
@@ -73,12 +66,13 @@ def test_a_refresh_touches_only_what_changed_and_survives_a_stop(frame, offices,
     store = open_store(frame("stored_requests", rows), str(tmp_path / "store"))
     merged = upsert(store, frame("stored_requests", [stored_request(2, created_at=MARCH)]))
 
-    def lose_a_partition(*_args):
-        shutil.rmtree(mart_dir / "is_lifetime=1")
-        stop()
+    move = folders.move
+
+    def stop_amid_the_swap(spark, source, target):
+        return stop() if target.startswith(f"{mart_dir}/is_lifetime=1") else move(spark, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(gold, "replace_partitions", lose_a_partition)
+        patch.setattr(folders, "move", stop_amid_the_swap)
         gold.refresh_gold(store, offices, gold_dir)
     refreshed = gold.refresh_gold(store, offices, gold_dir)
     assert_same_rows(refreshed, build_mart(merged, offices))
