@@ -12,8 +12,9 @@ from civiclake.plans.measures import is_open
 from civiclake.sources.batches import BatchFolder
 from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.scratch import cached
+from civiclake.sources.upserts import UpsertTable
 from civiclake.streaming.replay import replay
-from civiclake.streaming.sinks import UpsertTable, for_each_batch
+from civiclake.streaming.sinks import for_each_batch
 from civiclake.vocabulary import FINISHED_STATUSES, SLA_HOURS, STATUSES
 
 ARRIVAL_ORDER = ("received_at", "row_id")
@@ -46,7 +47,7 @@ def _deadlines(milestones: DataFrame, sla_hours: float) -> DataFrame:
 def raise_sla_alerts(raw: DataFrame, out_dir: str, sla_hours: float = SLA_HOURS) -> DataStreamWriter:
     """Write one alert for each request that is unfinished ``sla_hours`` after it was first seen open.
 
-    Spark's state store keeps each request's first opening and first finish. Deadlines that lie ahead
+    A RocksDB state store keeps each request's first opening and first finish. Deadlines that lie ahead
     wait in a table, which holds no more than ``sla_hours`` of traffic, and the clock is the latest
     arrival of any row. A deadline passes in exactly one batch, so no alert is written twice.
     """
@@ -64,14 +65,16 @@ def raise_sla_alerts(raw: DataFrame, out_dir: str, sla_hours: float = SLA_HOURS)
             deadlines, times = _deadlines(updated, sla_hours), updated.select("now")
             if number > 0:
                 before = clock.read([number - 1])
+                # The clock is null until a batch has had rows, and no deadline has passed by then.
+                not_yet_passed = F.coalesce(F.col("due_at") >= before.scalar(), F.lit(True))
                 unchanged = waiting.read([number - 1]).join(updated, "request_id", "left_anti")
-                deadlines = deadlines.where(F.col("due_at") >= before.scalar()).unionByName(unchanged)
+                deadlines = deadlines.where(not_yet_passed).unionByName(unchanged)
                 times = times.unionByName(before)
             now = clock.write(times.agg(F.max("now").alias("now")), number).scalar()
             raised_alerts(spark, out_dir).write(deadlines.where(F.col("due_at") < now), number)
             waiting.write(deadlines.where(F.col("due_at") >= now), number)
 
-    return for_each_batch(milestones, out_dir, advance, mode="update")
+    return for_each_batch(milestones, out_dir, advance, mode="update", large_state=True)
 
 
 def _run_starts(sightings: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def track_status_changes(raw: DataFrame, out_dir: str) -> DataStreamWriter:
     request's rows in the next batch.
     """
     spark = raw.sparkSession
-    current = UpsertTable(spark, f"{out_dir}/current", "request_id", ARRIVAL_ORDER)
+    current = UpsertTable(spark, out_dir, "current", "request_id", ARRIVAL_ORDER)
 
     def track(batch: DataFrame, number: int) -> None:
         with (

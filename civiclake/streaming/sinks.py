@@ -1,78 +1,44 @@
 """Restartable outputs for streaming jobs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from civiclake.operators.columns import union_all
-from civiclake.operators.dedup import first_per_key
-from civiclake.sources.batches import BatchFolder
 from civiclake.sources.scratch import scratch_scope
 
-COMPACT_EVERY = 16
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def for_each_batch(
-    stream: DataFrame, out_dir: str, write: Callable[[DataFrame, int], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that hands each numbered batch to ``write`` and checkpoints beside the outputs."""
-
-    def run_batch(batch: DataFrame, number: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            write(batch, number)
+class _RocksDbWriter(DataStreamWriter):
+    """Starts its query with RocksDB as the state store, and leaves the session's choice as it was."""
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(run_batch)
-    return writer.option("checkpointLocation", f"{out_dir}/checkpoint")
+    def start(self, *args: object, **options: object) -> StreamingQuery:
+        settings = self._spark.conf
+        chosen = settings.get(STATE_STORE_SETTING)
+        settings.set(STATE_STORE_SETTING, ROCKSDB)
+        try:
+            return super().start(*args, **options)
+        finally:
+            settings.set(STATE_STORE_SETTING, chosen)
 
 
-class UpsertTable:
-    """A Parquet table with one row per key: the one that is greatest in the ``rank`` columns.
+def for_each_batch(
+    stream: DataFrame,
+    out_dir: str,
+    write: Callable[[DataFrame, int], object],
+    mode: str = "append",
+    large_state: bool = False,
+) -> DataStreamWriter:
+    """A writer that hands each numbered batch to ``write`` and checkpoints beside the outputs.
 
-    Rewriting a large table for every micro-batch would cost far more than the batch. So a batch
-    writes only its own best rows, readers merge those with the last full copy, and every
-    ``compact_every`` batches a new full copy is written.
+    A ``large_state`` is kept in RocksDB on the executors' disks instead of on their heaps.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        rank: Sequence[str],
-        compact_every: int = COMPACT_EVERY,
-    ) -> None:
-        self._copies = BatchFolder(spark, f"{path}/full")
-        self._updates = BatchFolder(spark, f"{path}/updates")
-        self._key, self._rank, self._compact_every = key, rank, compact_every
-
-    def best(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, [self._key], [F.desc_nulls_last(name) for name in self._rank])
-
-    def _parts(self, before: int | None) -> list[DataFrame]:
-        copy = self._copies.latest(before)
-        updates = self._updates.numbers(before, after=copy)
-        parts = [] if copy is None else [self._copies.read([copy])]
-        return [*parts, self._updates.read(updates)] if updates else parts
-
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Offer a batch's rows to the table, and return the best of them per key."""
-        offered = self._updates.write(self.best(rows), batch)
-        if (batch + 1) % self._compact_every == 0:
-            self._copies.write(self.best(union_all([*self._parts(before=batch), offered])), batch)
-        return offered
-
-    def held_for(self, rows: DataFrame, batch: int) -> DataFrame:
-        """What the table held before a batch for the keys of ``rows``, in the columns of ``rows``."""
-        parts = self._parts(before=batch)
-        if not parts:
-            return rows.limit(0)
-        keys = rows.select(self._key).distinct()
-        return self.best(union_all(parts).join(keys, self._key, "left_semi")).select(*rows.columns)
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            write(batch, number)
 
-    def read(self) -> DataFrame:
-        parts = self._parts(before=None)
-        if not parts:
-            raise FileNotFoundError(f"{self._updates.path} holds no committed batch")
-        return self.best(union_all(parts))
+    writer = _RocksDbWriter(stream) if large_state else stream.writeStream
+    return writer.outputMode(mode).foreachBatch(run_batch).option("checkpointLocation", f"{out_dir}/checkpoint")

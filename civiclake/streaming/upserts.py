@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from civiclake.functions.numbers import total
 from civiclake.functions.times import month_start
 from civiclake.inputs import load_offices
+from civiclake.jobs.silver import OFFICES, REQUESTS
 from civiclake.plans.cleaning import with_raw_copy
 from civiclake.plans.measures import breaches_sla, is_closed, is_open
 from civiclake.plans.silver import VERSION_RANK, candidates
@@ -16,9 +17,12 @@ from civiclake.plans.validation import check_requests, rejected_rows
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
 from civiclake.sources.batches import BatchFolder
 from civiclake.sources.exports import read_raw_requests
+from civiclake.sources.publishing import publishing
 from civiclake.sources.scratch import cached, materialize
+from civiclake.sources.tables import write_table
+from civiclake.sources.upserts import UpsertTable
 from civiclake.streaming.replay import replay
-from civiclake.streaming.sinks import UpsertTable, for_each_batch
+from civiclake.streaming.sinks import for_each_batch
 from civiclake.vocabulary import REQUEST_FIELDS
 
 _GROUP = ("month_start", "category")
@@ -28,7 +32,7 @@ _SUMS = (*_COUNTS, "timed_requests", "hours")
 
 def current_requests(spark: SparkSession, out_dir: str) -> UpsertTable:
     """The best version of each request that a job has seen."""
-    return UpsertTable(spark, f"{out_dir}/requests", "request_id", VERSION_RANK)
+    return UpsertTable(spark, out_dir, REQUESTS, "request_id", VERSION_RANK)
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> BatchFolder:
@@ -44,14 +48,21 @@ def published_figures(spark: SparkSession, out_dir: str) -> BatchFolder:
 def maintain_silver(
     raw: DataFrame, out_dir: str, offices: DataFrame, policy: SilverPolicy = DEFAULT_SILVER
 ) -> DataStreamWriter:
-    """Upsert valid rows into a Silver table and append the others to a quarantine."""
+    """Upsert valid rows into a Silver table and append the others to a quarantine.
+
+    After every batch ``out_dir`` is a Silver folder with one row per request, which the Gold job can
+    read. A batch replaces only the buckets that its requests fall in.
+    """
     spark = raw.sparkSession
+    with publishing(spark, out_dir) as release:
+        write_table(offices, release.staging, OFFICES)
 
     def upsert(checked: DataFrame, number: int) -> None:
         with cached(checked):
             quarantine(spark, out_dir).write(rejected_rows(checked, ["row_id"]), number)
             versions = candidates(checked, policy).select(*REQUEST_FIELDS, "completeness", "row_id")
             current_requests(spark, out_dir).upsert(versions, number)
+        current_requests(spark, out_dir).compact()
 
     return for_each_batch(check_requests(with_raw_copy(raw), offices, policy), out_dir, upsert)
 

@@ -1,18 +1,25 @@
 """Streaming jobs across batch boundaries, crashes and restarts."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
+from inspect import signature
+from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from civiclake.inputs import load_offices
 from civiclake.jobs.bronze import BronzeTable
+from civiclake.jobs.gold import run_gold
 from civiclake.sources.batches import BatchFolder
+from civiclake.sources.buckets import RUN_OF_KEYS
+from civiclake.sources.upserts import UpsertTable
 from civiclake.streaming import counters, ingest, lifecycle, upserts
-from civiclake.streaming.sinks import UpsertTable
-from tests.support import by_key, records, stop
-from tests.tables import START, arrow_table, csv_text, delivery, raw_request
+from tests.support import assert_same_rows, by_key, records, stop
+from tests.tables import OFFICES, START, arrow_table, csv_text, delivery, raw_request, write_tables
 
 
 class Feed:
@@ -81,10 +88,12 @@ def test_only_a_better_version_changes_silver(spark, start, offices):
     feed = start(partial(upserts.maintain_silver, offices=offices))
     feed.send(version(5), raw_request(6))
     feed.send(
-        version(4), version(7, channel="fax"), raw_request(8, request_id="REQ-0006"), crash_after="updates"
+        version(4), version(7, channel="fax"), raw_request(8, request_id="REQ-0006"), crash_after="requests"
     )
     assert set(by_key(upserts.current_requests(spark, feed.out_dir).read(), "row_id")) == {5, 8}
     assert set(by_key(upserts.quarantine(spark, feed.out_dir).read_all(), "row_id")) == {7}
+    mart = run_gold(spark, feed.out_dir, f"{feed.out_dir}/gold")
+    assert [cell["total_requests"] for cell in records(mart)] == [2, 2]
 
 
 def test_a_better_version_withdraws_the_old_one_without_residue(spark, start, offices):
@@ -120,6 +129,7 @@ def test_an_alert_fires_once_when_the_clock_passes_its_deadline(spark, start):
     assert alerted()["REQ-0001"]["due_at"] == START + timedelta(hours=72)
     feed.send(raw_request(7, 80, request_id="REQ-0001"))
     assert list(alerted()) == ["REQ-0001"]
+    assert "RocksDBStateStoreProvider" in Path(feed.out_dir, "checkpoint/offsets/2").read_text()
 
 
 def test_a_status_lasts_from_the_first_row_of_its_run(spark, start):
@@ -127,7 +137,7 @@ def test_a_status_lasts_from_the_first_row_of_its_run(spark, start):
     feed = start(lifecycle.track_status_changes)
     feed.send(seen(1, 0, status="abierto"), seen(2, 1, status="abierto"), seen(3, 2, status="?"))
     closed, reopened = seen(5, 4.5), seen(6, 4.5, status="abierto")
-    feed.send(seen(4, 3, status="abierto"), closed, reopened, crash_after="updates")
+    feed.send(seen(4, 3, status="abierto"), closed, reopened, crash_after="current")
     found = by_key(lifecycle.status_history(spark, feed.out_dir).read_all(), "row_id")
     assert {n: (row["hours_in_status"], row["is_reopening"]) for n, row in found.items()} == {
         5: (4.5, False),
@@ -142,9 +152,69 @@ def test_compaction_changes_neither_the_table_nor_its_past(spark, tmp_path):
     def ranks(table):
         return {key: row["rank"] for key, row in by_key(table, "key").items()}
 
-    table = UpsertTable(spark, str(tmp_path), "key", ["rank"], compact_every=2)
+    table = UpsertTable(spark, str(tmp_path), "updates", "key", ["rank"], compact_every=2)
     for number, batch in enumerate([rows(("a", 2), ("b", 1)), rows(("a", 1)), rows(("b", 3), ("c", 1))]):
         table.upsert(batch, number)
     assert ranks(table.read()) == {"a": 2, "b": 3, "c": 1}
     assert not any("updates/batch=0" in path for path in table.read().inputFiles())
     assert ranks(table.held_for(rows(("b", 0), ("c", 0)), batch=2)) == {"b": 1}
+
+
+def test_a_small_batch_reads_neither_all_state_nor_every_past_batch(spark, tmp_path, monkeypatch):
+    keys = spark.range(0, 20 * RUN_OF_KEYS, RUN_OF_KEYS).toDF("key")
+    table = UpsertTable(spark, str(tmp_path), "state", "key", ["key"], compact_every=3)
+    for number in range(4):
+        table.upsert(keys.limit(1) if number else keys, number)
+    probed, has = [], BatchFolder.has
+    monkeypatch.setattr(BatchFolder, "has", lambda batches, number: probed.append(number) or has(batches, number))
+    held = table.held_for(keys.where(f"key = {5 * RUN_OF_KEYS}"), batch=4)
+    assert {Path(file).parent.name for file in held.inputFiles()} == {"bucket=5", "batch=3"}
+    assert (held.count(), probed) == (1, [3])
+
+
+# Each stream, and how to read its result.
+STREAMS = {
+    ingest.load_deliveries: lambda *output: BronzeTable(*output).ledger(),
+    ingest.drop_resends: lambda *output: ingest.passed_lines(*output).read_all(),
+    counters.count_intake: lambda *output: counters.published_counts(*output).read_latest(),
+    counters.log_quality: lambda *output: counters.published_counts(*output).read_latest(),
+    lifecycle.raise_sla_alerts: lambda *output: lifecycle.raised_alerts(*output).read_all(),
+    lifecycle.track_status_changes: lambda *output: lifecycle.status_history(*output).read_all(),
+    upserts.maintain_silver: lambda *output: upserts.current_requests(*output).read(),
+    upserts.maintain_monthly_kpis: lambda *output: upserts.published_figures(*output).read_latest(),
+}
+
+
+@pytest.fixture(scope="module")
+def with_and_without_empty_batches(spark, frame, tmp_path_factory):
+    """Each stream's result from all rows at once, and from two batches with empty ones around and between."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    offices = load_offices(session, write_tables(tmp_path_factory.mktemp("offices"), raw_offices=OFFICES))
+    opened = [raw_request(number, status="abierto") for number in (1, 2)]
+    lines = [*opened, raw_request(3, 80), {**opened[0], "row_id": 4, "received_at": START + timedelta(hours=90)}]
+    lines.append(raw_request(5, 100, request_id="REQ-0002"))
+    files = [delivery(number, csv_text([line])) for number, line in zip([1, 2, 3, 3, 4], lines)]
+
+    def run(job, cuts, folder):
+        table, rows = ("request_files", files) if job is ingest.load_deliveries else ("raw_requests", lines)
+        stream = session.readStream.schema(frame(table, []).schema).parquet(str(folder), pathGlobFilter="*.rows")
+        directory = {"offices": offices} if "offices" in signature(job).parameters else {}
+        writer = job(stream, f"{folder}-out", **directory).trigger(availableNow=True)
+        for number, (start, end) in enumerate(pairwise(cuts)):
+            pq.write_table(arrow_table(table, rows[start:end]), folder / f"{number}.rows")
+            writer.start().awaitTermination()
+        return STREAMS[job](session, f"{folder}-out").toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            job: [pool.submit(run, job, cuts, tmp_path_factory.mktemp("feed")) for cuts in ([0, 5], [0, 0, 3, 3, 5, 5])]
+            for job in STREAMS
+        }
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_empty_batches_change_nothing(with_and_without_empty_batches, job):
+    at_once, interrupted = (run.result() for run in with_and_without_empty_batches[job])
+    assert at_once.num_rows > 0
+    assert_same_rows(interrupted, at_once)
