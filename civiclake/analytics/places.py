@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from civiclake.functions.geo import is_located, map_cell
 from civiclake.inputs import load_normalized
 from civiclake.operators.components import with_component
+from civiclake.operators.joins import lookup
 from civiclake.operators.proximity import count_earlier_neighbours
-from civiclake.plans.measures import breaches_sla, service_measures
+from civiclake.plans.measures import breaches_sla, measure_columns, measures_from_tallies, tally
 from civiclake.sources.scratch import materialize
 from civiclake.vocabulary import PLACE_FIELDS, UNKNOWN
 
@@ -25,36 +26,52 @@ SAME_INCIDENT_METRES = 100.0
 SAME_INCIDENT_DAYS = 2
 
 
-def _at_levels(requests: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Each request once per ``place_level``, with empty text for the places below that level."""
+def _at_levels(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Each row once per ``place_level``, with empty text for the places below that level."""
     level = F.col("place_level")
     path = {
         field: F.when(level.isin(*PLACE_LEVELS[:depth]), "").otherwise(F.col(field))
         for depth, field in enumerate(PLACE_FIELDS, start=1)
     }
-    return requests.withColumn("place_level", F.explode(F.lit(list(levels)))).withColumns(path)
+    return rows.withColumn("place_level", F.explode(F.lit(list(levels)))).withColumns(path)
 
 
 def roll_up_places(requests: DataFrame) -> DataFrame:
     """All measures for every district, province and department, and for the country."""
-    return service_measures(_at_levels(requests, PLACE_LEVELS), ["place_level", *PLACE_FIELDS])
+    tallies = _at_levels(tally(requests, PLACE_FIELDS), PLACE_LEVELS)
+    return measures_from_tallies(tallies, ["place_level", *PLACE_FIELDS])
 
 
 def rank_places(requests: DataFrame) -> DataFrame:
-    """Rank each level's places by volume, overall and among those with the same parent."""
-    keys = ["place_level", *PLACE_FIELDS]
-    measures = ["total_requests", "sla_breach_rate"]
-    places = service_measures(_at_levels(requests, PLACE_FIELDS), keys, measures)
+    """Rank each level's places by volume, overall and among those with the same parent.
+
+    The windows see one row per distinct volume, of which there are at most about the square root of
+    the number of requests, however many places free text has made up.
+    """
+    counts = ("total_requests", "sla_breach_count")
+    districts = requests.groupBy(*PLACE_FIELDS).agg(*measure_columns(*counts))
+    parent = F.struct(*(F.when(F.col("place_level") != field, F.col(field)).alias(field) for field in PLACE_FIELDS))
+    places = materialize(
+        _at_levels(districts, PLACE_FIELDS)
+        .groupBy("place_level", *PLACE_FIELDS)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("parent", parent)
+    )
     volume = F.col("total_requests")
-    parent = (F.when(F.col("place_level") != field, F.col(field)) for field in PLACE_FIELDS)
-    level, siblings = Window.partitionBy("place_level"), Window.partitionBy("place_level", *parent)
-    return places.select(
-        *keys,
-        volume,
-        (volume / F.sum(volume).over(level)).alias("request_share"),
-        "sla_breach_rate",
-        F.dense_rank().over(level.orderBy(volume.desc())).alias("overall_rank"),
-        F.dense_rank().over(siblings.orderBy(volume.desc())).alias("rank_in_parent"),
+    level, siblings = Window.partitionBy("place_level"), Window.partitionBy("place_level", "parent")
+    overall = places.groupBy("place_level", volume).count().withColumns(
+        {
+            "request_share": volume / F.sum(volume * F.col("count")).over(level),
+            "overall_rank": F.dense_rank().over(level.orderBy(volume.desc())),
+        }
+    )
+    among_siblings = places.select("place_level", "parent", volume).distinct()
+    among_siblings = among_siblings.withColumn("rank_in_parent", F.dense_rank().over(siblings.orderBy(volume.desc())))
+    ranked = lookup(places, overall, ["place_level", "total_requests"], PLACE_FIELDS)
+    return lookup(ranked, among_siblings, ["place_level", "parent", "total_requests"], PLACE_FIELDS).select(
+        *("place_level", *PLACE_FIELDS, "total_requests", "request_share"),
+        (F.col("sla_breach_count") / volume).alias("sla_breach_rate"),
+        *("overall_rank", "rank_in_parent"),
     )
 
 
@@ -100,7 +117,8 @@ def find_repeated_reports(
     usable = is_located() & F.isnotnull("created_at") & (F.col("subcategory") != UNKNOWN)
     events = requests.where(usable).select(
         F.col("request_id").alias("id"),
-        F.col("subcategory").alias("topic"),
+        # Subcategories can be long notes, which would otherwise travel through every join.
+        F.unhex(F.md5("subcategory")).alias("topic"),
         F.unix_date("created_at").alias("day"),
         "latitude",
         "longitude",

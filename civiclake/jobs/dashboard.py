@@ -15,21 +15,29 @@ from civiclake.plans.measures import MEASURES
 from civiclake.sources.scratch import scratch_folder
 from civiclake.sources.tables import read_stored_requests, read_table, write_csv, write_table
 
+# Each panel, and the cells that it needs of some views.
 PANELS = {
-    "cards": dashboard.cards,
-    "trends": dashboard.trends,
-    "breakdowns": dashboard.breakdowns,
-    "facets": dashboard.facets,
-    "summary_table": dashboard.summary_table,
+    "cards": (dashboard.cards, dashboard.reach_of),
+    "trends": (dashboard.trends, partial(dashboard.reach_of, monthly_only=True)),
+    "breakdowns": (dashboard.breakdowns, dashboard.reach_of),
+    "facets": (dashboard.facets, partial(dashboard.reach_of, filters=dashboard.FIXED_FILTERS)),
+    "summary_table": (dashboard.summary_table, dashboard.reach_of),
 }
+# More views than this select nearly everything between them, so their filters are not worth pushing.
+MAX_PUSHED_VIEWS = 100
 
 
 def refresh_panels(gold_dir: str, views: DataFrame, panels_dir: str) -> DataFrame:
-    """Replace all panel tables from the published Gold table, and return the plotted numbers."""
-    gold = read_mart(views.sparkSession, gold_dir)
+    """Replace all panel tables from the published Gold table, and return the plotted numbers.
+
+    Each panel scans only its own columns, and only the periods and row groups that the views reach.
+    """
+    gold, listed = read_mart(views.sparkSession, gold_dir), views.take(MAX_PUSHED_VIEWS + 1)
 
     def write_panel(name: str) -> DataFrame:
-        return write_table(PANELS[name](gold, views).sortWithinPartitions("view_id"), panels_dir, name)
+        panel, reach = PANELS[name]
+        cells = gold.where(reach(listed)) if len(listed) <= MAX_PUSHED_VIEWS else gold
+        return write_table(panel(cells, views).sortWithinPartitions("view_id"), panels_dir, name)
 
     tables = side_by_side(views.sparkSession, *(partial(write_panel, name) for name in PANELS))
     written = dict(zip(PANELS, tables))

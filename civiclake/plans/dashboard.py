@@ -4,18 +4,18 @@ A view is a row with ``view_id``, ``show_lifetime`` and one list of chosen value
 or empty list chooses everything, and lifetime views ignore years and months.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.times import month_label, month_name, year_label
 from civiclake.operators.dedup import top_per_key
 from civiclake.operators.joins import lookup
 from civiclake.plans.gold import OFFICE_ATTRIBUTES, PERIOD, dimensions, in_both_grains, normalize
-from civiclake.plans.measures import ADDITIVE_MEASURES, MEASURES, service_measures
+from civiclake.plans.measures import ADDITIVE_MEASURES, MEASURES, measures_from_tallies, tally
 
 # Each Gold column that can be filtered, and the view's list for it.
 FILTER_LISTS = {
@@ -32,6 +32,7 @@ FILTER_LISTS = {
 PERIOD_FILTERS = ("year", "month")
 # The cascading filters, each narrowed by the choices before it.
 FACETS = (*PERIOD_FILTERS, "category", "channel", "status")
+FIXED_FILTERS = tuple(column for column in FILTER_LISTS if column not in FACETS)
 
 CARDS = ("total_requests", "closure_rate", "sla_breach_rate", "avg_resolution_hours", "avg_satisfaction")
 # Cards for these measures show a sum over the cells; any other card shows their mean.
@@ -47,16 +48,18 @@ BREAKDOWN_MEASURES = ("total_requests", "sla_breach_rate")
 SUMMARY_ROWS = 200
 
 
+def _choice(lifetime: bool, chosen: Mapping[str, Sequence[object] | None]) -> Column:
+    applied = {column: values for column, values in chosen.items() if not (lifetime and column in PERIOD_FILTERS)}
+    checks = (F.col(column).isin(list(values)) for column, values in applied.items() if values)
+    return reduce(and_, checks, F.col("is_lifetime") == int(lifetime))
+
+
 def slice_gold(gold: DataFrame, lifetime: bool = False, **chosen: Sequence[object]) -> DataFrame:
     """One grain of Gold under ad hoc filters, such as ``category=["obras"], year=[2024]``.
 
     The filters are plain predicates, so they prune partitions and reach the Parquet scan.
     """
-    rows = gold.where(F.col("is_lifetime") == int(lifetime))
-    for column, values in chosen.items():
-        if values and not (lifetime and column in PERIOD_FILTERS):
-            rows = rows.where(F.col(column).isin(list(values)))
-    return rows
+    return gold.where(_choice(lifetime, chosen))
 
 
 def _by_month(views: DataFrame, filters: Sequence[str], monthly_only: bool) -> DataFrame:
@@ -98,6 +101,20 @@ def _match(
     return paired.where(_passes(filters))
 
 
+def reach_of(views: Sequence[Row], filters: Sequence[str] = tuple(FILTER_LISTS), monthly_only: bool = False) -> Column:
+    """A plain predicate for the Gold cells that any of a few collected views selects under these filters.
+
+    Unlike the join with the views, it prunes partitions and reaches the Parquet scan.
+    """
+
+    def chosen_by(view: Row) -> Column:
+        lifetime = bool(view.show_lifetime)
+        applied = (column for column in filters if not (lifetime and column in PERIOD_FILTERS))
+        return _choice(lifetime and not monthly_only, {column: view[FILTER_LISTS[column]] for column in applied})
+
+    return reduce(or_, map(chosen_by, views), F.lit(False))
+
+
 def _for_every_view(figures: DataFrame, views: DataFrame) -> DataFrame:
     zeroed = [name for name in ADDITIVE_MEASURES if name in figures.columns]
     return views.select("view_id").join(figures, "view_id", "left").fillna(0, zeroed)
@@ -116,8 +133,9 @@ def cards(gold: DataFrame, views: DataFrame, measures: Sequence[str] = CARDS) ->
 
 def range_kpis(requests: DataFrame, views: DataFrame) -> DataFrame:
     """All measures over each view's requests themselves, so that every request weighs the same."""
-    chosen = _match(in_both_grains(normalize(requests)), views, spread_by=["request_id"])
-    return _for_every_view(service_measures(chosen, ["view_id"]), views)
+    tallies = tally(in_both_grains(normalize(requests)), list(FILTER_LISTS))
+    chosen = _match(tallies, views, spread_by=[*FILTER_LISTS, "resolution_hours"])
+    return _for_every_view(measures_from_tallies(chosen, ["view_id"]), views)
 
 
 def trends(gold: DataFrame, views: DataFrame) -> DataFrame:
@@ -160,9 +178,8 @@ def facets(gold: DataFrame, views: DataFrame) -> DataFrame:
         shown = reached & (F.col("is_lifetime") == 0) if facet in PERIOD_FILTERS else reached
         offered.append(F.when(shown, F.col(facet).cast("string")).alias(facet))
         reached &= _passes([facet])
-    fixed_filters = [column for column in FILTER_LISTS if column not in FACETS]
     options = (
-        _match(gold, views, fixed_filters)
+        _match(gold, views, FIXED_FILTERS)
         .select("view_id", *offered)
         .unpivot("view_id", list(FACETS), "facet", "option_value")
         .where(F.isnotnull("option_value"))

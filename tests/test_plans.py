@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from civiclake import catalog
 from civiclake.inputs import load_offices
-from civiclake.jobs.gold import gold_mart
+from civiclake.jobs.dashboard import refresh_panels
+from civiclake.jobs.gold import gold_mart, publish_gold
+from civiclake.jobs.silver import run_silver
 from civiclake.plans.dashboard import slice_gold
 from civiclake.plans.gold import build_mart
 from civiclake.plans.silver import build_silver
 from civiclake.sources import tables
 from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.scratch import materialize
+from tests.events import watching
+from tests.tables import stored_request
 
 JIT_LIMIT_BYTES = 8000
 
@@ -96,3 +100,28 @@ def test_only_a_table_that_cannot_be_split_is_spread(spark, monkeypatch):
     assert tables.spread_if_unsplit(split, "id") is split
     tasks = tables.spread_if_unsplit(whole, "id").select(F.spark_partition_id()).distinct()
     assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
+def test_the_silver_job_scans_the_raw_requests_once(spark, small_dir, tmp_path):
+    with watching(spark, tmp_path / "events") as activity:
+        run_silver(spark, small_dir, str(tmp_path / "silver"))
+    assert sum(plan.count("/raw_requests.parquet]") for plan in activity.plans) == 1
+
+
+def test_gold_shuffles_its_facts_once_with_all_eager_jobs(spark, medium_dir, tmp_path):
+    requests = tables.read_stored_requests(spark, medium_dir)
+    offices = materialize(load_offices(spark, medium_dir))
+    with watching(spark, tmp_path / "events") as activity:
+        cells = build_mart(requests, offices).toArrow().num_rows
+    assert cells <= activity.shuffled_rows < 1.01 * cells
+
+
+def test_a_one_month_view_prunes_the_published_gold(spark, frame, offices, tmp_path):
+    publish_gold(frame("stored_requests", [stored_request(1)]), offices, str(tmp_path))
+    views = frame("dashboard_views", [{"view_id": 1, "years": [2024], "months": [3], "districts": ["centro"]}])
+    with watching(spark, tmp_path / "events") as activity:
+        refresh_panels(str(tmp_path), views, str(tmp_path))
+    scans = [plan for plan in activity.plans if "/service_kpis.parquet]" in plan]
+    assert [bool(re.search(r"PushedFilters: .*EqualTo\(district,centro\)", plan)) for plan in scans] == [True] * 5
+    # The facets offer the other years and months too, so they alone read them.
+    assert sum(bool(re.search(r"PartitionFilters: .*\(year#\d+ = 2024\).*\(month#\d+ = 3\)", p)) for p in scans) == 4
