@@ -1,17 +1,23 @@
 """Holding senders to account: how much of what they deliver is lost, and where."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.numbers import total
+from civiclake.functions.text import digits_only, matches, present
 from civiclake.inputs import load_offices
 from civiclake.jobs.bronze import BronzeTable, ingest_deliveries
-from civiclake.operators.columns import union_all
+from civiclake.operators.columns import aggregate_by_name, union_all
+from civiclake.operators.dedup import surplus_rows
 from civiclake.plans.bronze import as_raw_requests
 from civiclake.plans.validation import check_requests
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
+from civiclake.sources.exports import field_names, normalize_headers, read_export
 from civiclake.sources.scratch import scratch_folder
 from civiclake.sources.tables import read_table
+from civiclake.vocabulary import OFFICE_FIELDS
 
 SENDER = ("source_system", "owner_team")
 FUNNEL = ("files", "refused_files", "quarantined_records", "rejected_records", "valid_records")
@@ -43,3 +49,41 @@ def sender_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each sender's delivered files survives loading and validation."""
     bronze = ingest_deliveries(read_table(spark, data_dir, "request_files"), scratch_folder(spark, "lake"))
     return score_senders(bronze, load_offices(spark, data_dir))
+
+
+def check_office_schema(delivered: DataFrame, policy: SilverPolicy = DEFAULT_SILVER) -> DataFrame:
+    """One row per expected or delivered column of an office export, with its verdict and counts."""
+    times_delivered = Counter(field_names(delivered))
+    names = list(dict.fromkeys([*OFFICE_FIELDS, *times_delivered]))
+    rows = normalize_headers(delivered)
+    is_malformed = {
+        "telefono_contacto": lambda text: F.length(digits_only(text)) < policy.office_phone_min_digits,
+        "email_contacto": lambda text: ~matches(text, policy.email_pattern),
+    }
+
+    def figures(name: str) -> list[Column]:
+        column = F.col(f"_{rows.columns.index(name)}") if name in rows.columns else F.lit(None)
+        value = present(column.cast("string"), policy.null_tokens)
+        malformed = F.count_if(is_malformed[name](value) if name in is_malformed else F.lit(False))
+        duplicates = surplus_rows(value) if name == "office_id" else F.lit(0).cast("long")
+        verdict = (
+            F.when(F.lit(name not in times_delivered), "absent")
+            .when(F.lit(name not in OFFICE_FIELDS), "unexpected")
+            .when(F.lit(times_delivered[name] > 1), "repeated")
+            .when(malformed + duplicates > 0, "dirty")
+        )
+        return [
+            verdict.otherwise("ok").alias("verdict"),
+            F.count(value).alias("present_count"),
+            F.count_if(value.isNull()).alias("missing_count"),
+            malformed.alias("malformed_count"),
+            duplicates.alias("duplicate_count"),
+        ]
+
+    numbered = rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))
+    return aggregate_by_name(numbered, "column_name", {name: figures(name) for name in names})
+
+
+def office_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The office export's columns, value formats and key, against the expected schema."""
+    return check_office_schema(read_export(spark, data_dir, "raw_offices", with_order=False))

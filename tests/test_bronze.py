@@ -13,9 +13,10 @@ from civiclake.jobs.bronze import (
     ingest_deliveries,
     ingest_landing,
 )
-from civiclake.jobs.silver import csv_files_to_silver, publish_traced_silver
+from civiclake.jobs.lineage import gold_lineage
+from civiclake.jobs.silver import csv_files_to_silver, publish_traced_silver, silver_extra_columns
 from civiclake.plans import bronze
-from civiclake.quality.deliveries import sender_quality_scorecard
+from civiclake.quality.deliveries import office_schema_check, sender_quality_scorecard
 from civiclake.sources import folders
 from civiclake.sources.tables import read_table
 from civiclake.streaming.ingest import load_deliveries, stream_file_ingest
@@ -185,3 +186,47 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path, monkeypatch)
         ingest()
     assert ingest() == ingest() == [("día 1+.csv", "REQ-0001"), ("second.csv", "REQ-0002")]
     assert file_states(landing) == delivered
+
+
+def test_every_delivered_file_has_a_ledger_row(spark, tmp_path):
+    landing, text = tmp_path / "landing", csv_text([raw_request(1)])
+    (landing / "old").mkdir(parents=True)
+    for name in ("a.csv", "B.CSV", "_c.csv", "d.xlsx"):
+        (landing / name).write_text(text)
+    (landing / "empty.csv").touch()
+    table = ingest_landing(spark, str(landing), str(tmp_path / "bronze"))
+    assert {row["file_name"]: (row["loaded_records"], row["reason"]) for row in records(table.ledger())} == {
+        "a.csv": (1, None),
+        "B.CSV": (1, None),
+        "_c.csv": (0, "hidden name"),
+        "d.xlsx": (0, "not a CSV file"),
+        "old": (0, "not a CSV file"),
+        "empty.csv": (0, "no header"),
+    }
+
+
+def test_added_columns_are_kept_on_request_and_count_towards_completeness(spark, tmp_path):
+    fuller = raw_request(1, zona=" Sur ", año="NULL", **{"a.b": "x=1"})
+    header = [*REQUEST_FIELDS, " Zona", "Año", "", "a.b"]
+    files = [delivery(1, csv_text([fuller], header)), delivery(2, csv_text([raw_request(1), raw_request(2)]))]
+    found = records(silver_extra_columns(spark, write_tables(tmp_path, request_files=files, raw_offices=OFFICES)))
+    assert sorted((row["file_id"], row["extra_values"]) for row in found) == [(1, "a.b=x=1;zona=Sur"), (2, "")]
+
+
+def test_gold_cells_lead_back_to_their_records(spark, tmp_path):
+    dirty = raw_request(2, channel="Web", cost_soles="-1", resolution_hours="", satisfaction_rating=" 4.0 ")
+    files = [delivery(1, csv_text([raw_request(1), raw_request(3, status="?"), dirty, raw_request(1)]))]
+    found = gold_lineage(spark, write_tables(tmp_path, request_files=files * 2, raw_offices=OFFICES))
+    traced = [("REQ-0001", 4, ""), ("REQ-0002", 3, "channel,cost_soles,resolution_hours")]
+    assert sorted(found.select("month", "cell_requests", "request_id", "record_no", "changed_fields").collect()) == [
+        (month, 2, *request) for month in (0, 3) for request in traced
+    ]
+
+
+def test_an_office_csv_with_a_drifted_header_is_reported(spark, tmp_path):
+    (tmp_path / "raw_offices.csv").write_text("Office ID,notas,office_id,office_name\nOF-1,x,,Sede\n")
+    found = office_schema_check(spark, str(tmp_path)).select("column_name", "verdict", "present_count")
+    assert set(found.collect()) == {
+        *[("office_id", "repeated", 1), ("notas", "unexpected", 1), ("office_name", "ok", 1)],
+        *((name, "absent", 0) for name in ("categoria_principal", "telefono_contacto", "email_contacto")),
+    }
