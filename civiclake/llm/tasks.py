@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -20,20 +21,25 @@ from civiclake.sources.scratch import application_folder
 CHUNK_BYTES = 2**21
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that tasks can import it."""
-    if spark.sparkContext in _supplied:
-        return
+def _zipped_package() -> bytes:
     package, content = Path(civiclake.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{application_folder(spark, 'package')}/civiclake-tasks.zip"
-    folders.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(folders.qualified(spark, path))
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks can import it."""
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            path = f"{application_folder(spark, 'package')}/civiclake-tasks.zip"
+            folders.write_bytes(spark, path, _zipped_package())
+            spark.sparkContext.addPyFile(folders.qualified(spark, path))
+            _supplied.add(spark.sparkContext)
 
 
 def valid_text(text: Column | str) -> Column:
