@@ -3,7 +3,8 @@
 Events of one topic, day and position form a site. Each site probes the grid cells around it. A
 sparse cell answers with its few sites; a crowded one answers with one bounding box, which is counted
 whole if it lies in range, dropped if it lies out of range, and only otherwise split into smaller
-cells. So a pile of events at one spot costs no more than one event.
+cells. So a pile of events at one spot costs no more than one event. What lies wholly before or after a
+site's events is summed as soon as it is found, so only a few rows per site are ever written.
 """
 
 import math
@@ -27,14 +28,21 @@ _POSITION = ["latitude", "longitude"]
 _SITE = ["topic", "day", *_POSITION]
 _CELL = ["topic", "box_day", "cell_y", "cell_x"]
 _BOX = ["topic", "day", "box"]
+_EVENT = ["topic", "day", "id"]
 # The number of events in a site or box, and their smallest and greatest id.
 _CONTENTS = ["events", "first", "last"]
+# A probing site, with the smallest and greatest id of its own.
+_PROBE = [*_SITE, "own_first", "own_last"]
 
 
 def _box(south: Column, north: Column, west: Column, east: Column) -> Column:
     return F.struct(south.alias("south"), north.alias("north"), west.alias("west"), east.alias("east"))
 
 
+def _joined_contents() -> list[Column]:
+    return [F.sum("events").alias("events"), F.min("first").alias("first"), F.max("last").alias("last")]
+
+
 def _each(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(first, last))
 
@@ -48,7 +56,7 @@ def _first_probes(sites: DataFrame, reach: float, days: int, side: float) -> Dat
         return _each(F.floor((centre - margin) / side), F.floor((centre + margin) / side))
 
     return (
-        sites.select(*_SITE)
+        sites.select(*_SITE, F.col("first").alias("own_first"), F.col("last").alias("own_last"))
         .withColumn("box_day", _each(F.col("day") - days, F.col("day")))
         .withColumn("cell_y", cells(latitude, reach))
         .withColumn("cell_x", cells(longitude, sideways))
@@ -63,7 +71,7 @@ def _finer_probes(undecided: DataFrame, side: float) -> DataFrame:
     return (
         spread.withColumn("cell_y", _each(F.floor(box.south / side), F.floor(box.north / side)))
         .withColumn("cell_x", _each(F.floor(box.west / side), F.floor(box.east / side)))
-        .select(*_SITE, "box_day", "cell_y", "cell_x", box.alias("within"))
+        .select(*_PROBE, "box_day", "cell_y", "cell_x", box.alias("within"))
     )
 
 
@@ -84,6 +92,14 @@ def _place(sites: DataFrame, cell: list[str], side: float, sparse_sites: int) ->
     return materialize(placed.withColumn("box", F.coalesce("crowd", point)))
 
 
+def _fold_settled(met: DataFrame) -> DataFrame:
+    """Sum a site's boxes in range whose events all precede its own, and those whose events all follow."""
+    all_before = (F.col("box_day") < F.col("day")) | (F.col("last") < F.col("own_first"))
+    is_settled = F.col("in_range") & (all_before | (F.col("first") > F.col("own_last")))
+    groups = met.groupBy(*_PROBE, "box_day", "in_range", F.when(~is_settled, F.col("box")).alias("box"), all_before)
+    return groups.agg(*_joined_contents()).select(*_PROBE, "box_day", "box", *_CONTENTS, "in_range")
+
+
 def _cover(
     sites: DataFrame, metres: float, days: int, sparse_sites: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -96,11 +112,9 @@ def _cover(
     covers, members = [], []
     while True:
         placed = _place(sites, cell, side, sparse_sites)
-        boxes = placed.groupBy(*cell, "box").agg(
-            F.sum("events").alias("events"), F.min("first").alias("first"), F.max("last").alias("last")
-        )
+        boxes = placed.groupBy(*cell, "box").agg(*_joined_contents())
         met = lookup(probes, boxes, cell, spread_by=_POSITION, how="inner").where(partly)
-        met = materialize(met.select(*_SITE, "box_day", "box", *_CONTENTS, wholly.alias("in_range")))
+        met = materialize(_fold_settled(met.withColumn("in_range", wholly)))
         covers.append(met.where("in_range").drop("in_range"))
         members.append(placed.select(*_SITE, "box"))
         undecided = met.where(~F.col("in_range"))
@@ -121,14 +135,14 @@ def _same_day_counts(events: DataFrame, covers: DataFrame, members: DataFrame) -
     all_before, some_before = F.col("last") < F.col("id"), F.col("first") < F.col("id")
 
     # An event amid a box's ids finds its place by being sorted, without weight, among the box's own.
-    shared = same_day.where(F.col("events") > 1)
+    shared = same_day.where((F.col("events") > 1) & F.isnotnull("box"))
     guests = with_boxes(shared).where(some_before & ~all_before).select(*_BOX, "id", F.lit(0).alias("weight"))
     visited = lookup(members, shared.select(*_BOX).distinct(), _BOX, _POSITION, "left_semi").distinct()
     hosts = with_boxes(visited).select(*_BOX, "id", F.lit(1).alias("weight"))
     queue = materialize(guests.unionByName(hosts))
     ranked = with_running_sum(queue, _BOX, ["id", "weight"], "weight")
-    partial = ranked.where(F.col("weight") == 0).select("id", F.col("sum_before").alias("events"))
-    return with_boxes(same_day).where(all_before).select("id", "events").unionByName(partial)
+    partial = ranked.where(F.col("weight") == 0).select(*_EVENT, F.col("sum_before").alias("events"))
+    return with_boxes(same_day).where(all_before).select(*_EVENT, "events").unionByName(partial)
 
 
 def count_earlier_neighbours(
@@ -141,7 +155,10 @@ def count_earlier_neighbours(
     Events that have such neighbours are returned with ``neighbours``, the ``earliest_id`` among
     them, and how many ``days_apart`` that one is.
     """
-    events = materialize(events)
+    # Within a topic and day, numbers stand in for the ids, since only they can be aggregated without sorting.
+    ranked = with_running_sum(materialize(events).withColumn("one", F.lit(1)), ["topic", "day"], ["id"], "one")
+    named = materialize(ranked.select(*_SITE, F.col("id").alias("name"), F.col("sum_before").alias("id")))
+    events = named.drop("name")
     sites = events.groupBy(*_SITE).agg(
         F.count("*").alias("events"), F.min("id").alias("first"), F.max("id").alias("last")
     )
@@ -155,16 +172,16 @@ def count_earlier_neighbours(
         )
         .where(F.col("in_reach") > 1)
     )
-    same_day = _same_day_counts(events, covers, members).groupBy("id")
-    return (
-        lookup(events, around, _SITE, spread_by=["id"], how="inner")
-        .join(same_day.agg(F.sum("events").alias("same_day")), "id", "left")
+    same_day = _same_day_counts(events, covers, members).groupBy(*_EVENT)
+    counted = materialize(
+        lookup(named, around, _SITE, spread_by=["id"], how="inner")
+        .join(same_day.agg(F.sum("events").alias("same_day")), _EVENT, "left")
         .fillna(0, ["earlier_days", "same_day"])
-        .select(
-            "id",
-            (F.col("earlier_days") + F.col("same_day")).alias("neighbours"),
-            F.col("earliest.first").alias("earliest_id"),
-            (F.col("day") - F.col("earliest.box_day")).alias("days_apart"),
-        )
+        .select("topic", "day", "name", "earliest", (F.col("earlier_days") + F.col("same_day")).alias("neighbours"))
         .where(F.col("neighbours") > 0)
     )
+    as_earliest = F.struct(F.col("day").alias("box_day"), F.col("id").alias("first")).alias("earliest")
+    names = named.select("topic", as_earliest, F.col("name").alias("earliest_id"))
+    days_apart = (F.col("day") - F.col("earliest.box_day")).alias("days_apart")
+    found = lookup(counted, names, ["topic", "earliest"], spread_by=["name"])
+    return found.select(F.col("name").alias("id"), "neighbours", "earliest_id", days_apart)
