@@ -1,6 +1,7 @@
 """File operations on whatever storage the session reaches: HDFS, object stores or local disk."""
 
 import json
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,14 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """How many row groups a Parquet file has, from its footer."""
+    files = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file = files.fromPath(_locate(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(_java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, path)

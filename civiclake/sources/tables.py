@@ -1,11 +1,9 @@
 """Tables in folders: Parquet and CSV readers and writers."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civiclake.sources import folders
@@ -87,12 +85,12 @@ def spread_if_unsplit(table: DataFrame, key: str) -> DataFrame:
     Single-machine tools often write a whole table as one Parquet row group, which Spark cannot
     split. Any table in several files or row groups is returned as it is.
     """
-    sizes = list(islice(file_sizes(table), 2))
-    if len(sizes) != 1 or sizes[0] < MIN_SPREAD_BYTES:
+    spark, files = table.sparkSession, table.inputFiles()
+    if len(files) != 1 or sum(file_sizes(table)) < MIN_SPREAD_BYTES:
         return table
-    if table.select(F.spark_partition_id()).distinct().count() > 1:
+    if folders.row_group_count(spark, unquote(files[0])) > 1:
         return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
+    return table.repartition(spark.sparkContext.defaultParallelism, key)
 
 
 def read_stored_requests(spark: SparkSession, folder: str) -> DataFrame:
