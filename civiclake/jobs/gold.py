@@ -10,6 +10,7 @@ from civiclake.inputs import load_offices, load_silver
 from civiclake.jobs import silver
 from civiclake.jobs.concurrency import side_by_side
 from civiclake.jobs.history import RequestStore, open_store, upsert
+from civiclake.operators.columns import union_all
 from civiclake.operators.joins import join_groups, rows_in_groups
 from civiclake.plans.gold import (
     PERIOD,
@@ -150,8 +151,13 @@ def _stage_refresh(
     unchanged = join_groups(published, touched, keys, "left_anti")
     staged = edition.stage(release, summarize_cells(placed, offices, policy).unionByName(unchanged))
     expected = unchanged.select("total_requests").union(placed.agg(F.count("request_id")))
-    sums = (cells.agg(total("total_requests")).first for cells in (expected, staged))
-    require_equal("requests of the refreshed cells", *side_by_side(store.spark, *sums))
+    checks = [cells.agg(total("total_requests")).first for cells in (expected, staged)]
+    if since == 0:
+        # The first refresh from a store also makes sure that Gold was published from the same requests.
+        withdrawn = published.withColumn("total_requests", -F.col("total_requests"))
+        refreshed = union_all([read_mart(store.spark, gold_dir), withdrawn, staged])
+        checks.append(lambda: check_totals(refreshed, store.read_latest(), policy))
+    require_equal("requests of the refreshed cells", *side_by_side(store.spark, *checks)[:2])
     release.parts.extend([*(f"{MART}.parquet/{partition}" for partition in partitions), _EDITION])
 
 

@@ -73,6 +73,14 @@ def test_a_small_merge_leaves_most_files_and_keeps_the_published_policy(frame, o
         assert 0.75 < len(states.items() & file_states(folder).items()) / len(states) < 1
 
 
+def test_gold_is_not_refreshed_from_the_store_of_other_requests(frame, offices, tmp_path):
+    gold.publish_gold(frame("stored_requests", [stored_request(1, category="rentas")]), offices, str(tmp_path / "gold"))
+    store = open_store(frame("stored_requests", []), str(tmp_path / "store"))
+    upsert(store, frame("stored_requests", [stored_request(2)]))
+    with pytest.raises(gold.LayerMismatchError):
+        gold.refresh_gold(store, offices, str(tmp_path / "gold"))
+
+
 def test_monthly_restatements_continue_from_the_published_table(spark, frame, offices, tmp_path):
     march, april, lake = date(2024, 3, 31), date(2024, 4, 30), str(tmp_path)
     stored = frame("stored_requests", [stored_request(1)])
