@@ -29,6 +29,12 @@ def bounded_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     return thinned.orderBy(drawn, "doc_id").limit(max_rows)
 
 
+def by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi, anti or inner join with a table of ``doc_id``, which leaves the columns of ``docs`` as they are."""
+    nested = docs.select("doc_id", F.struct("*").alias("row"))
+    return lookup(nested, ids, ["doc_id"], ["row.text"], how).select("row.*")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share an id, one with the smallest text. Rows without an id are left out.
 
@@ -39,9 +45,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if not repeated.count():
         return docs
     repeated = materialize(repeated)
-    single, versions = (lookup(docs, repeated, ["doc_id"], ["text"], how) for how in ("left_anti", "left_semi"))
+    single, versions = (by_ids(docs, repeated, how) for how in ("left_anti", "left_semi"))
     chosen = versions.groupBy("doc_id").agg(F.min_by(F.struct("*"), valid_text("text")).alias("row"))
-    return single.unionByName(chosen.select("row.*")).select(*docs.columns)
+    return single.union(chosen.select("row.*"))
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:

@@ -17,11 +17,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.documents import one_row_per_id
+from civiclake.llm.documents import by_ids, one_row_per_id
 from civiclake.llm.set_join import SetJoin
 from civiclake.llm.set_ordering import TOKEN_BITS, min_overlap
 from civiclake.llm.words import Hashes, combine, hash_words
-from civiclake.operators.joins import lookup
 from civiclake.sources.scratch import materialize
 from civiclake.sources.tables import read_table
 
@@ -106,7 +105,7 @@ def drop_near_duplicates(
     """One row of each of the ``jaccard_components``, that with the smallest id, with all its columns."""
     components = jaccard_components(docs, shingle_words, threshold)
     copies = materialize(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return lookup(one_row_per_id(docs), copies, ["doc_id"], ["doc_id"], "left_anti").select(*docs.columns)
+    return by_ids(one_row_per_id(docs), copies, "left_anti")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

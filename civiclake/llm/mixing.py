@@ -16,9 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.documents import draw, one_row_per_id
+from civiclake.llm.documents import by_ids, draw, one_row_per_id
 from civiclake.llm.domains import fit_domains
-from civiclake.operators.joins import lookup
 from civiclake.sources.scratch import materialize, release
 from civiclake.sources.tables import read_table
 
@@ -112,7 +111,9 @@ def fit_rates(memberships: DataFrame, mixture: Mixture) -> FittedRates:
 def fit_mixture(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> FittedRates:
     """Learn the domains from ``labels`` (``doc_id``, ``domain``), classify all documents and fit their rates.
 
-    ``fit_domains``, ``DomainClassifier.memberships`` and ``fit_rates`` say how odd rows are treated.
+    Texts of any length are read whole. A null or empty one has no tokens and the prior posteriors, and
+    equal texts get equal rates. Rows that share an id are one document, with the smallest of their texts.
+    Rows without an id, labels without a known domain and other columns are ignored. No rows give no rows.
     """
     return fit_rates(fit_domains(docs, labels, list(mixture.weights)).memberships(docs), mixture)
 
@@ -120,7 +121,7 @@ def fit_mixture(docs: DataFrame, labels: DataFrame, mixture: Mixture) -> FittedR
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Each document as many times as its ``copies`` say, with all its columns."""
     uses = materialize(rates.select(F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id")))
-    return lookup(one_row_per_id(docs), uses, ["doc_id"], ["doc_id"], "inner").select(*docs.columns)
+    return by_ids(one_row_per_id(docs), uses, "inner")
 
 
 def read_language_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,8 +104,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = numbered("a", 50), numbered("b", 50)
     rows = [(3, text), (3, text), (2, f"{text} more"), (4, other), (4, "zzz"), (5, other)]
     rows += [(None, "x"), (6, None), (7, "")]
-    kept = jaccard.drop_near_duplicates(with_clashing(documents(spark, rows), "component_id"))
-    assert sorted(kept.collect()) == [(*row, "clash") for row in [(2, f"{text} more"), (4, other), (6, None), (7, "")]]
+    kept = jaccard.drop_near_duplicates(with_clashing(documents(spark, rows), "component_id", "row", "a.b"))
+    expected = [(2, f"{text} more"), (4, other), (6, None), (7, "")]
+    assert sorted(kept.collect()) == [(*row, *["clash"] * 3) for row in expected]
 
 
 def test_an_empty_table_and_an_impossible_threshold(spark):
