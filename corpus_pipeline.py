@@ -1,7 +1,9 @@
 """From raw documents to a packed training set: filter, deduplicate, mix and pack.
 
 Every stage takes the session, what the stage before it kept, and the folder of input tables, from
-which it reads labels. All but the last return rows of the ``documents`` table.
+which it reads labels. All but the last return rows of the ``documents`` table, with any further columns
+unchanged. Every stage reads texts of any length whole, takes a null text as empty, and gives no rows
+for no rows.
 """
 
 import argparse
@@ -16,24 +18,28 @@ from civiclake.sources.tables import read_table, table_path, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop short, repetitive and junk texts. Each row is judged alone, and a value on a limit passes."""
     return quality.keep_good(docs, quality.read_trusted(spark, sf_dir))
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts that score 0.5 or more under a model of these documents. Each row is judged alone."""
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, toxicity.read_training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row, that with the smallest id, of each group of near copies. Rows without an id go."""
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the plentiful languages. Repeating the scarce ones would undo the stage before."""
+    """Thin out the plentiful languages. No id stays more than once, which would undo the stage before."""
     mixture = mixing.Mixture(mixing.LANGUAGE_WEIGHTS, max_rate=1.0)
     return mixing.resample(docs, mixing.fit_mixture(docs, mixing.read_language_labels(spark, sf_dir), mixture).rates)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place the pieces of every row in sequences. An empty text is one piece with just its end token."""
     return packing.packing_manifest(docs)
 
 
