@@ -12,63 +12,59 @@ import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
 # One step covers at most this share of what is left of any of its lengths.
-STEP = 0.5
+STEP = 0.25
 # A length's price is multiplied by its remaining share to this power.
-PRICE_ELASTICITY = 0.02
+PRICE_ELASTICITY = 0.01
 # The knapsack's answer is within this share of the dearest.
 PRICING_TOLERANCE = 4e-4
 ROUNDING_TRIALS = 8
 
-_LENGTHS_BETWEEN_BOUNDS = 8
 
+class Knapsack:
+    """An unbounded knapsack whose ``prices``, indexed by length from 0 to the capacity, only ever fall.
 
-def _may_improve(best: np.ndarray, lengths: np.ndarray, prices: np.ndarray) -> np.ndarray:
-    """Which lengths could beat the table, even if all that joined them paid the top price per token."""
-    filler = np.arange(len(best)) * (prices / lengths).max(initial=0)
-    ceiling = np.maximum.accumulate(best - filler) + filler
-    return (prices > best[lengths]) & (prices + ceiling[-1 - lengths] > best[-1] * (1 + PRICING_TOLERANCE))
-
-
-def dearest_configuration(prices: np.ndarray) -> Configuration:
-    """Unbounded knapsack: the lengths of greatest total price that fit, longest first.
-
-    ``prices`` is indexed by length, from 0 to the capacity. Lengths enter the table in order of price
-    per token, each time with the one that completes it best, so that bounds soon rule out the others.
+    The dynamic program's table gives the greatest price that fits each room. Once prices have fallen,
+    its entries are still upper bounds, so only those that an answer passes through are computed again.
+    A length without a price stands for empty space.
     """
-    waiting = np.flatnonzero(prices > 0)
-    waiting = waiting[np.argsort(waiting / prices[waiting], kind="stable")]
-    # For each room, the greatest price of what fits in it.
-    best, entered = np.zeros(len(prices)), []
-    while len(waiting):
-        enters = np.arange(len(waiting)) < _LENGTHS_BETWEEN_BOUNDS
-        enters[(prices[waiting] + best[-1 - waiting]).argmax()] = True
-        for length in waiting[enters].tolist():
-            entered.append(length)
-            span, price = length, prices[length]
-            while span < len(best):
-                np.maximum(best[span:], best[:-span] + price, out=best[span:])
-                span, price = 2 * span, 2 * price
-        waiting = waiting[~enters]
-        waiting = waiting[_may_improve(best, waiting, prices[waiting])]
-    chosen, room, options = [], len(best) - 1, np.array(entered, int)
-    while len(options := options[options <= room]):
-        chosen.append(int(options[(prices[options] + best[room - options]).argmax()]))
-        room -= chosen[-1]
-    return tuple(sorted(chosen, reverse=True))
+
+    def __init__(self, prices: np.ndarray):
+        self.prices, self._best = prices, np.zeros(len(prices))
+        for room in range(1, len(prices)):
+            self._update(room)
+
+    def _update(self, room: int) -> int:
+        """Apply the recurrence to one entry, and return the room that its best first length leaves."""
+        options = self._best[:room] + self.prices[room:0:-1]
+        rest = int(options.argmax())
+        self._best[room] = options[rest]
+        return rest
+
+    def dearest(self) -> Configuration:
+        """The lengths of greatest total price that fit, longest first."""
+        while True:
+            rooms = [len(self.prices) - 1]
+            while rooms[-1]:
+                rooms.append(self._update(rooms[-1]))
+            lengths = [room - rest for room, rest in pairwise(rooms) if self.prices[room - rest]]
+            if sum(map(self.prices.item, lengths)) >= (1 - PRICING_TOLERANCE) * self._best[-1]:
+                return tuple(sorted(lengths, reverse=True))
+            for room in reversed(rooms[1:-1]):
+                self._update(room)
 
 
 def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
     """Fractional uses of configurations that cover ``demand``, in the order of their discovery."""
-    left = demand.astype(float)
-    prices = np.arange(len(demand)) * (left > 0).astype(float)
-    uses = defaultdict(float)
-    while configuration := dearest_configuration(prices):
+    knapsack = Knapsack(np.arange(len(demand), dtype=float) * (demand > 0))
+    left, uses = demand.tolist(), defaultdict(float)
+    while configuration := knapsack.dearest():
         counts = Counter(configuration)
         possible = min(left[length] / count for length, count in counts.items())
         amount = max(STEP * possible, min(possible, 1))
@@ -76,7 +72,7 @@ def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
         for length, count in counts.items():
             remaining_share = 1 - amount / (left[length] / count)
             left[length] *= remaining_share
-            prices[length] *= remaining_share**PRICE_ELASTICITY
+            knapsack.prices[length] *= remaining_share**PRICE_ELASTICITY
     return uses
 
 
