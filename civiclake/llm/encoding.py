@@ -1,10 +1,11 @@
-"""Token ids under a byte-level BPE tokenizer, encoding each distinct word only once.
+"""Token ids under a byte-level BPE tokenizer, encoding each distinct word of a batch only once.
 
 Such a tokenizer splits text into pre-tokens and encodes each on its own. A space that is followed by
 anything but whitespace always begins a pre-token. Text can therefore be cut before these spaces into
 words whose ids, joined, are exactly those of the whole.
 """
 
+import json
 import os
 from collections.abc import Callable, Sequence
 from functools import lru_cache
@@ -13,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -21,9 +23,12 @@ from civiclake.llm.words import bounds_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 500_000
 
-_WORDS_PER_CALL = 1000
+_LONGEST_PLAIN_WORD = 1000
+# The UTF-8 forms of Latin, Greek and Cyrillic characters have no greater byte.
+_LAST_PLAIN_BYTE = 0xD3
+# The pattern by which byte-level BPE tokenizers split text.
+_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes with which the UTF-8 form of a whitespace or control character can begin.
 _MAY_BEGIN_WHITESPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -42,8 +47,38 @@ class Encoded(NamedTuple):
         return self.word_ids[self.text_words]
 
 
+def _quick_merger(model: dict) -> tiktoken.Encoding | None:
+    """The same merges in ``tiktoken``, which is several times faster, if the ids follow their order."""
+    merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged_ids != list(range(256, 256 + len(merged_ids))):
+        return None
+    # Byte-level vocabularies spell printable bytes as themselves, and the others from U+0100 upwards.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    to_bytes, last_id = dict(enumerate(hidden, start=256)), 255 + len(merged_ids)
+    ranks = {token.translate(to_bytes).encode("latin-1"): n for token, n in model["vocab"].items() if n <= last_id}
+    return tiktoken.Encoding("byte-level", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _contents(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of an unsliced array, and the bounds of its values among them."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1)
+    return np.frombuffer(data, np.uint8, bounds[-1]), bounds
+
+
+def _is_plain(words: pa.BinaryArray) -> np.ndarray:
+    """Which words can follow any other without merging into it, and are safe with ``_quick_merger``.
+
+    The two libraries know different versions of Unicode, so they are sure to agree only on old scripts.
+    """
+    data, bounds = _contents(words)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    begins_at_cut = (lengths > 1) & (data[starts] == ord(" ")) & ~_MAY_BEGIN_WHITESPACE[data[starts + (lengths > 1)]]
+    return begins_at_cut & (lengths <= _LONGEST_PLAIN_WORD) & (np.maximum.reduceat(data, starts) <= _LAST_PLAIN_BYTE)
+
+
 class Encoder:
-    """A tokenizer with a bounded memory of words. The strings of special tokens are ordinary text."""
+    """A tokenizer for many texts at a time. The strings of special tokens are ordinary text."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -54,26 +89,21 @@ class Encoder:
         splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
         if not splits_words or splitter.add_prefix_space or self._tokenizer.normalizer:
             raise ValueError("the tokenizer must be a byte-level BPE that leaves the text as it is")
-        vocabulary = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token or "") for token in vocabulary])
-        self._known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        texts = [word.decode() for word in words]
-        (encoding,) = self._tokenizer.encode_batch_fast([texts], True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words))))
-        self._known.update(zip(words, binary_array(ids, bounds).to_numpy(zero_copy_only=False)))
-
-    def _ids_of(self, words: Sequence[bytes]) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            # Common words are met early, so the later half is the one to forget.
-            for _ in range(len(self._known) - MAX_REMEMBERED_WORDS // 2):
-                self._known.popitem()
-        unknown = [word for word in words if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return list(map(self._known.__getitem__, words))
+        model = json.loads(definition)["model"]
+        self._quick = _quick_merger(model)
+        self._token_bytes = np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(int)
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each word, as bytes."""
+        is_plain = _is_plain(words) & (self._quick is not None)
+        others = words.filter(~is_plain).cast(pa.string()).to_pylist()
+        ids = np.array(self._tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False).ids, ID_TYPE)
+        if is_plain.any():
+            plain_text = _contents(words.filter(is_plain))[0].tobytes().decode()
+            ids = np.concatenate((ids, self._quick.encode_to_numpy(plain_text)))
+        order = np.argsort(is_plain, kind="stable")
+        word_bytes = bounds_of(np.diff(_contents(words)[1])[order])
+        return binary_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bytes)).take(np.argsort(order))
 
     def encode(self, texts: Sequence[bytes]) -> Encoded:
         """Encode UTF-8 texts, each on its own, without adding special tokens."""
@@ -84,11 +114,9 @@ class Encoder:
         is_bound[text_bytes] = True
         word_bytes = np.flatnonzero(is_bound)
         words = binary_array(data, word_bytes).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False))
-        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(words.indices).buffers()
-        word_ids = np.frombuffer(offsets, np.int64, len(word_bytes)) // ID_TYPE.itemsize
-        all_ids = np.frombuffer(ids, ID_TYPE, word_ids[-1])
-        return Encoded(all_ids, word_bytes, word_ids, np.searchsorted(word_bytes, text_bytes))
+        ids, id_bytes = _contents(self._encode_words(words.dictionary).take(words.indices))
+        word_ids = id_bytes.astype(np.int64) // ID_TYPE.itemsize
+        return Encoded(ids.view(ID_TYPE), word_bytes, word_ids, np.searchsorted(word_bytes, text_bytes))
 
     def decode(self, ids: np.ndarray) -> str:
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
@@ -96,8 +124,6 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _load(definition: str) -> Encoder:
-    # A task has one core, so the tokenizer should not start threads of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 

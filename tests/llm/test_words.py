@@ -59,10 +59,8 @@ def test_both_merging_libraries_class_every_character_alike():
     assert_encoded_like_whole_texts([f"a{c}'s 1{c}'s !{c}'s  {c}{c} " for c in map(chr, range(0x600))])
 
 
-def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_REMEMBERED_WORDS", 4)
-    for _ in range(2):
-        assert_encoded_like_whole_texts(ODD_TEXTS[1:])
+def test_odd_texts_are_encoded_like_whole_ones():
+    assert_encoded_like_whole_texts([*ODD_TEXTS[1:], " ".join(ODD_TEXTS[1:])])
 
 
 def test_a_tokenizer_that_cannot_be_cut_at_spaces_is_refused():
