@@ -24,6 +24,7 @@ Scheme = Callable[[Sequence[int], int, Fraction], Mapping[int, int]]
 
 # Sets under one key are compared in tiles of about this many by this many, which spread over tasks.
 _TILE_SETS = 2000
+_PARTNERS_PER_PIECE = 250
 _SETS_PER_BATCH = 500
 
 
@@ -82,13 +83,17 @@ class SetJoin:
         return self._suffices((one["shared"] + other["shared"] - sum(map(F.bit_count, flipped))) / 2, one, other)
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        """Of the pairs of set ids, the similar ones. Only the second id is expected to be common."""
+        """Of the pairs of set ids, the similar ones. A second id with many partners is dealt in pieces."""
         one, other = F.col("one"), F.col("other")
         contents = self.sets.select("set_id", F.struct("size", "tokens"))
-        pairs = materialize(candidates.toDF("set_id", "other_id").distinct())
-        # Adaptive execution splits the partitions of a set with very many partners.
-        loaded = pairs.join(contents.toDF("set_id", "one").hint("merge"), "set_id")
-        loaded = loaded.join(contents.toDF("other_id", "other").hint("merge"), "other_id")
+        pairs = candidates.toDF("set_id", "other_id").distinct()
+        pieces = pairs.groupBy("other_id").agg(F.ceil(F.count("*") / _PARTNERS_PER_PIECE).alias("piece"))
+        dealt = materialize(pairs.join(pieces, "other_id").withColumn("piece", F.pmod(F.xxhash64("set_id"), "piece")))
+        wanted = dealt.select("other_id", "piece").distinct()
+        loaded = lookup(contents.toDF("set_id", "one"), dealt, ["set_id"], ["set_id"], "inner").join(
+            lookup(contents.toDF("other_id", "other"), wanted, ["other_id"], ["other_id"], "inner").hint("merge"),
+            ["other_id", "piece"],
+        )
         overlap = F.size(F.array_intersect(one["tokens"], other["tokens"])).cast("long")
         similarity = (overlap / (one["size"] + other["size"] - overlap)).alias("similarity")
         return loaded.where(self._suffices(overlap, one, other)).select("set_id", "other_id", similarity)
