@@ -47,15 +47,20 @@ class Encoded(NamedTuple):
         return self.word_ids[self.text_words]
 
 
-def _quick_merger(model: dict) -> tiktoken.Encoding | None:
+def _spellings(model: dict) -> list[bytes]:
+    """The bytes of every token, by id."""
+    # Byte-level vocabularies spell printable bytes as themselves, and the others from U+0100 upwards.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    to_bytes, tokens = dict(enumerate(hidden, start=256)), {number: token for token, number in model["vocab"].items()}
+    return [tokens.get(number, "").translate(to_bytes).encode("latin-1") for number in range(max(tokens) + 1)]
+
+
+def _quick_merger(model: dict, spellings: Sequence[bytes]) -> tiktoken.Encoding | None:
     """The same merges in ``tiktoken``, which is several times faster, if the ids follow their order."""
     merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     if merged_ids != list(range(256, 256 + len(merged_ids))):
         return None
-    # Byte-level vocabularies spell printable bytes as themselves, and the others from U+0100 upwards.
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    to_bytes, last_id = dict(enumerate(hidden, start=256)), 255 + len(merged_ids)
-    ranks = {token.translate(to_bytes).encode("latin-1"): n for token, n in model["vocab"].items() if n <= last_id}
+    ranks = dict(zip(spellings, range(256 + len(merged_ids))))
     return tiktoken.Encoding("byte-level", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -90,8 +95,9 @@ class Encoder:
         if not splits_words or splitter.add_prefix_space or self._tokenizer.normalizer:
             raise ValueError("the tokenizer must be a byte-level BPE that leaves the text as it is")
         model = json.loads(definition)["model"]
-        self._quick = _quick_merger(model)
-        self._token_bytes = np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(int)
+        spellings = _spellings(model)
+        self._quick = _quick_merger(model, spellings)
+        self._spellings, self._token_bytes = np.array(spellings, object), np.array(list(map(len, spellings)))
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of each word, as bytes."""
@@ -119,7 +125,7 @@ class Encoder:
         return Encoded(ids.view(ID_TYPE), word_bytes, word_ids, np.searchsorted(word_bytes, text_bytes))
 
     def decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(self._spellings[ids].tolist()).decode(errors="replace")
 
 
 @lru_cache(maxsize=1)
