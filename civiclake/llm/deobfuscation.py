@@ -27,7 +27,7 @@ from civiclake.llm.character_model import (
     grams_of,
     symbols_of,
 )
-from civiclake.llm.tasks import ship_package, text_chunks, text_function, valid_text
+from civiclake.llm.tasks import prepare_tasks, text_chunks, text_function, valid_text
 from civiclake.llm.words import bounds_of
 
 # What is written, and the letters that it may stand for: leetspeak, then Cyrillic and Greek twins.
@@ -55,7 +55,7 @@ SPACE_PRICE = 8.0
 
 # What a repeat or a space and its context must cost beyond the price to be suspect.
 _ORDINARY_COST = 5.0
-_REMEMBERED_STRETCHES = 2**17
+_REMEMBERED_STRETCHES = 2**16
 _LONGEST_REMEMBERED = 32
 _LONGEST_LOOK_ALIKE = max(map(len, LOOK_ALIKES))
 _FILLER, _LOOK_ALIKE = 1, 2
@@ -193,7 +193,7 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"gram": seen, "occurrences": counts[seen]})
 
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     by_task = docs.select(valid_text("text").alias("text")).mapInArrow(count, "gram long, occurrences long")
     grams, occurrences = by_task.groupBy("gram").agg(F.sum("occurrences")).toArrow().columns
     return CharacterModel.from_counts(np.bincount(grams, occurrences, minlength=GRAM_COUNT))

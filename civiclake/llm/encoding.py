@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from civiclake.llm.tasks import binary_array, ship_package
+from civiclake.llm.tasks import binary_array, prepare_tasks
 from civiclake.llm.words import bounds_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -140,6 +140,6 @@ def share_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Cal
     folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    ship_package(spark)
+    prepare_tasks(spark)
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     return lambda: _load(definition.value)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.documents import bounded_sample
-from civiclake.llm.tasks import ship_package, struct_array, text_chunks, text_function, valid_text
+from civiclake.llm.tasks import prepare_tasks, struct_array, text_chunks, text_function, valid_text
 from civiclake.llm.words import PUNCTUATION_APART, WHITESPACE, Hashes, combine, hash_words
 from civiclake.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Qu
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     chosen = bounded_sample(trusted.select("doc_id").dropna().distinct(), rules.max_trusted_rows)
     counts = (
         docs.select("doc_id", valid_text("text").cast("binary").alias("text"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from civiclake.llm.documents import texts_by_id
-from civiclake.llm.tasks import CHUNK_BYTES, binary_array, list_array, ship_package, text_chunks
+from civiclake.llm.tasks import CHUNK_BYTES, binary_array, list_array, prepare_tasks, text_chunks
 from civiclake.llm.words import Hashes, bounds_of, run_bounds, scramble
 from civiclake.operators.joins import lookup
 from civiclake.sources.scratch import materialize, release
@@ -183,7 +183,7 @@ def _gather_sets(shared: DataFrame, sizes: DataFrame, slots: int, threshold: Fra
 
 def order_sets(docs: DataFrame, make_sets: SetMaker, threshold: Fraction) -> OrderedSets:
     """Collapse equal sets, count their tokens, and keep the sets that could reach the threshold."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = texts_by_id(docs)
     survey = _survey(texts, make_sets)
     members, spread = _members(survey), _spread_tokens(survey)

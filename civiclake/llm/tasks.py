@@ -20,6 +20,7 @@ from civiclake.sources.scratch import application_folder
 
 CHUNK_BYTES = 2**21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
@@ -32,8 +33,14 @@ def _zipped_package() -> bytes:
     return content.getvalue()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that tasks can import it."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, and keep Arrow batches small.
+
+    A batch is held several times over, outside the JVM's heap and in Python, while tasks need only a
+    chunk at a time. A batch size that the session has chosen itself is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES))
     with _supplying:
         if spark.sparkContext not in _supplied:
             path = f"{application_folder(spark, 'package')}/civiclake-tasks.zip"
@@ -56,14 +63,17 @@ def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a task's batches by the size of their ``text`` column, which must hold no nulls."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], limit))
+    yield from (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], limit))
+    # Python workers outlive their tasks, and would otherwise keep the peak memory of each allocator.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_function(
     spark: SparkSession, compute: Callable[[list[str]], pa.Array], return_type: str
 ) -> Callable[[Column | str], Column]:
     """Turn a function that gives one value for each of many texts into a column function."""
-    ship_package(spark)
+    prepare_tasks(spark)
 
     def by_chunk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows].to_pylist()) for rows in chunk_slices(texts)])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from civiclake.llm.tasks import CHUNK_BYTES, ship_package
+from civiclake.llm.tasks import CHUNK_BYTES, prepare_tasks
 from civiclake.sources import folders
 
 # The columns that hold one header field each.
@@ -158,7 +158,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     task's memory. Nothing is skipped: bytes that form no record, and a record whose block disagrees
     with its length, give rows with an ``error``, and reading goes on after them.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
 
     def pieces(pattern: str, **options: object) -> DataFrame:
         lines = spark.read.text(folder, pathGlobFilter=pattern, **options)
