@@ -17,7 +17,7 @@ from civiclake.operators.columns import union_all
 from civiclake.operators.joins import lookup
 from civiclake.operators.ordering import with_running_sum
 from civiclake.operators.skew import piece_count
-from civiclake.sources.scratch import materialize
+from civiclake.sources.scratch import keep_only_result, materialize
 
 SPARSE_CELL_SITES = 16
 # The first cells are this many radii wide; each split divides a side into this many parts.
@@ -145,16 +145,7 @@ def _same_day_counts(events: DataFrame, covers: DataFrame, members: DataFrame) -
     return with_boxes(same_day).where(all_before).select(*_EVENT, "events").unionByName(partial)
 
 
-def count_earlier_neighbours(
-    events: DataFrame, metres: float, days: int, sparse_sites: int = SPARSE_CELL_SITES
-) -> DataFrame:
-    """Count the events of the same topic that come before each one, within a distance and days.
-
-    ``events`` has a unique ``id``, a ``topic``, an integer ``day``, ``latitude`` and ``longitude``,
-    none of them null, away from the poles and the date line. They are ordered by day, then id.
-    Events that have such neighbours are returned with ``neighbours``, the ``earliest_id`` among
-    them, and how many ``days_apart`` that one is.
-    """
+def _count_neighbours(events: DataFrame, metres: float, days: int, sparse_sites: int) -> DataFrame:
     # Within a topic and day, numbers stand in for the ids, since only they can be aggregated without sorting.
     ranked = with_running_sum(materialize(events).withColumn("one", F.lit(1)), ["topic", "day"], ["id"], "one")
     named = materialize(ranked.select(*_SITE, F.col("id").alias("name"), F.col("sum_before").alias("id")))
@@ -185,3 +176,16 @@ def count_earlier_neighbours(
     days_apart = (F.col("day") - F.col("earliest.box_day")).alias("days_apart")
     found = lookup(counted, names, ["topic", "earliest"], spread_by=["name"])
     return found.select(F.col("name").alias("id"), "neighbours", "earliest_id", days_apart)
+
+
+def count_earlier_neighbours(
+    events: DataFrame, metres: float, days: int, sparse_sites: int = SPARSE_CELL_SITES
+) -> DataFrame:
+    """Count the events of the same topic that come before each one, within a distance and days.
+
+    ``events`` has a unique ``id``, a ``topic``, an integer ``day``, ``latitude`` and ``longitude``,
+    none of them null, away from the poles and the date line. They are ordered by day, then id.
+    Events that have such neighbours are returned with ``neighbours``, the ``earliest_id`` among
+    them, and how many ``days_apart`` that one is.
+    """
+    return keep_only_result(events.sparkSession, lambda: _count_neighbours(events, metres, days, sparse_sites))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -58,18 +58,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             folders.remove_temporary(spark, path)
 
 
+def _write_copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _copies[copy] = folder
+    return copy
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     Besides cutting the lineage, a Parquet copy lets later steps prune columns and shows its true
     size to the join planner.
     """
-    spark = rows.sparkSession
+    return _write_copy(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of many steps, and release every scratch folder that they made."""
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(f"{folder}/rows")
-    copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-    _copies[copy] = folder
-    return copy
+    with scratch_scope(spark):
+        return _write_copy(compute(), folder)
 
 
 def release(*copies: DataFrame) -> None:

@@ -12,7 +12,7 @@ from civiclake.sources import folders
 from civiclake.sources.batches import BatchFolder
 from civiclake.sources.csv_text import split_lines, split_texts
 from civiclake.sources.exports import MissingColumnsError, read_csv_as_text, read_raw_requests
-from civiclake.sources.scratch import scratch_folder, scratch_scope
+from civiclake.sources.scratch import keep_only_result, materialize, scratch_folder, scratch_scope
 from civiclake.sources.tables import write_csv
 from tests.support import assert_same_rows, by_key, records
 
@@ -121,6 +121,19 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_only_it_is_released(spa
     assert [str(path) for path in tmp_path.iterdir()] == [lasting]
 
 
+def test_a_result_outlives_the_steps_that_led_to_it(spark):
+    step_files = []
+
+    def compute():
+        step = materialize(spark.range(3))
+        step_files.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    result = keep_only_result(spark, compute)
+    assert step_files and not any(folders.exists(spark, file) for file in step_files)
+    assert set(by_key(result, "id")) == {1, 2}
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
