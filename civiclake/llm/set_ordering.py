@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from civiclake.llm.documents import texts_by_id
-from civiclake.llm.tasks import CHUNK_BYTES, binary_array, list_array, prepare_tasks, text_chunks
+from civiclake.llm.parcels import PARCELS, Route
+from civiclake.llm.tasks import CHUNK_BYTES, list_array, prepare_tasks, text_chunks
 from civiclake.llm.words import Hashes, bounds_of, run_bounds, scramble
 from civiclake.operators.joins import lookup
 from civiclake.sources.scratch import materialize, release
@@ -36,7 +37,6 @@ _SPREAD_FREQUENCY = 1000
 _REPEATS_IN_CHUNK = 3
 # Any tokens beyond these are counted in their slots like all others.
 _MAX_SPREAD_TOKENS = 1_000_000
-_PARCELS = "slot long, doc_steps binary, tokens binary"
 _SETS = "set_id long, size long, tokens array<long>, sketch array<long>"
 _SURVEY = pa.schema({"doc_id": "int64", "size": "int64", "digest": "binary", "token": "int64", "seen": "int64"})
 
@@ -57,27 +57,6 @@ def min_overlap(size: int | np.ndarray, threshold: Fraction) -> int | np.ndarray
     return -(-size * threshold.numerator // threshold.denominator)
 
 
-def _pack(slots: np.ndarray, doc_ids: np.ndarray, tokens: np.ndarray, width: int) -> pa.RecordBatch:
-    """One parcel per slot: ``width`` bytes per token, and ids as differences, which compress well."""
-    order = np.argsort(slots.astype(np.min_scalar_type(slots.max(initial=0))), kind="stable")
-    slots, doc_ids = slots[order].astype(np.int64), doc_ids[order]
-    bounds = run_bounds(slots)
-    steps = np.diff(doc_ids, prepend=0)
-    steps[bounds[:-1]] = doc_ids[bounds[:-1]]
-    low_bytes = tokens[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    parcels = [slots[bounds[:-1]], binary_array(steps, bounds), binary_array(low_bytes, bounds)]
-    return pa.record_batch(parcels, ["slot", "doc_steps", "tokens"])
-
-
-def _unpack(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    packed_steps = parcels["doc_steps"].to_pylist()
-    counts = [len(steps) // 8 for steps in packed_steps]
-    running = bounds_of(np.frombuffer(b"".join(packed_steps), np.int64))
-    doc_ids = running[1:] - np.repeat(running[bounds_of(counts)[:-1]], counts)
-    packed_tokens = b"".join([*parcels["tokens"].to_pylist(), bytes(8)])
-    return doc_ids, np.ndarray(len(doc_ids), "<u8", packed_tokens, strides=(width,)) & np.uint64(256**width - 1)
-
-
 def _survey(texts: DataFrame, make_sets: SetMaker) -> DataFrame:
     """A row with each document's set size and digest, and rows for tokens that recur within a chunk."""
 
@@ -117,8 +96,9 @@ def _sketches(tokens: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return list_array(sketches.view(np.int64), np.arange(len(counts) + 1) * SKETCH_WORDS)
 
 
-def _document_slot(doc_ids: np.ndarray, slots: int) -> np.ndarray:
-    return scramble(doc_ids.view(np.uint64)) % slots
+def _by_document(slots: int) -> Route:
+    """The route on which ordered tokens return to their documents."""
+    return Route.over(slots, 8, lambda doc_ids, _: scramble(doc_ids.view(np.uint64)))
 
 
 def _shared_tokens(texts: DataFrame, make_sets: SetMaker, slots: int, spread: pa.Table) -> DataFrame:
@@ -132,35 +112,39 @@ def _shared_tokens(texts: DataFrame, make_sets: SetMaker, slots: int, spread: pa
         nearest = np.searchsorted(known, tokens)
         return frequencies[nearest] * (known[nearest] == tokens)
 
+    def salted(doc_ids: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        addresses, common = tokens.copy(), np.flatnonzero(spread_frequency(tokens))
+        addresses[common] += scramble(doc_ids[common].view(np.uint64))
+        return addresses
+
+    by_token, by_document = Route.over(slots, TOKEN_BITS // 8, salted), _by_document(slots)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
             tokens, owners = make_sets(chunk["text"].to_pylist())
-            doc_ids = chunk["doc_id"].to_numpy()
-            salts = _document_slot(doc_ids, slots)[owners] * (spread_frequency(tokens) > 0)
-            yield _pack((tokens + salts) % slots, doc_ids[owners], tokens, TOKEN_BITS // 8)
+            yield by_token.send(chunk["doc_id"].to_numpy()[owners], tokens)
 
-    def count(parcels: pa.Table) -> pa.Table:
-        doc_ids, tokens = _unpack(parcels, TOKEN_BITS // 8)
+    def count(doc_ids: np.ndarray, tokens: np.ndarray) -> pa.Table:
         distinct, inverse, frequencies = np.unique(tokens, return_inverse=True, return_counts=True)
         # A spread token must get the same level in every slot, so its surveyed frequency stands.
         surveyed = spread_frequency(distinct)
         levels = np.log2(np.where(surveyed > 0, surveyed, frequencies)).astype(np.uint64)[inverse]
         shared = np.flatnonzero(levels)
         ordered = tokens[shared] | levels[shared] << TOKEN_BITS
-        return pa.table(_pack(_document_slot(doc_ids[shared], slots), doc_ids[shared], ordered, 8))
+        return pa.table(by_document.send(doc_ids[shared], ordered))
 
-    return texts.mapInArrow(deal, _PARCELS).groupBy("slot").applyInArrow(count, _PARCELS)
+    return by_token.receive(texts.mapInArrow(deal, PARCELS), count, PARCELS)
 
 
 def _gather_sets(shared: DataFrame, sizes: DataFrame, slots: int, threshold: Fraction) -> DataFrame:
+    route = _by_document(slots)
+
     def announce_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A size travels like a token of level 0, so it sorts before its document's tokens.
         for batch in batches:
-            doc_ids = batch["doc_id"].to_numpy()
-            yield _pack(_document_slot(doc_ids, slots), doc_ids, batch["size"].to_numpy(), 8)
+            yield route.send(batch["doc_id"].to_numpy(), batch["size"].to_numpy())
 
-    def gather(parcels: pa.Table) -> pa.Table:
-        doc_ids, values = _unpack(parcels, 8)
+    def gather(doc_ids: np.ndarray, values: np.ndarray) -> pa.Table:
         by_document = np.argsort(doc_ids)
         values, doc_ids = Hashes(values[by_document], doc_ids[by_document]).as_sets()
         bounds = run_bounds(doc_ids)
@@ -177,8 +161,7 @@ def _gather_sets(shared: DataFrame, sizes: DataFrame, slots: int, threshold: Fra
             }
         )
 
-    parcels = shared.unionByName(sizes.mapInArrow(announce_sizes, _PARCELS))
-    return parcels.groupBy("slot").applyInArrow(gather, _SETS)
+    return route.receive(shared.unionByName(sizes.mapInArrow(announce_sizes, PARCELS)), gather, _SETS)
 
 
 def order_sets(docs: DataFrame, make_sets: SetMaker, threshold: Fraction) -> OrderedSets:

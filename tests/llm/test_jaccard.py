@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from civiclake.llm import jaccard, set_join, set_ordering
+from civiclake.llm import jaccard, parcels, set_join, set_ordering
 from civiclake.llm.set_ordering import TOKEN_BITS
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -78,9 +78,10 @@ def test_only_rare_tokens_are_keys_by_themselves():
 
 @pytest.fixture(scope="module")
 def join(spark):
-    """With limits so low that common tokens are spread and crowded keys are tiled."""
+    """With limits so low that common tokens are spread, parcels are relayed and crowded keys are tiled."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(set_ordering, "_SPREAD_FREQUENCY", 100)
+        patch.setattr(parcels, "MAX_DIRECT_SLOTS", 16)
         patch.setattr(set_join, "_TILE_SETS", 7)
         yield jaccard.shingle_join(with_clashing(documents(spark, CORPUS.items()), "size", "set_id"), 4, 0.85)
 
