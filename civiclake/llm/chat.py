@@ -12,7 +12,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -57,41 +57,47 @@ class ChatFormat:
     loss_roles: tuple[str, ...] = ("assistant",)
     # A conversation that is longer by itself gets a sequence of its own; nothing is cut off.
     max_tokens: int = 8192
-    # A conversation with more turns is divided into parts of about this many, each a path of its own.
+    # A conversation with more turns is divided into parts of this many, each a path of its own.
     max_turns: int = 1024
     shard_bytes: int = 2**18
     tokenizer_path: str | None = None
 
 
-def _steps(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Per conversation and ``turn`` number, without the texts: its ``part``, ``content`` hash and ``bytes``."""
-    numbers = turns.groupBy("conv_id", "turn").agg(
-        F.count("*").alias("rows"),
-        F.min(F.xxhash64("role", "text")).alias("content"),
-        F.sum(F.octet_length("text") + _TURN_BYTES).alias("bytes"),
-    )
-    counted = with_running_sum(materialize(numbers), ["conv_id"], ["turn"], "rows")
-    return materialize(counted.withColumn("part", F.floor(F.col("sum_before") / max_turns)))
+def _with_part(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Give every turn its ``part``. Only conversations with too many turns are sorted for that."""
+    turns = turns.withColumn("part", F.lit(0).cast("long"))
+    too_long = turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id")
+    if not too_long.count():
+        return turns
+    too_long = materialize(too_long)
+    short, long = (lookup(turns, too_long, ["conv_id"], ["turn", "text"], how) for how in ("left_anti", "left_semi"))
+    counted = with_running_sum(long.withColumn("one", F.lit(1)), ["conv_id"], ["turn", *Turn._fields], "one")
+    divided = counted.withColumn("part", F.floor(F.col("sum_before") / max_turns))
+    return short.unionByName(materialize(divided.select(*turns.columns)))
+
 
+def _outlines(turns: DataFrame) -> DataFrame:
+    """Per path, without the texts: its ``bytes``, and the hashes of its turns in order as ``contents``."""
+    step = F.struct("turn", F.xxhash64(*Turn._fields).alias("content")).alias("step")
+    steps = turns.select(*_PATH_KEY, step, (F.octet_length("text") + _TURN_BYTES).alias("bytes"))
+    contents = F.sort_array(F.collect_list("step"))["content"].alias("contents")
+    return steps.groupBy(*_PATH_KEY).agg(F.sum("bytes").alias("bytes"), contents)
 
-def _shards(steps: DataFrame, shard_bytes: int) -> DataFrame:
+
+def _shards(outlines: DataFrame, shard_bytes: int) -> DataFrame:
     """The ``shard`` of each path that passes through a node with more than a shard's bytes below it.
 
     The deepest such node deals its children, and the paths that end in it, over enough shards.
     """
-    path = Window.partitionBy(*_PATH_KEY)
-    ordered = path.orderBy("turn")
-    nodes = steps.withColumn("depth", F.row_number().over(ordered)).withColumns(
-        {"node": F.bit_xor(F.xxhash64("depth", "content")).over(ordered), "bytes": F.sum("bytes").over(path)}
-    )
-    onward = F.coalesce(F.lead("node").over(ordered), F.xxhash64(*_PATH_KEY))
-    below_root = nodes.select(*_PATH_KEY, "bytes", "depth", "node", onward.alias("onward"))
-    at_root = nodes.where(F.col("depth") == 1).select(*_PATH_KEY, "bytes", F.lit(0), F.lit(0), "node")
-    passages = below_root.union(at_root)
+    depth, length = F.col("depth"), F.size("contents")
+    node, child = (F.xxhash64(F.slice("contents", 1, steps)) for steps in (depth, depth + 1))
+    onward = F.when(depth < length, child).otherwise(F.xxhash64(*_PATH_KEY))
+    from_root = outlines.withColumn("depth", F.explode(F.sequence(F.lit(0), length)))
+    passages = from_root.select(*_PATH_KEY, "bytes", depth, node.alias("node"), onward.alias("onward"))
     crowded = passages.groupBy("node").agg(F.ceil(F.sum("bytes") / shard_bytes).alias("shards"))
     dealt = lookup(passages, materialize(crowded.where(F.col("shards") > 1)), ["node"], [*_PATH_KEY], "inner")
     shard = F.xxhash64("node", F.pmod("onward", "shards"))
-    return dealt.groupBy(*_PATH_KEY).agg(F.max_by(shard, "depth").alias("shard"))
+    return dealt.groupBy(*_PATH_KEY).agg(F.max_by(shard, depth).alias("shard"))
 
 
 def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame:
@@ -113,10 +119,10 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         *(valid_text(column).alias(column) for column in Turn._fields),
     )
-    steps = _steps(turns, chat.max_turns)
-    sharded = steps.join(_shards(steps, chat.shard_bytes), [*_PATH_KEY], "left")
-    places = materialize(sharded.select("conv_id", "turn", "part", "shard"))
-    release(steps)
+    turns = _with_part(turns, chat.max_turns)
+    outlines = materialize(_outlines(turns))
+    shards = materialize(_shards(outlines, chat.shard_bytes))
+    release(outlines)
 
     def build(shard: pa.Table) -> pa.Table:
         rows = sorted(zip(*(shard[column].to_pylist() for column in (*_PATH_KEY, "turn", *Turn._fields))))
@@ -124,7 +130,8 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
         paths = (Path(tuple(Turn(role, text) for *_, role, text in own), *key) for key, own in by_path)
         return pa.Table.from_pylist(list(lay_out(paths, encoder(), chat.max_tokens, chat.loss_roles)), SEQUENCE)
 
-    placed = lookup(turns, places, ["conv_id", "turn"], spread_by=["text"], how="inner")
+    # Paths lack a shard only if all of them together fit in one.
+    placed = lookup(turns, shards, [*_PATH_KEY], spread_by=["turn"])
     return placed.groupBy("shard").applyInArrow(build, from_arrow_schema(SEQUENCE))
 
 

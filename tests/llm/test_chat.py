@@ -95,5 +95,14 @@ def test_common_openings_copies_and_endless_conversations_are_split_whatever_the
     assert sum(len(row["segments"]) for row in records(one)) < len(rows) / 2
 
 
+def test_a_conversation_is_divided_evenly_even_if_all_its_turns_have_one_number(spark):
+    turns, chat = [Turn("user", text) for text in "a" * 25 + "b" * 20], ChatFormat(max_turns=10)
+    rows = [(1, 0, *turn) for turn in reversed(turns)]
+    found = records(read_conversations(format_conversations(table(spark, TURN_COLUMNS, rows), chat), chat))
+    assert {row["part"]: [Turn(**turn) for turn in row["turns"]] for row in found} == {
+        part: turns[10 * part : 10 * part + 10] for part in range(5)
+    }
+
+
 def test_an_empty_table(spark):
     assert read_turns(format_conversations(table(spark, TURN_COLUMNS, []))) == {}
