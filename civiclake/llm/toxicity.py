@@ -7,7 +7,6 @@ text's marked words into its score.
 """
 
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,8 +26,6 @@ from civiclake.sources.tables import read_table
 
 # The lengths of markers, with the space that stands for the edge of the word.
 MARKER_LENGTHS = range(4, 12)
-# Saying one word more often than this adds no evidence.
-COUNTED_REPEATS = 2
 THRESHOLD = 0.5
 FOLDS = 5
 
@@ -60,7 +57,7 @@ def _only_letters(text: str) -> str:
 def _evidence(texts: Sequence[str], markers: Mapping[str, float]) -> tuple[np.ndarray, np.ndarray]:
     """The summed weight of the marked words of ``_only_letters`` texts, in all and per 1,000 characters.
 
-    A word has the weight of the earliest marker that it holds. Both figures are on a log scale.
+    Every use of a word adds the weight of the earliest marker that it holds. Both figures are on a log scale.
     """
     finder, weights = ahocorasick.Automaton(), list(markers.values())
     for rank, marker in enumerate(markers):
@@ -72,8 +69,7 @@ def _evidence(texts: Sequence[str], markers: Mapping[str, float]) -> tuple[np.nd
         for end, rank in finder.iter(text):
             start = text.rindex(" ", 0, end) + 1
             ranks[start] = min(rank, ranks.get(start, rank))
-        words = Counter((text[start : text.index(" ", start)], rank) for start, rank in ranks.items())
-        totals[index] = sum(weights[rank] * min(count, COUNTED_REPEATS) for (_, rank), count in words.items())
+        totals[index] = sum(weights[rank] for rank in ranks.values())
     return np.log1p(totals), np.log1p(1000 * totals / np.fromiter(map(len, texts), float))
 
 

@@ -111,6 +111,14 @@ def test_odd_rows_are_scored_and_a_very_long_text_is_read_to_its_end(spark, mode
     assert (kept.columns, kept.count()) == (docs.columns, len(rows) - 3)
 
 
+@pytest.mark.parametrize("words, insults", [(1000, INSULTS[:1]), (5000, INSULTS[:2]), (20_000, INSULTS[:1])])
+def test_a_long_text_that_keeps_using_a_few_insults_is_toxic_and_a_longer_clean_one_is_not(model, words, insults):
+    own = random.Random(words)
+    passages = [f"{prose(own, 59)} {insults[number % len(insults)]}" for number in range(words // 60)]
+    opening, whole, clean = model.score([" ".join(passages[:4]), " ".join(passages), prose(own, 100_000)])
+    assert whole >= opening >= 0.5 > clean
+
+
 def test_restored_texts_as_a_table(spark, model):
     restored = deobfuscation.restore_texts(documents(spark, [(1, "L0SER"), (2, None)]), model.characters)
     assert restored.collect() == [(1, "loser"), (2, "")]
