@@ -6,7 +6,7 @@ Trees are built in shards of bounded size. A tree that is too large for one, suc
 system prompt, is divided between its subtrees, so each shard repeats only the turns above them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -18,20 +18,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from civiclake.llm import chat_template
 from civiclake.llm.chat_template import Turn
-from civiclake.llm.chat_trees import Path, lay_out, read_back
-from civiclake.llm.encoding import share_encoder
-from civiclake.llm.tasks import valid_text
+from civiclake.llm.chat_trees import Path, count_tokens, lay_out, read_back
+from civiclake.llm.encoding import Encoder, share_encoder
+from civiclake.llm.tasks import text_chunks, valid_text
 from civiclake.operators.joins import lookup
 from civiclake.operators.ordering import with_running_sum
 from civiclake.sources.scratch import materialize, release
 
-_INTERVAL = {"start": pa.int32(), "end": pa.int32()}
+_INTERVAL = {"start": pa.int64(), "end": pa.int64()}
 _SEGMENT = pa.struct({**_INTERVAL, "ancestors": pa.list_(pa.struct(_INTERVAL)), "uses": pa.int32()})
 _PATH_KEY = {"conv_id": pa.int64(), "part": pa.int64()}
 SEQUENCE = pa.schema(
     {
         "input_ids": pa.list_(pa.int32()),
-        "position_ids": pa.list_(pa.int32()),
+        "position_ids": pa.list_(pa.int64()),
         "loss_mask": pa.list_(pa.bool_()),
         "segments": pa.list_(_SEGMENT),
         "conversations": pa.list_(pa.struct({**_PATH_KEY, "last_segment": pa.int32()})),
@@ -57,15 +57,32 @@ class ChatFormat:
     loss_roles: tuple[str, ...] = ("assistant",)
     # A conversation that is longer by itself gets a sequence of its own; nothing is cut off.
     max_tokens: int = 8192
-    # A conversation with more turns is divided into parts of this many, each a path of its own.
+    # A conversation with more turns is stored in parts of this many, each continuing those before it.
     max_turns: int = 1024
     shard_bytes: int = 2**18
     tokenizer_path: str | None = None
 
 
-def _with_part(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Give every turn its ``part``. Only conversations with too many turns are sorted for that."""
-    turns = turns.withColumn("part", F.lit(0).cast("long"))
+def _offsets(divided: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
+    """The ``offset`` of each path: the number of tokens in its conversation's earlier parts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            turns = list(map(Turn, *(chunk[column].to_pylist() for column in Turn._fields)))
+            yield chunk.select(list(_PATH_KEY)).append_column("tokens", pa.array(count_tokens(turns, encoder())))
+
+    counts = divided.select(*_PATH_KEY, *Turn._fields).mapInArrow(count, "conv_id long, part long, tokens long")
+    sizes = materialize(counts.groupBy(*_PATH_KEY).agg(F.sum("tokens").alias("tokens")))
+    summed = with_running_sum(sizes, ["conv_id"], ["part"], "tokens")
+    return summed.select(*_PATH_KEY, F.col("sum_before").alias("offset"))
+
+
+def _with_part(turns: DataFrame, max_turns: int, encoder: Callable[[], Encoder]) -> DataFrame:
+    """Give every turn its ``part`` and that part's ``offset``.
+
+    Only conversations with too many turns are sorted and encoded for that.
+    """
+    turns = turns.withColumns(dict.fromkeys(("part", "offset"), F.lit(0).cast("long")))
     too_long = turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id")
     if not too_long.count():
         return turns
@@ -73,7 +90,8 @@ def _with_part(turns: DataFrame, max_turns: int) -> DataFrame:
     short, long = (lookup(turns, too_long, ["conv_id"], ["turn", "text"], how) for how in ("left_anti", "left_semi"))
     counted = with_running_sum(long.withColumn("one", F.lit(1)), ["conv_id"], ["turn", *Turn._fields], "one")
     divided = counted.withColumn("part", F.floor(F.col("sum_before") / max_turns))
-    return short.unionByName(materialize(divided.select(*turns.columns)))
+    divided = materialize(divided.select(*turns.columns).drop("offset"))
+    return short.unionByName(lookup(divided, materialize(_offsets(divided, encoder)), [*_PATH_KEY], ["turn"]))
 
 
 def _outlines(turns: DataFrame) -> DataFrame:
@@ -108,6 +126,10 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
     of the segment and to the ``ancestors`` intervals; ``uses`` counts the conversations that share it,
     by which to weight its loss. ``conversations`` names the ``last_segment`` of each.
 
+    A conversation of more than ``max_turns`` turns goes on in one further sequence per ``part``. There
+    the position ids run on, and the ancestors start below 0: indices -n to -1 are the n tokens of the
+    conversation's earlier parts, in order.
+
     Every row is a turn, repeated ones too. They are ordered by ``turn`` with nulls last, and ties by
     role and text. A null role or text is empty, texts of any length are kept whole, rows without a
     ``conv_id`` are left out, and other columns are ignored. No rows give no rows. The result does not
@@ -119,14 +141,14 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         *(valid_text(column).alias(column) for column in Turn._fields),
     )
-    turns = _with_part(turns, chat.max_turns)
+    turns = _with_part(turns, chat.max_turns, encoder)
     outlines = materialize(_outlines(turns))
     shards = materialize(_shards(outlines, chat.shard_bytes))
     release(outlines)
 
     def build(shard: pa.Table) -> pa.Table:
-        rows = sorted(zip(*(shard[column].to_pylist() for column in (*_PATH_KEY, "turn", *Turn._fields))))
-        by_path = groupby(rows, lambda row: row[:2])
+        rows = sorted(zip(*(shard[column].to_pylist() for column in (*_PATH_KEY, "offset", "turn", *Turn._fields))))
+        by_path = groupby(rows, lambda row: row[:3])
         paths = (Path(tuple(Turn(role, text) for *_, role, text in own), *key) for key, own in by_path)
         return pa.Table.from_pylist(list(lay_out(paths, encoder(), chat.max_tokens, chat.loss_roles)), SEQUENCE)
 

@@ -8,7 +8,7 @@ import numpy as np
 
 from civiclake.llm import chat_template
 from civiclake.llm.chat_template import Turn
-from civiclake.llm.encoding import Encoder
+from civiclake.llm.encoding import Encoded, Encoder
 
 
 class Path(NamedTuple):
@@ -17,6 +17,8 @@ class Path(NamedTuple):
     turns: tuple[Turn, ...]
     conv_id: int
     part: int
+    # The number of tokens in the conversation's earlier parts.
+    offset: int = 0
 
 
 class _Tokens(NamedTuple):
@@ -24,19 +26,29 @@ class _Tokens(NamedTuple):
     loss_mask: np.ndarray
 
 
-def _tokenize(turns: Sequence[Turn], encoder: Encoder, loss_roles: Collection[str]) -> dict[Turn, _Tokens]:
+def _encode(turns: Sequence[Turn], encoder: Encoder) -> Encoded:
     """Heading, text and ending are encoded apart, so that no token straddles the edge of the loss."""
-    encoded = encoder.encode([piece.encode() for turn in turns for piece in chat_template.render(turn)])
+    return encoder.encode([piece.encode() for turn in turns for piece in chat_template.render(turn)])
+
+
+def _tokenize(turns: Sequence[Turn], encoder: Encoder, loss_roles: Collection[str]) -> dict[Turn, _Tokens]:
+    encoded = _encode(turns, encoder)
     under_loss = [flag for turn in turns for flag in (False, turn.role in loss_roles, False)]
     loss_mask, cuts = np.repeat(under_loss, np.diff(encoded.text_ids)), encoded.text_ids[3:-1:3]
     return dict(zip(turns, map(_Tokens, np.split(encoded.ids, cuts), np.split(loss_mask, cuts))))
 
 
+def count_tokens(turns: Sequence[Turn], encoder: Encoder) -> np.ndarray:
+    """How many tokens each turn takes in a sequence."""
+    return np.diff(_encode(turns, encoder).text_ids[::3])
+
+
 class _Sequence:
     """Grows by sorted paths, each adding only the turns that it does not share with the one before."""
 
-    def __init__(self, tokens: Mapping[Turn, _Tokens]):
+    def __init__(self, tokens: Mapping[Turn, _Tokens], offset: int = 0):
         self._tokens = tokens
+        self._earlier_parts = [(-offset, 0)] if offset else []
         self._turns: list[Turn] = []
         self._segments: list[dict] = []
         self._conversations: list[dict] = []
@@ -54,7 +66,7 @@ class _Sequence:
     def _ancestors(self) -> list[tuple[int, int]]:
         """The intervals that the current branch fills; those that touch are merged."""
         if not self._branch:
-            return []
+            return self._earlier_parts
         parent = self._segments[self._branch[-1]]
         intervals, start = list(parent["ancestors"]), parent["start"]
         if intervals and intervals[-1][1] == start:
@@ -80,7 +92,7 @@ class _Sequence:
         ids, loss_mask = map(np.concatenate, zip(*(self._tokens[turn] for turn in self._turns)))
         return {
             "input_ids": ids.astype(np.int32),
-            "position_ids": np.concatenate(list(positions), dtype=np.int32),
+            "position_ids": np.concatenate(list(positions), dtype=np.int64),
             "loss_mask": loss_mask,
             "segments": self._segments,
             "conversations": self._conversations,
@@ -88,24 +100,33 @@ class _Sequence:
 
 
 def lay_out(paths: Iterable[Path], encoder: Encoder, max_tokens: int, loss_roles: Collection[str]) -> Iterator[dict]:
-    """Sequences that hold the paths, of which there must be some. No path is divided between two."""
+    """Sequences that hold the paths, of which there must be some. No path is divided between two.
+
+    A path that continues earlier parts has a context of its own, and so shares its sequence with no other.
+    """
     paths = sorted(paths)
     tokens = _tokenize(list({turn for path in paths for turn in path.turns}), encoder, loss_roles)
     sequence = _Sequence(tokens)
     for path in paths:
+        if path.offset:
+            continuation = _Sequence(tokens, path.offset)
+            continuation.add(path)
+            yield continuation.row()
+            continue
         growth = sequence.growth(path)
         if growth and sequence.length and sequence.length + growth > max_tokens:
             yield sequence.row()
             sequence = _Sequence(tokens)
         sequence.add(path)
-    yield sequence.row()
+    if sequence.length:
+        yield sequence.row()
 
 
 def read_back(
     input_ids: np.ndarray, loss_mask: np.ndarray, last_segment: Mapping, encoder: Encoder
 ) -> tuple[str, str]:
-    """What a conversation's last token attends to: the formatted text, and that under the loss, unescaped."""
+    """What a path's last token attends to in its sequence: the formatted text, and that under the loss, unescaped."""
     intervals = [*last_segment["ancestors"], last_segment]
-    visible = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in intervals])
+    visible = np.concatenate([np.arange(max(interval["start"], 0), interval["end"]) for interval in intervals])
     ids = input_ids[visible]
     return encoder.decode(ids), chat_template.unescape(encoder.decode(ids[loss_mask[visible]]))

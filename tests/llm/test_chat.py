@@ -104,5 +104,22 @@ def test_a_conversation_is_divided_evenly_even_if_all_its_turns_have_one_number(
     }
 
 
+def test_later_parts_continue_the_positions_and_attend_to_all_earlier_parts(either_spark):
+    # Made-up turns: equal later parts after openings that differ, two of them in as many tokens.
+    rest = [Turn("user", f"question {number}") for number in range(10)]
+    openings = "Be kind.", "Be short.", "Answer at great length, please."
+    conversations = {conv_id: [Turn("system", text), *rest] for conv_id, text in enumerate(openings)} | {3: rest[3:7]}
+    sequences = format_conversations(table(either_spark, TURN_COLUMNS, as_rows(conversations)), ChatFormat(max_turns=4))
+    paths = [(path, sequence) for sequence in records(sequences) for path in sequence["conversations"]]
+    seen = defaultdict(list)
+    for path, sequence in sorted(paths, key=lambda pair: pair[0]["part"]):
+        earlier, last = seen[path["conv_id"]], sequence["segments"][path["last_segment"]]
+        visible = [at for span in [*last["ancestors"], last] for at in range(span["start"], span["end"])]
+        assert [sequence["position_ids"][at] for at in visible if at >= 0] == list(range(len(earlier), len(visible)))
+        assert path["part"] == 0 or len(sequence["conversations"]) == 1
+        seen[path["conv_id"]] = [(earlier if at < 0 else sequence["input_ids"])[at] for at in visible]
+    assert seen == {conv_id: flat_ids(turns) for conv_id, turns in conversations.items()}
+
+
 def test_an_empty_table(spark):
     assert read_turns(format_conversations(table(spark, TURN_COLUMNS, []))) == {}
