@@ -55,11 +55,15 @@ class SpotSignatures:
     skipped_words: tuple[str, ...] = SKIPPED_WORDS
     chain_words: int = 2
     distance: int = 1
+    # Anchors alone describe a text with at least this many distinct complete chains, and one per so many words.
+    min_chains: int = 3
+    max_words_per_chain: int = 200
 
     def sets(self, texts: Sequence[str]) -> Hashes:
         """The distinct signatures of each text, ignoring case and ASCII punctuation.
 
-        A chain is cut short by the end of its text. In a text without anchors every word serves as one.
+        A chain is cut short by the end of its text. In a text with too few complete chains every word
+        serves as an anchor, so that a stray article never stands for all of it.
         """
         words = hash_words([text.lower().encode() for text in texts], WITHOUT_PUNCTUATION)
 
@@ -68,16 +72,25 @@ class SpotSignatures:
 
         is_anchor = is_among(self.anchors)
         content = np.flatnonzero(~is_anchor & ~is_among(self.skipped_words))
-        lacks_anchor = np.bincount(words.owners[is_anchor], minlength=len(texts)) == 0
-        spots = np.flatnonzero(is_anchor | lacks_anchor[words.owners])
-        owners, following = words.owners[spots], np.searchsorted(content, spots, "right")
         content_values = np.append(words.values[content], np.uint64(0))
         content_owners = np.append(words.owners[content], -1)
-        chain = []
-        for link in range(1, self.chain_words + 1):
-            chosen = np.minimum(following + link * self.distance - 1, len(content))
-            chain.append(content_values[chosen] * (content_owners[chosen] == owners))
-        return Hashes(combine(words.values[spots], *chain) >> (64 - SIGNATURE_BITS), owners).as_sets()
+
+        def signatures(is_spot: np.ndarray) -> tuple[Hashes, np.ndarray]:
+            """The signatures that begin at these words, and whether the chain of each is complete."""
+            spots = np.flatnonzero(is_spot)
+            owners, following = words.owners[spots], np.searchsorted(content, spots, "right")
+            chain, is_complete = [], np.ones(len(spots), bool)
+            for link in range(1, self.chain_words + 1):
+                chosen = np.minimum(following + link * self.distance - 1, len(content))
+                is_complete = content_owners[chosen] == owners
+                chain.append(content_values[chosen] * is_complete)
+            return Hashes(combine(words.values[spots], *chain) >> (64 - SIGNATURE_BITS), owners), is_complete
+
+        anchored, is_complete = signatures(is_anchor)
+        complete = Hashes(anchored.values[is_complete], anchored.owners[is_complete]).as_sets()
+        chains, lengths = (np.diff(hashes.bounds(len(texts))) for hashes in (complete, words))
+        has_too_few = (chains < self.min_chains) | (chains * self.max_words_per_chain < lengths)
+        return signatures(is_anchor | has_too_few[words.owners])[0].as_sets()
 
     def fingerprint(self, spark: SparkSession, text: Column | str) -> Column:
         """A text's signatures as an ascending array; it is empty if the text is null or has no word."""

@@ -29,14 +29,16 @@ TEXTS = [*ODD_TEXTS, "no anchor here", "ends with the", "ends with the end", *FA
 
 def signatures(text, spots=SpotSignatures()):
     words = split_words(re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").lower()))
-    anchored = [index for index, word in enumerate(words) if word in spots.anchors] or range(len(words))
+    anchored = [index for index, word in enumerate(words) if word in spots.anchors]
     skipped = {*spots.anchors, *spots.skipped_words}
 
     def chain(index):
         content = [word for word in words[index + 1 : index + 100] if word not in skipped]
         return words[index], *content[spots.distance - 1 :: spots.distance][: spots.chain_words]
 
-    return frozenset(map(chain, anchored))
+    complete = sum(len(own) > spots.chain_words for own in set(map(chain, anchored)))
+    has_enough = complete >= max(spots.min_chains, len(words) / spots.max_words_per_chain)
+    return frozenset(map(chain, anchored if has_enough else range(len(words))))
 
 
 @pytest.mark.parametrize("spots", [SpotSignatures(), SpotSignatures(("the", "is"), ("of",), 3, 2)])
@@ -56,6 +58,18 @@ def test_menus_case_and_punctuation_leave_a_fingerprint_unchanged(spark):
     assert found == [found[0], found[0], "", "", ""] and len(found[0].split()) == 3
 
 
+@pytest.mark.parametrize(
+    "words, stray",
+    [(40, "a"), (40, "the end"), (40, "the old mill " * 3), (1000, "the old mill is far away, a long walk")],
+)
+def test_stray_anchors_do_not_stand_for_a_whole_text(words, stray):
+    one, other = (" ".join(f"{stem}{number}" for number in range(words)) for stem in "xy")
+    sets = SpotSignatures().sets([one, f"{one} {stray}", f"{other} {stray}"])
+    plain, extended, unrelated = map(set, np.split(sets.values, sets.bounds(3)[1:-1]))
+    assert len(plain & extended) / len(plain | extended) > 0.75
+    assert len(unrelated & extended) / len(unrelated | extended) < 0.1
+
+
 @pytest.mark.parametrize("threshold", [0.05, 0.5, 0.8, 1.0])
 def test_pruning_by_length_loses_no_likeness(spark, threshold):
     sets = [list(range(start, start + size)) for size in (0, 1, 2, 4, 5, 8, 10, 16, 20, 25, 100) for start in (0, 1)]
