@@ -7,6 +7,7 @@ letters. The model therefore has a fixed size however large the corpus is.
 
 import string
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -42,6 +43,11 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
     return _SYMBOLS.take(points, mode="clip")
 
 
+@lru_cache(2**12)
+def symbol_of(character: str) -> int:
+    return _SYMBOLS.item(min(ord(character), len(_SYMBOLS) - 1))
+
+
 def grams_of(symbols: np.ndarray) -> np.ndarray:
     """For each position, the number of its symbol and context. It is 0 between words."""
     padded = np.concatenate((np.zeros(CONTEXT, np.uint8), symbols))
@@ -77,7 +83,7 @@ class CharacterModel:
         """The cost of reading on from a state, and the state after it. Words begin in state 0."""
         cost = 0.0
         for character in text:
-            symbol = _SYMBOLS.item(min(ord(character), len(_SYMBOLS) - 1))
+            symbol = symbol_of(character)
             gram = state * SYMBOL_COUNT + symbol
             cost += self.costs.item(gram)
             state = gram % STATE_COUNT if symbol != BOUNDARY else 0

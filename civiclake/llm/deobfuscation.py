@@ -4,11 +4,14 @@ The writer is modelled as a noisy channel that swaps letters for look-alikes, pu
 them and repeats them, each at a price. The readings of a text form a lattice, and the Viterbi
 algorithm finds the one with the least sum of channel prices and language-model cost.
 
-The lattice branches only at suspect characters, which array operations find. Between them it is a
-single chain on which all paths merge, so each branching stretch is decoded on its own, and stretches
-that recur are decoded once.
+The lattice branches at look-alikes, fillers, spaces and repeats. Between them it is a single chain
+on which all paths merge, so each branching stretch is decoded on its own, and stretches that recur
+are decoded once. Array operations set aside those in which no reading costs less than the written one,
+so the result is that of decoding the whole text.
 """
 
+import re
+import string
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -22,9 +25,12 @@ from civiclake.llm.character_model import (
     BOUNDARY,
     CONTEXT,
     GRAM_COUNT,
+    STATE_COUNT,
+    SYMBOL_COUNT,
     CharacterModel,
     code_points,
     grams_of,
+    symbol_of,
     symbols_of,
 )
 from civiclake.llm.tasks import prepare_tasks, text_chunks, text_function, valid_text
@@ -42,6 +48,11 @@ _SIGNS = "0123456789@$|+€£"
 # Stands for a space between two lone characters. Normalised text cannot hold it.
 _SPELLING_SPACE = "\N{HAIR SPACE}"
 FILLERS = ".-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}" + _SPELLING_SPACE
+# Stand for the digits of a run that touches no letter. Normalised text cannot hold them either.
+_WIDE_DIGITS = "０１２３４５６７８９"
+_NUMBER = re.compile(f"(?<![{_WIDE_DIGITS}])[{_WIDE_DIGITS}]+")
+_THREE_OR_MORE = re.compile(r"(.)\1{2,}")
+_LETTERS_FOR = LOOK_ALIKES | {wide: LOOK_ALIKES[digit] for wide, digit in zip(_WIDE_DIGITS, string.digits)}
 
 # The channel's prices in nats, over taking a letter as it stands.
 LOOK_ALIKE_PRICE = 1.5
@@ -53,15 +64,17 @@ DOUBLING_PRICE = 4.5
 FURTHER_REPEAT_PRICE = 0.1
 SPACE_PRICE = 8.0
 
-# What a repeat or a space and its context must cost beyond the price to be suspect.
-_ORDINARY_COST = 5.0
+# A stretch with more branches has too many readings to price one by one, and is always decoded.
+_MOST_PRICED_BRANCHES = 6
+_ROUNDING = 1e-7
 _REMEMBERED_STRETCHES = 2**16
 _LONGEST_REMEMBERED = 32
-_LONGEST_LOOK_ALIKE = max(map(len, LOOK_ALIKES))
+_LONGEST_LOOK_ALIKE_FROM = {written[0]: len(written) for written in sorted(_LETTERS_FOR, key=len)}
 _FILLER, _LOOK_ALIKE = 1, 2
 _KINDS = np.zeros(2**16, np.uint8)
 _KINDS[code_points("".join(LOOK_ALIKES))] = _LOOK_ALIKE
 _KINDS[code_points(FILLERS)] = _FILLER
+_BEGINS_LOOK_ALIKE = np.isin(np.arange(2**16), [ord(written[0]) for written in _LETTERS_FOR])
 
 
 def readings(text: str, position: int) -> Iterator[tuple[int, str, float]]:
@@ -69,10 +82,16 @@ def readings(text: str, position: int) -> Iterator[tuple[int, str, float]]:
     character = text[position]
     repeats_once = position > 0 and text[position - 1] == character
     repeats_twice = repeats_once and position > 1 and text[position - 2] == character
-    yield 1, character, LITERAL_SIGN_PRICE if character in _SIGNS and not repeats_twice else 0.0
+    if character not in _WIDE_DIGITS:
+        yield 1, character, LITERAL_SIGN_PRICE if character in _SIGNS and not repeats_twice else 0.0
+    elif number := _NUMBER.match(text, position):
+        # Digits on their own are a number or a disguised word, never half of each.
+        digits = unicodedata.normalize("NFKC", number[0])
+        yield len(digits), digits, LITERAL_SIGN_PRICE * len(_THREE_OR_MORE.sub(r"\1\1", digits))
+    widest = min(_LONGEST_LOOK_ALIKE_FROM.get(character, 0), len(text) - position)
     # The third of a row of symbols is emphasis, never another letter.
-    for width in range(1, 0 if repeats_twice else min(_LONGEST_LOOK_ALIKE, len(text) - position) + 1):
-        for letter in LOOK_ALIKES.get(text[position : position + width], ""):
+    for width in range(1, 0 if repeats_twice else widest + 1):
+        for letter in _LETTERS_FOR.get(text[position : position + width], ""):
             yield width, letter, LOOK_ALIKE_PRICE
     if character in FILLERS:
         yield 1, "", SPELLING_SPACE_PRICE if character == _SPELLING_SPACE else FILLER_PRICE
@@ -84,20 +103,27 @@ def readings(text: str, position: int) -> Iterator[tuple[int, str, float]]:
 
 def best_reading(model: CharacterModel, before: str, stretch: str, after: str) -> str:
     """The cheapest path through the lattice of ``stretch``, between two pieces of fixed text."""
-    text = before + stretch
+    text, costs = before + stretch, memoryview(model.costs)
     # For positions still ahead and each model state there: the least cost and the path, as a chain.
     columns = {len(before): {model.advance(0, before)[1]: (0.0, None)}}
     for position in range(len(before), len(text)):
         column = columns.pop(position)
         for width, restored, price in readings(text, position):
             ahead = columns.setdefault(position + width, {})
+            # Only a number is longer than one character, and to the model it is a single word boundary.
+            symbol = symbol_of(restored[0]) if restored else None
             for state, (cost, path) in column.items():
-                step, reached = model.advance(state, restored)
-                total = cost + price + step
-                if reached not in ahead or total < ahead[reached][0]:
-                    ahead[reached] = total, (path, restored)
-    last = columns[len(text)]
-    _, path = last[min(last, key=lambda state: last[state][0] + model.advance(state, after)[0])]
+                cost += price
+                if restored:
+                    gram = state * SYMBOL_COUNT + symbol
+                    cost += costs[gram]
+                    state = gram % STATE_COUNT if symbol != BOUNDARY else 0
+                if state not in ahead or cost < ahead[state][0]:
+                    ahead[state] = cost, (path, restored)
+    least = np.inf
+    for state, (cost, ending) in columns[len(text)].items():
+        if cost < least and (total := cost + model.advance(state, after)[0]) < least:
+            least, path = total, ending
     parts = []
     while path:
         path, restored = path
@@ -130,6 +156,10 @@ class _Observed:
         is_lone = is_sign[1:-1] & ~self.is_letter[:-2] & ~self.is_letter[2:]
         spelling = np.flatnonzero(is_lone[:-2] & (self.points[2:-2] == ord(" ")) & is_lone[2:]) + 2
         self.points[spelling], self.kinds[spelling] = ord(_SPELLING_SPACE), _FILLER
+        digits = np.flatnonzero((self.points >= ord("0")) & (self.points <= ord("9")))
+        first, end = _stretches(digits, 1)
+        is_alone = ~self.is_letter[digits[first] - 1] & ~self.is_letter[digits[end - 1] + 1]
+        self.points[digits[np.repeat(is_alone, end - first)]] += ord(_WIDE_DIGITS[0]) - ord("0")
 
     def disguises(self) -> np.ndarray:
         """The positions of look-alikes beside a letter, and of fillers between two letters."""
@@ -139,27 +169,56 @@ class _Observed:
         has_look_alike = np.maximum.reduceat(self.kinds[marked], first) == _LOOK_ALIKE
         return marked[np.repeat(left & right | (left | right) & has_look_alike, end - first)]
 
-    def suspects(self, model: CharacterModel) -> np.ndarray:
-        """The disguises, and the repeats and spaces around which the text is unusually costly."""
-        costs = model.costs[grams_of(self.symbols)]
-        excess = sum(costs[1 + ahead : len(costs) - CONTEXT + ahead] for ahead in range(CONTEXT + 1))
-        excess -= _ORDINARY_COST
-        previous, here, following = (slice(shift, shift + len(excess)) for shift in range(3))
-        repeats = self.is_letter[here] & (self.points[here] == self.points[previous])
-        splits = self.is_letter[previous] & (self.points[here] == ord(" ")) & self.is_letter[following]
-        is_suspect = np.zeros(len(costs), bool)
-        is_suspect[here] = repeats & (excess > DOUBLING_PRICE) | splits & (excess > SPACE_PRICE)
-        tripled = np.flatnonzero(repeats[:-1] & repeats[1:]) + 1
-        is_suspect[np.concatenate((tripled, tripled + 1, self.disguises()))] = True
-        return np.flatnonzero(is_suspect)
+    def _omission_prices(self) -> np.ndarray:
+        """The price of leaving out each filler, space and repeated letter; infinite for other characters."""
+        prices = np.where(self.points == ord(" "), SPACE_PRICE, np.inf)
+        repeats = np.flatnonzero(self.is_letter[1:] & (self.points[1:] == self.points[:-1])) + 1
+        is_further = self.points[repeats] == self.points[repeats - 2]
+        prices[repeats] = np.where(is_further, FURTHER_REPEAT_PRICE, DOUBLING_PRICE)
+        fillers = np.flatnonzero(self.kinds == _FILLER)
+        prices[fillers] = np.where(self.points[fillers] == ord(_SPELLING_SPACE), SPELLING_SPACE_PRICE, FILLER_PRICE)
+        return prices
+
+    def _gain_by_omission(
+        self, model: CharacterModel, prices: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Whether leaving out any choice of characters makes each stretch cheaper than it is as written."""
+        grams = grams_of(self.symbols)
+        written = np.cumsum(model.costs[grams], dtype=float)
+        gains, lasts = np.zeros(len(starts), bool), ends + CONTEXT - 1
+        # Each reading may spend what the written one costs. No cost is negative, so it ends once that is gone.
+        stretch, position, state = np.arange(len(starts)), starts, grams[starts] // SYMBOL_COUNT
+        left = written[lasts] - written[starts - 1] - _ROUNDING
+        while len(stretch):
+            symbol, without = self.symbols[position], left - prices[position]
+            gram = state * SYMBOL_COUNT + symbol
+            left = left - model.costs[gram]
+            is_cheaper, is_done = left > 0, position == lasts[stretch]
+            gains[stretch[is_cheaper & is_done]] = True
+            kept, omitted = np.flatnonzero(is_cheaper & ~is_done), np.flatnonzero(without > 0)
+            state = np.concatenate(((gram % STATE_COUNT * (symbol != BOUNDARY))[kept], state[omitted]))
+            left, onward = np.concatenate((left[kept], without[omitted])), np.concatenate((kept, omitted))
+            stretch, position = stretch[onward], position[onward] + 1
+        return gains
+
+    def suspects(self, model: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the branching stretches, but for those proven cheapest as written."""
+        prices = self._omission_prices()
+        branches = np.flatnonzero(np.isfinite(prices) | (self.kinds != 0))
+        first, end = _stretches(branches, CONTEXT)
+        starts, ends = branches[first], branches[end - 1] + 1
+        has_look_alike = np.logical_or.reduceat(_BEGINS_LOOK_ALIKE[self.points[branches]], first)
+        is_suspect = has_look_alike | (end - first > _MOST_PRICED_BRANCHES)
+        priced = np.flatnonzero(~is_suspect)
+        is_suspect[priced] = self._gain_by_omission(model, prices, starts[priced], ends[priced])
+        return starts[is_suspect], ends[is_suspect]
 
 
 def restore(model: CharacterModel, texts: Sequence[str]) -> list[str]:
     """The likeliest reading of each text, in lower case and Unicode form NFKC."""
     observed = _Observed(texts)
-    text, suspects = observed.points.tobytes().decode("utf-32-le"), observed.suspects(model)
-    first, end = _stretches(suspects, CONTEXT)
-    starts, ends = suspects[first], suspects[end - 1] + 1
+    text = observed.points.tobytes().decode("utf-32-le")
+    starts, ends = observed.suspects(model)
     # Context beyond a word boundary costs every path the same, and leaving it out lets more recur.
     steps = np.arange(CONTEXT)
     lows = starts - observed.is_letter[starts[:, None] - 1 - steps].cumprod(axis=1).sum(axis=1)

@@ -75,6 +75,31 @@ def test_disguises_are_undone(disguise):
     assert deobfuscation.restore(CHARACTERS, texts) == [DISGUISES[disguise], f"the {DISGUISES[disguise]} was in."]
 
 
+def decoded_whole(text):
+    written = deobfuscation._Observed([text]).points.tobytes().decode("utf-32-le").strip("\n")
+    return deobfuscation.best_reading(CHARACTERS, "", written, "\n").replace("\N{HAIR SPACE}", " ")
+
+
+def test_every_split_doubling_and_look_alike_is_restored_as_by_decoding_the_whole_text():
+    # The damage to these words is made up for the test.
+    words = [*INSULTS, *TEXTS[1].split()]
+    cuts = [(word[:at], word[at:]) for word in words for at in range(1, len(word) + 1)]
+    damaged = [head + extra + tail for head, tail in cuts for extra in (" ", ". ", head[-1], f"{head[-1]} ")]
+    texts = [f"the {word} was in" for word in [*damaged, "10532", "1984", "1|)107", "!|)!0+"]]
+    assert deobfuscation.restore(CHARACTERS, texts) == list(map(decoded_whole, texts))
+    assert deobfuscation.restore(CHARACTERS, ["1|)107", "8470"]) == ["idiot", "bato"]
+
+
+# Pieces of corrupted text, made up for the test.
+SCRAPS = [*"mor on lo ser r o oo i d ing st 1 0 5 ! * . - , | ) / \\ é 🙂".split(), " ", " ", " ", "a\nb"]
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=20).map("".join), max_size=4))
+def test_restoring_by_stretches_equals_decoding_the_whole_text(texts):
+    assert deobfuscation.restore(CHARACTERS, texts) == list(map(decoded_whole, texts))
+
+
 def test_plain_text_numbers_and_punctuation_are_left_alone():
     texts = [*TEXTS[:50], "", "it was 1984 | 3.14, the loser! (to) 5 + 1"]
     assert deobfuscation.restore(CHARACTERS, texts) == texts
