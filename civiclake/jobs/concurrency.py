@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+MAX_RUNNING_STEPS = 8
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit the steps together, so that one uses the cores that another leaves idle.
@@ -18,6 +20,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     """
     # Each call copies the job properties, which threads must not share.
     inheriting = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MAX_RUNNING_STEPS) as pool:
         running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

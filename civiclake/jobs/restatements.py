@@ -6,6 +6,7 @@ is the table after the n-th.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,13 +20,13 @@ from civiclake.jobs.history import date_array, month_ends
 from civiclake.jobs.silver import REQUESTS
 from civiclake.operators.columns import union_all
 from civiclake.operators.dedup import first_per_key
-from civiclake.plans.gold import PERIOD, dimensions, in_both_grains, mart_schema, normalize, summarize_cells
+from civiclake.plans.gold import at_each_step, build_mart_history, in_both_grains, mart_schema
 from civiclake.plans.silver import best_first, candidates, successive_merges
 from civiclake.plans.validation import check_requests
 from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.publishing import finish_publishing, publishing
-from civiclake.sources.scratch import materialize, scratch_folder
-from civiclake.sources.tables import read_partitions, read_stored_requests, table_path, write_table
+from civiclake.sources.scratch import keep_only_result, scratch_folder
+from civiclake.sources.tables import read_partitions, read_stored_requests, table_path, write_version
 from civiclake.vocabulary import LIFETIME
 
 GOLD_VERSIONS = "gold_versions"
@@ -36,9 +37,12 @@ def _period_label(day: str) -> Column:
     return F.coalesce(month_label(F.col(day)), F.lit(LIFETIME)).alias("period_label")
 
 
-def _check_versions(cells: DataFrame, versions: DataFrame) -> None:
-    held = in_both_grains(versions).groupBy("step", "is_lifetime").count()
-    counted = cells.groupBy("step", "is_lifetime").sum("total_requests")
+def _check_versions(cells: DataFrame, states: DataFrame) -> None:
+    def per_version(rows: DataFrame, requests: Column) -> DataFrame:
+        spans = rows.groupBy("step", "last_step", "is_lifetime").agg(requests.alias("requests"))
+        return at_each_step(spans).groupBy("step", "is_lifetime").sum("requests")
+
+    held, counted = per_version(in_both_grains(states), F.count("*")), per_version(cells, F.sum("total_requests"))
     require_equal("requests by version and grain", *(sorted(map(tuple, sums.collect())) for sums in (held, counted)))
 
 
@@ -49,20 +53,24 @@ def _movements(states: DataFrame, cells: DataFrame) -> DataFrame:
     periods = F.array_distinct(F.array(F.lit(LIFETIME), _period_label("created_at"), _period_label("was_created")))
     touches = changes.where(step > 0).select(step, F.explode(periods).alias("period_label"), F.lit(1).alias("touched"))
 
-    of_cell = Window.partitionBy(*PERIOD, *dimensions()).orderBy(step)
-    marked = cells.select(
+    spans = cells.groupBy(step, "last_step", _period_label("month_start")).agg(
+        F.struct(*(total(name).alias(name) for name in COMPARED_MEASURES)).alias("figures"),
+        F.count_if("is_added").alias("added"),
+        F.count_if("is_removed").alias("removed"),
+    )
+    versions = at_each_step(spans.withColumn("first_step", step)).select(
         step,
-        _period_label("month_start"),
-        F.struct(*COMPARED_MEASURES).alias("figures"),
-        (F.lag(step, default=-2).over(of_cell) != step - 1).alias("is_added"),
-        (F.lead(step, default=-2).over(of_cell) != step + 1).alias("is_removed"),
+        "period_label",
+        "figures",
+        F.when(step == F.col("first_step"), F.col("added")).alias("added"),
+        F.when(step == F.col("last_step"), F.col("removed")).alias("removed"),
     )
-    after = marked.select(step, "period_label", "is_added", F.col("figures").alias("after"))
-    before = marked.select((step + 1).alias("step"), "period_label", "is_removed", F.col("figures").alias("before"))
+    after = versions.select(step, "period_label", "added", F.col("figures").alias("after"))
+    before = versions.select((step + 1).alias("step"), "period_label", "removed", F.col("figures").alias("before"))
     movements = union_all([touches, before, after]).groupBy(step, "period_label").agg(
         F.count("touched").alias("touched_requests"),
-        F.count_if("is_added").alias("cells_added"),
-        F.count_if("is_removed").alias("cells_removed"),
+        total("added").alias("cells_added"),
+        total("removed").alias("cells_removed"),
         *(total(f"{side}.{m}").alias(f"{m}_{side}") for m in COMPARED_MEASURES for side in ("before", "after")),
     )
     return movements.where(F.col("touched_requests") > 0)
@@ -81,22 +89,20 @@ def restate(
     earlier_runs = F.size(F.filter(runs, lambda day: day < F.col("received_at").cast("date")))
     exports = raw.withColumn("step", earlier_runs + 1).where(F.col("step") <= F.size(runs))
     incoming = first_per_key(candidates(check_requests(exports, offices)), ["request_id", "step"], best_first())
-    states = materialize(successive_merges(stored, incoming))
     last_step = F.coalesce(F.col("replaced_in") - 1, F.size(runs))
-    versions = normalize(states).withColumn("step", F.explode(F.sequence("step", last_step)))
-    cells = materialize(summarize_cells(in_both_grains(versions), offices, by=["step"]))
-    _check_versions(cells, versions)
-
-    run_date = F.get(runs, F.col("step") - 1).alias("run_date")
-    dated = cells.where(F.col("step") > 0).select(*mart_schema().names, run_date)
-    merged = states.where(F.isnull("replaced_in")).drop("step", "replaced_in")
+    states = keep_only_result(spark, lambda: successive_merges(stored, incoming).withColumn("last_step", last_step))
+    cells = keep_only_result(spark, lambda: build_mart_history(states, offices))
+    _check_versions(cells, states)
+
+    tables = {f"{REQUESTS}.parquet": states.where(F.isnull("replaced_in")).drop("step", "last_step", "replaced_in")}
+    for step, day in enumerate(sorted(set(run_dates)), 1):
+        version = cells.where((F.col("step") <= step) & (F.col("last_step") >= step))
+        tables[f"{GOLD_VERSIONS}.parquet/run_date={day}"] = version.select(*mart_schema().names)
     with publishing(spark, lake_dir) as release:
-        side_by_side(
-            spark,
-            lambda: write_table(merged, release.staging, REQUESTS),
-            lambda: write_table(dated, release.staging, GOLD_VERSIONS, ["run_date"]),
-        )
-        release.parts.extend([f"{REQUESTS}.parquet", *(f"{GOLD_VERSIONS}.parquet/run_date={d}" for d in run_dates)])
+        writes = (partial(write_version, rows, f"{release.staging}/{part}") for part, rows in tables.items())
+        side_by_side(spark, *writes)
+        release.parts.extend(tables)
+    run_date = F.get(runs, F.col("step") - 1).alias("run_date")
     return _movements(states, cells).select(run_date, "*").drop("step")
 
 

@@ -25,7 +25,7 @@ def _interpolate(position: Column, below: Column, above: Column) -> Column:
     return below + (above - below) * (position - F.floor(position))
 
 
-def _quantile_of_sorted(values: Column, probability: float) -> Column:
+def quantile_of_sorted(values: Column, probability: float) -> Column:
     position = (F.size(values) - 1) * probability
     below, above = (F.get(values, index(position).cast("int")) for index in (F.floor, F.ceil))
     return _interpolate(position, below, above)
@@ -76,7 +76,7 @@ def aggregate_with_quantiles(
     rows, by_rank = hot.with_pieces(rows), is_hot()
     small_group = F.sort_array(F.collect_list(F.when(~by_rank, F.col(value))))
     groups = rows.groupBy(*keys).agg(*aggregates, small_group.alias("_sorted"))
-    results = {name: _quantile_of_sorted(F.col("_sorted"), p) for name, p in quantiles.items()}
+    results = {name: quantile_of_sorted(F.col("_sorted"), p) for name, p in quantiles.items()}
     if hot:
         ranked = quantiles_of_counts(count_values(rows.where(by_rank), keys, value), keys, value, quantiles)
         groups = join_groups(groups, materialize(ranked), keys, "left")

@@ -1,9 +1,9 @@
 """Gold: requests normalised for reporting, row by row and as monthly and lifetime cells."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,8 +12,17 @@ from civiclake.functions.text import one_of, remap, trimmed
 from civiclake.functions.times import month_start, parse_time
 from civiclake.operators.columns import Projection, each_column, project
 from civiclake.operators.joins import enrich
-from civiclake.plans.measures import MEASURE_TYPES, MEASURES, breaches_sla, is_closed, service_measures
+from civiclake.operators.skew import find_hot_groups, is_hot
+from civiclake.plans.measures import (
+    MEASURE_TYPES,
+    MEASURES,
+    breaches_sla,
+    is_closed,
+    measures_of_members,
+    service_measures,
+)
 from civiclake.policy import DEFAULT_GOLD, GoldPolicy
+from civiclake.sources.scratch import materialize
 from civiclake.vocabulary import (
     BLANK_LABELS,
     LABEL_FIELDS,
@@ -31,6 +40,8 @@ from civiclake.vocabulary import (
 # A cell's period. Lifetime cells have year and month 0.
 PERIOD = ("is_lifetime", "year", "month")
 OFFICE_ATTRIBUTES = ("office_name", "categoria_principal")
+# The first and last step at which a cell has the same figures, and whether it is absent just before and after.
+SPAN = ("step", "last_step", "is_added", "is_removed")
 
 DETAIL_COLUMNS = (
     "request_id",
@@ -188,3 +199,69 @@ def build_mart(
 ) -> DataFrame:
     """The Gold table: service measures per cell, both grains from one aggregation."""
     return summarize_cells(in_both_grains(normalize(requests, policy)), offices, policy, measures)
+
+
+def at_each_step(spans: DataFrame) -> DataFrame:
+    """Each row once for every ``step`` from its own to its ``last_step``."""
+    return spans.withColumn("step", F.explode(F.sequence("step", "last_step")))
+
+
+def _small_cell_spans(states: DataFrame, offices: DataFrame) -> DataFrame:
+    """Gather each cell's states once, and measure it at the steps at which one enters or leaves."""
+
+    def held_at(step: Column) -> Callable[[Column], Column]:
+        return lambda state: (state["step"] <= step) & (step <= state["last_step"])
+
+    keys, listed = (*PERIOD, "month_start", *dimensions()), F.col("states")
+    is_counted = F.isnotnull("request_id").alias("is_counted")
+    fields = ("resolution_hours", "satisfaction_rating", "cost_soles", "step", "last_step")
+    # Monthly cells lie within their lifetime cell, so one shuffle serves both grains.
+    together = states.select(*dimensions(), "created_at", *fields, is_counted).repartition(*dimensions())
+    by_hours = F.sort_array(F.collect_list(F.struct(*fields, "is_counted")))
+    turns = F.array_union(listed["step"], F.transform(listed["last_step"], lambda step: step + 1))
+    spans = (
+        in_both_grains(together)
+        .groupBy(*keys)
+        .agg(by_hours.alias("states"))
+        .withColumn("turns", F.sort_array(turns))
+        .select("*", F.posexplode(F.slice("turns", 1, F.size("turns") - 1)).alias("turn", "step"))
+        .withColumn("last_step", F.get("turns", F.col("turn") + 1) - 1)
+        .where(F.exists(listed, held_at(F.col("step"))))
+        .select(
+            *keys,
+            "step",
+            "last_step",
+            (~F.exists(listed, held_at(F.col("step") - 1))).alias("is_added"),
+            (~F.exists(listed, held_at(F.col("last_step") + 1))).alias("is_removed"),
+            F.filter(listed, held_at(F.col("step"))).alias("members"),
+        )
+    )
+    cells = measures_of_members(spans, "members").drop("members")
+    return _with_offices(cells, offices, spread_by=keys).select(*SPAN, *mart_schema().names)
+
+
+def _hot_cell_spans(states: DataFrame, offices: DataFrame) -> DataFrame:
+    """Measure the cells at every step, across tasks."""
+    step = F.col("step")
+    of_cell = Window.partitionBy(*PERIOD, *dimensions()).orderBy(step)
+    return summarize_cells(in_both_grains(at_each_step(states)), offices, by=["step"]).withColumns(
+        {
+            "last_step": step,
+            "is_added": F.lag(step, default=-2).over(of_cell) != step - 1,
+            "is_removed": F.lead(step, default=-2).over(of_cell) != step + 1,
+        }
+    )
+
+
+def build_mart_history(states: DataFrame, offices: DataFrame) -> DataFrame:
+    """Gold rows with their ``SPAN``, from Silver rows that each hold from a ``step`` to a ``last_step``.
+
+    The rows whose span includes a step are ``build_mart`` of the requests that hold at that step.
+    """
+    states = normalize(states)
+    if not (hot := find_hot_groups(states, dimensions())):
+        return _small_cell_spans(states, offices)
+    states = hot.with_pieces(states)
+    reported = (*dimensions(), "request_id", "created_at", *MEASURED_FIELDS, "step", "last_step")
+    crowded = materialize(states.where(is_hot()).select(*reported))
+    return _small_cell_spans(states.where(~is_hot()), offices).unionByName(_hot_cell_spans(crowded, offices))

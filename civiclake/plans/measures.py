@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.numbers import total
 from civiclake.functions.text import one_of
 from civiclake.operators.joins import join_groups
-from civiclake.operators.quantiles import aggregate_with_quantiles, quantiles_of_counts
+from civiclake.operators.quantiles import aggregate_with_quantiles, quantile_of_sorted, quantiles_of_counts
 from civiclake.policy import DEFAULT_GOLD, GoldPolicy
 from civiclake.sources.scratch import materialize
 from civiclake.vocabulary import CLOSED, OPEN_STATUSES, SLA_HOURS
@@ -116,6 +116,45 @@ def service_measures(
     return groups.select(*keys, *measures)
 
 
+def measures_of_members(cells: DataFrame, members: str, policy: GoldPolicy = DEFAULT_GOLD) -> DataFrame:
+    """Add all measures to groups of one status and priority that list their requests in an array.
+
+    A member has the measured fields and ``is_counted``. Members must be in ascending order of their hours.
+    """
+
+    def summed(values: str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def mean(values: str) -> Column:
+        return F.try_divide(summed(values), F.size(values))
+
+    def all_if(condition: Column) -> Column:
+        return F.when(condition, F.size(members)).otherwise(0)
+
+    fields = {"_hours": "resolution_hours", "_ratings": "satisfaction_rating", "_costs": "cost_soles"}
+    breaches = F.size(F.filter("_hours", lambda hours: hours > policy.sla_hours))
+    measures = {
+        "total_requests": F.size(F.array_remove(F.col(members)["is_counted"], False)),
+        "closed_requests": all_if(is_closed()),
+        "open_requests": all_if(is_open()),
+        "sla_breach_count": breaches,
+        "closed_within_sla_count": F.when(is_closed(), F.size("_hours") - breaches).otherwise(0),
+        "avg_resolution_hours": mean("_hours"),
+        **{name: quantile_of_sorted(F.col("_hours"), p) for name, p in HOURS_QUANTILES.items()},
+        "avg_satisfaction": mean("_ratings"),
+        "high_satisfaction_count": F.size(F.filter("_ratings", lambda rating: rating >= policy.high_rating)),
+        "total_cost_soles": summed("_costs"),
+        "avg_cost_soles": mean("_costs"),
+        "high_priority_count": all_if(one_of(F.col("priority"), policy.high_priorities)),
+    }
+    return (
+        cells.withColumns({name: F.array_compact(F.col(members)[field]) for name, field in fields.items()})
+        .withColumns({name: value.cast(MEASURE_TYPES[name]) for name, value in measures.items()})
+        .withColumns({rate: F.try_divide(part, whole) for rate, (part, whole) in RATES.items()})
+        .drop(*fields)
+    )
+
+
 def tally(requests: DataFrame, keys: Sequence[str], policy: GoldPolicy = DEFAULT_GOLD) -> DataFrame:
     """Reduce normalised requests to sums per group and value of their hours.
 

@@ -11,6 +11,9 @@ from civiclake.sources import folders
 # A file smaller than this is done sooner by one task than by a shuffle.
 MIN_SPREAD_BYTES = 4 * 2**20
 
+# For tables of which many versions are kept.
+DENSE_CODEC = "zstd"
+
 # RFC 4180: a header line, doubled quotes, and spaces that belong to the value.
 CSV_OPTIONS = {
     "header": True,
@@ -39,6 +42,11 @@ def write_table(
     return read_as(rows.sparkSession, path, rows.schema)
 
 
+def write_version(rows: DataFrame, path: str) -> None:
+    """Write one version of a table to a new folder. Unlike a partitioned write, this sorts nothing."""
+    rows.write.parquet(path, compression=DENSE_CODEC)
+
+
 def read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet with known columns, in their order, even if it is partitioned or has no rows."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
