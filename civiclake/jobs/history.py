@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from civiclake.inputs import load_checked, load_offices, load_silver
 from civiclake.jobs.silver import REQUESTS
-from civiclake.operators.columns import listed_rows
+from civiclake.operators.columns import listed_rows, union_all
+from civiclake.operators.sieve import Sieve
 from civiclake.plans.measures import is_closed
 from civiclake.plans.silver import candidates, is_change, merge_requests, version_history, without_nan
 from civiclake.plans.validation import check_requests
@@ -17,7 +18,7 @@ from civiclake.sources.buckets import BucketedTable
 from civiclake.sources.exports import read_raw_requests
 from civiclake.sources.publishing import publishing
 from civiclake.sources.scratch import materialize, scratch_folder, scratch_scope
-from civiclake.sources.tables import read_as, read_stored_requests, replace_partitions
+from civiclake.sources.tables import read_as, read_stored_requests, replace_partitions, write_version
 from civiclake.vocabulary import REQUEST_FIELDS
 
 
@@ -62,22 +63,32 @@ def open_store(stored: DataFrame, store_dir: str) -> RequestStore:
 def upsert(store: RequestStore, incoming: DataFrame) -> DataFrame:
     """Merge Silver rows into the store, and return all its rows with their ``merge_action``.
 
-    Only the buckets of incoming requests are read, and only those with a change are replaced. A merge
-    that stops leaves the store as it was.
+    Only the buckets of incoming requests are read, and only those with a change are replaced. Ids
+    are matched first, so that only requests that may be on both sides are joined with all their fields.
+    A merge that stops leaves the store as it was.
     """
     table, version = store.requests, store.version() + 1
     with publishing(store.spark, store.path) as release, scratch_scope(store.spark):
         incoming = materialize(incoming)
-        offered = table.read(table.buckets_of(incoming)).join(incoming, "request_id", "left_semi")
-        outcomes, path = merge_requests(offered, incoming), f"{release.staging}/{_outcomes_path(version)}"
-        outcomes.write.parquet(path)
+        held = table.read(table.buckets_of(incoming))
+        shared = Sieve(held.select("request_id").join(incoming, "request_id", "left_semi"))
+        contested, new = shared.split(incoming)
+        offered = shared.split(held)[0]
+        merged = merge_requests(offered, contested).where(F.col("merge_action") != "untouched")
+        inserted = new.select(*REQUEST_FIELDS, F.lit("inserted").alias("merge_action"))
+        outcomes, path = union_all([merged, inserted]), f"{release.staging}/{_outcomes_path(version)}"
+        write_version(outcomes, path)
         release.parts.append(_outcomes_path(version))
         changed = read_as(store.spark, path, outcomes.schema).where(is_change()).select(*REQUEST_FIELDS)
         buckets = table.buckets_of(changed)
-        unchanged = table.read(buckets).join(changed, "request_id", "left_anti")
-        table.stage(release, unchanged.unionByName(changed), version, buckets)
-    actions = store.outcomes(after=version - 1).select("request_id", "merge_action")
-    return store.read_latest().join(actions, "request_id", "left").fillna({"merge_action": "untouched"})
+        doubtful, carried = shared.split(table.read(buckets))
+        unchanged = doubtful.join(shared.split(changed)[0], "request_id", "left_anti")
+        table.stage(release, unchanged.unionByName(changed), version, buckets, carried)
+    outcomes = store.outcomes(after=version - 1).drop("replaced")
+    met = outcomes.where(F.col("merge_action") != "inserted").select("request_id")
+    doubtful, others = Sieve(met).split(table.read_before(release, buckets))
+    untouched = others.unionByName(doubtful.join(met, "request_id", "left_anti"))
+    return outcomes.unionByName(untouched.withColumn("merge_action", F.lit("untouched")))
 
 
 def month_ends(raw: DataFrame) -> list[date]:

@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 from civiclake.session import TABLE_BUCKETS
 from civiclake.sources import folders
 from civiclake.sources.publishing import Release, finish_publishing
-from civiclake.sources.tables import read_as, read_partitions, table_path
+from civiclake.sources.tables import DENSE_CODEC, read_as, read_partitions, table_path
 
 BUCKET = "bucket"
 # Keys are mostly serial numbers, and a load mostly holds recent ones, so such runs share a bucket.
 RUN_OF_KEYS = 1024
+# Each change may add a file to a bucket. Beyond this many on average, the changed buckets are gathered anew.
+MAX_FILES_PER_BUCKET = 4
 
 _DESCRIPTION = "_table.json"
 
@@ -58,12 +60,36 @@ class BucketedTable:
         schema = StructType.fromDDL(description["columns"])
         if buckets is None:
             return read_as(self.spark, path, schema)
-        return read_partitions(self.spark, path, [f"{BUCKET}={bucket}" for bucket in buckets], schema)
+        names = {f"{BUCKET}={bucket}" for bucket in buckets}.intersection(folders.child_names(self.spark, path))
+        return read_partitions(self.spark, path, sorted(names), schema)
 
-    def stage(self, release: Release, rows: DataFrame, version: int, buckets: Sequence[int] | None = None) -> None:
-        """Add to a release of the folder the new contents of the whole table, or of some buckets."""
+    def read_before(self, release: Release, buckets: Sequence[int]) -> DataFrame:
+        """All rows as they were before the latest release, which replaced these buckets."""
+        others = self.read(sorted(set(range(self._bucket_count())) - set(buckets)))
+        names = [f"{BUCKET}={bucket}" for bucket in buckets]
+        return others.union(read_partitions(self.spark, table_path(release.replaced, self.name), names, others.schema))
+
+    def stage(
+        self,
+        release: Release,
+        rows: DataFrame,
+        version: int,
+        buckets: Sequence[int] | None = None,
+        carried: DataFrame | None = None,
+    ) -> None:
+        """Add to a release of the folder the new contents of the whole table, or of some buckets.
+
+        ``carried`` are further rows, straight from the files of those buckets, which need no shuffle.
+        """
         count, path = self._bucket_count(), table_path(release.staging, self.name)
-        rows.withColumn(BUCKET, self._bucket(count)).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        if carried is not None:
+            files = sum(f"/{BUCKET}=" in file for file in carried.inputFiles())
+            if files > MAX_FILES_PER_BUCKET * len(buckets):
+                rows, carried = rows.unionByName(carried), None
+        placed = rows.withColumn(BUCKET, self._bucket(count)).hint("rebalance", BUCKET)
+        if carried is not None:
+            placed = placed.unionByName(carried.withColumn(BUCKET, self._bucket(count)))
+        placed.write.partitionBy(BUCKET).parquet(path, compression=DENSE_CODEC)
         description = {"version": version, "buckets": count, "columns": rows.schema.toNullable().toDDL()}
         folders.write_json(self.spark, f"{path}/{_DESCRIPTION}", description)
         table = path.removeprefix(f"{release.staging}/")

@@ -30,6 +30,11 @@ class Release:
     # The relative paths to replace; one that was not written is emptied. By default, all entries written.
     parts: list[str] = field(default_factory=list)
 
+    @property
+    def replaced(self) -> str:
+        """Where the former contents of the parts lie once the release is published."""
+        return f"{dirname(self.staging)}/replaced"
+
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
     folders.create(spark, dirname(target))

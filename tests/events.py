@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Activity:
-    # The physical plan of every query, and the rows that tasks wrote to shuffles.
+    # The physical plan of every query, and the rows and bytes that tasks wrote to shuffles.
     plans: list[str] = field(default_factory=list)
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -41,3 +42,4 @@ def watching(spark: SparkSession, folder: Path) -> Iterator[Activity]:
             activity.plans.append(event["physicalPlanDescription"])
         elif event["Event"] == "SparkListenerTaskEnd":
             activity.shuffled_rows += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+            activity.shuffled_bytes += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
