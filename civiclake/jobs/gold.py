@@ -11,7 +11,8 @@ from civiclake.jobs import silver
 from civiclake.jobs.concurrency import side_by_side
 from civiclake.jobs.history import RequestStore, open_store, upsert
 from civiclake.operators.columns import union_all
-from civiclake.operators.joins import join_groups, rows_in_groups
+from civiclake.operators.joins import join_groups
+from civiclake.operators.sieve import Sieve
 from civiclake.plans.gold import (
     PERIOD,
     build_detail,
@@ -134,22 +135,32 @@ def run_gold(
     return publish_gold(*silver.read_silver(spark, silver_dir), gold_dir, policy)
 
 
+def _other_cells(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """The cells whose keys are in no row of ``groups``, which may repeat them any number of times."""
+    key = F.struct(*groups.columns).alias("_cell")
+    return cells.select("*", key).join(groups.select(key).distinct(), "_cell", "anti").drop("_cell")
+
+
 def _stage_refresh(
     release: Release, store: RequestStore, since: int, offices: DataFrame, gold_dir: str, edition: Edition
 ) -> None:
     """Stage the partitions with the cells that requests left or entered after a version of the store."""
     policy, keys = edition.policy, (*PERIOD, *dimensions(edition.policy))
     moved = in_both_grains(normalize(store.replaced_and_new_rows(since), policy))
-    touched = materialize(moved.select(*keys).distinct())
-    partitions = [
-        "/".join(f"{column}={value}" for column, value in zip(_PARTITION, values))
-        for values in touched.select(*PERIOD, edition.bucket()).distinct().collect()
-    ]
-    placed = rows_in_groups(in_both_grains(normalize(store.read_latest(), policy)), touched, ["request_id"])
-    placed = materialize(placed.select(*keys, "month_start", "request_id", *MEASURED_FIELDS))
+    touched = materialize(moved.select(*keys))
+    values = (*map(F.col, PERIOD), edition.bucket())
+    partition = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in zip(_PARTITION, values)))
+    partitions = [name for (name,) in touched.select(partition).distinct().collect()]
     published = read_partitions(store.spark, table_path(gold_dir, MART), partitions, mart_schema(policy))
-    unchanged = join_groups(published, touched, keys, "left_anti")
-    staged = edition.stage(release, summarize_cells(placed, offices, policy).unionByName(unchanged))
+    sieve = Sieve(touched)
+    doubtful, unchanged = sieve.split(published)
+    # Cells that pass the sieve by chance keep their published rows too.
+    spared = materialize(_other_cells(doubtful, Sieve(doubtful.select(*keys)).split(touched)[0]))
+    placed = sieve.split(in_both_grains(normalize(store.read_latest(), policy)))[0]
+    placed = placed.where(partition.isin(partitions))
+    placed = materialize(placed.select(*keys, "month_start", "request_id", *MEASURED_FIELDS))
+    suspect, fresh = Sieve(spared.select(*keys)).split(materialize(summarize_cells(placed, offices, policy)))
+    staged = edition.stage(release, union_all([fresh, join_groups(suspect, spared, keys, "anti"), spared, unchanged]))
     expected = unchanged.select("total_requests").union(placed.agg(F.count("request_id")))
     checks = [cells.agg(total("total_requests")).first for cells in (expected, staged)]
     if since == 0:

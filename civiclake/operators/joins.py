@@ -87,10 +87,3 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """Left, inner, semi or anti join on grouping keys, where null matches null."""
     packed_right = right.withColumn("_group", F.struct(*keys)).drop(*keys)
     return left.withColumn("_group", F.struct(*keys)).join(packed_right, "_group", how).drop("_group")
-
-
-def rows_in_groups(rows: DataFrame, groups: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """The rows that agree with some row of ``groups`` in all its columns; null matches null."""
-    packed = F.struct(*groups.columns).alias("_group")
-    wanted = groups.select(packed).distinct()
-    return lookup(rows.select("*", packed), wanted, ["_group"], spread_by, "left_semi").drop("_group")
