@@ -10,6 +10,8 @@ from civiclake.sources import folders
 from civiclake.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
+# A row group is read by one task, so small ones let every batch use all cores.
+ROW_GROUP_BYTES = 4 * 2**20
 
 
 def _stage_batches(rows: DataFrame, batches: int, staging_dir: str) -> list[str]:
@@ -22,7 +24,8 @@ def _stage_batches(rows: DataFrame, batches: int, staging_dir: str) -> list[str]
         return [staging_dir]
     later = (F.col("received_at") > F.lit(end).cast("timestamp_ntz") for end in ends[:-1])
     number = sum((is_later.cast("int") for is_later in later), F.lit(0))
-    rows.withColumn("replay", number).write.partitionBy("replay").parquet(staging_dir)
+    writer = rows.withColumn("replay", number).write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.partitionBy("replay").parquet(staging_dir)
     paths = (f"{staging_dir}/replay={index}" for index in range(batches))
     return [path for path in paths if folders.exists(rows.sparkSession, path)]
 

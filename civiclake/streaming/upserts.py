@@ -57,11 +57,11 @@ def maintain_silver(
     with publishing(spark, out_dir) as release:
         write_table(offices, release.staging, OFFICES)
 
-    def upsert(checked: DataFrame, number: int) -> None:
-        with cached(checked):
-            quarantine(spark, out_dir).write(rejected_rows(checked, ["row_id"]), number)
-            versions = candidates(checked, policy).select(*REQUEST_FIELDS, "completeness", "row_id")
-            current_requests(spark, out_dir).upsert(versions, number)
+    def upsert(batch: DataFrame, number: int) -> None:
+        checked = materialize(batch.withColumn("raw", F.when(~F.col("is_valid"), F.col("raw"))))
+        quarantine(spark, out_dir).write(rejected_rows(checked, ["row_id"]), number)
+        versions = candidates(checked, policy).select(*REQUEST_FIELDS, "completeness", "row_id")
+        current_requests(spark, out_dir).upsert(versions, number)
         current_requests(spark, out_dir).compact()
 
     return for_each_batch(check_requests(with_raw_copy(raw), offices, policy), out_dir, upsert)
