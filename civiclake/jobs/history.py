@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.inputs import load_checked, load_offices, load_silver
+from civiclake.jobs.concurrency import side_by_side
 from civiclake.jobs.silver import REQUESTS
 from civiclake.operators.columns import listed_rows, union_all
 from civiclake.operators.sieve import Sieve
@@ -16,9 +18,9 @@ from civiclake.plans.validation import check_requests
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
 from civiclake.sources.buckets import BucketedTable
 from civiclake.sources.exports import read_raw_requests
-from civiclake.sources.publishing import publishing
-from civiclake.sources.scratch import materialize, scratch_folder, scratch_scope
-from civiclake.sources.tables import read_as, read_stored_requests, replace_partitions, write_version
+from civiclake.sources.publishing import finish_publishing, publishing
+from civiclake.sources.scratch import keep_only_result, materialize, scratch_folder, scratch_scope
+from civiclake.sources.tables import read_as, read_stored_requests, write_version
 from civiclake.vocabulary import REQUEST_FIELDS
 
 
@@ -144,18 +146,19 @@ def write_dated_versions(
     def holds_on(day: Column) -> Column:
         return (day >= F.col("since")) & F.coalesce(day < F.col("replaced_on"), F.lit(True))
 
-    history = materialize(version_history(candidates(checked, policy)))
-    versions = history.withColumnRenamed("run_date", "since").withColumn(
-        "run_date", F.explode(F.filter(runs, holds_on))
-    )
+    history = keep_only_result(raw.sparkSession, lambda: version_history(candidates(checked, policy)))
+    history = history.withColumnRenamed("run_date", "since")
+    versions = history.withColumn("run_date", F.explode(F.filter(runs, holds_on)))
     changes = materialize(_count_changes(checked, versions, runs))
-    without_rows = changes.where(F.col("silver_rows") == 0).select("run_date").collect()
-    rows = versions.select(*REQUEST_FIELDS, "run_date")
-    replace_partitions(rows, versions_dir, ["run_date"], without_rows)
+    dated = {day: history.where(holds_on(F.lit(day))).select(*REQUEST_FIELDS) for day in run_dates}
+    with publishing(raw.sparkSession, versions_dir) as release:
+        writes = (partial(write_version, rows, f"{release.staging}/run_date={day}") for day, rows in dated.items())
+        side_by_side(raw.sparkSession, *writes)
     return changes
 
 
 def read_dated_version(spark: SparkSession, versions_dir: str, run_date: date) -> DataFrame:
+    finish_publishing(spark, versions_dir)
     return spark.read.parquet(f"{versions_dir}/run_date={run_date}")
 
 

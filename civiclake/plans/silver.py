@@ -9,8 +9,10 @@ from civiclake.functions.records import filled_count
 from civiclake.functions.text import null_if_token, present, text_array
 from civiclake.operators.columns import Projection, each_column, map_columns
 from civiclake.operators.dedup import first_per_key
+from civiclake.operators.sieve import split_repeated
 from civiclake.plans.validation import check_requests
 from civiclake.policy import DEFAULT_SILVER, SilverPolicy
+from civiclake.sources.scratch import materialize
 from civiclake.vocabulary import EXTRAS, LABEL_FIELDS, NUMBER_FIELDS, REQUEST_FIELDS
 
 # Among versions of a request the greatest wins: latest date, most fields, last in the file.
@@ -124,12 +126,15 @@ def version_history(versions: DataFrame) -> DataFrame:
 
     A state holds from its ``run_date`` until ``replaced_on``, which is null for the current one;
     ``is_new`` marks a request's first state. Only the best candidate per run takes part, so the
-    windows see at most one row per request and run.
+    windows see at most one row per request and run. A request's only candidate needs no shuffle.
     """
     over_runs = Window.partitionBy("request_id").orderBy("run_date")
     rank, record = F.struct(*VERSION_RANK), F.struct(*REQUEST_FIELDS)
+    versions = materialize(versions.select(*REQUEST_FIELDS, "completeness", "row_id", "run_date"))
+    repeated, single = split_repeated(versions, ["request_id"])
+    only_states = single.select(*REQUEST_FIELDS, "run_date", F.lit(True).alias("is_new"))
     return (
-        first_per_key(versions, ["request_id", "run_date"], best_first())
+        first_per_key(repeated, ["request_id", "run_date"], best_first())
         .withColumn("is_best", rank == F.max(rank).over(over_runs))
         .where("is_best")
         .withColumn("before", F.lag(record).over(over_runs))
@@ -140,6 +145,7 @@ def version_history(versions: DataFrame) -> DataFrame:
             F.lead("run_date").over(over_runs).alias("replaced_on"),
             F.isnull("before").alias("is_new"),
         )
+        .unionByName(only_states, allowMissingColumns=True)
     )
 
 

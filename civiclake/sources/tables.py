@@ -58,18 +58,6 @@ def read_partitions(spark: SparkSession, path: str, partitions: Iterable[str], s
     return spark.read.schema(schema).option("basePath", path).parquet(*present).select(*schema.names)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, columns: Sequence[str], emptied: Iterable[Sequence[object]] = ()
-) -> None:
-    """Replace the partitions that have rows, clear the ``emptied`` ones and leave all others."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(path)
-    nothing = rows.drop(*columns).limit(0)
-    for values in emptied:
-        partition = "/".join(f"{column}={value}" for column, value in zip(columns, values))
-        nothing.write.mode("overwrite").parquet(f"{path}/{partition}")
-
-
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a folder of headed CSV files and return them as read back.
 
