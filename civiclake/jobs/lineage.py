@@ -7,13 +7,14 @@ from civiclake.functions.numbers import parse_number
 from civiclake.functions.text import trimmed
 from civiclake.jobs import gold, silver
 from civiclake.jobs.bronze import BronzeTable, ingest_deliveries
+from civiclake.jobs.concurrency import side_by_side
 from civiclake.operators.joins import lookup
 from civiclake.plans.bronze import LINEAGE, RECORD_KEY
 from civiclake.plans.gold import PERIOD, dimensions, in_both_grains, normalize
 from civiclake.policy import DEFAULT_GOLD, GoldPolicy
 from civiclake.sources.exports import read_raw_offices
 from civiclake.sources.publishing import publishing
-from civiclake.sources.scratch import scratch_folder
+from civiclake.sources.scratch import materialize, scratch_folder, scratch_scope
 from civiclake.sources.tables import read_table, write_table
 from civiclake.vocabulary import LABEL_FIELDS, MEASURED_FIELDS
 
@@ -40,16 +41,22 @@ def publish_traced_gold(
     """
     keys = (*PERIOD, *dimensions(policy))
     cell = F.struct(*keys).alias("cell")
-    with publishing(requests.sparkSession, gold_dir) as release:
-        sizes = gold.stage_gold(release, requests, offices, policy).select(cell, "total_requests")
-        placed = in_both_grains(_with_changed_fields(normalize(requests, policy), bronze.records()))
-        sized = lookup(placed.select("*", cell), sizes.toDF("cell", "cell_requests"), ["cell"], ["request_id"])
-        columns = (*keys, "cell_requests", "request_id", *RECORD_KEY, *LINEAGE, "changed_fields")
+    spark, origin = requests.sparkSession, ("request_id", *RECORD_KEY, *LINEAGE, "changed_fields")
+    compared = _with_changed_fields(normalize(requests, policy), bronze.records())
+    with publishing(spark, gold_dir) as release, scratch_scope(spark):
+        mart, traced = side_by_side(
+            spark,
+            lambda: gold.stage_gold(release, requests, offices, policy),
+            lambda: materialize(compared.select(*dimensions(policy), "created_at", *origin)),
+        )
+        sizes, placed = mart.select(cell, "total_requests"), in_both_grains(traced)
+        sized = lookup(placed.select(*origin, cell), sizes.toDF("cell", "cell_requests"), ["cell"], ["request_id"])
+        columns = ("cell.*", "cell_requests", *origin)
         lineage = write_table(sized.select(*columns), release.staging, CELL_LINEAGE)
         entries = sizes.union(lineage.select(cell, F.lit(-1)))
         unbalanced = entries.groupBy("cell").agg(F.sum("total_requests").alias("rest")).where(F.col("rest") != 0)
         gold.require_equal("cells that the lineage does not account for", 0, unbalanced.count())
-    return read_table(requests.sparkSession, gold_dir, CELL_LINEAGE)
+    return read_table(spark, gold_dir, CELL_LINEAGE)
 
 
 def gold_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

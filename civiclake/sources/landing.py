@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.numbers import total
 from civiclake.operators.columns import union_all
 from civiclake.operators.joins import lookup
+from civiclake.operators.skew import piece_count
 from civiclake.session import MAX_WHOLE_FILE_BYTES
 from civiclake.sources import folders
 from civiclake.sources.csv_text import split_lines, split_texts
@@ -80,6 +81,8 @@ def _stored_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_modification_time").alias("modified"),
     )
+    # No file is opened, so a task for every few dozen of them would be all overhead.
+    readable = readable.coalesce(piece_count(spark))
     # Spark's own listing leaves out empty files, folders and hidden names.
     names = [name for name in folders.child_names(spark, landing_dir) if not _OWN_ENTRY.fullmatch(name)]
     return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())})).join(readable, "name", "left")
@@ -129,7 +132,8 @@ def read_deliveries(deliveries: DataFrame, landing_dir: str) -> DataFrame:
     # Spark packs only a few dozen files into a task however tiny they are, which would splinter Bronze.
     tasks = max(spark.sparkContext.defaultParallelism, all_bytes // BYTES_PER_TASK)
     texts = texts.select(F.col("_metadata.file_name").alias("file"), "value").coalesce(tasks)
-    wanted = texts.join(deliveries.where(size > 0), "file")
+    # It also takes files by descending size, which would leave the first task with much of the parsing.
+    wanted = texts.repartition(tasks, "file").join(deliveries.where(size > 0), "file")
     parts = [split_texts(wanted, "value"), deliveries.where(size == 0)]
     if (largest or 0) > limit:
         lines = spark.read.text(landing_dir, lineSep="\n", pathGlobFilter=_CSV_FILES).where(recent & ~fits)
